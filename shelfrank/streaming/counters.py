@@ -1,0 +1,16 @@
+"""Running counts in a saved table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.sources.table_set import TableSet
+
+
+def add_counts(tables: TableSet, table: str, counts: DataFrame, keys: Sequence[str]) -> None:
+    """Add a batch's counts to the saved ones. Every column besides the keys is a count."""
+    if tables.has(table):
+        sums = (F.sum(column).alias(column) for column in counts.columns if column not in keys)
+        counts = counts.unionByName(tables.read(table)).groupBy(*keys).agg(*sums)
+    tables.replace(table, counts)
