@@ -13,110 +13,51 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import best_first, impact
 from shelfrank.operators.grouping import fingerprint, top_per_key
-from shelfrank.operators.index import SearchIndex
-from shelfrank.operators.lexical import HITS, QueryBatch
+from shelfrank.operators.index import SearchIndex, postings_of
+from shelfrank.operators.lexical import QueryBatch
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
-CHAMPIONS_PER_TERM = 200
-
 
 def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int) -> DataFrame:
-    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (up to ``max_depth``)."""
-    probes = _Probes(index, texts, max_depth)
-    single = F.size("terms") == 1
-    scores = probes.score_single_terms(probes.distinct.where(single)).unionByName(
-        probes.score(probes.distinct.where(~single), probes.full_postings())
+    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (at most ``max_depth``)."""
+
+    def best(scores: DataFrame, key: str) -> DataFrame:
+        return top_per_key(scores, [key], best_first(), max_depth).where(F.col("rank") < F.col("depth"))
+
+    probes = materialize(_probes_of(QueryBatch(index, texts.select("query_text", "depth"), "query_text"), max_depth))
+    shared = probes.groupBy("probe", "terms").agg(F.max("depth").alias("depth"), F.min("bar").alias("bar"))
+    probe_hits = Lookup(best(_scores(index, shared), "probe").select("probe", "product_id", "score"), "probe")
+    found = probe_hits.join(probes.select("query_text", "depth", "probe"), "query_text").repartition("query_text")
+    merged = found.groupBy("query_text", "depth", "product_id").agg(F.max("score").alias("score"))
+    return best(merged, "query_text").select("query_text", "rank", "product_id", "score")
+
+
+def _probes_of(batch: QueryBatch, max_depth: int) -> DataFrame:
+    """One row per text and tail of its weighted ``terms``, under a key ``probe`` that equal tails share."""
+    rare_first = F.sort_array(F.collect_list(F.struct("df", "term", "weight")))
+    tails = F.transform("terms", lambda _, position: F.slice("terms", position + 1, F.size("terms")))
+    return (
+        batch.terms_with_bar(max_depth, F.col("depth"))
+        .groupBy("query_text", "depth", "bar")
+        .agg(rare_first.alias("terms"))
+        .withColumn("terms", F.explode(tails))
+        .withColumn("probe", fingerprint(F.col("terms")))
     )
-    return probes.best_per_text(scores)
 
 
-def search_texts_approximately(
-    index: SearchIndex, texts: DataFrame, n: int = HITS, champions_per_term: int = CHAMPIONS_PER_TERM
-) -> DataFrame:
-    """Nearly always the ``n`` best products of each distinct ``query_text``, with their true scores.
+def _scores(index: SearchIndex, probes: DataFrame) -> DataFrame:
+    """Score the products that hold a probe's first term and could reach its bar if they held the others too."""
 
-    Probes first walk only each term's *champions*, its postings of highest impact. A probe goes on through
-    the rest of the list if a name just below the champions that holds all its terms would make the text's
-    hits. What this can miss are names that stand out by repeating one of the commoner terms.
-    """
-    probes = _Probes(index, texts.select("query_text", F.lit(n).alias("depth")), n)
-    length = max(champions_per_term, n)
-    postings = probes.postings_led_by(probes.distinct).withColumn("impact", index.posting_impact())
-    champions = materialize(top_per_key(postings, ["term"], [F.desc("impact"), "product_id"], length))
-    with_counts = champions.select("term", "product_id").join(index.documents, "product_id")
-    first_hits = materialize(probes.best_per_text(probes.score(probes.distinct, with_counts)))
+    def add(total: Column, term: Column) -> Column:
+        tf = F.try_element_at("term_counts", term.term)
+        return total + F.coalesce(term.weight * impact(tf, F.col("doc_len"), index.corpus.avg_len), F.lit(0.0))
 
-    bars = first_hits.where(F.col("rank") == n - 1).select("query_text", F.col("score").alias("bar"))
-    last_champions = champions.where(F.col("rank") == length - 1).select("term", "impact")
-    reach = F.col("impact") * F.aggregate("terms.weight", F.lit(0.0), lambda total, weight: total + weight)
-    unsettled = (
-        probes.by_text.where(F.size("terms") > 1)
-        .join(bars, "query_text")
-        .groupBy("probe", "term", "terms", "depth")
-        .agg(F.min("bar").alias("bar"))
-        .join(last_champions, "term")
-        .where(reach > F.col("bar"))
+    total_weight = F.aggregate("terms.weight", F.lit(0.0), lambda total, weight: total + weight)
+    by_first_term = probes.withColumns({"term": F.col("terms")[0].term, "total_weight": total_weight})
+    return (
+        index.join_on_term(postings_of(index.documents, "term_counts"), Lookup(by_first_term, "term"))
+        .where(F.col("total_weight") * index.peak_impact() >= F.col("bar"))
+        .withColumn("score", F.aggregate("terms", F.lit(0.0), add))
+        .select("probe", "depth", "product_id", "score")
     )
-    late_hits = probes.best_per_text(probes.score(unsettled, probes.full_postings(), above=F.col("bar")))
-
-    found = materialize(first_hits.unionByName(late_hits).select("query_text", "product_id").distinct())
-    rescored = probes.batch.with_shared_terms(found).select(*found.columns, probes.batch.pair_score().alias("score"))
-    return top_per_key(rescored, ["query_text"], best_first(), n).select("query_text", "rank", "product_id", "score")
-
-
-class _Probes:
-    """The probes of some texts: a key ``probe``, the weighted ``terms``, the leading ``term`` and a ``depth``."""
-
-    def __init__(self, index: SearchIndex, texts: DataFrame, max_depth: int):
-        self.batch = QueryBatch(index, texts.select("query_text", "depth"), key="query_text")
-        self.index = self.batch.index
-        self.max_depth = max_depth
-        rare_first = F.sort_array(F.collect_list(F.struct("df", "term", "weight")))
-        tails = F.transform("terms", lambda _, position: F.slice("terms", position + 1, F.size("terms")))
-        self.by_text = materialize(
-            self.batch.terms.groupBy("query_text", "depth")
-            .agg(rare_first.alias("terms"))
-            .withColumn("terms", F.explode(tails))
-            .withColumns({"probe": fingerprint(F.col("terms")), "term": F.col("terms")[0].term})
-        )
-        self.distinct = self.by_text.groupBy("probe", "term", "terms").agg(F.max("depth").alias("depth"))
-
-    def postings_led_by(self, probes: DataFrame) -> DataFrame:
-        return self.index.join_on_term(self.index.postings, Lookup(probes.select("term").distinct(), "term"))
-
-    def full_postings(self) -> DataFrame:
-        """All postings, each with the counts of all terms of its name."""
-        documents = self.index.documents.select("product_id", "doc_len", "term_counts")
-        return documents.withColumn("term", F.explode(F.map_keys("term_counts")))
-
-    def score(self, probes: DataFrame, postings: DataFrame, above: Column | None = None) -> DataFrame:
-        """Score each probe's products among ``postings``, which carry their ``term_counts``."""
-
-        def add(total: Column, term: Column) -> Column:
-            tf = F.coalesce(F.try_element_at("term_counts", term.term), F.lit(0))
-            return total + term.weight * impact(tf, F.col("doc_len"), self.index.corpus.avg_len)
-
-        joined = self.index.join_on_term(postings, Lookup(probes, "term"))
-        scores = joined.withColumn("score", F.aggregate("terms", F.lit(0.0), add))
-        if above is not None:
-            scores = scores.where(F.col("score") > above)
-        return scores.select("probe", "depth", "product_id", "score")
-
-    def score_single_terms(self, probes: DataFrame) -> DataFrame:
-        """Score probes of one term. Postings of equal count and length tie, so only their lowest ids can win."""
-        contenders = top_per_key(
-            self.postings_led_by(probes), ["term", "tf", "doc_len"], ["product_id"], self.max_depth
-        )
-        score = F.col("terms")[0].weight * self.index.posting_impact()
-        return contenders.join(probes, "term").select("probe", "depth", "product_id", score.alias("score"))
-
-    def best_per_text(self, scores: DataFrame) -> DataFrame:
-        """Cut the scores to the best of each probe, and merge those into the best of each text."""
-        best = Lookup(self._best(scores, "probe").select("probe", "product_id", "score"), "probe")
-        found = best.join(self.by_text.select("query_text", "depth", "probe"), "query_text")
-        merged = found.groupBy("query_text", "depth", "product_id").agg(F.max("score").alias("score"))
-        return self._best(merged, "query_text").select("query_text", "rank", "product_id", "score")
-
-    def _best(self, scores: DataFrame, key: str) -> DataFrame:
-        return top_per_key(scores, [key], best_first(), self.max_depth).where(F.col("rank") < F.col("depth"))

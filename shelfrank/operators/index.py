@@ -7,7 +7,7 @@ the only shuffle of an index build is the pre-aggregated count of documents per
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import idf, impact
@@ -16,6 +16,7 @@ from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
+POSTING_COLUMNS = ["term", "product_id", "tf", "doc_len"]
 POSTINGS_PER_MAP = 100_000
 
 
@@ -46,7 +47,7 @@ class SearchIndex:
     """Everything that lexical search reads.
 
     * ``documents``: product_id, name, doc_len, n_unique, term_counts
-    * ``postings``: term, product_id, tf, doc_len
+    * ``postings``: term, product_id, tf, doc_len, and peak_tf, the count of the name's most frequent term
     * ``terms``: term, df, total_tf
     """
 
@@ -68,6 +69,21 @@ class SearchIndex:
         wanted = f"term IN {word_set(terms)}"
         return replace(self, postings=self.postings.where(wanted), terms=self.terms.where(wanted))
 
+    def impact_ladders(self, depth: int) -> DataFrame:
+        """Per term, its ``df`` and a ``ladder``: its highest impacts, each with the number of postings that reach it.
+
+        The ladder ends once ``depth`` postings are covered. An impact depends only on a count and a length, so
+        even the commonest term is reduced to a few rows before the window.
+        """
+        classes = self.postings.groupBy("term", "tf", "doc_len").count().withColumn("impact", self.posting_impact())
+        highest_first = Window.partitionBy("term").orderBy(F.desc("impact")).rowsBetween(Window.unboundedPreceding, 0)
+        rung = F.when(F.col("reached_by") - F.col("count") < depth, F.struct("reached_by", "impact"))
+        return (
+            classes.withColumn("reached_by", F.sum("count").over(highest_first))
+            .groupBy("term")
+            .agg(F.sum("count").alias("df"), F.collect_list(rung).alias("ladder"))
+        )
+
     def join_on_term(self, postings: DataFrame, per_term: Lookup) -> DataFrame:
         """Join postings to rows keyed by term, spreading the long posting lists over many tasks."""
         return per_term.join(postings, "product_id", sizes=self.terms.select("term", F.col("df").alias("count")))
@@ -78,13 +94,19 @@ class SearchIndex:
     def posting_impact(self) -> Column:
         return impact(F.col("tf"), F.col("doc_len"), self.corpus.avg_len)
 
+    def peak_impact(self) -> Column:
+        """The highest impact that any term has in a posting's name."""
+        return impact(F.col("peak_tf"), F.col("doc_len"), self.corpus.avg_len)
+
     def query_impact(self) -> Column:
         return impact(F.col("occurrences"), F.col("query_len"), self.corpus.avg_len)
 
 
-def postings_of(documents: DataFrame) -> DataFrame:
-    exploded = documents.select("product_id", "doc_len", F.explode("term_counts").alias("term", "tf"))
-    return exploded.select("term", "product_id", F.col("tf").cast("bigint"), "doc_len")
+def postings_of(documents: DataFrame, *carry: str) -> DataFrame:
+    """One row per document and distinct term, with any further document columns named in ``carry``."""
+    peaks = documents.withColumn("peak_tf", F.array_max(F.map_values("term_counts")))
+    exploded = peaks.select("*", F.explode("term_counts").alias("term", "tf"))
+    return exploded.withColumn("tf", F.col("tf").cast("bigint")).select(*POSTING_COLUMNS, "peak_tf", *carry)
 
 
 def term_stats(postings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A product's score sums, over the terms it shares with the query, the term's weig
 weight in the name. Both weights carry the idf, so no score is negative, and a score of 0 is still a match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import B, K, SCORE_DECIMALS, best_first, impact
@@ -20,24 +20,51 @@ MAX_PUSHED_TERMS = 20_000
 
 
 class QueryBatch:
-    """Queries (``query_text`` and the column named by ``key``), analysed and weighed against an index.
-
-    ``terms`` repeats each query for every term that it shares with the index, adding ``occurrences``,
-    ``query_len``, ``df``, ``idf`` and ``weight``: the factor that turns a posting's impact into its
-    contribution to the score.
-    """
+    """Queries (``query_text`` and the column named by ``key``), analysed for search in an index."""
 
     def __init__(self, index: SearchIndex, queries: DataFrame, key: str = "query_id", symmetric: bool = False):
         terms = index.analyzer.query_terms(queries, symmetric)
         few_terms = collect_if_small(terms, MAX_PUSHED_TERMS)
-        if few_terms is None:
-            terms = with_document_frequency(materialize(terms), index, key).where(F.col("df") > 0)
-        else:
-            index = index.narrowed_to(few_terms["term"].to_pylist())
-            terms = queries.sparkSession.createDataFrame(few_terms).join(index.terms.select("term", "df"), "term")
         self.key = key
-        self.index = index
-        self.terms = terms.withColumns({"idf": index.idf(), "weight": index.idf() ** 2 * index.query_impact()})
+        self._is_small = few_terms is not None
+        self._terms = queries.sparkSession.createDataFrame(few_terms) if self._is_small else materialize(terms)
+        self.index = index.narrowed_to(few_terms["term"].to_pylist()) if self._is_small else index
+
+    def weighted_terms(self, term_stats: DataFrame | None = None) -> DataFrame:
+        """Repeat each query for every term that it shares with the index, with that term's statistics.
+
+        ``weight`` is the factor that turns a posting's impact into its contribution to the query's score.
+        """
+        term_stats = self.index.terms.select("term", "df") if term_stats is None else term_stats
+        if self._is_small:
+            terms = term_stats.join(F.broadcast(self._terms), "term")
+        else:
+            terms = with_term_stats(self._terms, term_stats, self.key)
+        idf = self.index.idf()
+        return terms.withColumns({"idf": idf, "weight": idf * idf * self.index.query_impact()})
+
+    def terms_with_bar(self, max_depth: int, depth: Column | None = None) -> DataFrame:
+        """The weighted terms with their query's ``bar``, a score below which no product is among its best.
+
+        If ``depth`` postings of one term reach some impact, that term alone lifts as many products to a known
+        score. The bar is the highest such score, less a margin for products that tie with it after rounding.
+        """
+        depth = F.lit(max_depth) if depth is None else depth
+        assured = F.array_max(F.filter("ladder", lambda rung: rung.reached_by >= depth).impact)
+        bar = F.max(F.col("weight") * F.coalesce(assured, F.lit(0.0))).over(Window.partitionBy(self.key))
+        terms = self.weighted_terms(self.index.impact_ladders(max_depth))
+        return terms.withColumn("bar", bar - 2 * 10.0**-SCORE_DECIMALS).drop("ladder")
+
+    def top(self, n: int = HITS) -> DataFrame:
+        """The exact ``n`` best products of each query; ``rank`` counts from 0.
+
+        A product that would miss the bar even if it held all the query's terms is dropped inside the join, so
+        only a small part of the matches is shuffled and sorted.
+        """
+        total_weight = F.sum("weight").over(Window.partitionBy(self.key)).alias("total_weight")
+        terms = self.terms_with_bar(n).select(self.key, "term", "weight", "bar", total_weight)
+        matches = self.index.join_on_term(self.index.postings, Lookup(terms, "term"))
+        return self.best_of(matches.where(F.col("total_weight") * self.index.peak_impact() >= F.col("bar")), n)
 
     def matches(self, attributes: DataFrame | None = None) -> DataFrame:
         """One row per query, product and shared term, with any ``attributes`` of the product.
@@ -45,7 +72,7 @@ class QueryBatch:
         The postings are brought together by product before the join multiplies them, so that grouping the
         matches by query and product needs no further shuffle.
         """
-        weights = Lookup(self.terms, "term")
+        weights = Lookup(self.weighted_terms(), "term")
         postings = self.index.postings
         if weights.is_small:
             postings = postings.repartition(_partitions(postings), "product_id")
@@ -53,9 +80,8 @@ class QueryBatch:
             postings = postings.join(attributes, "product_id")
         return self.index.join_on_term(postings, weights)
 
-    def top(self, n: int = HITS, matches: DataFrame | None = None, decimals: int = SCORE_DECIMALS) -> DataFrame:
-        """The ``n`` best products of each query, among all matches or the given ones; ``rank`` counts from 0."""
-        matches = self.matches() if matches is None else matches
+    def best_of(self, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
+        """Sum matches into scores, and keep the ``n`` best products of each query."""
         score = F.sum(F.col("weight") * self.index.posting_impact()).alias("score")
         scores = matches.groupBy(self.key, "product_id").agg(score)
         best = top_per_key(scores, [self.key], best_first(decimals=decimals), n)
@@ -66,8 +92,8 @@ class QueryBatch:
 
         The work follows the number of pairs and not the length of any posting list.
         """
-        fields = F.struct("term", "idf", "occurrences", "query_len")
-        asked = Lookup(self.terms.groupBy(self.key).agg(F.sort_array(F.collect_list(fields)).alias("asked")), self.key)
+        terms = F.sort_array(F.collect_list(F.struct("term", "idf", "occurrences", "query_len")))
+        asked = Lookup(self.weighted_terms().groupBy(self.key).agg(terms.alias("asked")), self.key)
         documents = self.index.documents.select("product_id", "doc_len", "term_counts")
         counted = F.transform("asked", lambda term: term.withField("tf", F.try_element_at("term_counts", term.term)))
         shared = F.coalesce(F.filter(counted, lambda term: term.tf.isNotNull()), F.array())
@@ -110,7 +136,7 @@ def filtered_search(index: SearchIndex, queries: DataFrame, products: DataFrame,
     matches = batch.matches(products.select("product_id", normal_label(F.col("colour")).alias("colour"), "price"))
     right_colour = F.col("wanted").isNull() | (F.col("colour") == F.col("wanted"))
     affordable = F.col("max_price").isNull() | (F.col("price") <= F.col("max_price"))
-    return batch.top(n, matches.where(right_colour & affordable))
+    return batch.best_of(matches.where(right_colour & affordable), n)
 
 
 def facet_counts(index: SearchIndex, queries: DataFrame, products: DataFrame) -> DataFrame:
@@ -146,10 +172,15 @@ def explain_hits(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataF
     )
 
 
+def with_term_stats(query_terms: DataFrame, term_stats: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join any number of rows with a ``term``, however skewed, to the statistics of just those terms."""
+    asked = term_stats.join(query_terms.select("term").distinct(), "term", "left_semi")
+    return Lookup(asked, "term").join(query_terms, spread_by, how)
+
+
 def with_document_frequency(query_terms: DataFrame, index: SearchIndex, spread_by: str) -> DataFrame:
-    """Add to any number of rows with a ``term`` its ``df``, which is 0 for a term that no name holds."""
-    asked = index.terms.select("term", "df").join(query_terms.select("term").distinct(), "term", "left_semi")
-    return Lookup(asked, "term").join(query_terms, spread_by, "left").fillna(0, ["df"])
+    """Add each term's ``df``, which is 0 for a term that no name holds."""
+    return with_term_stats(query_terms, index.terms.select("term", "df"), spread_by, "left").fillna(0, ["df"])
 
 
 def _partitions(frame: DataFrame) -> int:

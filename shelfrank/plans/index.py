@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import indexing
 from shelfrank.operators import analysis, cleaning
-from shelfrank.operators.index import corpus_report, weighted_postings, whole_term_maps
+from shelfrank.operators.index import POSTING_COLUMNS, corpus_report, weighted_postings, whole_term_maps
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.table_set import save_table
 from shelfrank.sources.workspace import new_folder
@@ -54,7 +54,7 @@ def posting_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the inverted index, and return its postings as saved."""
-    return indexing.load_index(spark, Inputs(spark, data_dir).saved_index()).postings
+    return indexing.load_index(spark, Inputs(spark, data_dir).saved_index()).postings.select(*POSTING_COLUMNS)
 
 
 def export_index_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def bm25_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     index = SearchIndex.of(inputs["documents"].toDF("product_id", "name"), inputs.analyzer())
     batch = lexical.QueryBatch(index, inputs["benchmark"].toDF("item_id", "query_text"), key="item_id")
-    return batch.top(decimals=DOCUMENT_SCORE_DECIMALS).withColumnRenamed("product_id", "doc_id")
+    return batch.best_of(batch.matches(), decimals=DOCUMENT_SCORE_DECIMALS).withColumnRenamed("product_id", "doc_id")
 
 
 def landing_to_search(spark: SparkSession, data_dir: str) -> DataFrame:

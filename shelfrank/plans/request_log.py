@@ -1,11 +1,13 @@
 """Queries that answer and analyse the log of search requests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.jobs.searching import answer_requests
 from shelfrank.operators import requests
-from shelfrank.operators.bulk_search import search_texts_approximately
+from shelfrank.operators.bulk_search import search_texts
 from shelfrank.operators.dense import encode_products
+from shelfrank.operators.lexical import HITS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
 from shelfrank.sources.workspace import new_folder
@@ -39,6 +41,10 @@ def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute ten hits for every requested text, without scoring all matches of the common terms."""
+    """Precompute ten hits for every requested text, without scoring all matches of the common terms.
+
+    Only matches that provably cannot rank are skipped, so the saving costs no accuracy.
+    """
     inputs = Inputs(spark, data_dir)
-    return search_texts_approximately(inputs.index(), inputs["search_requests"].select("query_text").distinct())
+    texts = inputs["search_requests"].select("query_text").distinct()
+    return search_texts(inputs.index(), texts.withColumn("depth", F.lit(HITS)), HITS)

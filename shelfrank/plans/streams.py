@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.indexing import load_index
 from shelfrank.operators.categories import CATEGORY_COLUMNS
+from shelfrank.operators.index import POSTING_COLUMNS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
 from shelfrank.sources.table_set import TableSet
@@ -39,7 +40,7 @@ def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     path = inputs.saved_index()
     search.update_index(inputs.stream("landed_products"), path).awaitTermination()
-    return load_index(spark, path).postings
+    return load_index(spark, path).postings.select(*POSTING_COLUMNS)
 
 
 def stream_bm25_requests(spark: SparkSession, data_dir: str) -> DataFrame:
