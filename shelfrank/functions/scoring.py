@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 K = 1.2
 B = 0.75
 
+HITS = 10
 SCORE_DECIMALS = 6
 
 
@@ -15,7 +16,9 @@ def idf(df: Column, n_docs: int) -> Column:
     return F.log(F.lit(n_docs) / (df + 1))
 
 
-def impact(occurrences: Column, length: Column, avg_len: float | None, k: float | Column = K, b: float | Column = B):
+def impact(
+    occurrences: Column, length: Column, avg_len: float | None, k: float | Column = K, b: float | Column = B
+) -> Column:
     """How strongly a text is about a term. Times the term's idf, this is its weight in the text.
 
     Unlike in textbook BM25, the share of the text that the term takes up is saturated, not its count.
@@ -29,6 +32,6 @@ def comparable(score: Column, decimals: int = SCORE_DECIMALS) -> Column:
     return F.floor(score * 10.0**decimals + 0.5)
 
 
-def best_first(score: str = "score", tie_break: str = "product_id", decimals: int = SCORE_DECIMALS) -> list[Column]:
+def best_first(score: str = "score", decimals: int = SCORE_DECIMALS) -> list[Column]:
     """Sort order of hits: descending rounded score, then ascending id."""
-    return [comparable(F.col(score), decimals).desc(), F.col(tie_break).asc()]
+    return [comparable(F.col(score), decimals).desc(), F.asc("product_id")]

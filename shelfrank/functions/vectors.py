@@ -1,86 +1,30 @@
-"""Matrix arithmetic on one Arrow batch of vectors, for use inside Spark tasks."""
+"""Arithmetic on vector columns, which are arrays of doubles."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import SCORE_DECIMALS
-
-_SCORES_PER_STEP = 1_000_000
-_LANES_PER_HIT = 8
-
 
 def dot(left: Column, right: Column) -> Column:
-    """The dot product of two arrays, which is their cosine if each has length 1 or is zero."""
+    """The dot product, which is the cosine if each vector has length 1 or is zero."""
     return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
 
-def unit(vector: Column) -> Column:
-    """Scale an array of doubles to length 1; a zero vector stays zero."""
-    lengths = F.array_repeat(F.sqrt(dot(vector, vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: F.coalesce(F.try_divide(x, length), F.lit(0.0)))
-
-
-def vector_sum(vector: Column, dimensions: int, weight: Column | None = None) -> Column:
-    """Aggregate: the element-wise, optionally weighted, sum. It is combined within each task before a shuffle."""
-    weight = F.lit(1.0) if weight is None else weight
-    return F.array(*(F.sum(vector[i].cast("double") * weight) for i in range(dimensions)))
-
-
-def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Turn a non-empty Arrow column of equally long lists into a matrix of doubles."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+def length(vector: Column) -> Column:
+    """The Euclidean length."""
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
-
-
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.divide(matrix, lengths, out=np.zeros_like(matrix), where=lengths > 0)
-
-
-def best_matches(
-    queries: np.ndarray, items: np.ndarray, item_ids: np.ndarray, depth: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For unit vectors, return the positions and cosines of each query's best items, one row per query.
-
-    Best means highest rounded cosine, then lowest id. Contenders are picked in single precision, with a margin
-    for its error, and are then scored in double precision.
-    """
-    by_id = np.argsort(item_ids, kind="stable")
-    items, depth = items[by_id], min(depth, len(items))
-    coarse_items = np.ascontiguousarray(items.T, dtype=np.float32)
-    positions, cosines = np.empty((len(queries), depth), np.int64), np.empty((len(queries), depth))
-    step = max(_SCORES_PER_STEP // len(items), 1)
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        rows, columns = np.divmod(np.flatnonzero(_contenders(block, items, coarse_items, depth)), len(items))
-        scores = np.einsum("ij,ij->i", block[rows], items[columns])
-        order = np.argsort(rows * 4.0 * 10**SCORE_DECIMALS - _steps(scores), kind="stable")
-        best = order[np.searchsorted(rows, np.arange(len(block)))[:, None] + np.arange(depth)]
-        positions[start : start + step], cosines[start : start + step] = by_id[columns[best]], scores[best]
-    return positions, np.clip(cosines, -1.0, 1.0)
+def unit(vector: Column) -> Column:
+    """Scale to length 1; a zero vector stays zero."""
+    lengths = F.array_repeat(length(vector), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, whole: F.coalesce(F.try_divide(x, whole), F.lit(0.0)))
 
 
-def _contenders(queries: np.ndarray, items: np.ndarray, coarse_items: np.ndarray, depth: int) -> np.ndarray:
-    """Mark for each query a few items among which its ``depth`` best are sure to be."""
-    coarse = queries.astype(np.float32) @ coarse_items
-    lanes = min(_LANES_PER_HIT * max(depth, 16), len(items))
-    peaks = coarse[:, : len(items) // lanes * lanes].reshape(len(queries), -1, lanes).max(axis=1)
-    margin = 10.0**-SCORE_DECIMALS + (items.shape[1] + 4) * np.finfo(np.float32).eps
-    marked = coarse >= np.partition(peaks, -depth, axis=1)[:, [-depth]] - margin
-    if np.count_nonzero(marked) > 2 * depth * len(queries):
-        tied = np.flatnonzero(marked.sum(axis=1) > 2 * depth)
-        keys = _steps(queries[tied] @ items.T) - np.arange(len(items)) / len(items)
-        marked[tied] = keys >= np.partition(keys, -depth, axis=1)[:, [-depth]]
-    return marked
+def add_scaled(vector: Column, other: Column, factor: Column | float) -> Column:
+    return F.zip_with(vector, other, lambda x, y: x + factor * y)
 
 
-def _steps(scores: np.ndarray) -> np.ndarray:
-    return np.floor(scores * 10.0**SCORE_DECIMALS + 0.5)
+def vector_sum(column: str, dimensions: int, weight: str = "1") -> Column:
+    """Aggregate: the element-wise sum, optionally weighted by a column. Each task sums its rows before a shuffle."""
+    sums = (f"sum(double({column}[{i}]) * {weight})" for i in range(dimensions))
+    return F.expr(f"array({', '.join(sums)})")

@@ -6,105 +6,108 @@ links) and ``failed_requests``.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import paging
 from shelfrank.operators.catch_up import crawl_until_done
 from shelfrank.operators.categories import (
-    flatten_links,
-    listed_categories,
+    CATEGORY_COLUMNS,
+    listings,
     pending_cursors,
-    skipped_entries,
+    tree_entries,
     update_cursors,
     upsert_categories,
 )
 from shelfrank.session import run_together
 from shelfrank.sources.landing import LandingArea
-from shelfrank.sources.table_set import TableSet
+from shelfrank.sources.table_set import TableSet, changing, save_table
 from shelfrank.sources.workspace import materialize
 
 CATEGORIES_PER_RUN = 5
+# Up to this many category ids are turned into a filter on the scan of the pages.
+MAX_PUSHED_CATEGORIES = 1_000
 
 
-def create_crawl(categories: DataFrame, path: str) -> TableSet:
+def create_crawl(categories: DataFrame, path: str) -> None:
     """Save an existing category table as the state of a crawl."""
-    crawl = TableSet(categories.sparkSession, path)
-    crawl.replace("categories", categories)
-    crawl.commit()
-    return crawl
+    save_table(categories.select(*CATEGORY_COLUMNS), path, "categories")
+
+
+def read_categories(spark: SparkSession, path: str) -> DataFrame:
+    return TableSet(spark, path).read("categories").select(*CATEGORY_COLUMNS)
 
 
 def apply_trees(crawl: TableSet, trees: DataFrame, report_part: str | None = None) -> None:
     """Upsert the categories of some tree responses and report what was skipped, without committing."""
-    links = materialize(flatten_links(trees))
-    categories = listed_categories(links)
-    if crawl.has("categories"):
-        categories = upsert_categories(crawl.read("categories"), categories)
+    entries = materialize(tree_entries(trees))
+    saved = crawl.read("categories") if crawl.has("categories") else None
     run_together(
         crawl.spark,
-        lambda: crawl.replace("categories", categories),
-        lambda: crawl.append("skipped", skipped_entries(trees, links), part=report_part),
+        lambda: crawl.replace("categories", upsert_categories(listings(entries), saved)),
+        lambda: crawl.append("skipped", entries.where("status != 'ok'"), part=report_part),
     )
 
 
-def sync_categories(crawl: TableSet, trees: DataFrame) -> None:
+def sync_categories(trees: DataFrame, path: str) -> None:
     """Bring the category table up to date with all tree responses; newly listed categories start over."""
-    apply_trees(crawl, trees, report_part="sync")
-    crawl.commit()
+    with changing(trees.sparkSession, path) as crawl:
+        apply_trees(crawl, trees, report_part="sync")
 
 
-def ensure_categories(crawl: TableSet, trees: DataFrame) -> None:
+def ensure_categories(trees: DataFrame, path: str) -> None:
     """Fill the category table from the trees if it does not exist. An existing one keeps its cursors."""
-    if not crawl.has("categories"):
-        sync_categories(crawl, trees)
+    if not TableSet(trees.sparkSession, path).has("categories"):
+        sync_categories(trees, path)
 
 
-def advance_cursors(crawl: TableSet, responses: DataFrame) -> DataFrame:
+def advance_cursors(responses: DataFrame, path: str) -> DataFrame:
     """Make one run over all pending categories, save the cursors, and return the run's state per category."""
-    crawled = materialize(paging.crawl(pending_cursors(crawl.read("categories")), responses))
-    _save_cursors(crawl, crawled)
+    with changing(responses.sparkSession, path) as crawl:
+        categories = crawl.read("categories")
+        crawled = paging.crawl(pending_cursors(categories), responses)
+        crawl.replace("categories", update_cursors(categories, crawled))
     return crawled
 
 
-def catch_up_cursors(crawl: TableSet, pages: DataFrame) -> DataFrame:
+def catch_up_cursors(pages: DataFrame, path: str) -> DataFrame:
     """Repeat runs until no category gets any further, save the cursors, and return what it took."""
-    final = materialize(crawl_until_done(pending_cursors(crawl.read("categories")), pages))
-    _save_cursors(crawl, final)
+    with changing(pages.sparkSession, path) as crawl:
+        categories = crawl.read("categories")
+        final = materialize(crawl_until_done(pending_cursors(categories), pages))
+        crawl.replace("categories", update_cursors(categories, final))
     return final
 
 
 def fetch_products(
-    crawl: TableSet,
-    pages: DataFrame,
-    landing: LandingArea,
-    run_date: date,
-    n_categories: int | None = CATEGORIES_PER_RUN,
+    pages: DataFrame, path: str, landing: LandingArea, run_date: date, n_categories: int | None = CATEGORIES_PER_RUN
 ) -> None:
     """Page through the first ``n_categories`` pending categories (None: all) and land their products.
 
-    Products land before the cursors move. A run that stops in between repeats its requests, and pages that
-    already lie in the day's folder do not land again, so nothing is lost or doubled.
+    The new cursors are committed only after the products have landed. A run that stops in between repeats its
+    requests, and pages that already lie in the day's folder do not land again, so nothing is lost or doubled.
     """
-    cursors = pending_cursors(crawl.read("categories"), n_categories)
-    if n_categories is not None:
-        pages = pages.join(cursors, "category_id", "left_semi")
-    crawled = materialize(paging.crawl(cursors, paging.first_responses(pages)))
-    requests = paging.requests_made(crawled).withColumn("run_date", F.lit(run_date))
-    failed = F.col("n_products").isNull()
-    received = pages.dropDuplicates(["response_id"]).join(requests.where(~failed), "response_id", "left_semi")
-    run_together(
-        crawl.spark,
-        lambda: _land_new(received.withColumn("folder_date", F.lit(run_date)), landing, run_date),
-        lambda: crawl.append("failed_requests", requests.where(failed).drop("n_products")),
-    )
-    crawl.notes[_fetch_note(run_date)] = True
-    _save_cursors(crawl, crawled)
-
-
-def has_fetched(crawl: TableSet, run_date: date) -> bool:
+    with changing(pages.sparkSession, path) as crawl:
+        categories = crawl.read("categories")
+        cursors = pending_cursors(categories, n_categories)
+        if n_categories is not None and n_categories <= MAX_PUSHED_CATEGORIES:
+            pages = pages.where(F.col("category_id").isin([cursor.category_id for cursor in cursors.collect()]))
+        crawled = materialize(paging.crawl(cursors, paging.first_responses(pages)))
+        requests = paging.requests_made(crawled).withColumn("run_date", F.lit(run_date))
+        failed = F.isnull("n_products")
+        received = pages.dropDuplicates(["response_id"]).join(requests.where(~failed), "response_id", "left_semi")
+        run_together(
+            crawl.spark,
+            lambda: _land_new(received.withColumn("folder_date", F.lit(run_date)), landing, run_date),
+            lambda: crawl.append("failed_requests", requests.where(failed).drop("n_products")),
+            lambda: crawl.replace("categories", update_cursors(categories, crawled)),
+        )
+        crawl.notes["fetch_dates"] = sorted({*crawl.notes.get("fetch_dates", []), str(run_date)})
+
+
+def has_fetched(spark: SparkSession, path: str, run_date: date) -> bool:
     """Tell whether a fetch for that date has run to its end."""
-    return _fetch_note(run_date) in crawl.notes
+    return str(run_date) in TableSet(spark, path).notes.get("fetch_dates", [])
 
 
 def land_pages(pages: DataFrame, landing: LandingArea) -> None:
@@ -115,12 +118,3 @@ def land_pages(pages: DataFrame, landing: LandingArea) -> None:
 def _land_new(pages: DataFrame, landing: LandingArea, day: date | None = None) -> None:
     landed = landing.fetched(day).select(F.col("responseId").alias("response_id")).distinct()
     landing.add_fetched(paging.tagged_products(pages.join(landed, "response_id", "left_anti")))
-
-
-def _save_cursors(crawl: TableSet, cursors: DataFrame) -> None:
-    crawl.replace("categories", update_cursors(crawl.read("categories"), cursors))
-    crawl.commit()
-
-
-def _fetch_note(run_date: date) -> str:
-    return f"fetched {run_date}"

@@ -1,5 +1,6 @@
 """The jobs that a scheduler starts. Each chains several stages and, when restarted, skips those already done."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,48 +9,48 @@ from shelfrank.jobs import crawling, indexing, loading
 from shelfrank.operators import lexical
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.sources.landing import LandingArea
+from shelfrank.sources.layout import Layout
 from shelfrank.sources.table_set import TableSet
 
+logger = logging.getLogger(__name__)
 
-def ingest(
-    run_date: date,
-    pages: DataFrame,
-    crawl: TableSet,
-    landing: LandingArea,
-    store: TableSet,
-    n_categories: int | None = None,
-) -> None:
+
+def ingest(run_date: date, pages: DataFrame, layout: Layout, n_categories: int | None = None) -> None:
     """Fetch the pending categories (by default all), land their products, and load them into the store.
 
     The fetch is noted in the same commit as its cursors. A restart after it goes straight to the load, which
     reads the day's folder and is harmless to repeat.
     """
-    if not crawling.has_fetched(crawl, run_date):
-        crawling.fetch_products(crawl, pages, landing, run_date, n_categories)
-    loading.load_day(store, landing, run_date)
+    spark = pages.sparkSession
+    landing = LandingArea(spark, layout.landing)
+    if crawling.has_fetched(spark, layout.crawl, run_date):
+        logger.info("The fetch of %s is already done", run_date)
+    else:
+        crawling.fetch_products(pages, layout.crawl, landing, run_date, n_categories)
+    loading.load_day(landing, run_date, layout.store)
 
 
 def load_index_and_search(
-    run_name: str,
-    records: DataFrame,
-    queries: DataFrame,
-    analyzer: Analyzer,
-    store: TableSet,
-    index_path: str,
-    results: TableSet,
+    run_name: str, records: DataFrame, queries: DataFrame, analyzer: Analyzer, layout: Layout
 ) -> DataFrame:
     """Load landed records, rebuild the index from the store, and save and return the hits of the queries.
 
-    ``results`` notes how many stages of the named run are finished; a run under a new name starts afresh.
+    The results folder notes the finished stages of the named run; a run under a new name starts afresh.
     """
-    stages = [
-        lambda: loading.load_records(store, records),
-        lambda: indexing.build_index(store.read("products"), analyzer, index_path),
-        lambda: results.replace("hits", lexical.search(indexing.load_index(store.spark, index_path), queries)),
-    ]
-    finished = results.notes["finished_stages"] if results.notes.get("run") == run_name else 0
-    for number, stage in enumerate(stages[finished:], start=finished + 1):
+    spark = records.sparkSession
+    results = TableSet(spark, layout.results)
+    stages = {
+        "load": lambda: loading.load_records(records, layout.store),
+        "index": lambda: indexing.build_index(loading.read_products(spark, layout.store), analyzer, layout.index),
+        "search": lambda: results.replace("hits", lexical.search(indexing.load_index(spark, layout.index), queries)),
+    }
+    if results.notes.get("run") != run_name:
+        results.notes.update(run=run_name, finished=[])
+    for name, stage in stages.items():
+        if name in results.notes["finished"]:
+            logger.info("Stage '%s' of '%s' is already done", name, run_name)
+            continue
         stage()
-        results.notes.update(run=run_name, finished_stages=number)
+        results.notes["finished"].append(name)
         results.commit()
     return results.read("hits")

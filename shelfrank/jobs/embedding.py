@@ -1,75 +1,108 @@
-"""Jobs that save product vectors, trained encoders, clusters and the approximate vector index."""
+"""Jobs that save product vectors, trained encoders, clusters and the approximate vector index.
+
+An encoder is named by its path, which holds either
+
+* a pretrained sentence model, as the two files ``model.onnx`` and ``tokenizer.json``; or
+* word vectors, as a Parquet table of ``token`` and ``embedding``, pretrained or from ``train_encoder``.
+
+Saved vectors remember that path, so updates and queries are always encoded as the products were.
+"""
 
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.sentence_model import SentenceModel
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.clustering import CELLS, cluster
-from shelfrank.operators.dense import encode_products
-from shelfrank.operators.encoders import DIMENSIONS, Encoder, WordVectorEncoder
+from shelfrank.operators.dense import ProductVectors, encode_products
+from shelfrank.operators.encoders import DIMENSIONS, Encoder, ModelEncoder, WordVectorEncoder
+from shelfrank.operators.lookup import absent_from
 from shelfrank.operators.vector_index import VectorIndex
 from shelfrank.operators.word_vectors import learn_word_vectors
 from shelfrank.session import run_together
-from shelfrank.sources.table_set import TableSet
+from shelfrank.sources.files import Folder
+from shelfrank.sources.table_set import TableSet, changing
 
+MODEL_FILES = ("model.onnx", "tokenizer.json")
+MAX_MODEL_BYTES = 1024**3
 
-def embed_products(products: DataFrame, encoder: Encoder, path: str) -> DataFrame:
-    """Encode and append the named products that have no saved vector yet, and return all saved vectors.
 
-    ``generation`` tells which call added a vector, counting from 0. Always use one encoder per ``path``.
-    """
-    tables = TableSet(products.sparkSession, path)
-    if tables.has("vectors"):
-        products = products.join(tables.read("vectors"), "product_id", "left_anti")
-    generation = tables.notes.get("generation", -1) + 1
-    tables.append("vectors", encode_products(products, encoder).withColumn("generation", F.lit(generation)))
-    tables.notes["generation"] = generation
-    tables.commit()
-    return tables.read("vectors")
+def open_encoder(spark: SparkSession, path: str) -> Encoder:
+    folder = Folder(spark, path)
+    if not folder.has(MODEL_FILES[0]):
+        return WordVectorEncoder(spark.read.parquet(path))
+    if sum(Folder(spark, f"{path}/{name}").size_in_bytes() for name in MODEL_FILES) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} is too large to broadcast; give ModelEncoder a function that loads it on the workers")
+    files = spark.sparkContext.broadcast([folder.read_bytes(name) for name in MODEL_FILES])
+    return ModelEncoder(lambda: SentenceModel.load(*files.value))
+
 
+def train_encoder(products: DataFrame, analyzer: Analyzer, path: str, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Learn word vectors from the product names, save them at the new ``path``, and return them as saved."""
+    word_vectors = learn_word_vectors(products, analyzer, dimensions)
+    word_vectors.write.parquet(path)
+    return products.sparkSession.read.schema(word_vectors.schema).parquet(path)
 
-def load_vectors(spark: SparkSession, path: str) -> DataFrame:
-    return TableSet(spark, path).read("vectors")
 
+def build_vectors(products: DataFrame, encoder_path: str, path: str) -> ProductVectors:
+    """Encode all named products. Vectors already at ``path`` stay in use until the new ones are complete.
 
-def train_encoder(products: DataFrame, analyzer: Analyzer, path: str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Learn word vectors from the product names, save them as an encoder, and return them as saved."""
-    tables = TableSet(products.sparkSession, path)
-    word_vectors = tables.replace("word_vectors", learn_word_vectors(products, analyzer, dimensions))
-    tables.notes["dimensions"] = dimensions
-    tables.commit()
-    return word_vectors
+    The column ``generation`` is 0 for these vectors and counts up with each later addition.
+    """
+    encoder = open_encoder(products.sparkSession, encoder_path)
+    with changing(products.sparkSession, path) as tables:
+        vectors = tables.replace("vectors", encode_products(products, encoder).withColumn("generation", F.lit(0)))
+        tables.notes.update(encoder=encoder_path, generation=0)
+    return ProductVectors(vectors, encoder)
 
 
-def load_encoder(spark: SparkSession, path: str) -> WordVectorEncoder:
+def load_vectors(spark: SparkSession, path: str) -> ProductVectors:
     tables = TableSet(spark, path)
-    return WordVectorEncoder(tables.read("word_vectors"), tables.notes["dimensions"])
+    return ProductVectors(tables.read("vectors"), open_encoder(spark, tables.notes["encoder"]))
+
 
+def apply_additions(tables: TableSet, products: DataFrame, encoder: Encoder) -> None:
+    """Encode and append those of the products, one row each, that have no vector yet, without committing."""
+    absent = absent_from(products.select("product_id", "name"), tables.read("vectors"), "product_id")
+    generation = tables.notes["generation"] + 1
+    tables.append("vectors", encode_products(absent, encoder).withColumn("generation", F.lit(generation)))
+    tables.notes["generation"] = generation
 
-def build_clusters(vectors: DataFrame, path: str, n_cells: int = CELLS, dimensions: int = DIMENSIONS) -> DataFrame:
+
+def add_products(products: DataFrame, path: str) -> DataFrame:
+    """Add products to saved vectors and return all of these. A repeat changes nothing."""
+    with changing(products.sparkSession, path) as tables:
+        apply_additions(tables, products, open_encoder(tables.spark, tables.notes["encoder"]))
+    return tables.read("vectors")
+
+
+def build_clusters(vectors: DataFrame, path: str, n_cells: int = CELLS) -> DataFrame:
     """Cluster saved vectors; save the ``centres``, and the ``members`` in one folder per cell. Returns the latter."""
-    tables = TableSet(vectors.sparkSession, path)
-    centres, members = cluster(vectors, n_cells, dimensions)
-    saved, _ = run_together(
-        tables.spark,
-        lambda: tables.replace("members", members.hint("rebalance", "cell"), partition_by="cell"),
-        lambda: tables.replace("centres", centres),
-    )
-    tables.commit()
-    return saved
+    centres, members = cluster(vectors, n_cells)
+    with changing(vectors.sparkSession, path) as tables:
+        run_together(
+            tables.spark,
+            lambda: tables.replace("members", members.hint("rebalance", "cell"), partition_by="cell"),
+            lambda: tables.replace("centres", centres),
+        )
+    return tables.read("members")
 
 
 def build_vector_index(vectors: DataFrame, path: str) -> None:
     """Build the approximate index of saved unit vectors, replacing any that is at ``path``."""
-    tables = TableSet(vectors.sparkSession, path)
     numbers = count()
-    index = VectorIndex.build(vectors, save=lambda level: tables.replace(f"level_{next(numbers)}", level))
-    tables.notes["levels"] = len(index.levels)
-    tables.commit()
+    with changing(vectors.sparkSession, path) as tables:
+        index = VectorIndex.build(vectors, lambda level: tables.replace(f"level_{next(numbers)}", _by_cell(level)))
+        tables.notes["levels"] = len(index.levels)
 
 
 def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
     tables = TableSet(spark, path)
     return VectorIndex([tables.read(f"level_{number}") for number in range(tables.notes.get("levels", 1))])
+
+
+def _by_cell(level: DataFrame) -> DataFrame:
+    """Keep the members of a cell together, so that a search skips the Parquet pages of all other cells."""
+    return level.hint("rebalance", "cell").sortWithinPartitions("cell") if "cell" in level.columns else level

@@ -1,4 +1,4 @@
-"""Jobs that build, update and export the saved inverted index.
+"""Jobs that build and update the saved inverted index.
 
 The folder of an index holds the tables ``documents``, ``postings`` and ``terms``. The corpus counters and the
 stop words are committed with them, so that updates and queries always analyse texts as the build did.
@@ -7,7 +7,6 @@ stop words are committed with them, so that updates and queries always analyse t
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.index import (
@@ -16,40 +15,36 @@ from shelfrank.operators.index import (
     add_term_stats,
     posting_changes,
     postings_of,
-    term_map_parts,
     term_stat_changes,
     term_stats,
 )
+from shelfrank.operators.lookup import absent_from
 from shelfrank.session import run_together
-from shelfrank.sources.table_set import TableSet
+from shelfrank.sources.table_set import TableSet, changing
 from shelfrank.sources.workspace import materialize
 
-TERM_MAP_JSON = "term string, part bigint, n_parts bigint, documents map<string, bigint>"
 
-
-def build_index(products: DataFrame, analyzer: Analyzer, path: str) -> SearchIndex:
+def build_index(products: DataFrame, analyzer: Analyzer, path: str) -> None:
     """Index all product names. An index already at ``path`` stays in use until the new one is complete."""
-    tables = TableSet(products.sparkSession, path)
-    documents = tables.replace("documents", analyzer.documents(products.select("product_id", "name")))
-    postings = postings_of(documents)
-    corpus, *_ = run_together(
-        tables.spark,
-        lambda: Corpus.of(documents),
-        lambda: tables.replace("postings", _in_term_order(postings)),
-        lambda: tables.replace("terms", _in_term_order(term_stats(postings))),
-    )
-    tables.notes.update(corpus=asdict(corpus), stop_words=analyzer.stop_words)
-    tables.commit()
-    return index_in(tables)
+    save_index(analyzer.documents(products.select("product_id", "name")), analyzer, path)
 
 
-def load_index(spark: SparkSession, path: str) -> SearchIndex:
-    return index_in(TableSet(spark, path))
+def save_index(documents: DataFrame, analyzer: Analyzer, path: str) -> None:
+    """Save analysed documents as an index, with their postings and statistics."""
+    with changing(documents.sparkSession, path) as tables:
+        documents = tables.replace("documents", documents)
+        postings = postings_of(documents)
+        corpus, *_ = run_together(
+            tables.spark,
+            lambda: Corpus.of(documents),
+            lambda: tables.replace("postings", _in_term_order(postings)),
+            lambda: tables.replace("terms", _in_term_order(term_stats(postings))),
+        )
+        tables.notes.update(corpus=asdict(corpus), stop_words=analyzer.stop_words)
 
 
-def index_in(tables: TableSet) -> SearchIndex:
-    frames = [tables.read(name) for name in ("documents", "postings", "terms")]
-    return SearchIndex(Analyzer(tables.notes["stop_words"]), *frames, Corpus(**tables.notes["corpus"]))
+def load_index(spark: SparkSession, path: str) -> SearchIndex:
+    return _index_in(TableSet(spark, path))
 
 
 def apply_additions(tables: TableSet, products: DataFrame) -> None:
@@ -57,8 +52,8 @@ def apply_additions(tables: TableSet, products: DataFrame) -> None:
 
     Only they are analysed. Their documents and postings are appended; the term statistics are merged.
     """
-    index = index_in(tables)
-    absent = products.select("product_id", "name").join(index.documents, "product_id", "left_anti")
+    index = _index_in(tables)
+    absent = absent_from(products.select("product_id", "name"), index.documents, "product_id")
     documents = tables.append("documents", index.analyzer.documents(absent))
     postings = postings_of(documents)
     added, *_ = run_together(
@@ -70,61 +65,48 @@ def apply_additions(tables: TableSet, products: DataFrame) -> None:
     tables.notes["corpus"] = asdict(index.corpus + added)
 
 
-def add_products(products: DataFrame, path: str) -> SearchIndex:
+def add_products(products: DataFrame, path: str) -> None:
     """Add products to a saved index. Those it already holds are ignored, so a repeat changes nothing."""
-    tables = TableSet(products.sparkSession, path)
-    apply_additions(tables, products)
-    tables.commit()
-    return index_in(tables)
+    with changing(products.sparkSession, path) as tables:
+        apply_additions(tables, products)
 
 
 def rename_products(names: DataFrame, path: str) -> DataFrame:
     """Give indexed products new names, and return the postings that differ as ``old_tf`` and ``new_tf``.
 
-    Only the changed names are analysed. Documents and postings are rewritten, which also compacts them.
+    Only the changed names are analysed. The documents and postings of all others are copied as they are.
     """
-    tables = TableSet(names.sparkSession, path)
-    index = index_in(tables)
-    old = index.documents.select("product_id", "name", "term_counts").toDF("product_id", "old_name", "old_counts")
-    differing = names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name")
-    renamed = materialize(index.analyzer.documents(differing))
-    changes = posting_changes(renamed)
-
-    def with_renamed(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-        kept = table.join(renamed, "product_id", "left_anti")
-        return kept.select(*table.columns).union(new_rows.select(*table.columns))
-
-    corpus, *_ = run_together(
-        tables.spark,
-        lambda: Corpus.of(tables.replace("documents", with_renamed(index.documents, renamed))),
-        lambda: tables.replace("postings", _in_term_order(with_renamed(index.postings, postings_of(renamed)))),
-        lambda: tables.replace("terms", _in_term_order(add_term_stats(index.terms, term_stat_changes(changes)))),
-    )
-    tables.notes["corpus"] = asdict(corpus)
-    tables.commit()
+    with changing(names.sparkSession, path) as tables:
+        index = _index_in(tables)
+        old = index.documents.selectExpr("product_id", "name AS old_name", "term_counts AS old_counts")
+        differing = names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name")
+        renamed = materialize(index.analyzer.documents(differing))
+        changes = posting_changes(renamed)
+
+        def with_renamed(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+            kept = table.join(renamed, "product_id", "left_anti")
+            return kept.select(*table.columns).union(new_rows.select(*table.columns))
+
+        corpus, *_ = run_together(
+            tables.spark,
+            lambda: Corpus.of(tables.replace("documents", with_renamed(index.documents, renamed))),
+            lambda: tables.replace("postings", _in_term_order(with_renamed(index.postings, postings_of(renamed)))),
+            lambda: tables.replace("terms", _in_term_order(add_term_stats(index.terms, term_stat_changes(changes)))),
+        )
+        tables.notes["corpus"] = asdict(corpus)
     return changes
 
 
-def export_json(index: SearchIndex, path: str) -> None:
-    """Write the index in its exchange form to a new folder: term maps, lengths, distinct-term counts and names.
+def compact_index(spark: SparkSession, path: str) -> None:
+    """Rewrite an index that many small updates have left in small files. No name is analysed again."""
+    with changing(spark, path) as tables:
+        documents = tables.replace("documents", tables.read("documents").hint("rebalance"))
+        tables.replace("postings", _in_term_order(postings_of(documents)))
 
-    The map of a common term is spread over several lines, so that no task has to hold it whole.
-    """
 
-    def by_product(column: str, folder: str):
-        return lambda: index.documents.select(F.col("product_id").cast("string"), column).write.json(f"{path}/{folder}")
-
-    run_together(
-        index.documents.sparkSession,
-        lambda: term_map_parts(index).write.json(f"{path}/term_maps"),
-        by_product("doc_len", "lengths"),
-        by_product("n_unique", "distinct_terms"),
-        by_product("name", "names"),
-    )
-
-
-def read_term_map_parts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TERM_MAP_JSON).json(f"{path}/term_maps")
+def _index_in(tables: TableSet) -> SearchIndex:
+    frames = [tables.read(name) for name in ("documents", "postings", "terms")]
+    return SearchIndex(Analyzer(tables.notes["stop_words"]), *frames, Corpus(**tables.notes["corpus"]))
 
 
 def _in_term_order(rows: DataFrame) -> DataFrame:

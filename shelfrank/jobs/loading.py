@@ -1,93 +1,92 @@
 """Jobs that load landed products into the store.
 
 The folder of a store holds the table ``products``, the backfill's ledger ``loaded_days``, and the quarantine:
-``corrupt_files``, ``rejected_elements`` (from JSON files) and ``rejected_records`` (from record tables).
+``rejected_json`` (corrupt files and invalid elements of the landing area) and ``rejected_records`` (invalid rows
+of record tables). Everything in quarantine is kept whole, with a ``reason``.
 """
 
-from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators import cleaning
 from shelfrank.operators.cleaning import STORE_COLUMNS
+from shelfrank.operators.lookup import Lookup
 from shelfrank.session import run_together
 from shelfrank.sources.landing import LandingArea
-from shelfrank.sources.table_set import TableSet
+from shelfrank.sources.table_set import TableSet, changing, save_table
 from shelfrank.sources.workspace import materialize
 
 DAYS_PER_COMMIT = 31
 
 
-def create_store(products: DataFrame, path: str) -> TableSet:
+def create_store(products: DataFrame, path: str) -> None:
     """Save existing products as a store."""
-    store = TableSet(products.sparkSession, path)
-    store.replace("products", products.select(*STORE_COLUMNS))
-    store.commit()
-    return store
+    save_table(products.select(*STORE_COLUMNS), path, "products")
 
 
-def insert_absent(store: TableSet, records: DataFrame, order: Sequence[str]) -> None:
-    """Add the first valid record of each product that the store lacks, without committing."""
-    store.append("products", cleaning.absent_products(records, _stored_ids(store), order).select(*STORE_COLUMNS))
+def read_products(spark: SparkSession, path: str) -> DataFrame:
+    return TableSet(spark, path).read("products")
 
 
-def apply_files(
-    store: TableSet, files: DataFrame, fetched: DataFrame | None = None, quarantine_part: str | None = None
-) -> None:
-    """Insert the new products of unparsed files and quarantine what is broken, without committing.
-
-    ``fetched`` products, if given, take precedence in the order in which their categories list them.
-    """
-    parsed = materialize(cleaning.parse_files(files))
-    records = cleaning.file_records(parsed).withColumn("listed_at", F.lit(None).cast("array<bigint>"))
-    if fetched is not None:
-        records = records.unionByName(_fetched_records(fetched), allowMissingColumns=True)
+def apply_landed(store: TableSet, records: DataFrame, quarantine_part: str | None = None) -> None:
+    """Insert the new products among records of the landing area and quarantine what is broken, without committing."""
+    landed = Lookup(records, "product_id")
+    absent = cleaning.absent_products(landed.rows, landed.narrow(_stored_ids(store)), cleaning.LANDING_ORDER)
     run_together(
         store.spark,
-        lambda: insert_absent(store, records, ["file_id", "file_name", "listed_at", "item_pos"]),
-        lambda: store.append("rejected_elements", cleaning.rejected_records(records), part=quarantine_part),
-        lambda: store.append("corrupt_files", cleaning.corrupt_files(parsed), part=quarantine_part),
+        lambda: _insert(store, absent),
+        lambda: store.append("rejected_json", cleaning.rejected_file_records(landed.rows), part=quarantine_part),
     )
 
 
-def load_day(store: TableSet, landing: LandingArea, day: date) -> None:
+def load_day(landing: LandingArea, day: date, path: str) -> None:
     """Load one dated folder. Loading it again picks up late files and doubles nothing."""
-    apply_files(store, landing.files(day), landing.fetched(day), quarantine_part=str(day))
-    store.commit()
+    records = cleaning.file_records(landing.files(day))
+    fetched = cleaning.fetched_records(landing.fetched(day))
+    with changing(landing.spark, path) as store:
+        apply_landed(store, records.unionByName(fetched, allowMissingColumns=True), quarantine_part=str(day))
 
 
-def load_records(store: TableSet, records: DataFrame) -> None:
+def load_records(records: DataFrame, path: str) -> None:
     """Load a table of landed records, the first arrival of a product winning."""
-    run_together(
-        store.spark,
-        lambda: insert_absent(store, records, cleaning.ARRIVAL_ORDER),
-        lambda: _quarantine_records(store, records),
-    )
-    store.commit()
+    with changing(records.sparkSession, path) as store:
+        absent = cleaning.absent_products(records, _stored_ids(store))
+        run_together(store.spark, lambda: _insert(store, absent), lambda: _quarantine_records(store, records))
 
 
-def backfill(store: TableSet, records: DataFrame, days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
+def backfill(records: DataFrame, path: str, days_per_commit: int = DAYS_PER_COMMIT) -> DataFrame:
     """Load the days that the store's ledger lacks, in date order, and return the ledger.
 
     A product is inserted on the first day that has a valid record of it, so many days can be loaded in one
     pass with the same outcome as one by one. Their products, quarantine and ledger rows share a commit.
     """
+    spark = records.sparkSession
+    before = TableSet(spark, path)
     days = records.select("folder_date").distinct()
-    if store.has("loaded_days"):
-        days = days.join(store.read("loaded_days"), "folder_date", "left_anti")
-    pending = sorted(row.folder_date for row in days.collect())
-    while pending or not store.has("loaded_days"):
-        _load_days(store, records.where(F.col("folder_date").isin(pending[:days_per_commit])))
-        pending = pending[days_per_commit:]
-    return store.read("loaded_days")
+    if before.has("loaded_days"):
+        days = days.join(before.read("loaded_days"), "folder_date", "left_anti")
+    passes = list(batched(sorted(row.folder_date for row in days.collect()), days_per_commit))
+    if not passes and not before.has("loaded_days"):
+        return _ledger(records, inserted=records, size_before=0)
+    for dates in passes:
+        with changing(spark, path) as store:
+            _load_days(store, records.where(F.col("folder_date").isin(*dates)))
+    return TableSet(spark, path).read("loaded_days")
+
+
+def refresh(records: DataFrame, path: str) -> None:
+    """Replace or add the latest valid landed version of every product."""
+    with changing(records.sparkSession, path) as store:
+        store.replace("products", cleaning.upsert_products(store.read("products"), cleaning.latest_versions(records)))
 
 
-def refresh(store: TableSet, records: DataFrame) -> None:
-    """Replace or add the latest valid landed version of every product."""
-    store.replace("products", cleaning.upsert_products(store.read("products"), cleaning.latest_versions(records)))
-    store.commit()
+def compact_store(spark: SparkSession, path: str) -> None:
+    """Rewrite the products, which gain a few small files with every load, into files of an even size."""
+    with changing(spark, path) as store:
+        store.replace("products", store.read("products").hint("rebalance"))
 
 
 def _load_days(store: TableSet, records: DataFrame) -> None:
@@ -101,14 +100,13 @@ def _load_days(store: TableSet, records: DataFrame) -> None:
     )
     run_together(
         store.spark,
-        lambda: store.append("products", inserted.select(*STORE_COLUMNS)),
+        lambda: _insert(store, inserted),
         lambda: store.append("loaded_days", _ledger(records, inserted, size_before)),
     )
-    store.commit()
 
 
 def _ledger(records: DataFrame, inserted: DataFrame, size_before: int) -> DataFrame:
-    """Account for every record of each day. The running size is a window over one row per day."""
+    """Account for every record of each day. The running size is a window over one row per day of the pass."""
     verdicts = records.select("folder_date", "record_id", cleaning.rejection_reason().isNotNull().alias("rejected"))
     counts = (
         verdicts.distinct()
@@ -123,6 +121,10 @@ def _ledger(records: DataFrame, inserted: DataFrame, size_before: int) -> DataFr
     return counts.join(insertions, "folder_date", "left").fillna(0).withColumns(balance)
 
 
+def _insert(store: TableSet, products: DataFrame) -> None:
+    store.append("products", products.select(*STORE_COLUMNS))
+
+
 def _quarantine_records(store: TableSet, records: DataFrame) -> None:
     rejected = cleaning.rejected_records(records)
     if store.has("rejected_records"):
@@ -130,15 +132,6 @@ def _quarantine_records(store: TableSet, records: DataFrame) -> None:
     store.append("rejected_records", rejected.hint("rebalance", "folder_date"), partition_by="folder_date")
 
 
-def _fetched_records(fetched: DataFrame) -> DataFrame:
-    return fetched.select(
-        "folder_date",
-        F.array("categoryId", "pageOffset", "responseId").alias("listed_at"),
-        F.col("itemPos").alias("item_pos"),
-        *cleaning.record_columns(F.struct("*")),
-    )
-
-
 def _stored_ids(store: TableSet) -> DataFrame:
     if store.has("products"):
         return store.read("products").select("product_id")

@@ -1,56 +1,54 @@
-"""The search entry point, and the training of the relevance model."""
+"""The search entry points: one for texts and a model type, one for a table of requests."""
 
-from pyspark.ml import PipelineModel
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import ranker
-from shelfrank.operators.encoders import Encoder
+from shelfrank.functions.scoring import HITS
+from shelfrank.jobs.embedding import load_vectors
+from shelfrank.jobs.indexing import load_index
+from shelfrank.operators import dense, lexical
 from shelfrank.operators.index import SearchIndex
-from shelfrank.operators.requests import answer_dense, answer_lexical, with_unknown_model
+from shelfrank.operators.requests import (
+    DENSE_MODEL,
+    LEXICAL_MODEL,
+    answer_dense,
+    answer_lexical,
+    answerable,
+    with_unknown_model,
+)
 from shelfrank.session import run_together
-from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.workspace import materialize
+from shelfrank.sources.layout import Layout
+from shelfrank.sources.table_set import changing
 
 
-def answer_requests(
-    requests: DataFrame, index: SearchIndex, vectors: DataFrame, encoder: Encoder, path: str
-) -> TableSet:
-    """Answer each request with the model and the number of hits that it asks for.
+def as_queries(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    """Make a query batch of some texts, numbered from 0."""
+    ids = pa.array(range(len(texts)), pa.int64())
+    return spark.createDataFrame(pa.table({"query_id": ids, "query_text": pa.array(texts, pa.string())}))
 
-    Saves the ``hits`` with their product names, and as ``unknown_models`` the requests that no model could take.
-    """
-    results = TableSet(requests.sparkSession, path)
-    lexical_hits, dense_hits, _ = run_together(
-        results.spark,
-        lambda: answer_lexical(requests, index),
-        lambda: answer_dense(requests, vectors, encoder),
-        lambda: results.replace("unknown_models", with_unknown_model(requests)),
-    )
-    results.replace("hits", lexical_hits.unionByName(dense_hits))
-    results.commit()
-    return results
-
-
-def train_ranker(examples: DataFrame, path: str) -> DataFrame:
-    """Train the relevance model on graded pairs with features, and return every pair with its prediction.
-
-    Writes the ``model`` to the new folder ``path``, beside a ``report`` of its held-out error and the baseline's.
-    """
-    examples = materialize(ranker.hold_out(examples))
-    model = ranker.fit(examples.where("NOT held_out"))
-    predictions = ranker.predict(model, examples)
-    run_together(
-        examples.sparkSession,
-        lambda: model.save(f"{path}/model"),
-        lambda: ranker.held_out_error(predictions).write.json(f"{path}/report"),
-    )
-    return predictions
 
+def search(layout: Layout, queries: DataFrame, model_type: str = LEXICAL_MODEL, n: int = HITS) -> DataFrame:
+    """Answer queries from a shop's saved index or saved vectors: query_id, rank, product_id, name and score."""
+    if model_type == LEXICAL_MODEL:
+        return lexical.search(load_index(queries.sparkSession, layout.index), queries, n)
+    if model_type == DENSE_MODEL:
+        return dense.search(load_vectors(queries.sparkSession, layout.vectors), queries, n)
+    raise ValueError(f"unknown model type {model_type!r}; use {LEXICAL_MODEL!r} or {DENSE_MODEL!r}")
 
-def load_ranker(path: str) -> PipelineModel:
-    return PipelineModel.load(f"{path}/model")
 
+def answer_requests(requests: DataFrame, index: SearchIndex, products: dense.ProductVectors, path: str) -> DataFrame:
+    """Answer each request with the model and the number of hits that it asks for.
 
-def read_ranker_report(spark: SparkSession, path: str) -> DataFrame:
-    schema = "n_training bigint, n_held_out bigint, model_mse double, baseline_mse double"
-    return spark.read.schema(schema).json(f"{path}/report")
+    Saves and returns the ``hits`` with their product names. Requests that no model can take fail nothing; they
+    are saved beside the hits as ``unknown_models``.
+    """
+    with changing(requests.sparkSession, path) as results:
+        lexical_hits, dense_hits, _ = run_together(
+            results.spark,
+            lambda: answer_lexical(answerable(requests, LEXICAL_MODEL), index),
+            lambda: answer_dense(answerable(requests, DENSE_MODEL), products),
+            lambda: results.replace("unknown_models", with_unknown_model(requests)),
+        )
+        return results.replace("hits", lexical_hits.unionByName(dense_hits))

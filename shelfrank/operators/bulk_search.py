@@ -6,48 +6,85 @@ both grow with the data. Here a text's terms are ordered from rare to common, an
 matching product gets its full score from the probe that starts at the rarest term it holds, and no more from
 any other, so the best hits of a text are among the best hits of its probes. Texts that end in the same common
 terms share those probes, and so a long posting list is walked once for all of them.
+
+For example, "zorvette black dress" and "melnora black dress" each walk the short list of their own style name,
+and share the two probes "dress black" and "black".
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import best_first, impact
 from shelfrank.operators.grouping import fingerprint, top_per_key
 from shelfrank.operators.index import SearchIndex, postings_of
-from shelfrank.operators.lexical import QueryBatch
+from shelfrank.operators.lexical import all_matches, best_of
 from shelfrank.operators.lookup import Lookup
+from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.sources.workspace import materialize
 
+# The tails of a text grow with the square of its length, so a longer one has all its matches scored instead.
+MAX_PROBED_LENGTH = 40
+
+
+def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int, carry: Sequence[str] = ()) -> DataFrame:
+    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (at most ``max_depth``).
 
-def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int) -> DataFrame:
-    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (at most ``max_depth``)."""
+    ``carry`` names columns of the index's documents to return with each hit.
+    """
+    batch = QueryBatch.of(index, texts.select("query_text", "depth"), "query_text")
+    is_long = F.col("query_len") > MAX_PROBED_LENGTH
+    columns = ["query_text", "rank", "product_id", *carry, "score"]
+    hits = _search_by_probes(batch.where(~is_long), max_depth, carry).select(*columns)
+    long = batch.where(is_long)
+    if long.terms.isEmpty():
+        return hits
+    wanted = best_of(long, all_matches(long), max_depth).join(texts, "query_text").where("rank < depth")
+    return hits.union(wanted.join(index.documents, "product_id").select(*columns))
 
+
+def _search_by_probes(batch: QueryBatch, max_depth: int, carry: Sequence[str]) -> DataFrame:
     def best(scores: DataFrame, key: str) -> DataFrame:
-        return top_per_key(scores, [key], best_first(), max_depth).where(F.col("rank") < F.col("depth"))
+        return top_per_key(scores, [key], best_first(), max_depth).where("rank < depth")
 
-    probes = materialize(_probes_of(QueryBatch(index, texts.select("query_text", "depth"), "query_text"), max_depth))
+    probes = materialize(_probes_of(batch, max_depth))
     shared = probes.groupBy("probe", "terms").agg(F.max("depth").alias("depth"), F.min("bar").alias("bar"))
-    probe_hits = Lookup(best(_scores(index, shared), "probe").select("probe", "product_id", "score"), "probe")
-    found = probe_hits.join(probes.select("query_text", "depth", "probe"), "query_text").repartition("query_text")
-    merged = found.groupBy("query_text", "depth", "product_id").agg(F.max("score").alias("score"))
-    return best(merged, "query_text").select("query_text", "rank", "product_id", "score")
+    probe_hits = best(_scores(batch, shared, carry), "probe").select("probe", "product_id", *carry, "score")
+    merged = (
+        Lookup(probe_hits, "probe", batch.max_hits(max_depth))
+        .join(probes.select("query_text", "depth", "probe"), "query_text")
+        .repartition("query_text")
+        .groupBy("query_text", "depth", "product_id", *carry)
+        .agg(F.max("score").alias("score"))
+    )
+    return best(merged, "query_text")
 
 
 def _probes_of(batch: QueryBatch, max_depth: int) -> DataFrame:
-    """One row per text and tail of its weighted ``terms``, under a key ``probe`` that equal tails share."""
-    rare_first = F.sort_array(F.collect_list(F.struct("df", "term", "weight")))
+    """One row per text and tail of its weighted ``terms``, under a key ``probe`` that equal tails share.
+
+    A tail is left out if no name can reach the text's bar with these terms alone.
+    """
+    rare_first = F.sort_array(F.collect_list(F.struct("df", "term", "weight", "top_impact")))
     tails = F.transform("terms", lambda _, position: F.slice("terms", position + 1, F.size("terms")))
+    ceiling = F.aggregate("terms", F.lit(0.0), lambda total, term: total + term.weight * term.top_impact)
     return (
         batch.terms_with_bar(max_depth, F.col("depth"))
         .groupBy("query_text", "depth", "bar")
         .agg(rare_first.alias("terms"))
         .withColumn("terms", F.explode(tails))
+        .where(ceiling >= F.col("bar"))
         .withColumn("probe", fingerprint(F.col("terms")))
     )
 
 
-def _scores(index: SearchIndex, probes: DataFrame) -> DataFrame:
-    """Score the products that hold a probe's first term and could reach its bar if they held the others too."""
+def _scores(batch: QueryBatch, probes: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Score the products that hold a probe's first term, and keep those that reach its bar.
+
+    A product that would miss the bar even if it held all the probe's terms is not scored at all.
+    """
+    index = batch.index
 
     def add(total: Column, term: Column) -> Column:
         tf = F.try_element_at("term_counts", term.term)
@@ -55,9 +92,12 @@ def _scores(index: SearchIndex, probes: DataFrame) -> DataFrame:
 
     total_weight = F.aggregate("terms.weight", F.lit(0.0), lambda total, weight: total + weight)
     by_first_term = probes.withColumns({"term": F.col("terms")[0].term, "total_weight": total_weight})
+    postings = postings_of(index.documents, "term_counts", *carry)
+    # Through an explode the score is computed once; a plain column would be inlined into the filter as well.
+    score = F.explode(F.array(F.aggregate("terms", F.lit(0.0), add)))
     return (
-        index.join_on_term(postings_of(index.documents, "term_counts"), Lookup(by_first_term, "term"))
+        index.join_on_term(postings, Lookup(by_first_term, "term", batch.n_terms))
         .where(F.col("total_weight") * index.peak_impact() >= F.col("bar"))
-        .withColumn("score", F.aggregate("terms", F.lit(0.0), add))
-        .select("probe", "depth", "product_id", "score")
+        .select("probe", "depth", "bar", "product_id", *carry, score.alias("score"))
+        .where("score >= bar")
     )

@@ -1,108 +1,26 @@
-"""Reports on the crawl, the landed records and the store."""
+"""Reports on how products are spread over categories and brands."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.payloads import parse_page, parse_product_array
 from shelfrank.functions.values import is_finite, normal_label
-from shelfrank.operators.cleaning import ARRIVAL_ORDER, latest_versions, valid_records
 from shelfrank.operators.components import component_roots
-from shelfrank.operators.grouping import first_per_key
-from shelfrank.operators.paging import PAGE_SIZE, response_outcomes
-from shelfrank.sources.schemas import PRODUCT_ID_JSON
 from shelfrank.sources.workspace import materialize
 
-# Prices closer than half a cent count as equal.
-PRICE_TOLERANCE = 0.005
-PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-
-
-def crawl_progress(categories: DataFrame, pages: DataFrame, records: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, its cursor and the counts of responses, failures, landed products and stored products."""
-    responses = response_outcomes(pages.select("category_id", "response_id", "body")).distinct()
-    stages = [
-        categories.select("category_id", F.lit(True).alias("is_listed"), "complete", "next_offset"),
-        responses.groupBy("category_id").agg(
-            F.count("*").alias("n_responses"), F.count_if(F.col("n_products").isNull()).alias("n_failed")
-        ),
-        records.groupBy("category_id").agg(F.count_distinct("product_id").alias("n_landed")),
-        products.groupBy("category_id").agg(F.count("*").alias("n_stored")),
-    ]
-    counts = ["n_responses", "n_failed", "n_landed", "n_stored"]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), stages)
-    return stacked.groupBy("category_id").agg(
-        F.max("is_listed").isNotNull().alias("is_listed"),
-        F.max("complete").alias("complete"),
-        F.max("next_offset").alias("next_offset"),
-        *(F.coalesce(F.max(count), F.lit(0)).alias(count) for count in counts),
-    )
-
-
-def hourly_health(outcomes: DataFrame) -> DataFrame:
-    """Count distinct response outcomes by the hour: all, failed, throttled, last pages, and their products."""
-    length = F.col("n_products")
-    return outcomes.groupBy(F.to_date("fetched_at").alias("fetch_date"), F.hour("fetched_at").alias("fetch_hour")).agg(
-        F.count("*").alias("n_responses"),
-        F.count_if(length.isNull()).alias("n_failed"),
-        F.count_if(F.col("status_code") == 429).alias("n_throttled"),
-        F.count_if(length < PAGE_SIZE).alias("n_last_pages"),
-        F.coalesce(F.sum(length), F.lit(0)).alias("n_products"),
-    )
-
 
-def unlanded_products(pages: DataFrame, files: DataFrame, records: DataFrame, products: DataFrame) -> DataFrame:
-    """The products that some page lists but that neither landed nor are stored, and where to fetch them again."""
-    page_ids = F.array_distinct(parse_page(F.col("body"), PRODUCT_ID_JSON).products.id)
-    place = ["fetched_at", "response_id", "category_id", "page_offset"]
-    responses = pages.select(*place, page_ids.alias("ids")).distinct()
-    fetched = (
-        responses.select(*place, F.explode_outer("ids").alias("product_id"))
-        .where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min(F.struct(*place)).alias("earliest"), F.count("*").alias("n_responses"))
-    )
-    in_files = files.select(F.explode(parse_product_array(F.col("content"), PRODUCT_ID_JSON).id).alias("product_id"))
-    known = in_files.union(records.select("product_id")).union(products.select("product_id")).distinct()
-    return fetched.join(known, "product_id", "left_anti").select(
-        "product_id", "earliest.category_id", "earliest.page_offset", "n_responses"
-    )
-
-
-def stale_prices(products: DataFrame, records: DataFrame) -> DataFrame:
-    """The stored products whose latest landed price differs from the stored one."""
-    stored = products.where(is_finite(F.col("price"))).select("product_id", F.col("price").alias("stored_price"))
-    landed = latest_versions(records).select("product_id", F.col("price").alias("landed_price"), "folder_date")
-    difference = F.col("landed_price") - F.col("stored_price")
-    return (
-        stored.join(landed, "product_id")
-        .where(F.abs(difference) > PRICE_TOLERANCE)
-        .select("product_id", "stored_price", "landed_price", difference.alias("difference"), "folder_date")
-    )
-
-
-def price_periods(records: DataFrame) -> DataFrame:
-    """Turn each product's daily prices into periods of constant price.
-
-    Records are first reduced to one per product and day, so a product's window is bounded by the calendar.
-    """
-    daily = first_per_key(valid_records(records), ["product_id", "folder_date"], [F.desc(c) for c in ARRIVAL_ORDER])
-    by_date = Window.partitionBy("product_id").orderBy("folder_date")
-    starts = daily.select(
-        "product_id",
-        "folder_date",
-        "price",
-        F.lag("price").over(by_date).alias("previous"),
-        (F.count("*").over(Window.partitionBy("product_id")) - F.row_number().over(by_date) + 1).alias("days_left"),
-    ).where(~F.col("price").eqNullSafe(F.col("previous")))
-    return starts.select(
-        "product_id",
-        F.col("folder_date").alias("valid_from"),
-        F.lead("folder_date").over(by_date).alias("valid_to"),
-        "price",
-        (F.col("days_left") - F.lead("days_left", 1, 0).over(by_date)).alias("n_days"),
+def catalogue_summary(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Size, prices and fast sellers of the store by category and brand."""
+    brand = F.coalesce(normal_label(F.col("brand_name")), F.lit(""))
+    price = F.when(is_finite(F.col("price")), F.col("price"))
+    summary = products.groupBy("category_id", brand.alias("brand")).agg(
+        F.count("*").alias("n_products"),
+        F.count_if("is_selling_fast").alias("n_selling_fast"),
+        F.min(price).alias("min_price"),
+        F.avg(price).alias("mean_price"),
+        F.max(price).alias("max_price"),
     )
+    named = summary.join(categories.select("category_id", "category_name"), "category_id", "left")
+    return named.select("category_id", "brand", "category_name", *summary.columns[2:])
 
 
 def product_categories(records: DataFrame, products: DataFrame) -> DataFrame:
@@ -132,60 +50,21 @@ def overlapping_categories(records: DataFrame) -> DataFrame:
     shared_products = (
         listings.groupBy("product_id")
         .agg(F.min("category_id").alias("lowest"), F.count("*").alias("n_categories"))
-        .where(F.col("n_categories") > 1)
+        .where("n_categories > 1")
+    )
+    links = materialize(
+        listings.join(shared_products, "product_id", "left")
+        .groupBy("category_id", "lowest")
+        .agg(F.count("lowest").alias("n_shared"))
     )
-    links = materialize(listings.join(shared_products, "product_id").groupBy("category_id", "lowest").count())
     roots = component_roots(links.select("category_id", "lowest")).toDF("category_id", "root")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("n_others"))
+    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     return (
-        listings.select("category_id")
-        .distinct()
-        .join(links.groupBy("category_id").agg(F.sum("count").alias("n_shared")), "category_id", "left")
+        links.groupBy("category_id")
+        .agg(F.sum("n_shared").alias("n_shared"))
         .join(roots, "category_id", "left")
         .withColumn("group_id", F.coalesce("root", "category_id"))
         .join(sizes, "group_id", "left")
-        .fillna(0, ["n_others", "n_shared"])
-        .select("category_id", "group_id", (F.col("n_others") + 1).alias("group_size"), "n_shared")
-    )
-
-
-def catalogue_summary(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Size, prices and fast sellers of the store by category and brand."""
-    brand = F.coalesce(normal_label(F.col("brand_name")), F.lit(""))
-    price = F.when(is_finite(F.col("price")), F.col("price"))
-    summary = products.groupBy("category_id", brand.alias("brand")).agg(
-        F.count("*").alias("n_products"),
-        F.count_if("is_selling_fast").alias("n_selling_fast"),
-        F.min(price).alias("min_price"),
-        F.avg(price).alias("mean_price"),
-        F.max(price).alias("max_price"),
-    )
-    named = summary.join(categories.select("category_id", "category_name"), "category_id", "left")
-    return named.select("category_id", "brand", "category_name", *summary.columns[2:])
-
-
-def price_quantiles(products: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Estimate price quantiles per category with mergeable summaries, so no category is sorted whole."""
-    quantiles = F.percentile_approx("price", list(PRICE_QUANTILES.values()), round(1 / rank_error))
-    return (
-        products.where(is_finite(F.col("price")))
-        .groupBy("category_id")
-        .agg(F.count("*").alias("n_products"), *(quantiles[i].alias(name) for i, name in enumerate(PRICE_QUANTILES)))
-    )
-
-
-def distinct_products_by_day(records: DataFrame, log2_entries: int = 15) -> DataFrame:
-    """Estimate the distinct products landed on and up to each day, with a standard error near 0.6%.
-
-    Each day is reduced to one theta sketch; the running union is a window over those few rows.
-    """
-    days = records.groupBy("folder_date").agg(
-        F.count("*").alias("n_rows"), F.theta_sketch_agg("product_id", log2_entries).alias("sketch")
-    )
-    so_far = F.theta_union_agg("sketch", log2_entries).over(Window.orderBy("folder_date"))
-    return days.select(
-        "folder_date",
-        "n_rows",
-        F.theta_sketch_estimate("sketch").alias("n_products"),
-        F.theta_sketch_estimate(so_far).alias("n_products_to_date"),
+        .fillna(1, ["group_size"])
+        .select("category_id", "group_id", "group_size", "n_shared")
     )

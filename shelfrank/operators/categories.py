@@ -1,6 +1,6 @@
 """From category tree responses to the category table and its crawl cursors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.payloads import parse_whole
@@ -11,49 +11,39 @@ from shelfrank.sources.schemas import BRAND_JSON, CHILD_JSON, TREE_JSON
 CATEGORY_COLUMNS = ["category_id", "web_url", "category_name", "complete", "next_offset"]
 
 
-def flatten_links(trees: DataFrame) -> DataFrame:
-    """One row per entry of ``brands[].children[]``, with a ``status`` that says whether its link is usable."""
-    brands = trees.select("tree_id", "fetched_at", F.posexplode(_brands()).alias("brand_pos", "brand"))
-    children = F.posexplode(F.from_json("brand", BRAND_JSON).children).alias("child_pos", "child")
-    links = brands.select("*", children).withColumn("link", F.from_json("child", CHILD_JSON).link)
-    category_id = parse_category_id(F.col("link.categoryId"))
+def tree_entries(trees: DataFrame) -> DataFrame:
+    """One row per entry of ``brands[].children[]``, with a ``status`` that says whether its link is usable.
+
+    A response that holds no tree at all gets one row too, with the status ``bad_body``.
+    """
     status = (
-        F.when(F.col("link").isNull(), "no_link")
-        .when(category_id.isNull(), "bad_id")
+        F.when(F.col("no_tree"), "bad_body")
+        .when(F.isnull("link"), "no_link")
+        .when(F.isnull("category_id"), "bad_id")
         .when(url_slug(F.col("link.webUrl")).isNull(), "bad_url")
         .otherwise("ok")
     )
-    return links.select(
-        "tree_id",
-        "fetched_at",
-        "brand_pos",
-        "child_pos",
-        category_id.alias("category_id"),
-        F.col("link.webUrl").alias("web_url"),
-        F.col("link.appUrl").alias("app_url"),
-        status.alias("status"),
+    return (
+        trees.withColumn("brands", parse_whole(F.col("body"), TREE_JSON).brands)
+        .withColumn("no_tree", F.isnull("brands"))
+        .select("*", F.posexplode_outer("brands").alias("brand_pos", "brand"))
+        .select("*", F.posexplode_outer(F.from_json("brand", BRAND_JSON).children).alias("child_pos", "child"))
+        .where("no_tree OR child_pos IS NOT NULL")
+        .withColumn("link", F.from_json("child", CHILD_JSON).link)
+        .withColumn("category_id", parse_category_id(F.col("link.categoryId")))
+        .withColumns({"web_url": F.col("link.webUrl"), "app_url": F.col("link.appUrl"), "status": status})
+        .select("tree_id", "fetched_at", "brand_pos", "child_pos", "category_id", "web_url", "app_url", "status")
     )
 
 
-def skipped_entries(trees: DataFrame, links: DataFrame) -> DataFrame:
-    """List the unusable links, and as ``bad_body`` the responses that hold no category tree at all."""
-    bodies = trees.where(_brands().isNull()).select("tree_id", "fetched_at", F.lit("bad_body").alias("status"))
-    return links.where(F.col("status") != "ok").unionByName(bodies, allowMissingColumns=True)
-
-
-def listed_categories(links: DataFrame) -> DataFrame:
-    """One category row with a fresh cursor per usable id, taken from the newest tree that lists it.
+def listings(entries: DataFrame) -> DataFrame:
+    """One category row with a fresh cursor per tree and usable id; ``listed_at`` and ``tree_id`` name the tree.
 
-    Within a tree only the last link of an id counts, even if that one is unusable. ``listed_at`` and
-    ``tree_id`` say which tree the row comes from.
+    Within a tree only the last link of an id counts, even if that one is unusable.
     """
-    last_in_tree = first_per_key(
-        links.where(F.col("category_id").isNotNull()),
-        ["tree_id", "category_id"],
-        [F.desc("brand_pos"), F.desc("child_pos")],
-    )
-    usable = last_in_tree.where(F.col("status") == "ok")
-    return first_per_key(usable, ["category_id"], [F.desc("fetched_at"), F.desc("tree_id")]).select(
+    with_id = entries.where("category_id IS NOT NULL")
+    last_in_tree = first_per_key(with_id, ["tree_id", "category_id"], [F.desc("brand_pos"), F.desc("child_pos")])
+    return last_in_tree.where("status = 'ok'").select(
         "category_id",
         "web_url",
         category_name(F.col("web_url")).alias("category_name"),
@@ -64,21 +54,21 @@ def listed_categories(links: DataFrame) -> DataFrame:
     )
 
 
-def upsert_categories(categories: DataFrame, listed: DataFrame) -> DataFrame:
-    """Replace or add the listed categories, unless the table has them from that tree or a newer one.
+def upsert_categories(listed: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Give each category its newest listing, unless it is ``saved`` from that tree or a newer one.
 
     So a late, older tree overwrites nothing, and a tree that is delivered again restarts no crawl.
     """
-    both = categories.withColumn("is_saved", F.lit(True)).unionByName(listed, allowMissingColumns=True)
+    versions = listed.withColumn("is_saved", F.lit(False))
+    if saved is not None:
+        versions = versions.unionByName(saved.withColumn("is_saved", F.lit(True)), allowMissingColumns=True)
     newest = [F.desc("listed_at"), F.desc("tree_id"), F.desc("is_saved")]
-    return first_per_key(both, ["category_id"], newest).drop("is_saved")
+    return first_per_key(versions, ["category_id"], newest).drop("is_saved")
 
 
 def pending_cursors(categories: DataFrame, n_categories: int | None = None) -> DataFrame:
     """The id and offset of the categories with pages left: all, or the ``n_categories`` lowest ids."""
-    pending = categories.where(~F.col("complete")).select(
-        "category_id", F.coalesce("next_offset", F.lit(0)).alias("next_offset")
-    )
+    pending = categories.where("NOT complete").select("category_id", "next_offset").fillna(0, ["next_offset"])
     return pending if n_categories is None else pending.orderBy("category_id").limit(n_categories)
 
 
@@ -87,7 +77,3 @@ def update_cursors(categories: DataFrame, cursors: DataFrame) -> DataFrame:
     moved = cursors.select("category_id", F.struct("next_offset", "complete").alias("moved"))
     updates = {field: F.coalesce(f"moved.{field}", field) for field in ("next_offset", "complete")}
     return categories.join(moved, "category_id", "left").withColumns(updates).drop("moved")
-
-
-def _brands() -> Column:
-    return parse_whole(F.col("body"), TREE_JSON).brands

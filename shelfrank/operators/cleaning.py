@@ -17,80 +17,80 @@ from shelfrank.sources.schemas import PRICED_PRODUCT_JSON, PRODUCT_JSON
 STORE_COLUMNS = [
     "product_id", "name", "price", "colour", "brand_name", "category_id", "is_selling_fast", "facet_groups",
 ]
+# The fields of the API's product JSON, each with the record column that it fills.
+RECORD_COLUMN_OF_FIELD = {
+    "id": "product_id",
+    "name": "name",
+    "price": "price",
+    "colour": "colour",
+    "brandName": "brand_name",
+    "categoryId": "category_id",
+    "isSellingFast": "is_selling_fast",
+    "facetGroupings": "facet_groupings",
+}
+RAW_PRICE = "price.current.value"
+
 ARRIVAL_ORDER = ("arrived_at", "record_id")
 # A late file belongs to its folder's date, so it never beats a record of a newer day.
 CALENDAR_ORDER = ("folder_date", *ARRIVAL_ORDER)
+# Fetched products have no file and so come first, in the order in which their categories list them.
+LANDING_ORDER = ("file_id", "folder_date", "file_name", "page", "item_pos")
 
-RAW_PRICE = "price.current.value"
-
-
-def record_columns(product: Column) -> list[Column]:
-    """Spread a parsed product JSON into the columns of a record."""
-    return [
-        product["id"].alias("product_id"),
-        product["name"].alias("name"),
-        product["price"].alias("price"),
-        product["colour"].alias("colour"),
-        product["brandName"].alias("brand_name"),
-        product["categoryId"].alias("category_id"),
-        product["isSellingFast"].alias("is_selling_fast"),
-        product["facetGroupings"].alias("facet_groupings"),
-    ]
 
-
-def parse_files(files: DataFrame, product_type: str = PRODUCT_JSON) -> DataFrame:
-    """Parse each file's ``content`` into ``products``. Only a corrupt file, whose products are null, keeps it."""
-    parsed = files.withColumn("products", parse_product_array(F.col("content"), product_type))
-    return parsed.withColumn("content", F.when(F.col("products").isNull(), F.col("content")))
-
-
-def corrupt_files(parsed: DataFrame) -> DataFrame:
-    """The files that did not parse, with their text."""
-    return parsed.where(F.col("content").isNotNull()).select("file_id", "folder_date", "file_name", "content")
+def file_records(files: DataFrame) -> DataFrame:
+    """One record per array element of each file. A corrupt file gives one record with only ``corrupt_content``."""
+    elements = _parsed(files, PRODUCT_JSON).select("*", F.posexplode_outer("products").alias("item_pos", "product"))
+    return elements.where("item_pos IS NOT NULL OR corrupt_content IS NOT NULL").selectExpr(
+        "folder_date", "file_id", "file_name", "item_pos", "corrupt_content", *_record_columns("product.")
+    )
 
 
-def file_records(parsed: DataFrame) -> DataFrame:
-    """One record per array element of the files that parsed."""
-    origin = ["folder_date", "file_id", "file_name"]
-    elements = parsed.select(*origin, F.posexplode("products").alias("item_pos", "product"))
-    return elements.select(*origin, "item_pos", *record_columns(F.col("product")))
+def fetched_records(fetched: DataFrame) -> DataFrame:
+    """One record per product that the fetch job has landed."""
+    page = "array(categoryId, pageOffset, responseId) AS page"
+    return fetched.selectExpr("folder_date", page, "itemPos AS item_pos", *_record_columns(""))
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Give each file its status and its counts of elements, valid elements and products, without a shuffle."""
-    valid = F.filter("products", lambda product: product.id.isNotNull() & is_price(product.price.current.value))
-    parsed = parse_files(files, PRICED_PRODUCT_JSON).withColumn("valid_ids", valid.id)
 
-    def length(array: Column) -> Column:
+    def length(array: Column | str) -> Column:
         return F.coalesce(F.array_size(array), F.lit(0)).cast("bigint")
 
-    products = F.col("products")
+    valid = F.filter("products", lambda product: product.id.isNotNull() & is_price(product.price.current.value))
     findings = {
-        "status": F.when(products.isNull(), "corrupt").when(F.size(products) == 0, "empty").otherwise("ok"),
-        "n_records": length(products),
-        "n_valid": length(F.col("valid_ids")),
+        "status": F.when(F.isnull("products"), "corrupt").when(F.size("products") == 0, "empty").otherwise("ok"),
+        "n_records": length("products"),
+        "n_valid": length("valid_ids"),
         "n_products": length(F.array_distinct("valid_ids")),
     }
+    parsed = _parsed(files, PRICED_PRODUCT_JSON).withColumn("valid_ids", valid.id)
     return parsed.withColumns(findings).drop("products", "valid_ids")
 
 
 def rejection_reason() -> Column:
     """Why a record cannot be loaded; null for a valid one."""
     return (
-        F.when(F.col("product_id").isNull(), "missing_id")
-        .when(F.col(RAW_PRICE).isNull(), "missing_price")
+        F.when(F.isnull("product_id"), "missing_id")
+        .when(F.isnull(RAW_PRICE), "missing_price")
         .when(~is_price(F.col(RAW_PRICE)), "bad_price")
     )
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The invalid records, whole and with their ``reason``. A record delivered twice counts once."""
-    return records.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()).distinct()
+    return records.withColumn("reason", rejection_reason()).where("reason IS NOT NULL").distinct()
+
+
+def rejected_file_records(records: DataFrame) -> DataFrame:
+    """The corrupt files and invalid elements among ``file_records``, whole and with their ``reason``."""
+    reason = F.when(F.isnotnull("corrupt_content"), "corrupt_file").otherwise(rejection_reason())
+    return records.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The records with an id and a price, in the store's column names and types."""
-    valid = records.where(F.col("product_id").isNotNull() & is_price(F.col(RAW_PRICE)))
+    valid = records.where(F.isnotnull("product_id") & is_price(F.col(RAW_PRICE)))
     priced = valid.withColumn("price", F.col(RAW_PRICE).try_cast("double"))
     return priced.withColumnRenamed("facet_groupings", "facet_groups")
 
@@ -125,3 +125,13 @@ def upsert_products(products: DataFrame, versions: DataFrame) -> DataFrame:
     landed = versions.select("product_id", F.struct(*details).alias("landed"))
     merged = stored.join(landed, "product_id", "full").withColumn("row", F.coalesce("landed", "stored"))
     return merged.select("product_id", "row.*")
+
+
+def _parsed(files: DataFrame, product_type: str) -> DataFrame:
+    """Replace each file's ``content`` by its ``products`` or, where it does not parse, by ``corrupt_content``."""
+    parsed = files.withColumn("products", parse_product_array(F.col("content"), product_type))
+    return parsed.withColumn("corrupt_content", F.when(F.isnull("products"), F.col("content"))).drop("content")
+
+
+def _record_columns(prefix: str) -> list[str]:
+    return [f"{prefix}{field} AS {column}" for field, column in RECORD_COLUMN_OF_FIELD.items()]

@@ -5,31 +5,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import dot, vector_sum
-from shelfrank.operators.encoders import DIMENSIONS
+from shelfrank.functions.vectors import add_scaled, length, vector_sum
 from shelfrank.sources.workspace import materialize
 
 CELLS = 32
+MAX_ITERATIONS = 30
+# K-means stops once no centre moves further than this. The vectors have length 1.
+SETTLED_DISTANCE = 0.02
 
 
-def cluster(
-    vectors: DataFrame, n_cells: int = CELLS, dimensions: int = DIMENSIONS, seed: int = 1
-) -> tuple[DataFrame, DataFrame]:
+def cluster(vectors: DataFrame, n_cells: int = CELLS, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Run k-means on saved vectors. Returns the centres, and the vectors with their ``cell`` and ``distance``.
 
     The centres are taken afresh from the final assignment, so each is exactly the mean of its cell.
     """
-    if vectors.isEmpty():
-        assigned = vectors.withColumn("cell", F.lit(0))
+    example = vectors.select("embedding").first()
+    if example is None:
+        assigned, dimensions = vectors.withColumn("cell", F.lit(0)), 1
     else:
-        k_means = KMeans(k=n_cells, predictionCol="cell", maxIter=12, tol=0.02, seed=seed)
+        k_means = KMeans(k=n_cells, predictionCol="cell", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE, seed=seed)
         points = vectors.withColumn("features", array_to_vector(F.col("embedding")))
-        assigned = k_means.fit(points).transform(points).drop("features")
+        assigned, dimensions = k_means.fit(points).transform(points).drop("features"), len(example.embedding)
     sums = assigned.groupBy("cell").agg(
-        F.count("*").alias("n_products"), vector_sum(F.col("embedding"), dimensions).alias("centre")
+        F.count("*").alias("n_products"), vector_sum("embedding", dimensions).alias("centre")
     )
     centres = materialize(sums.withColumn("centre", F.transform("centre", lambda x: x / F.col("n_products"))))
-    offset = F.zip_with("embedding", "centre", lambda own, centre: own - centre)
-    members = assigned.join(centres, "cell").withColumn("offset", offset)
-    distance = F.sqrt(dot(F.col("offset"), F.col("offset")))
-    return centres, members.select(*assigned.columns, distance.alias("distance"))
+    distance = length(add_scaled(F.col("embedding"), F.col("centre"), -1.0))
+    return centres, assigned.join(F.broadcast(centres), "cell").select(*assigned.columns, distance.alias("distance"))

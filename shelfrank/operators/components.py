@@ -4,6 +4,10 @@ After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Eac
 and a join, so no neighbourhood is ever gathered, and long chains shrink geometrically.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +17,27 @@ from shelfrank.sources.workspace import materialize
 def component_roots(links: DataFrame) -> DataFrame:
     """Map each ``node`` to the lowest node of its component, its ``root``; roots themselves get no row.
 
-    ``links`` has two columns, the ends of an undirected link.
+    ``links`` has two columns, the integer ends of an undirected link.
     """
-    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = materialize(ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct())
+    ends = links.toDF("a", "b").where("a != b")
+    edges = materialize(ends.mapInArrow(_stars_within_batches, "high bigint, low bigint").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
+def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the lowest that its batch connects it with, which saves steps over all edges."""
+    for batch in batches:
+        nodes, ends = np.unique(np.array(batch.columns, np.int64), return_inverse=True)
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"high": nodes, "low": nodes[root]}).filter(nodes != nodes[root])
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 

@@ -1,12 +1,14 @@
 """Dense search: ranking by the cosine between an encoded query and the encoded product names."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scoring import HITS
 from shelfrank.functions.values import is_finite
-from shelfrank.functions.vectors import unit, vector_sum
-from shelfrank.operators.encoders import DIMENSIONS, Encoder
-from shelfrank.operators.lexical import HITS
+from shelfrank.functions.vectors import add_scaled, unit
+from shelfrank.operators.encoders import Encoder
 from shelfrank.operators.nearest import nearest
 
 # By default the best hit is taken to be the query itself, as when a product's name is used to find others.
@@ -14,6 +16,19 @@ SKIPPED_HITS = 1
 FEEDBACK_WEIGHT = 0.75
 
 
+@dataclass(frozen=True)
+class ProductVectors:
+    """The ``vectors`` of the named products (product_id, name, embedding) and the ``encoder`` that made them."""
+
+    vectors: DataFrame
+    encoder: Encoder
+
+    @classmethod
+    def of(cls, products: DataFrame, encoder: Encoder) -> "ProductVectors":
+        """Encode the names on the fly, for one-off use."""
+        return cls(encode_products(products, encoder), encoder)
+
+
 def encode_products(products: DataFrame, encoder: Encoder) -> DataFrame:
     return encoder.encode(products.select("product_id", "name"), "name")
 
@@ -22,14 +37,9 @@ def encode_queries(queries: DataFrame, encoder: Encoder) -> DataFrame:
     return encoder.encode(queries.select("query_id", "query_text"), "query_text")
 
 
-def search(
-    vectors: DataFrame, queries: DataFrame, encoder: Encoder, n: int = HITS, skip: int = SKIPPED_HITS
-) -> DataFrame:
-    """Answer queries with the ``n`` products that follow their ``skip`` best; ``rank`` counts these from 0.
-
-    ``vectors`` are the products as encoded by the same ``encoder``.
-    """
-    hits = nearest(encode_queries(queries, encoder), vectors, n + skip, carry=["name"])
+def search(products: ProductVectors, queries: DataFrame, n: int = HITS, skip: int = SKIPPED_HITS) -> DataFrame:
+    """Answer queries with the ``n`` products that follow their ``skip`` best; ``rank`` counts these from 0."""
+    hits = nearest(encode_queries(queries, products.encoder), products.vectors, n + skip, carry=["name"])
     return skip_best(hits, skip).select("query_id", "rank", "product_id", "name", "score")
 
 
@@ -38,25 +48,28 @@ def skip_best(hits: DataFrame, skip: int = SKIPPED_HITS) -> DataFrame:
 
 
 def feedback_search(
-    vectors: DataFrame,
-    query_vectors: DataFrame,
-    n: int = HITS,
-    refinements: int = 2,
-    weight: float = FEEDBACK_WEIGHT,
-    dimensions: int = DIMENSIONS,
+    vectors: DataFrame, query_vectors: DataFrame, n: int = HITS, refinements: int = 2, weight: float = FEEDBACK_WEIGHT
 ) -> DataFrame:
     """Search with Rocchio feedback: each refinement adds the weighted mean of the hits to the original query."""
+    moved = F.aggregate("found", "embedding", lambda total, hit: add_scaled(total, hit, weight / F.size("found")))
     current = query_vectors
     for _ in range(refinements):
-        hits = nearest(current, vectors, n, carry=["embedding"])
-        sums = hits.groupBy("query_id").agg(
-            vector_sum(F.col("embedding"), dimensions).alias("total"), F.count("*").alias("n_hits")
+        current = (
+            nearest(current, vectors, n, carry=["embedding"])
+            .groupBy("query_id")
+            .agg(F.collect_list("embedding").alias("found"))
+            .join(query_vectors, "query_id")
+            .withColumn("moved", moved)
+            .select("query_id", unit(F.col("moved")).alias("embedding"))
         )
-        moved = F.zip_with("embedding", "total", lambda own, total: own + weight * total / F.col("n_hits"))
-        current = query_vectors.join(sums, "query_id").select("query_id", unit(moved).alias("embedding"))
     return nearest(current, vectors, n).select("query_id", "rank", "product_id", "score")
 
 
+def non_zero(vectors: DataFrame) -> DataFrame:
+    """Keep the rows whose embedding has a direction."""
+    return vectors.where("array_max(embedding) > 0 OR array_min(embedding) < 0")
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Scale vectors from an outside encoder to length 1, leaving out the null, empty and non-finite ones."""
     finite = F.forall("embedding", lambda number: number.isNotNull() & is_finite(number))

@@ -6,11 +6,14 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from shelfrank.functions.matrices import to_lists, to_matrix, unit_rows
 from shelfrank.functions.text import plain_words
-from shelfrank.functions.vectors import to_lists, to_matrix, unit, unit_rows, vector_sum
+from shelfrank.functions.vectors import unit, vector_sum
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import collect_if_small
 
@@ -18,32 +21,31 @@ DIMENSIONS = 32
 # Word vectors with up to this many numbers in all are broadcast; a larger vocabulary is joined.
 MAX_BROADCAST_NUMBERS = 8_000_000
 
+# A model takes a batch of texts and returns a matrix with one vector for each.
+Model = Callable[[Sequence[str]], np.ndarray]
+
 
 class Encoder(Protocol):
     def encode(self, texts: DataFrame, text: str) -> DataFrame:
         """Add ``embedding`` to the rows whose text is not null, and leave out the others."""
 
 
-class SentenceModel(Protocol):
-    def encode(self, sentences: Sequence[str]) -> np.ndarray:
-        """Return one vector per sentence."""
-
-
 class WordVectorEncoder:
     """Encodes a text as the direction of the mean of its known words' vectors, and counts those in ``n_known``.
 
     ``word_vectors`` has the columns ``token`` and ``embedding``. The rows to encode must be distinct.
     """
 
-    def __init__(self, word_vectors: DataFrame, dimensions: int = DIMENSIONS):
+    def __init__(self, word_vectors: DataFrame):
         word_vectors = word_vectors.select("token", "embedding")
-        vocabulary = collect_if_small(word_vectors, MAX_BROADCAST_NUMBERS // dimensions)
-        self.dimensions = dimensions
+        example = word_vectors.first()
+        self.dimensions = len(example.embedding) if example else DIMENSIONS
+        vocabulary = collect_if_small(word_vectors, MAX_BROADCAST_NUMBERS // self.dimensions)
         self._lookup = Lookup(word_vectors, "token") if vocabulary is None else None
         self._shared = None if vocabulary is None else word_vectors.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(self, texts: DataFrame, text: str) -> DataFrame:
-        texts = texts.where(F.col(text).isNotNull())
+        texts = texts.where(F.isnotnull(text))
         return self._encode_in_place(texts, text) if self._lookup is None else self._encode_by_join(texts, text)
 
     def _encode_in_place(self, texts: DataFrame, text: str) -> DataFrame:
@@ -57,37 +59,29 @@ class WordVectorEncoder:
 
     def _encode_by_join(self, texts: DataFrame, text: str) -> DataFrame:
         words = texts.withColumn("token", F.explode_outer(plain_words(F.col(text))))
-        sums = (
+        return (
             self._lookup.join(words, texts.columns[0], "left")
             .groupBy(*texts.columns)
             .agg(
                 F.count("embedding").cast("int").alias("n_known"),
-                vector_sum(F.col("embedding"), self.dimensions).alias("embedding"),
+                vector_sum("embedding", self.dimensions).alias("embedding"),
             )
+            .withColumn("embedding", unit(F.col("embedding")))
         )
-        return sums.withColumn("embedding", unit(F.col("embedding")))
 
 
-class SentenceEncoder:
+class ModelEncoder:
     """Encodes whole texts with a pretrained model that each Python worker loads once, by calling ``load_model``."""
 
-    def __init__(self, load_model: Callable[[], SentenceModel], batch_size: int = 256):
-        from pyspark.ml.functions import predict_batch_udf
-        from pyspark.sql.types import ArrayType, DoubleType
-
+    def __init__(self, load_model: Callable[[], Model], batch_size: int = 1_024):
         def load() -> Callable[[np.ndarray], np.ndarray]:
             model = load_model()
-            return lambda sentences: unit_rows(np.asarray(model.encode(sentences.ravel().tolist()), np.float64))
+            return lambda texts: unit_rows(np.asarray(model(texts.ravel().tolist()), np.float64))
 
         self._embed = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=batch_size)
 
     def encode(self, texts: DataFrame, text: str) -> DataFrame:
-        return texts.where(F.col(text).isNotNull()).withColumn("embedding", self._embed(text))
-
-
-def non_zero(vectors: DataFrame) -> DataFrame:
-    """Keep the rows whose embedding has a direction."""
-    return vectors.where((F.array_max("embedding") > 0) | (F.array_min("embedding") < 0))
+        return texts.where(F.isnotnull(text)).withColumn("embedding", self._embed(text))
 
 
 def _pool_words(words: pa.Array, vocabulary: pa.Table, dimensions: int) -> pa.Array:

@@ -1,4 +1,4 @@
-"""Scoring the lexical ranking against raters' grades."""
+"""Scoring rankings against raters' grades."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -6,9 +6,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import best_first
+from shelfrank.functions.scoring import HITS, best_first
+from shelfrank.operators.encoders import Encoder
+from shelfrank.operators.fusion import with_cosine
 from shelfrank.operators.grouping import top_per_key
-from shelfrank.operators.lexical import HITS, QueryBatch
+from shelfrank.operators.pair_scoring import pair_score, with_shared_terms
+from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.sources.workspace import materialize
 
 SWEPT_K = (0.6, 1.2, 2.0)
@@ -21,9 +24,20 @@ def graded_pairs(labels: DataFrame, queries: DataFrame) -> DataFrame:
     return graded.agg(F.avg("grade").alias("mean_grade")).join(queries, "query_id", "left_semi")
 
 
-def ranking_quality(batch: QueryBatch, graded: DataFrame, n: int = HITS) -> DataFrame:
+def with_lexical_score(graded: DataFrame, batch: QueryBatch) -> DataFrame:
+    """Add the lexical ``score`` to the graded pairs whose product is indexed."""
+    return with_shared_terms(batch, graded).select(*graded.columns, pair_score(batch.index.corpus).alias("score"))
+
+
+def with_dense_score(graded: DataFrame, products: DataFrame, queries: DataFrame, encoder: Encoder) -> DataFrame:
+    """Add the cosine as ``score`` to the graded pairs whose product is stored."""
+    named = graded.join(products.select("product_id", "name"), "product_id")
+    return with_cosine(named, queries, encoder).select(*graded.columns, F.col("cosine").alias("score"))
+
+
+def ranking_quality(scored: DataFrame, n: int = HITS) -> DataFrame:
     """Order each query's graded products by score; give the discounted gain of the first ``n``, raw and normalised."""
-    scored = materialize(batch.with_shared_terms(graded).select(*graded.columns, batch.pair_score().alias("score")))
+    scored = materialize(scored)
 
     def gain(order: Sequence[Column], name: str) -> DataFrame:
         discounted = F.sum(F.col("mean_grade") / F.log2(F.col("rank") + 2))
@@ -46,8 +60,8 @@ def parameter_sweep(
     Terms are matched once; only the arithmetic is repeated for each setting.
     """
     settings = F.inline(F.array(*(F.struct(F.lit(k).alias("k"), F.lit(b).alias("b")) for k, b in product(ks, bs))))
-    matched = materialize(batch.with_shared_terms(graded)).where(F.size("shared") > 0)
-    score = batch.pair_score(F.col("k"), F.col("b")).alias("score")
+    matched = materialize(with_shared_terms(batch, graded).drop("name")).where(F.size("shared") > 0)
+    score = pair_score(batch.index.corpus, F.col("k"), F.col("b")).alias("score")
     scored = matched.select("*", settings).select("k", "b", *graded.columns, score)
     hits = top_per_key(scored, ["query_id", "k", "b"], best_first(), n)
     every_setting = graded.sparkSession.range(1, numPartitions=1).select(settings)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import best_first
+from shelfrank.functions.scoring import HITS, best_first
 from shelfrank.functions.vectors import dot
 from shelfrank.operators.dense import encode_queries
 from shelfrank.operators.encoders import Encoder
 from shelfrank.operators.grouping import top_per_key
-from shelfrank.operators.lexical import HITS
 from shelfrank.operators.lookup import Lookup
 
 # The damping constant of reciprocal rank fusion (Cormack, Clarke and Buettcher, 2009).

@@ -1,4 +1,4 @@
-"""Selection of the first rows of each key, also when one key owns a large share of all rows."""
+"""Grouping rows by key, also when one key owns a large share of all rows."""
 
 from collections.abc import Sequence
 
@@ -27,12 +27,22 @@ def top_per_key(
     return _numbered(rows, keys, order, n, rank).withColumn(rank, F.col(rank) - 1)
 
 
-def _numbered(rows: DataFrame, keys: Sequence, order: Sequence, n: int, rank: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= n)
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a key ahead of a step that multiplies the rows.
+
+    The number of partitions is fixed, because Spark would size them by their input and not by the work on it.
+    """
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, key)
 
 
 def fingerprint(value: Column) -> Column:
     """A short key that stands for a bulky value: two 64-bit hashes, so that collisions are out of reach."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0") for seed in (1, 2))
     return F.unhex(F.concat(*halves))
+
+
+def _numbered(rows: DataFrame, keys: Sequence, order: Sequence, n: int, rank: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= n)

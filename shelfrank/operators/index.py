@@ -88,6 +88,10 @@ class SearchIndex:
         """Join postings to rows keyed by term, spreading the long posting lists over many tasks."""
         return per_term.join(postings, "product_id", sizes=self.terms.select("term", F.col("df").alias("count")))
 
+    def with_document_frequency(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add to rows with a ``term`` its ``df``, which is 0 for a term that no name holds."""
+        return with_term_stats(rows, self.terms.select("term", "df"), spread_by, "left").fillna(0, ["df"])
+
     def idf(self) -> Column:
         return idf(F.col("df"), self.corpus.n_docs)
 
@@ -113,6 +117,12 @@ def term_stats(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
 
 
+def with_term_stats(rows: DataFrame, stats: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join any number of rows with a ``term``, however skewed, to the statistics of just those terms."""
+    asked = stats.join(rows.select("term").distinct(), "term", "left_semi")
+    return Lookup(asked, "term").join(rows, spread_by, how)
+
+
 def add_term_stats(terms: DataFrame, changes: DataFrame) -> DataFrame:
     """Add positive or negative changes to the term statistics, dropping the terms that no name holds any more."""
     summed = terms.unionByName(changes).groupBy("term").agg(*(F.sum(c).alias(c) for c in ("df", "total_tf")))

@@ -1,156 +1,54 @@
-"""Lexical search for a batch of queries.
+"""Lexical search for a batch of queries: join their terms to the postings, sum per product, keep the best."""
 
-A product's score sums, over the terms it shares with the query, the term's weight in the query times its
-weight in the name. Both weights carry the idf, so no score is negative, and a score of 0 is still a match.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import B, K, SCORE_DECIMALS, best_first, impact
+from shelfrank.functions.scoring import HITS, SCORE_DECIMALS, best_first
 from shelfrank.functions.values import normal_label
-from shelfrank.operators.grouping import top_per_key
+from shelfrank.operators.grouping import spread_by, top_per_key
 from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.lookup import Lookup
-from shelfrank.sources.workspace import collect_if_small, materialize
-
-HITS = 10
-# Up to this many query terms are turned into a filter on the index scan.
-MAX_PUSHED_TERMS = 20_000
-
-
-class QueryBatch:
-    """Queries (``query_text`` and the column named by ``key``), analysed for search in an index."""
-
-    def __init__(self, index: SearchIndex, queries: DataFrame, key: str = "query_id", symmetric: bool = False):
-        terms = index.analyzer.query_terms(queries, symmetric)
-        few_terms = collect_if_small(terms, MAX_PUSHED_TERMS)
-        self.key = key
-        self._is_small = few_terms is not None
-        self._terms = queries.sparkSession.createDataFrame(few_terms) if self._is_small else materialize(terms)
-        self.index = index.narrowed_to(few_terms["term"].to_pylist()) if self._is_small else index
-
-    def weighted_terms(self, term_stats: DataFrame | None = None) -> DataFrame:
-        """Repeat each query for every term that it shares with the index, with that term's statistics.
-
-        ``weight`` is the factor that turns a posting's impact into its contribution to the query's score.
-        """
-        term_stats = self.index.terms.select("term", "df") if term_stats is None else term_stats
-        if self._is_small:
-            terms = term_stats.join(F.broadcast(self._terms), "term")
-        else:
-            terms = with_term_stats(self._terms, term_stats, self.key)
-        idf = self.index.idf()
-        return terms.withColumns({"idf": idf, "weight": idf * idf * self.index.query_impact()})
-
-    def terms_with_bar(self, max_depth: int, depth: Column | None = None) -> DataFrame:
-        """The weighted terms with their query's ``bar``, a score below which no product is among its best.
-
-        If ``depth`` postings of one term reach some impact, that term alone lifts as many products to a known
-        score. The bar is the highest such score, less a margin for products that tie with it after rounding.
-        """
-        depth = F.lit(max_depth) if depth is None else depth
-        assured = F.array_max(F.filter("ladder", lambda rung: rung.reached_by >= depth).impact)
-        bar = F.max(F.col("weight") * F.coalesce(assured, F.lit(0.0))).over(Window.partitionBy(self.key))
-        terms = self.weighted_terms(self.index.impact_ladders(max_depth))
-        return terms.withColumn("bar", bar - 2 * 10.0**-SCORE_DECIMALS).drop("ladder")
-
-    def top(self, n: int = HITS) -> DataFrame:
-        """The exact ``n`` best products of each query; ``rank`` counts from 0.
-
-        A product that would miss the bar even if it held all the query's terms is dropped inside the join, so
-        only a small part of the matches is shuffled and sorted.
-        """
-        total_weight = F.sum("weight").over(Window.partitionBy(self.key)).alias("total_weight")
-        terms = self.terms_with_bar(n).select(self.key, "term", "weight", "bar", total_weight)
-        matches = self.index.join_on_term(self.index.postings, Lookup(terms, "term"))
-        return self.best_of(matches.where(F.col("total_weight") * self.index.peak_impact() >= F.col("bar")), n)
-
-    def matches(self, attributes: DataFrame | None = None) -> DataFrame:
-        """One row per query, product and shared term, with any ``attributes`` of the product.
-
-        The postings are brought together by product before the join multiplies them, so that grouping the
-        matches by query and product needs no further shuffle.
-        """
-        weights = Lookup(self.weighted_terms(), "term")
-        postings = self.index.postings
-        if weights.is_small:
-            postings = postings.repartition(_partitions(postings), "product_id")
-        if attributes is not None:
-            postings = postings.join(attributes, "product_id")
-        return self.index.join_on_term(postings, weights)
-
-    def best_of(self, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
-        """Sum matches into scores, and keep the ``n`` best products of each query."""
-        score = F.sum(F.col("weight") * self.index.posting_impact()).alias("score")
-        scores = matches.groupBy(self.key, "product_id").agg(score)
-        best = top_per_key(scores, [self.key], best_first(decimals=decimals), n)
-        return best.select(self.key, "rank", "product_id", "score")
-
-    def with_shared_terms(self, pairs: DataFrame) -> DataFrame:
-        """Add to given pairs of query and indexed product the ``doc_len`` and the list of ``shared`` terms.
-
-        The work follows the number of pairs and not the length of any posting list.
-        """
-        terms = F.sort_array(F.collect_list(F.struct("term", "idf", "occurrences", "query_len")))
-        asked = Lookup(self.weighted_terms().groupBy(self.key).agg(terms.alias("asked")), self.key)
-        documents = self.index.documents.select("product_id", "doc_len", "term_counts")
-        counted = F.transform("asked", lambda term: term.withField("tf", F.try_element_at("term_counts", term.term)))
-        shared = F.coalesce(F.filter(counted, lambda term: term.tf.isNotNull()), F.array())
-        joined = asked.join(pairs.join(documents, "product_id"), "product_id", "left")
-        return joined.select(*pairs.columns, "doc_len", shared.alias("shared"))
-
-    def term_weights(self, term: Column, k: float | Column = K, b: float | Column = B) -> tuple[Column, Column]:
-        """The weights, in the query and in the name, of one element of ``shared``."""
-        avg_len = self.index.corpus.avg_len
-        return (
-            term.idf * impact(term.occurrences, term.query_len, avg_len, k, b),
-            term.idf * impact(term.tf, F.col("doc_len"), avg_len, k, b),
-        )
-
-    def pair_score(self, k: float | Column = K, b: float | Column = B) -> Column:
-        """The score of a row of ``with_shared_terms``; 0 if nothing is shared."""
-
-        def add(score: Column, term: Column) -> Column:
-            in_query, in_name = self.term_weights(term, k, b)
-            return score + in_query * in_name
-
-        return F.aggregate("shared", F.lit(0.0), add)
+from shelfrank.operators.pair_scoring import term_weights, with_shared_terms
+from shelfrank.operators.query_batch import QueryBatch
+
+# In long texts every term has a small share, so their scores are small and are compared more finely.
+LONG_TEXT_SCORE_DECIMALS = 9
 
 
 def search(index: SearchIndex, queries: DataFrame, n: int = HITS, symmetric: bool = False) -> DataFrame:
     """Answer queries (``query_id``, ``query_text``) with their ``n`` best products and those products' names."""
-    hits = QueryBatch(index, queries.select("query_id", "query_text"), symmetric=symmetric).top(n)
-    return with_names(hits, index.documents).select("query_id", "rank", "product_id", "name", "score")
+    batch = QueryBatch.of(index, queries.select("query_id", "query_text"), symmetric=symmetric)
+    hits = Lookup(top_hits(batch, n), "product_id", batch.max_hits(n))
+    named = index.documents.join(hits.hinted(), "product_id")
+    return named.select("query_id", "rank", "product_id", "name", "score")
 
 
-def with_names(hits: DataFrame, products: DataFrame) -> DataFrame:
-    """Add product names to hits. Saving the hits first lets Spark see when it need not shuffle the products."""
-    return materialize(hits).join(products.select("product_id", "name"), "product_id")
+def search_long_texts(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataFrame:
+    """Answer queries of many terms each. Hardly any match of theirs can be ruled out early, so all are scored."""
+    batch = QueryBatch.of(index, queries.select("query_id", "query_text"))
+    return best_of(batch, all_matches(batch), n, LONG_TEXT_SCORE_DECIMALS)
 
 
 def filtered_search(index: SearchIndex, queries: DataFrame, products: DataFrame, n: int = HITS) -> DataFrame:
     """Rank only the products that pass a query's ``colour`` and ``max_price``. A null filter passes all."""
-    filters = queries.select("query_id", "query_text", normal_label(F.col("colour")).alias("wanted"), "max_price")
-    batch = QueryBatch(index, filters)
-    matches = batch.matches(products.select("product_id", normal_label(F.col("colour")).alias("colour"), "price"))
-    right_colour = F.col("wanted").isNull() | (F.col("colour") == F.col("wanted"))
-    affordable = F.col("max_price").isNull() | (F.col("price") <= F.col("max_price"))
-    return batch.best_of(matches.where(right_colour & affordable), n)
+    colour = normal_label(F.col("colour"))
+    batch = QueryBatch.of(index, queries.select("query_id", "query_text", colour.alias("wanted"), "max_price"))
+    matches = all_matches(batch, products.select("product_id", colour.alias("colour"), "price"))
+    passing = matches.where("wanted IS NULL OR colour = wanted").where("max_price IS NULL OR price <= max_price")
+    return best_of(batch, passing, n)
 
 
 def facet_counts(index: SearchIndex, queries: DataFrame, products: DataFrame) -> DataFrame:
     """Count all matching products of each query by brand and by colour."""
     facets = {"brand": "brand_name", "colour": "colour"}
     labels = (normal_label(F.col(column)).alias(facet) for facet, column in facets.items())
-    attributes = products.select("product_id", "is_selling_fast", *labels)
-    matches = QueryBatch(index, queries.select("query_id", "query_text")).matches()
     return (
-        matches.select("product_id", "query_id")
+        all_matches(QueryBatch.of(index, queries.select("query_id", "query_text")))
+        .select("product_id", "query_id")
         .distinct()
-        .join(attributes, "product_id")
+        .join(products.select("product_id", "is_selling_fast", *labels), "product_id")
         .unpivot(["query_id", "is_selling_fast"], list(facets), "facet", "facet_value")
-        .where(F.col("facet_value") != "")
+        .where("facet_value != ''")
         .groupBy("query_id", "facet", "facet_value")
         .agg(F.count("*").alias("n_products"), F.count_if("is_selling_fast").alias("n_selling_fast"))
     )
@@ -158,9 +56,10 @@ def facet_counts(index: SearchIndex, queries: DataFrame, products: DataFrame) ->
 
 def explain_hits(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataFrame:
     """Break the score of each of a query's ``n`` best products into the contributions of its terms."""
-    batch = QueryBatch(index, queries.select("query_id", "query_text"))
-    terms = batch.with_shared_terms(materialize(batch.top(n))).withColumn("shared", F.explode_outer("shared"))
-    in_query, in_name = batch.term_weights(F.col("shared"))
+    batch = QueryBatch.of(index, queries.select("query_id", "query_text"))
+    hits = Lookup(top_hits(batch, n), "product_id", batch.max_hits(n))
+    terms = with_shared_terms(batch, hits.hinted()).withColumn("shared", F.explode_outer("shared"))
+    in_query, in_name = term_weights(F.col("shared"), index.corpus)
     return terms.select(
         "query_id",
         "product_id",
@@ -172,18 +71,37 @@ def explain_hits(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataF
     )
 
 
-def with_term_stats(query_terms: DataFrame, term_stats: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join any number of rows with a ``term``, however skewed, to the statistics of just those terms."""
-    asked = term_stats.join(query_terms.select("term").distinct(), "term", "left_semi")
-    return Lookup(asked, "term").join(query_terms, spread_by, how)
-
-
-def with_document_frequency(query_terms: DataFrame, index: SearchIndex, spread_by: str) -> DataFrame:
-    """Add each term's ``df``, which is 0 for a term that no name holds."""
-    return with_term_stats(query_terms, index.terms.select("term", "df"), spread_by, "left").fillna(0, ["df"])
-
-
-def _partitions(frame: DataFrame) -> int:
-    """A fixed partition count: Spark would size partitions by their input, not by what a join makes of it."""
-    spark = frame.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def top_hits(batch: QueryBatch, n: int = HITS) -> DataFrame:
+    """The exact ``n`` best products of each query; ``rank`` counts from 0.
+
+    A product that would miss the bar even if it held all the query's terms is dropped inside the join, so only
+    a small part of the matches is shuffled and sorted.
+    """
+    index = batch.index
+    total_weight = F.sum("weight").over(Window.partitionBy(batch.key)).alias("total_weight")
+    terms = batch.terms_with_bar(n).select(batch.key, "term", "weight", "bar", total_weight)
+    matches = index.join_on_term(index.postings, Lookup(terms, "term", batch.n_terms))
+    return best_of(batch, matches.where(F.col("total_weight") * index.peak_impact() >= F.col("bar")), n)
+
+
+def all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> DataFrame:
+    """One row per query, product and shared term, with any ``attributes`` of the product.
+
+    The postings are brought together by product before the join multiplies them, so that grouping the matches
+    by query and product needs no further shuffle.
+    """
+    weights = Lookup(batch.weighted_terms(), "term", batch.n_terms)
+    postings = batch.index.postings
+    if weights.is_small:
+        postings = spread_by(postings, "product_id")
+    if attributes is not None:
+        postings = postings.join(attributes, "product_id")
+    return batch.index.join_on_term(postings, weights)
+
+
+def best_of(batch: QueryBatch, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
+    """Sum matches into scores, and keep the ``n`` best products of each query."""
+    score = F.sum(F.col("weight") * batch.index.posting_impact()).alias("score")
+    scores = matches.groupBy(batch.key, "product_id").agg(score)
+    best = top_per_key(scores, [batch.key], best_first(decimals=decimals), n)
+    return best.select(batch.key, "rank", "product_id", "score")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.sources.files import Folder
 from shelfrank.sources.workspace import materialize, new_folder
 
+MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_SLICE = 200_000
@@ -16,13 +17,23 @@ MAX_HOT_KEYS = 10_000
 
 
 class Lookup:
-    """The lighter side of a join, saved once so that its size is a fact and not an estimate."""
+    """The lighter side of a join, whose size is a fact and not an estimate.
 
-    def __init__(self, rows: DataFrame, key: str):
-        path = new_folder(rows.sparkSession, "lookup")
+    The rows are staged and measured, unless the caller can prove that they are few by giving ``max_rows``.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
         self.key = key
-        self.rows = materialize(rows, path)
-        self.is_small = Folder(rows.sparkSession, path).size_in_bytes() <= MAX_BROADCAST_BYTES
+        if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
+            self.rows, self.is_small = rows, True
+        else:
+            path = new_folder(rows.sparkSession, "lookup")
+            self.rows = materialize(rows, path)
+            self.is_small = Folder(rows.sparkSession, path).size_in_bytes() <= MAX_BROADCAST_BYTES
+
+    def hinted(self) -> DataFrame:
+        """These rows, marked for broadcast if they are small. For joins whose other side has no hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
     def join(self, many: DataFrame, spread_by: str, how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
         """Join ``many`` (inner or left) to these rows: by broadcast if they are small, else with salted keys.
@@ -43,7 +54,20 @@ class Lookup:
         repeated = with_slice(self.rows, F.explode(F.sequence(F.lit(0), n_slices - 1)))
         return dealt.join(repeated, [self.key, "_slice"], how).drop("_slice")
 
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Thin out a table before it is joined to these rows, so that a small batch never shuffles a large table.
+
+        If these rows are small, the table keeps only their keys; otherwise it is returned as it is.
+        """
+        return table.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi") if self.is_small else table
+
     def _hot_keys(self, sizes: DataFrame) -> DataFrame:
         largest = sizes.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count"), self.key).limit(MAX_HOT_KEYS)
         slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
         return materialize(largest.select(self.key, slices.alias("_slices")))
+
+
+def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose key a much larger table lacks. For a small batch the table is only scanned."""
+    staged = Lookup(batch, key)
+    return staged.rows.join(staged.narrow(table.select(key)), key, "left_anti")

@@ -1,7 +1,8 @@
 """Exact nearest neighbours by cosine, for unit or zero vectors.
 
 Pairs never become rows. A task multiplies a bounded block of queries with a bounded block of products and
-emits only each query's best few, which Spark then merges.
+emits only each query's best few, which Spark then merges. A small batch of queries is broadcast, so that the
+products stay where they are; for a large one both sides are cut into tiles.
 
 Queries have a ``query_id`` of any type and an ``embedding``; an optional ``depth`` asks for fewer hits than
 ``n``. Products have a ``product_id`` and an ``embedding``.
@@ -14,15 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfrank.functions.matrices import best_matches, to_matrix
 from shelfrank.functions.scoring import best_first
-from shelfrank.functions.vectors import best_matches, to_matrix
 from shelfrank.operators.grouping import fingerprint, top_per_key
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import collect_if_small, materialize
 
-MAX_BROADCAST_QUERIES = 5_000
+MAX_BROADCAST_QUERIES = 8_000
 # A task holds about this many queries and as many products at most.
 ROWS_PER_TILE = 30_000
 
@@ -32,40 +32,82 @@ Search = Callable[[DataFrame, DataFrame, int], DataFrame]
 def nearest(queries: DataFrame, products: DataFrame, n: int, carry: Sequence[str] = ()) -> DataFrame:
     """The ``n`` best products of each query, with ``rank``, ``score`` and the product columns in ``carry``.
 
-    A small batch of queries is broadcast and the products stay where they are; a large one is tiled.
+    A query is compared with all products whose vector has as many numbers as its own.
     """
-    queries = _with_depth(queries, n).select("query_id", "depth", "embedding")
-    products = products.select(*dict.fromkeys(["product_id", "embedding", *carry]))
+    cell = F.size("embedding")
+    queries, products = _sides(queries.withColumn("cell", cell), products.withColumn("cell", cell), n, carry)
+    schema = _hit_schema(queries, products, carry)
+    few_queries = collect_if_small(queries, MAX_BROADCAST_QUERIES)
+    if few_queries is not None:
+        return _merge(_scan(few_queries, products, carry, schema), n)
+    enough_for_all_cores = math.ceil(math.sqrt(3 * queries.sparkSession.sparkContext.defaultParallelism))
+    return _merge(_tile(materialize(queries), products, carry, schema, enough_for_all_cores), n)
+
+
+def nearest_in_cells(queries: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Compare saved queries only with the products of the same ``cell``; a query may have rows for several cells.
+
+    For a small batch, only the visited cells are read.
+    """
+    queries, products = _sides(queries, products, n, carry=())
+    schema = _hit_schema(queries, products, carry=())
     few_queries = collect_if_small(queries, MAX_BROADCAST_QUERIES)
     if few_queries is None:
-        return nearest_by_tiles(materialize(queries), products, n, carry)
-    shared = queries.sparkSession.sparkContext.broadcast(few_queries)
+        return _merge(_tile(queries, products, (), schema, min_pieces=1), n)
+    visited = ", ".join(map(str, few_queries["cell"].unique().to_pylist())) or "NULL"
+    return _merge(_scan(few_queries, products.where(f"cell IN ({visited})"), (), schema), n)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_in_tile(shared.value, pa.table(batch), carry).to_batches()
 
-    scanned = products if few_queries.num_rows else products.limit(0)
-    return _merge(scanned.mapInArrow(scan, _hit_schema(queries, products, carry)), n)
+def neighbours(products: DataFrame, n: int, search: Search = nearest) -> DataFrame:
+    """The ``n`` most similar other products of every product, as ``neighbour_id``, found by ``search``.
+
+    Copies of one vector are searched for once, and only their lowest ids can be anybody's neighbour, so even a
+    huge group of copies costs no more than ``n + 1`` products.
+    """
+    keyed = products.select("product_id", "embedding", fingerprint(F.col("embedding")).alias("query_id"))
+    contenders = materialize(top_per_key(keyed, ["query_id"], ["product_id"], n + 1, rank="copy"))
+    distinct = contenders.where("copy = 0").select("query_id", "embedding")
+    hits = search(distinct, contenders.select("product_id", "embedding"), n + 1)
+    ranked = F.sort_array(F.collect_list(F.struct("rank", F.col("product_id").alias("neighbour_id"), "score")))
+    lists = Lookup(hits.groupBy("query_id").agg(ranked.alias("hits")), "query_id")
+    others = F.slice(F.filter("hits", lambda hit: hit.neighbour_id != F.col("product_id")), 1, n)
+    return (
+        lists.join(keyed.select("product_id", "query_id"), "product_id")
+        .select("product_id", F.posexplode(others).alias("rank", "hit"))
+        .select("product_id", "rank", "hit.neighbour_id", "hit.score")
+    )
+
 
+def _sides(queries: DataFrame, products: DataFrame, n: int, carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Cut both sides down to the columns that the tasks need."""
+    depth = "depth" if "depth" in queries.columns else F.lit(n).alias("depth")
+    needed = dict.fromkeys(["cell", "product_id", "embedding", *carry])
+    return queries.select("cell", "query_id", depth, "embedding").where("depth > 0"), products.select(*needed)
+
+
+def _hit_schema(queries: DataFrame, products: DataFrame, carry: Sequence[str]) -> str:
+    types = dict(queries.dtypes) | dict(products.dtypes) | {"score": "double"}
+    return ", ".join(f"{name} {types[name]}" for name in ("query_id", "depth", "product_id", *carry, "score"))
 
-def nearest_by_tiles(queries: DataFrame, products: DataFrame, n: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``nearest``, for any number of queries. Each is compared with the vectors of its own length."""
-    cell = F.size("embedding")
-    pieces = math.ceil(math.sqrt(3 * queries.sparkSession.sparkContext.defaultParallelism))
-    return nearest_in_cells(queries.withColumn("cell", cell), products.withColumn("cell", cell), n, carry, pieces)
 
+def _scan(queries: pa.Table, products: DataFrame, carry: Sequence[str], schema: str) -> DataFrame:
+    """Compare broadcast queries with each batch of products where it is read."""
+    shared = products.sparkSession.sparkContext.broadcast(_by_cell(queries))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cell, members in _by_cell(pa.table(batch)).items():
+                if cell in shared.value:
+                    yield from _best_in_tile(shared.value[cell], members, carry).to_batches()
+
+    return products.mapInArrow(scan, schema)
 
-def nearest_in_cells(
-    queries: DataFrame, products: DataFrame, n: int, carry: Sequence[str] = (), min_pieces: int = 1
-) -> DataFrame:
-    """Compare queries only with the products of the same ``cell``; a query may have a row for several cells.
 
-    A cell's queries are cut into blocks and its products into shards, as many as their numbers call for. Each
-    pair of block and shard is one group, so the largest cell needs no more memory than any other.
+def _tile(queries: DataFrame, products: DataFrame, carry: Sequence[str], schema: str, min_pieces: int) -> DataFrame:
+    """Cut each cell's queries into blocks and its products into shards, as many as their numbers call for.
+
+    Each pair of block and shard is one group, so the largest cell needs no more memory than any other.
     """
-    queries = _with_depth(queries, n).select("cell", "query_id", "depth", "embedding")
-    products = products.select(*dict.fromkeys(["cell", "product_id", "embedding", *carry]))
 
     def pieces(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.greatest(F.ceil(F.count("*") / ROWS_PER_TILE), F.lit(min_pieces)).alias(name))
@@ -84,56 +126,31 @@ def nearest_in_cells(
         *products.columns, every("blocks").alias("block"), own("product_id", "shards").alias("shard")
     )
     tile = ["cell", "block", "shard"]
+    # Both sides may stem from one table; naming the columns afresh lets Spark tell them apart.
     tiles = blocks.groupBy(*tile).cogroup(shards.toDF(*shards.columns).groupBy(*tile))
-    schema = _hit_schema(queries, products, carry)
-    return _merge(tiles.applyInArrow(lambda block, shard: _best_in_tile(block, shard, carry), schema), n)
-
-
-def neighbours(products: DataFrame, n: int, search: Search = nearest_by_tiles) -> DataFrame:
-    """The ``n`` most similar other products of every product, as ``neighbour_id``, found by ``search``.
-
-    Copies of one vector are searched for once, and only their lowest ids can be anybody's neighbour, so even a
-    huge group of copies costs no more than ``n + 1`` products.
-    """
-    keyed = products.select("product_id", "embedding", fingerprint(F.col("embedding")).alias("query_id"))
-    contenders = materialize(top_per_key(keyed, ["query_id"], ["product_id"], n + 1, rank="copy"))
-    hits = search(
-        contenders.where(F.col("copy") == 0).select("query_id", "embedding"),
-        contenders.select("product_id", "embedding"),
-        n + 1,
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("rank", F.col("product_id").alias("neighbour_id"), "score")))
-    lists = Lookup(hits.groupBy("query_id").agg(ranked.alias("hits")), "query_id")
-    others = F.slice(F.filter("hits", lambda hit: hit.neighbour_id != F.col("product_id")), 1, n)
-    return (
-        lists.join(keyed.select("product_id", "query_id"), "product_id")
-        .select("product_id", F.posexplode(others).alias("rank", "hit"))
-        .select("product_id", "rank", "hit.neighbour_id", "hit.score")
-    )
-
+    return tiles.applyInArrow(lambda block, shard: _best_in_tile(block, shard, carry), schema)
 
-def _with_depth(queries: DataFrame, n: int) -> DataFrame:
-    return queries if "depth" in queries.columns else queries.withColumn("depth", F.lit(n))
 
-
-def _hit_schema(queries: DataFrame, products: DataFrame, carry: Sequence[str]) -> StructType:
-    fields = [*queries.select("query_id", "depth").schema, *products.select("product_id", *carry).schema]
-    return StructType([*(StructField(f.name, f.dataType) for f in fields), StructField("score", DoubleType())])
+def _merge(candidates: DataFrame, n: int) -> DataFrame:
+    return top_per_key(candidates, ["query_id"], best_first(), n).where("rank < depth").drop("depth")
 
 
-def _merge(candidates: DataFrame, n: int) -> DataFrame:
-    return top_per_key(candidates, ["query_id"], best_first(), n).where(F.col("rank") < F.col("depth")).drop("depth")
+def _by_cell(rows: pa.Table) -> dict[int, pa.Table]:
+    cells = rows["cell"].to_numpy()
+    order = np.argsort(cells, kind="stable")
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return {cell: rows.take(members) for cell, members in zip(distinct.tolist(), np.split(order, starts[1:]))}
 
 
 def _best_in_tile(queries: pa.Table, products: pa.Table, carry: Sequence[str]) -> pa.Table:
     query_rows, product_rows, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and products.num_rows:
-        depths, ids = queries["depth"].to_numpy(), products["product_id"].to_numpy()
-        positions, cosines = best_matches(
-            to_matrix(queries["embedding"]), to_matrix(products["embedding"]), ids, int(depths.max())
+        query_rows, product_rows, scores = best_matches(
+            to_matrix(queries["embedding"]),
+            queries["depth"].to_numpy(),
+            to_matrix(products["embedding"]),
+            products["product_id"].to_numpy(),
         )
-        wanted = np.arange(positions.shape[1]) < depths[:, None]
-        query_rows, product_rows, scores = np.nonzero(wanted)[0], positions[wanted], cosines[wanted]
     asked = {name: queries[name].take(query_rows) for name in ("query_id", "depth")}
     found = {name: products[name].take(product_rows) for name in ("product_id", *carry)}
     return pa.table({**asked, **found, "score": scores})

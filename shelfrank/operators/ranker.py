@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.encoders import Encoder
 from shelfrank.operators.fusion import with_cosine
-from shelfrank.operators.lexical import QueryBatch
+from shelfrank.operators.pair_scoring import pair_score, with_shared_terms
+from shelfrank.operators.query_batch import QueryBatch
 
 FEATURES = ("lexical", "coverage", "cosine")
 WORST_GRADE, BEST_GRADE = 0.0, 3.0
@@ -18,12 +19,11 @@ HOLD_OUT_EVERY = 5
 
 def pair_features(batch: QueryBatch, pairs: DataFrame, queries: DataFrame, encoder: Encoder) -> DataFrame:
     """Add the model's features to pairs of query and indexed product. They depend on the two texts alone."""
-    named = batch.with_shared_terms(pairs).join(batch.index.documents.select("product_id", "name"), "product_id")
     features = {
-        "lexical": F.log1p(batch.pair_score()),
+        "lexical": F.log1p(pair_score(batch.index.corpus)),
         "coverage": F.aggregate("shared", F.lit(0.0), lambda total, term: total + term.occurrences / term.query_len),
     }
-    lexical = named.withColumns(features).drop("shared", "doc_len")
+    lexical = with_shared_terms(batch, pairs).withColumns(features).drop("shared", "doc_len")
     return with_cosine(lexical, queries, encoder).select(*pairs.columns, *FEATURES)
 
 

@@ -4,16 +4,17 @@ A few phrases make up most requests, so each distinct text is searched once and
 all the requests that asked for it.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scoring import HITS
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.bulk_search import search_texts
-from shelfrank.operators.dense import SKIPPED_HITS, skip_best
-from shelfrank.operators.encoders import Encoder
+from shelfrank.operators.dense import SKIPPED_HITS, ProductVectors, skip_best
 from shelfrank.operators.grouping import fingerprint
 from shelfrank.operators.index import SearchIndex
-from shelfrank.operators.lexical import HITS, with_document_frequency, with_names
 from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.nearest import nearest
 from shelfrank.sources.workspace import materialize
@@ -23,85 +24,91 @@ LEXICAL_MODEL = "bm25"
 DENSE_MODEL = "BERT"
 
 
+@dataclass(frozen=True)
+class _Demand:
+    """The distinct ``texts`` of some requests, each with the most hits wanted for it as ``depth``."""
+
+    texts: DataFrame
+    max_depth: int
+    max_hits: int
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> "_Demand":
+        texts = materialize(requests.groupBy("query_text").agg(F.max("top_n").cast("bigint").alias("depth")))
+        max_depth, max_hits = texts.agg(F.max("depth"), F.sum("depth")).first()
+        return cls(texts, max_depth or 1, max_hits or 0)
+
+    def hand_out(self, hits: DataFrame, requests: DataFrame) -> DataFrame:
+        """Give every distinct request as many of its text's hits as it wants."""
+        columns = ["rank", "product_id", "name", "score"]
+        answers = Lookup(hits.select("query_text", *columns), "query_text", self.max_hits)
+        return answers.join(requests.distinct(), "request_id").where("rank < top_n").select("request_id", *columns)
+
+
 def answerable(requests: DataFrame, model_type: str) -> DataFrame:
-    """The distinct requests to one model that have a text and want at least one hit."""
-    wanted = requests.where((F.col("model_type") == model_type) & F.col("query_text").isNotNull())
-    return wanted.select("request_id", "query_text", "top_n").fillna(HITS, ["top_n"]).where("top_n >= 1").distinct()
+    """The requests to one model that have a text and want at least one hit."""
+    wanted = requests.where((F.col("model_type") == model_type) & F.isnotnull("query_text"))
+    return wanted.select("request_id", "query_text", "top_n").fillna(HITS, ["top_n"]).where("top_n >= 1")
 
 
 def with_unknown_model(requests: DataFrame) -> DataFrame:
     """The distinct requests that name no model, or one that does not exist."""
-    known = F.col("model_type").isin(LEXICAL_MODEL, DENSE_MODEL)
-    return requests.where(~F.coalesce(known, F.lit(False))).distinct()
+    return requests.where(F.isnull("model_type") | ~F.col("model_type").isin(LEXICAL_MODEL, DENSE_MODEL)).distinct()
 
 
-def answer_lexical(requests: DataFrame, index: SearchIndex) -> DataFrame:
-    """The named hits of the requests to the lexical model."""
-    asked = answerable(requests, LEXICAL_MODEL)
-    return _hand_out(with_names(search_texts(index, *_texts_and_depth(asked)), index.documents), asked)
+def answer_lexical(asked: DataFrame, index: SearchIndex) -> DataFrame:
+    """The named lexical hits of ``answerable`` requests."""
+    demand = _Demand.of(asked)
+    return demand.hand_out(search_texts(index, demand.texts, demand.max_depth, carry=["name"]), asked)
 
 
-def answer_dense(requests: DataFrame, vectors: DataFrame, encoder: Encoder) -> DataFrame:
-    """The named hits of the requests to the dense model. Texts with equal vectors share one search."""
-    asked = answerable(requests, DENSE_MODEL)
-    texts, max_depth = _texts_and_depth(asked)
-    encoded = materialize(encoder.encode(texts, "query_text").withColumn("query_id", fingerprint(F.col("embedding"))))
-    queries = encoded.groupBy("query_id", "embedding").agg((F.max("depth") + SKIPPED_HITS).alias("depth"))
-    hits = skip_best(nearest(queries, vectors, max_depth + SKIPPED_HITS, carry=["name"]))
-    by_text = Lookup(hits, "query_id").join(encoded.select("query_text", "depth", "query_id"), "query_text")
-    return _hand_out(by_text.where(F.col("rank") < F.col("depth")), asked)
+def answer_dense(asked: DataFrame, products: ProductVectors) -> DataFrame:
+    """The named dense hits of ``answerable`` requests. Texts with equal vectors share one search."""
+    demand = _Demand.of(asked)
+    encoded = products.encoder.encode(demand.texts, "query_text")
+    keyed = materialize(encoded.withColumn("query_id", fingerprint(F.col("embedding"))))
+    queries = keyed.groupBy("query_id", "embedding").agg((F.max("depth") + SKIPPED_HITS).alias("depth"))
+    hits = skip_best(nearest(queries, products.vectors, demand.max_depth + SKIPPED_HITS, carry=["name"]))
+    by_text = Lookup(hits, "query_id", demand.max_hits).join(keyed.drop("embedding"), "query_text")
+    return demand.hand_out(by_text.where("rank < depth"), asked)
 
 
 def exposure(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """Per indexed product, the number of lexical requests that show it and the best rank it is shown at."""
-    demand = materialize(answerable(requests, LEXICAL_MODEL).groupBy("query_text", "top_n").count())
+    asked = answerable(requests, LEXICAL_MODEL)
+    demand = _Demand.of(asked)
     shown = (
-        search_texts(index, *_texts_and_depth(demand))
-        .join(demand, "query_text")
-        .where(F.col("rank") < F.col("top_n"))
+        search_texts(index, demand.texts, demand.max_depth)
+        .join(asked.distinct().groupBy("query_text", "top_n").count(), "query_text")
+        .where("rank < top_n")
         .groupBy("product_id")
         .agg(F.sum("count").alias("n_shown"), F.min("rank").alias("best_rank"))
     )
     return index.documents.select("product_id").join(shown, "product_id", "left").fillna(0, ["n_shown"])
 
 
-def term_weights(requests: DataFrame, index: SearchIndex) -> DataFrame:
+def weighted_request_terms(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """One row per distinct request and term of its text, with the term's ``df`` and its ``weight`` in the query."""
     terms = index.analyzer.query_terms(requests.select("request_id", "query_text").distinct()).drop("query_text")
-    counted = with_document_frequency(materialize(terms), index, "request_id")
+    counted = index.with_document_frequency(materialize(terms), "request_id")
     weight = (index.idf() * index.query_impact()).alias("weight")
     return counted.select("request_id", "term", "occurrences", "query_len", "df", weight)
 
 
 def zero_hit_texts(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """The requested texts that share no term with any name, with how often and when they were asked for."""
-    asked = requests.where(F.col("query_text").isNotNull()).withColumn("day", F.to_date("requested_at"))
-    texts = materialize(
-        asked.groupBy("query_text").agg(
-            F.count_distinct("request_id").alias("n_requests"),
-            F.min("day").alias("first_date"),
-            F.max("day").alias("last_date"),
-        )
+    asked = requests.where("query_text IS NOT NULL").withColumn("day", F.to_date("requested_at"))
+    texts = asked.groupBy("query_text").agg(
+        F.count_distinct("request_id").alias("n_requests"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
     )
-    terms = materialize(index.analyzer.query_terms(texts.select("query_text")))
-    matching = with_document_frequency(terms, index, "query_text").where(F.col("df") > 0)
-    return texts.join(matching, "query_text", "left_anti")
+    # Every text has at least one term, if only the empty one.
+    terms = index.with_document_frequency(materialize(index.analyzer.query_terms(texts)), "query_text")
+    return terms.groupBy(*texts.columns).agg(F.max("df").alias("df")).where("df = 0").drop("df")
 
 
-def daily_term_demand(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
+def daily_term_demand(requests: DataFrame) -> DataFrame:
     """Count per day and non-empty term the requests that hold it. The requests must be distinct."""
-    terms = analyzer.query_terms(requests.select("requested_at", "query_text")).where(F.col("term") != "")
+    terms = Analyzer().query_terms(requests.select("requested_at", "query_text")).where("term != ''")
     return terms.groupBy(F.to_date("requested_at").alias("request_date"), "term").agg(F.count("*").alias("n_requests"))
-
-
-def _texts_and_depth(requests: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct texts, each with the most hits wanted for it as ``depth``, and the greatest depth."""
-    texts = materialize(requests.groupBy("query_text").agg(F.max("top_n").cast("bigint").alias("depth")))
-    return texts, texts.agg(F.max("depth")).first()[0] or 1
-
-
-def _hand_out(hits: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give every request as many of its text's hits as it wants."""
-    columns = ["rank", "product_id", "name", "score"]
-    answers = Lookup(hits.select("query_text", *columns), "query_text").join(requests, "request_id")
-    return answers.where(F.col("rank") < F.col("top_n")).select("request_id", *columns)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import best_matches, to_lists, to_matrix
+from shelfrank.functions.matrices import best_matches, to_lists, to_matrix
 from shelfrank.operators.nearest import nearest, nearest_in_cells, neighbours
 from shelfrank.sources.workspace import materialize
 
@@ -89,7 +89,8 @@ def _nearest_top_leaders(leaders: DataFrame, n: int) -> Column:
         ids = shared.value["product_id"].to_numpy()
         if not len(ids):
             return pa.array([[]] * len(vectors), pa.list_(pa.int64()))
-        positions, _ = best_matches(to_matrix(vectors), to_matrix(shared.value["embedding"]), ids, n)
-        return to_lists(ids[positions])
+        depths = np.full(len(vectors), n)
+        _, positions, _ = best_matches(to_matrix(vectors), depths, to_matrix(shared.value["embedding"]), ids)
+        return to_lists(ids[positions].reshape(len(vectors), -1))
 
     return route("embedding")

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.matrices import to_lists, unit_rows
 from shelfrank.functions.text import plain_words
-from shelfrank.functions.vectors import to_lists, unit, unit_rows, vector_sum
+from shelfrank.functions.vectors import unit, vector_sum
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.encoders import DIMENSIONS
 from shelfrank.sources.workspace import materialize
@@ -30,7 +31,8 @@ def learn_word_vectors(
 ) -> DataFrame:
     """One row of ``token``, ``n_occurrences`` and unit ``embedding`` per sufficiently frequent word of the names."""
     sentences = materialize(analyzer.split(products, "name", plain_words).select("kept"))
-    counts = sentences.select(F.explode("kept").alias("token")).groupBy("token").agg(F.count("*").alias("n_occurrences"))
+    words = sentences.select(F.explode("kept").alias("token"))
+    counts = words.groupBy("token").agg(F.count("*").alias("n_occurrences"))
     vocabulary = materialize(counts.where(F.col("n_occurrences") >= min_occurrences))
     contexts = vocabulary.orderBy(F.desc("n_occurrences"), "token").limit(CONTEXT_WORDS).toArrow()
 
@@ -39,7 +41,7 @@ def learn_word_vectors(
     projections = (
         associations.join(F.broadcast(directions), "context")
         .groupBy("token")
-        .agg(vector_sum(F.col("direction"), dimensions, F.col("ppmi")).alias("projection"))
+        .agg(vector_sum("direction", dimensions, weight="ppmi").alias("projection"))
     )
     # A word that never stands near a context word is unlike all others: it gets a direction made from its hash.
     arbitrary = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("token", i) / 2.0**63)

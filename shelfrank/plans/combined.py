@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.searching import train_ranker
-from shelfrank.operators import dense, fusion
+from shelfrank.functions.scoring import HITS
+from shelfrank.jobs.training import train_ranker
+from shelfrank.operators import dense, fusion, lexical
 from shelfrank.operators.evaluation import graded_pairs
-from shelfrank.operators.lexical import HITS, with_names
-from shelfrank.operators.nearest import nearest
 from shelfrank.operators.ranker import pair_features
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
-from shelfrank.sources.workspace import new_folder
 
 FUSED_LIST_LENGTH = 50
 RERANKED_CANDIDATES = 100
@@ -18,22 +16,20 @@ RERANKED_CANDIDATES = 100
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuse the fifty best lexical and the fifty best dense hits of each query into one list of ten."""
-    return fusion.fuse(*_both_rankings(Inputs(spark, data_dir), FUSED_LIST_LENGTH, FUSED_LIST_LENGTH))
+    return fusion.fuse(*_both_rankings(Inputs(spark, data_dir), FUSED_LIST_LENGTH, skip=0))
 
 
 def ranker_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per query how many of the default lexical and dense hits are the same products."""
     inputs = Inputs(spark, data_dir)
-    lexical_hits, dense_hits = _both_rankings(inputs, HITS, HITS + dense.SKIPPED_HITS)
-    return fusion.agreement(inputs.queries(), lexical_hits, dense.skip_best(dense_hits))
+    return fusion.agreement(inputs.queries(), *_both_rankings(inputs, HITS, dense.SKIPPED_HITS))
 
 
 def bm25_dense_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrieve a hundred lexical candidates per query, and keep the ten that are closest to it in meaning."""
     inputs = Inputs(spark, data_dir)
-    batch, encoder = run_together(spark, inputs.query_batch, inputs.encoder)
-    candidates = with_names(batch.top(RERANKED_CANDIDATES), batch.index.documents)
-    return fusion.rerank(candidates, inputs.queries(), encoder)
+    index, encoder = run_together(spark, inputs.index, inputs.encoder)
+    return fusion.rerank(lexical.search(index, inputs.queries(), RERANKED_CANDIDATES), inputs.queries(), encoder)
 
 
 def learned_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +37,13 @@ def learned_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     batch, encoder = run_together(spark, inputs.query_batch, inputs.encoder)
     graded = graded_pairs(inputs["relevance_labels"], inputs.queries())
-    predictions = train_ranker(pair_features(batch, graded, inputs.queries(), encoder), new_folder(spark, "ranker"))
+    predictions = train_ranker(pair_features(batch, graded, inputs.queries(), encoder), inputs.layout.results)
     return predictions.select("query_id", "product_id", "held_out", "mean_grade", "predicted")
 
 
-def _both_rankings(inputs: Inputs, n_lexical: int, n_dense: int) -> list[DataFrame]:
-    def dense_hits() -> DataFrame:
-        encoder = inputs.encoder()
-        vectors = dense.encode_products(inputs["products"], encoder)
-        return nearest(dense.encode_queries(inputs.queries(), encoder), vectors, n_dense)
-
-    return run_together(inputs.spark, lambda: inputs.query_batch().top(n_lexical), dense_hits)
+def _both_rankings(inputs: Inputs, n: int, skip: int) -> list[DataFrame]:
+    return run_together(
+        inputs.spark,
+        lambda: lexical.top_hits(inputs.query_batch(), n),
+        lambda: dense.search(inputs.vectors(), inputs.queries(), n, skip),
+    )

@@ -188,3 +188,19 @@ cosines AS (
     SELECT query_id, product_id, list_dot_product(q.embedding, p.embedding) AS cosine
     FROM query_vectors q, name_vectors p),
 {ranked("dense", "cosines", "cosine")}"""
+
+GRADED = """
+graded AS (
+    SELECT query_id, product_id, avg(grade) AS grade
+    FROM relevance_labels SEMI JOIN products USING (product_id) SEMI JOIN search_queries USING (query_id)
+    WHERE grade IS NOT NULL GROUP BY query_id, product_id)"""
+
+# A final SELECT: how well the table "scores" orders the table "graded".
+DISCOUNTED_GAINS = """
+SELECT query_id, count(*) AS n_judged, sum(grade / log2(place + 1)) FILTER (place <= 10) AS dcg,
+    dcg / nullif(sum(grade / log2(ideal_place + 1)) FILTER (ideal_place <= 10), 0) AS ndcg
+FROM (
+    SELECT query_id, grade, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS ideal_place,
+        row_number() OVER (PARTITION BY query_id ORDER BY round(coalesce(score, 0), 6) DESC, product_id) AS place
+    FROM graded LEFT JOIN scores USING (query_id, product_id))
+GROUP BY query_id"""

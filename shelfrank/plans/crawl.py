@@ -7,50 +7,47 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs import crawling
 from shelfrank.operators import paging
-from shelfrank.operators.categories import CATEGORY_COLUMNS, flatten_links
+from shelfrank.operators.categories import tree_entries
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.landing import LandingArea
-from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.workspace import new_folder
 
 
 def category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the category trees to one row per entry, and say which links are unusable."""
-    return flatten_links(Inputs(spark, data_dir)["category_trees"]).drop("fetched_at")
+    return tree_entries(Inputs(spark, data_dir)["category_trees"]).where("child_pos IS NOT NULL").drop("fetched_at")
 
 
 def category_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the category table from the trees, so that every listed category is crawled from its start."""
     inputs = Inputs(spark, data_dir)
-    crawl = inputs.crawl_copy()
-    crawling.sync_categories(crawl, inputs["category_trees"])
-    return crawl.read("categories").select(*CATEGORY_COLUMNS)
+    path = inputs.copy_categories()
+    crawling.sync_categories(inputs["category_trees"], path)
+    return crawling.read_categories(spark, path)
 
 
 def category_bootstrap(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Start a crawl from nothing: the first run creates the category table, later ones resume from its cursors."""
     inputs = Inputs(spark, data_dir)
-    path = new_folder(spark, "crawl")
+    path = inputs.layout.crawl
     responses = paging.first_responses(inputs["product_pages"])
     for _ in range(runs):
-        crawl = TableSet(spark, path)
-        crawling.ensure_categories(crawl, inputs["category_trees"])
-        crawling.advance_cursors(crawl, responses)
-    return TableSet(spark, path).read("categories").select("category_id", "next_offset", "complete")
+        crawling.ensure_categories(inputs["category_trees"], path)
+        crawling.advance_cursors(responses, path)
+    return crawling.read_categories(spark, path).select("category_id", "next_offset", "complete")
 
 
 def advance_crawl_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make one run of requests for every pending category, and show the new cursors beside what it fetched."""
     inputs = Inputs(spark, data_dir)
-    crawl = inputs.crawl_copy()
-    totals = paging.crawl_totals(crawling.advance_cursors(crawl, paging.first_responses(inputs["product_pages"])))
-    return crawl.read("categories").join(totals, "category_id", "left").fillna(0, ["total_pages", "n_fetched"])
+    path = inputs.copy_categories()
+    totals = paging.crawl_totals(crawling.advance_cursors(paging.first_responses(inputs["product_pages"]), path))
+    categories = crawling.read_categories(spark, path)
+    return categories.join(totals, "category_id", "left").fillna(0, ["total_pages", "n_fetched"])
 
 
 def crawl_to_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat runs, retrying failures, until every pending category is complete or has no response left."""
     inputs = Inputs(spark, data_dir)
-    return crawling.catch_up_cursors(inputs.crawl_copy(), inputs["product_pages"])
+    return crawling.catch_up_cursors(inputs["product_pages"], inputs.copy_categories())
 
 
 def fetch_products(
@@ -58,14 +55,13 @@ def fetch_products(
 ) -> DataFrame:
     """Run the daily fetch for ``run_date`` (default today), and return the products as read back from its folder."""
     inputs = Inputs(spark, data_dir)
-    run_date = run_date or date.today()
-    landing = LandingArea(spark, new_folder(spark, "landing"))
-    crawling.fetch_products(inputs.crawl_copy(), inputs["product_pages"], landing, run_date, n_categories)
-    return landing.fetched(run_date).select(
-        F.col("categoryId").alias("category_id"),
-        (F.col("pageOffset") + F.col("itemPos")).alias("list_position"),
-        F.col("categoryName").alias("category_name"),
-        F.col("id").alias("product_id"),
+    run_date, landing = run_date or date.today(), inputs.landing()
+    crawling.fetch_products(inputs["product_pages"], inputs.copy_categories(), landing, run_date, n_categories)
+    return landing.fetched(run_date).selectExpr(
+        "categoryId AS category_id",
+        "pageOffset + itemPos AS list_position",
+        "categoryName AS category_name",
+        "id AS product_id",
         "name",
     )
 
@@ -77,8 +73,9 @@ def page_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_pages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the landing area from all recorded pages, and count by day and category what can be read back."""
-    landing = LandingArea(spark, new_folder(spark, "landing"))
-    crawling.land_pages(Inputs(spark, data_dir)["product_pages"], landing)
+    inputs = Inputs(spark, data_dir)
+    landing = inputs.landing()
+    crawling.land_pages(inputs["product_pages"], landing)
     return (
         landing.fetched()
         .groupBy("folder_date", F.col("categoryId").alias("category_id"))

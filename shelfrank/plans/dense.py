@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scoring import HITS
 from shelfrank.jobs import embedding
-from shelfrank.operators import cleaning, dense
-from shelfrank.operators.encoders import Encoder, non_zero
-from shelfrank.operators.lexical import HITS
+from shelfrank.operators import cleaning, dense, evaluation
+from shelfrank.operators.encoders import Encoder
 from shelfrank.operators.nearest import nearest, neighbours
 from shelfrank.operators.vector_index import similar_products
 from shelfrank.plans.inputs import Inputs
@@ -17,35 +17,44 @@ HIT_COLUMNS = ["query_id", "rank", "product_id", "score"]
 
 def embed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every name once as a unit vector, save the vectors, and return them as saved."""
-    inputs = Inputs(spark, data_dir)
-    vectors = embedding.embed_products(inputs["products"], inputs.encoder(), new_folder(spark, "vectors"))
-    return vectors.select("product_id", "n_known", "embedding")
+    return Inputs(spark, data_dir).save_vectors().vectors.select("product_id", "n_known", "embedding")
 
 
 def incremental_embedding_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the stored products' vectors, then encode and append only the newly landed products."""
     inputs = Inputs(spark, data_dir)
-    encoder, path = inputs.encoder(), new_folder(spark, "vectors")
-    embedding.embed_products(inputs["products"], encoder, path)
+    inputs.save_vectors()
     landed = cleaning.absent_products(inputs["landed_products"], inputs["products"])
-    vectors = embedding.embed_products(landed, encoder, path)
+    vectors = embedding.add_products(landed, inputs.layout.vectors)
     return vectors.select("product_id", (F.col("generation") > 0).alias("is_new"), "embedding")
 
 
 def dense_search(spark: SparkSession, data_dir: str, n: int = HITS, skip: int = dense.SKIPPED_HITS) -> DataFrame:
     """Save the product vectors, then answer the query batch with the ``n`` products after the ``skip`` best."""
     inputs = Inputs(spark, data_dir)
-    encoder = inputs.encoder()
-    vectors = embedding.embed_products(inputs["products"], encoder, new_folder(spark, "vectors"))
-    return dense.search(vectors, inputs.queries(), encoder, n, skip)
+    return dense.search(inputs.save_vectors(), inputs.queries(), n, skip)
+
+
+def pretrained_sentence_search(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Do the dense search with the caller's sentence model: a folder with ``model.onnx`` and ``tokenizer.json``."""
+    inputs = Inputs(spark, data_dir)
+    products = embedding.build_vectors(inputs["products"], model_path, inputs.layout.vectors)
+    return dense.search(products, inputs.queries())
 
 
 def dense_feedback_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine each dense query twice with its own best hits, then return its final ranking."""
     inputs = Inputs(spark, data_dir)
     encoder = inputs.encoder()
-    queries = non_zero(materialize(dense.encode_queries(inputs.queries(), encoder)))
-    return dense.feedback_search(_directions(inputs, encoder), queries)
+    return dense.feedback_search(_product_directions(inputs, encoder), _query_directions(inputs, encoder))
+
+
+def dense_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each query's dense ranking against the raters' grades, to set beside that of the lexical one."""
+    inputs = Inputs(spark, data_dir)
+    graded = evaluation.graded_pairs(inputs["relevance_labels"], inputs.queries())
+    scored = evaluation.with_dense_score(graded, inputs["products"], inputs.queries(), inputs.encoder())
+    return evaluation.ranking_quality(scored)
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +66,24 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the products into 32 cells of similar names, and save the centres and the vectors by cell."""
     inputs = Inputs(spark, data_dir)
-    members = embedding.build_clusters(_directions(inputs, inputs.encoder()), new_folder(spark, "clusters"))
+    members = embedding.build_clusters(_product_directions(inputs, inputs.encoder()), inputs.layout.vectors)
     return members.select("product_id", "cell", "distance")
 
 
 def approx_dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a vector index, then answer the query batch from the few cells nearest to each query."""
     inputs = Inputs(spark, data_dir)
-    encoder, path = inputs.encoder(), new_folder(spark, "vector-index")
-    embedding.build_vector_index(_directions(inputs, encoder), path)
-    queries = non_zero(materialize(dense.encode_queries(inputs.queries(), encoder)))
-    return embedding.load_vector_index(spark, path).search(queries, HITS).select(*HIT_COLUMNS)
+    encoder = inputs.encoder()
+    embedding.build_vector_index(_product_directions(inputs, encoder), inputs.layout.vectors)
+    index = embedding.load_vector_index(spark, inputs.layout.vectors)
+    return index.search(_query_directions(inputs, encoder), HITS).select(*HIT_COLUMNS)
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every product ten similar ones by name, without comparing all pairs."""
     inputs = Inputs(spark, data_dir)
-    return similar_products(_directions(inputs, inputs.encoder()), HITS).withColumnRenamed("neighbour_id", "similar_id")
+    similar = similar_products(_product_directions(inputs, inputs.encoder()), HITS)
+    return similar.withColumnRenamed("neighbour_id", "similar_id")
 
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +96,20 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an encoder on the catalogue, and rank the names and queries that have a word it knows."""
     inputs = Inputs(spark, data_dir)
-    path = new_folder(spark, "encoder")
-    embedding.train_encoder(inputs["products"], inputs.analyzer(), path)
-    encoder = embedding.load_encoder(spark, path)
-    vectors = embedding.embed_products(inputs["products"], encoder, path).where("n_known > 0")
-    queries = materialize(dense.encode_queries(inputs.queries(), encoder)).where("n_known > 0")
-    return nearest(queries, vectors, HITS).select(*HIT_COLUMNS)
+    encoder_path = new_folder(spark, "encoder")
+    embedding.train_encoder(inputs["products"], inputs.analyzer(), encoder_path)
+    products = embedding.build_vectors(inputs["products"], encoder_path, inputs.layout.vectors)
+    queries = materialize(dense.encode_queries(inputs.queries(), products.encoder))
+    return nearest(queries.where("n_known > 0"), products.vectors.where("n_known > 0"), HITS).select(*HIT_COLUMNS)
 
 
-def _directions(inputs: Inputs, encoder: Encoder) -> DataFrame:
+def _product_directions(inputs: Inputs, encoder: Encoder) -> DataFrame:
     """The products whose name has a non-zero vector, encoded once for the passes that follow."""
-    return non_zero(materialize(dense.encode_products(inputs["products"], encoder).select("product_id", "embedding")))
+    vectors = dense.encode_products(inputs["products"], encoder)
+    return dense.non_zero(materialize(vectors.select("product_id", "embedding")))
+
+
+def _query_directions(inputs: Inputs, encoder: Encoder) -> DataFrame:
+    """Likewise for the queries of the batch."""
+    vectors = dense.encode_queries(inputs.queries(), encoder)
+    return dense.non_zero(materialize(vectors.select("query_id", "embedding")))

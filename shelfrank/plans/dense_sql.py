@@ -3,7 +3,9 @@
 from shelfrank.plans.common_sql import (
     BATCH,
     DENSE_RANKING,
+    DISCOUNTED_GAINS,
     EXTENDED_NAMES,
+    GRADED,
     NAME_VECTORS,
     RECORDS,
     STORED_NAMES,
@@ -58,6 +60,10 @@ FEEDBACK_HITS = statement(
     "SELECT query_id, rank, product_id, score FROM final_hits WHERE rank < 10",
 )
 
+DENSE_RANKING_QUALITY = statement(
+    STORED_NAMES, BATCH, DENSE_RANKING, GRADED, "scores AS (SELECT *, cosine AS score FROM cosines)", DISCOUNTED_GAINS
+)
+
 VECTOR_NEIGHBOURS = statement(
     """
 usable AS MATERIALIZED (

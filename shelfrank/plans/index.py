@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.jobs import indexing
+from shelfrank.jobs import exchange, indexing
 from shelfrank.operators import analysis, cleaning
 from shelfrank.operators.index import POSTING_COLUMNS, corpus_report, weighted_postings, whole_term_maps
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.table_set import save_table
-from shelfrank.sources.workspace import new_folder
 
 
 def analyze_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,27 +48,29 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the ranking weight of every term in every name, for a system that serves searches."""
-    return save_table(weighted_postings(Inputs(spark, data_dir).index()), new_folder(spark, "weights"), "postings")
+    inputs = Inputs(spark, data_dir)
+    return save_table(weighted_postings(inputs.index()), inputs.layout.results, "weighted_postings")
 
 
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the inverted index, and return its postings as saved."""
-    return indexing.load_index(spark, Inputs(spark, data_dir).saved_index()).postings.select(*POSTING_COLUMNS)
+    return indexing.load_index(spark, Inputs(spark, data_dir).save_index()).postings.select(*POSTING_COLUMNS)
 
 
 def export_index_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the index as JSON, and return each term's whole map of products as read back."""
-    path = new_folder(spark, "export")
-    indexing.export_json(Inputs(spark, data_dir).index(), path)
-    return whole_term_maps(indexing.read_term_map_parts(spark, path))
+    inputs = Inputs(spark, data_dir)
+    exchange.export_json(inputs.index(), inputs.layout.results)
+    return whole_term_maps(exchange.read_term_map_parts(spark, inputs.layout.results))
 
 
 def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly landed products to a saved index, and show each term's statistics before and after."""
     inputs = Inputs(spark, data_dir)
-    path = inputs.saved_index()
+    path = inputs.save_index()
     before = indexing.load_index(spark, path).terms.select("term", F.col("df").alias("df_before"))
-    index = indexing.add_products(cleaning.first_versions(inputs["landed_products"]), path)
+    indexing.add_products(cleaning.first_versions(inputs["landed_products"]), path)
+    index = indexing.load_index(spark, path)
     terms = index.terms.join(before, "term", "left").fillna(0, ["df_before"])
     return terms.select("term", "df_before", "df", "total_tf", index.idf().alias("idf"))
 
@@ -77,4 +78,4 @@ def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def reindex_renamed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct a saved index for the latest landed names, and list the postings that changed."""
     inputs = Inputs(spark, data_dir)
-    return indexing.rename_products(cleaning.latest_versions(inputs["landed_products"]), inputs.saved_index())
+    return indexing.rename_products(cleaning.latest_versions(inputs["landed_products"]), inputs.save_index())

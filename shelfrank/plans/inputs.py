@@ -2,24 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.crawling import create_crawl
-from shelfrank.jobs.indexing import build_index
-from shelfrank.jobs.loading import create_store
+from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators.analysis import Analyzer
+from shelfrank.operators.dense import ProductVectors
 from shelfrank.operators.encoders import WordVectorEncoder
 from shelfrank.operators.index import SearchIndex
-from shelfrank.operators.lexical import QueryBatch
-from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.tables import read_table, stream_table
+from shelfrank.operators.query_batch import QueryBatch
+from shelfrank.sources.landing import LandingArea
+from shelfrank.sources.layout import Layout
+from shelfrank.sources.tables import read_table, stream_table, table_path
 from shelfrank.sources.workspace import new_folder
 
 
 class Inputs:
-    """The tables in one folder: ``inputs["products"]`` reads one."""
+    """The tables in one folder: ``inputs["products"]`` reads one.
+
+    ``layout`` names new, empty folders for everything that the query saves.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.layout = Layout.under(new_folder(spark, "shop"))
 
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -27,6 +31,9 @@ class Inputs:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.data_dir, name)
 
+    def landing(self) -> LandingArea:
+        return LandingArea(self.spark, self.layout.landing)
+
     def queries(self) -> DataFrame:
         """The standing batch of queries, without their filters."""
         return self["search_queries"].select("query_id", "query_text")
@@ -42,18 +49,28 @@ class Inputs:
         return SearchIndex.of(self["products"], self.analyzer())
 
     def query_batch(self) -> QueryBatch:
-        return QueryBatch(self.index(), self.queries())
+        return QueryBatch.of(self.index(), self.queries())
 
-    def saved_index(self) -> str:
+    def vectors(self) -> ProductVectors:
+        """One-off vectors of the stored products."""
+        return ProductVectors.of(self["products"], self.encoder())
+
+    def save_index(self) -> str:
         """Build and save the index of the stored products, and return its path."""
-        path = new_folder(self.spark, "index")
-        build_index(self["products"], self.analyzer(), path)
-        return path
+        indexing.build_index(self["products"], self.analyzer(), self.layout.index)
+        return self.layout.index
+
+    def save_vectors(self) -> ProductVectors:
+        """Encode the stored products with the given word vectors, and save them at ``layout.vectors``."""
+        encoder_path = table_path(self.data_dir, "token_vectors")
+        return embedding.build_vectors(self["products"], encoder_path, self.layout.vectors)
 
-    def crawl_copy(self) -> TableSet:
-        """A saved copy of the category table, for a job to change."""
-        return create_crawl(self["categories"], new_folder(self.spark, "crawl"))
+    def copy_categories(self) -> str:
+        """Save a copy of the category table for a job to change, and return its path."""
+        crawling.create_crawl(self["categories"], self.layout.crawl)
+        return self.layout.crawl
 
-    def store_copy(self) -> TableSet:
-        """A saved copy of the product store, for a job to change."""
-        return create_store(self["products"], new_folder(self.spark, "store"))
+    def copy_store(self) -> str:
+        """Save a copy of the product store for a job to change, and return its path."""
+        loading.create_store(self["products"], self.layout.store)
+        return self.layout.store

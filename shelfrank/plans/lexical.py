@@ -2,21 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import daily, indexing
+from shelfrank.functions.scoring import HITS
+from shelfrank.jobs import daily, exchange, indexing
 from shelfrank.operators import evaluation, lexical
 from shelfrank.operators.index import SearchIndex
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.workspace import new_folder
 
-# In long texts every term has a small share, so their scores are small and are compared more finely.
-DOCUMENT_SCORE_DECIMALS = 9
 
-
-def bm25_search(spark: SparkSession, data_dir: str, n: int = lexical.HITS) -> DataFrame:
+def bm25_search(spark: SparkSession, data_dir: str, n: int = HITS) -> DataFrame:
     """Save the index, then answer the query batch from it with the ``n`` best products each."""
     inputs = Inputs(spark, data_dir)
-    return lexical.search(indexing.load_index(spark, inputs.saved_index()), inputs.queries(), n)
+    return lexical.search(indexing.load_index(spark, inputs.save_index()), inputs.queries(), n)
 
 
 def bm25_symmetric_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +24,26 @@ def bm25_symmetric_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank long documents for long queries. Each document takes the place of a product, its text that of the name."""
     inputs = Inputs(spark, data_dir)
-    index = SearchIndex.of(inputs["documents"].toDF("product_id", "name"), inputs.analyzer())
-    batch = lexical.QueryBatch(index, inputs["benchmark"].toDF("item_id", "query_text"), key="item_id")
-    return batch.best_of(batch.matches(), decimals=DOCUMENT_SCORE_DECIMALS).withColumnRenamed("product_id", "doc_id")
+    index = SearchIndex.of(inputs["documents"].toDF("product_id", "name"), inputs.analyzer(), keep_names=False)
+    hits = lexical.search_long_texts(index, inputs["benchmark"].toDF("query_id", "query_text"))
+    return hits.withColumnsRenamed({"query_id": "item_id", "product_id": "doc_id"})
+
+
+def imported_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the index as JSON, and answer the query batch from nothing but that export."""
+    inputs = Inputs(spark, data_dir)
+    index, layout = inputs.index(), inputs.layout
+    exchange.export_json(index, layout.results)
+    exchange.import_json(spark, layout.results, index.analyzer, layout.index)
+    return lexical.search(indexing.load_index(spark, layout.index), inputs.queries())
 
 
 def landing_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed records to search results: load the store, rebuild the index, answer the query batch."""
     inputs = Inputs(spark, data_dir)
+    inputs.copy_store()
     return daily.load_index_and_search(
-        run_name="all landed records",
-        records=inputs["landed_products"],
-        queries=inputs.queries(),
-        analyzer=inputs.analyzer(),
-        store=inputs.store_copy(),
-        index_path=new_folder(spark, "index"),
-        results=TableSet(spark, new_folder(spark, "results")),
+        "all landed records", inputs["landed_products"], inputs.queries(), inputs.analyzer(), inputs.layout
     )
 
 
@@ -69,7 +69,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each query's lexical ranking against the raters' grades, as DCG and NDCG at ten."""
     inputs = Inputs(spark, data_dir)
     graded = evaluation.graded_pairs(inputs["relevance_labels"], inputs.queries())
-    return evaluation.ranking_quality(inputs.query_batch(), graded)
+    return evaluation.ranking_quality(evaluation.with_lexical_score(graded, inputs.query_batch()))
 
 
 def bm25_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from shelfrank.plans.common_sql import (
     BATCH,
     BATCH_RANKING,
+    DISCOUNTED_GAINS,
     EXTENDED_NAMES,
+    GRADED,
     INDEX,
     LEXICAL_RANKING,
     QUERY_TERMS,
@@ -17,12 +19,6 @@ from shelfrank.plans.common_sql import (
 
 _NAMED_HITS = "SELECT query_id, rank, product_id, name, score FROM lexical JOIN names USING (product_id) WHERE rank < 10"
 
-_GRADED = """
-graded AS (
-    SELECT query_id, product_id, avg(grade) AS grade
-    FROM relevance_labels SEMI JOIN products USING (product_id) SEMI JOIN search_queries USING (query_id)
-    WHERE grade IS NOT NULL GROUP BY query_id, product_id)"""
-
 LEXICAL_HITS = statement(BATCH_RANKING, _NAMED_HITS)
 
 SYMMETRIC_HITS = statement(STORED_NAMES, BATCH, INDEX, SYMMETRIC_QUERY_TERMS, LEXICAL_RANKING, _NAMED_HITS)
@@ -68,23 +64,11 @@ SELECT query_id, product_id, term, rank, query_weight, name_weight, query_weight
 FROM lexical JOIN matches USING (query_id, product_id) WHERE rank < 10""",
 )
 
-RANKING_QUALITY = statement(
-    BATCH_RANKING,
-    _GRADED,
-    """
-placed AS (
-    SELECT query_id, grade, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS ideal_place,
-        row_number() OVER (PARTITION BY query_id ORDER BY round(coalesce(score, 0), 6) DESC, product_id) AS place
-    FROM graded LEFT JOIN scores USING (query_id, product_id))""",
-    """
-SELECT query_id, count(*) AS n_judged, sum(grade / log2(place + 1)) FILTER (place <= 10) AS dcg,
-    dcg / nullif(sum(grade / log2(ideal_place + 1)) FILTER (ideal_place <= 10), 0) AS ndcg
-FROM placed GROUP BY query_id""",
-)
+RANKING_QUALITY = statement(BATCH_RANKING, GRADED, DISCOUNTED_GAINS)
 
 PARAMETER_SWEEP = statement(
     BATCH_RANKING,
-    _GRADED,
+    GRADED,
     f"""
 settings AS (
     SELECT CAST(k AS DECIMAL(3, 2)) AS k, CAST(unnest([0.25, 0.75, 1]) AS DECIMAL(3, 2)) AS b

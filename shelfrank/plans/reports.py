@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.operators import catalogue
+from shelfrank.operators import catalogue, crawl_reports, prices
 from shelfrank.plans.inputs import Inputs
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per category how far the crawl has come, from requests through landing to the store."""
     inputs = Inputs(spark, data_dir)
-    return catalogue.crawl_progress(
+    return crawl_reports.crawl_progress(
         inputs["categories"], inputs["product_pages"], inputs["landed_products"], inputs["products"]
     )
 
@@ -17,7 +17,7 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlanded_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that were fetched but got lost before landing, and where to fetch them again."""
     inputs = Inputs(spark, data_dir)
-    return catalogue.unlanded_products(
+    return crawl_reports.unlanded_products(
         inputs["product_pages"], inputs["landed_files"], inputs["landed_products"], inputs["products"]
     )
 
@@ -25,12 +25,12 @@ def unlanded_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_store_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stored prices that a later landing has overtaken, since plain loads never update a row."""
     inputs = Inputs(spark, data_dir)
-    return catalogue.stale_prices(inputs["products"], inputs["landed_products"])
+    return prices.stale_prices(inputs["products"], inputs["landed_products"])
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each product's daily landings into periods of constant price."""
-    return catalogue.price_periods(Inputs(spark, data_dir)["landed_products"])
+    return prices.price_periods(Inputs(spark, data_dir)["landed_products"])
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,9 @@ def catalogue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate price quantiles per category, as bands for a price filter."""
-    return catalogue.price_quantiles(Inputs(spark, data_dir)["products"])
+    return prices.price_quantiles(Inputs(spark, data_dir)["products"])
 
 
 def approx_distinct_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct products per day and to date, to see when the crawl stops finding new ones."""
-    return catalogue.distinct_products_by_day(Inputs(spark, data_dir)["landed_products"])
+    return crawl_reports.distinct_products_by_day(Inputs(spark, data_dir)["landed_products"])

@@ -3,29 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scoring import HITS
 from shelfrank.jobs.searching import answer_requests
-from shelfrank.operators import requests
+from shelfrank.operators import requests, spelling
 from shelfrank.operators.bulk_search import search_texts
-from shelfrank.operators.dense import encode_products
-from shelfrank.operators.lexical import HITS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
-from shelfrank.sources.workspace import new_folder
 
 
 def search_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the model and the number of hits that it asks for."""
     inputs = Inputs(spark, data_dir)
-    index, encoder = run_together(spark, inputs.index, inputs.encoder)
-    vectors = encode_products(inputs["products"], encoder)
-    results = answer_requests(inputs["search_requests"], index, vectors, encoder, new_folder(spark, "results"))
-    return results.read("hits").drop("name")
+    index, vectors = run_together(spark, inputs.index, inputs.vectors)
+    return answer_requests(inputs["search_requests"], index, vectors, inputs.layout.results).drop("name")
 
 
 def query_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyse every request into counted terms, and weigh them against the index."""
     inputs = Inputs(spark, data_dir)
-    return requests.term_weights(inputs["search_requests"], inputs.index())
+    return requests.weighted_request_terms(inputs["search_requests"], inputs.index())
 
 
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +30,12 @@ def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.zero_hit_texts(inputs["search_requests"], inputs.index())
 
 
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a correction for each requested word that matches no name, to rescue searches that find nothing."""
+    inputs = Inputs(spark, data_dir)
+    return spelling.suggestions(inputs["search_requests"], inputs["products"], inputs.analyzer())
+
+
 def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lexical requests and count how often each product is shown, including those that never are."""
     inputs = Inputs(spark, data_dir)

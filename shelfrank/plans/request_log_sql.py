@@ -7,7 +7,9 @@ from shelfrank.plans.common_sql import (
     QUERY_TERMS,
     REQUESTED_TEXTS,
     STORED_NAMES,
+    kept_words,
     statement,
+    stems,
     weight,
 )
 
@@ -47,6 +49,22 @@ FROM requests ANTI JOIN (SELECT query_id FROM query_terms JOIN terms USING (term
 WHERE query_text IS NOT NULL GROUP BY query_text""",
 )
 
+SPELLING_SUGGESTIONS = statement(
+    STORED_NAMES,
+    INDEX,
+    kept_words("asked", "(SELECT request_id, query_text FROM search_requests)", "query_text", "[a-z0-9]+"),
+    stems("asked_stems", "asked"),
+    """
+unknown AS (
+    SELECT word, count(DISTINCT request_id) AS n_requests
+    FROM asked JOIN asked_stems USING (word) ANTI JOIN terms USING (term) WHERE len(word) >= 4 GROUP BY word),
+offered AS (
+    SELECT word AS suggestion, count(*) AS n_occurrences FROM name_words WHERE NOT contains(word, '_') GROUP BY word)""",
+    """
+SELECT * FROM unknown LEFT JOIN offered ON damerau_levenshtein(word, suggestion) = 1
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY n_occurrences DESC, suggestion) = 1""",
+)
+
 PRODUCT_EXPOSURE = statement(
     REQUEST_RANKING,
     """

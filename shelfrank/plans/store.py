@@ -10,16 +10,16 @@ from shelfrank.operators import cleaning
 from shelfrank.operators.cleaning import STORE_COLUMNS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
-from shelfrank.sources.landing import LandingArea
 from shelfrank.sources.table_set import save_table
-from shelfrank.sources.workspace import materialize, new_folder
+from shelfrank.sources.workspace import materialize
 
 
 def scan_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every landed file, and quarantine the corrupt ones with their text."""
-    checked = materialize(cleaning.check_files(Inputs(spark, data_dir)["landed_files"]))
-    save_table(cleaning.corrupt_files(checked), new_folder(spark, "quarantine"), "corrupt_files")
-    return checked.drop("file_name", "content")
+    inputs = Inputs(spark, data_dir)
+    checked = materialize(cleaning.check_files(inputs["landed_files"]))
+    save_table(checked.where("status = 'corrupt'"), inputs.layout.results, "corrupt_files")
+    return checked.drop("file_name", "corrupt_content")
 
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,9 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed records that cannot be loaded, and list them with their reasons."""
-    rejected = cleaning.rejected_records(Inputs(spark, data_dir)["landed_products"])
-    return save_table(rejected, new_folder(spark, "quarantine"), "rejected_records").select(
+    inputs = Inputs(spark, data_dir)
+    rejected = cleaning.rejected_records(inputs["landed_products"])
+    return save_table(rejected, inputs.layout.results, "rejected_records").select(
         "record_id", "folder_date", "file_name", "product_id", F.col(cleaning.RAW_PRICE).alias("raw_price"), "reason"
     )
 
@@ -47,33 +48,31 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Lay the landed files out in dated folders, load one ``day`` (default the latest), and return the store."""
     inputs = Inputs(spark, data_dir)
-    files = inputs["landed_files"]
-    landing = LandingArea(spark, new_folder(spark, "landing"))
-    store, (latest,), _ = run_together(
-        spark, inputs.store_copy, files.agg(F.max("folder_date")).first, lambda: landing.add_files(files)
+    files, landing = inputs["landed_files"], inputs.landing()
+    path, (latest,), _ = run_together(
+        spark, inputs.copy_store, files.agg(F.max("folder_date")).first, lambda: landing.add_files(files)
     )
-    loading.load_day(store, landing, day or latest or date.today())
-    return store.read("products")
+    loading.load_day(landing, day or latest or date.today(), path)
+    return loading.read_products(spark, path)
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Fetch all pending categories, land their products under ``run_date``, load them, and return the store."""
     inputs = Inputs(spark, data_dir)
-    crawl, store = run_together(spark, inputs.crawl_copy, inputs.store_copy)
-    landing = LandingArea(spark, new_folder(spark, "landing"))
-    daily.ingest(run_date or date.today(), inputs["product_pages"], crawl, landing, store)
-    return store.read("products")
+    run_together(spark, inputs.copy_categories, inputs.copy_store)
+    daily.ingest(run_date or date.today(), inputs["product_pages"], inputs.layout)
+    return loading.read_products(spark, inputs.layout.store)
 
 
 def backfill_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all landed days in date order, and account for every record of each day."""
     inputs = Inputs(spark, data_dir)
-    return loading.backfill(inputs.store_copy(), inputs["landed_products"])
+    return loading.backfill(inputs["landed_products"], inputs.copy_store())
 
 
 def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest landed version of every product into the store, and return the store."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.store_copy()
-    loading.refresh(store, inputs["landed_products"])
-    return store.read("products")
+    path = inputs.copy_store()
+    loading.refresh(inputs["landed_products"], path)
+    return loading.read_products(spark, path)

@@ -2,59 +2,64 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.indexing import load_index
-from shelfrank.operators.categories import CATEGORY_COLUMNS
+from shelfrank.jobs import crawling, indexing, loading
 from shelfrank.operators.index import POSTING_COLUMNS
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
 from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.workspace import new_folder
 from shelfrank.streaming import catalogue, search
 
 
 def stream_category_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category table current from a stream of tree responses, late ones included."""
     inputs = Inputs(spark, data_dir)
-    path = inputs.crawl_copy().path
+    path = inputs.copy_categories()
     catalogue.sync_categories(inputs.stream("category_trees"), path).awaitTermination()
-    return TableSet(spark, path).read("categories").select(*CATEGORY_COLUMNS)
+    return crawling.read_categories(spark, path)
 
 
 def stream_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the new products of landed files into the store as the files arrive."""
     inputs = Inputs(spark, data_dir)
-    path = inputs.store_copy().path
+    path = inputs.copy_store()
     catalogue.load_files(inputs.stream("landed_files"), path).awaitTermination()
-    return TableSet(spark, path).read("products")
+    return loading.read_products(spark, path)
 
 
 def stream_page_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the product API by the hour: responses, failures, quota refusals and products delivered."""
-    path = new_folder(spark, "health")
-    catalogue.watch_page_health(Inputs(spark, data_dir).stream("product_pages"), path).awaitTermination()
-    return TableSet(spark, path).read("page_health")
+    inputs = Inputs(spark, data_dir)
+    catalogue.watch_page_health(inputs.stream("product_pages"), inputs.layout.results).awaitTermination()
+    return catalogue.read_page_health(spark, inputs.layout.results)
 
 
 def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the inverted index current while landed records stream in, and return its postings."""
     inputs = Inputs(spark, data_dir)
-    path = inputs.saved_index()
+    path = inputs.save_index()
     search.update_index(inputs.stream("landed_products"), path).awaitTermination()
-    return load_index(spark, path).postings.select(*POSTING_COLUMNS)
+    return indexing.load_index(spark, path).postings.select(*POSTING_COLUMNS)
+
+
+def stream_embedding_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the product vectors current while landed records stream in, and return them."""
+    inputs = Inputs(spark, data_dir)
+    inputs.save_vectors()
+    search.update_vectors(inputs.stream("landed_products"), inputs.layout.vectors).awaitTermination()
+    return TableSet(spark, inputs.layout.vectors).read("vectors").select("product_id", "n_known", "embedding")
 
 
 def stream_bm25_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of lexical search requests from the saved index."""
     inputs = Inputs(spark, data_dir)
-    path = new_folder(spark, "results")
-    search.answer_requests(inputs.stream("search_requests"), inputs.saved_index(), path).awaitTermination()
+    path = inputs.layout.results
+    search.answer_requests(inputs.stream("search_requests"), inputs.save_index(), path).awaitTermination()
     return TableSet(spark, path).read("hits").drop("name")
 
 
 def stream_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per day which terms are searched for, beside how many products hold them."""
     inputs = Inputs(spark, data_dir)
-    path = new_folder(spark, "demand")
-    tracking = search.track_term_demand(inputs.stream("search_requests"), path)
+    tracking = search.track_term_demand(inputs.stream("search_requests"), inputs.layout.results)
     index, _ = run_together(spark, inputs.index, tracking.awaitTermination)
-    return search.demand_and_supply(spark, path, index)
+    return search.read_term_demand(spark, inputs.layout.results, index)

@@ -1,6 +1,6 @@
 """DuckDB statements of the tables that the queries in ``streams`` end with."""
 
-from shelfrank.plans.common_sql import EXTENDED_NAMES, FILES, INDEX, RECORDS, RESPONSES, statement
+from shelfrank.plans.common_sql import EXTENDED_NAMES, FILES, INDEX, NAME_VECTORS, RECORDS, RESPONSES, statement
 from shelfrank.plans.request_log_sql import REQUEST_RANKING
 from shelfrank.plans.store_sql import store_after_insert
 
@@ -17,6 +17,17 @@ FROM responses GROUP BY ALL""",
 
 UPDATED_POSTINGS = statement(RECORDS, EXTENDED_NAMES, INDEX, "SELECT * FROM postings")
 
+STREAMED_VECTORS = statement(
+    RECORDS,
+    """
+names AS (
+    SELECT product_id, first(name ORDER BY arrived_at NULLS FIRST, record_id) AS name
+    FROM (SELECT product_id, name FROM products UNION ALL BY NAME SELECT * FROM valid)
+    WHERE name IS NOT NULL GROUP BY product_id)""",
+    NAME_VECTORS,
+    "SELECT product_id, n_known, embedding FROM name_vectors",
+)
+
 LEXICAL_REQUEST_HITS = statement(REQUEST_RANKING, "SELECT * FROM lexical_answers")
 
 DAILY_TERM_DEMAND = statement(

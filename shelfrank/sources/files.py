@@ -1,6 +1,8 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,9 +15,6 @@ class Folder:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
-
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
@@ -23,23 +22,37 @@ class Folder:
         """Tell whether any entry matches a glob pattern."""
         return bool(self._files.globStatus(self._entry(pattern)))
 
-    def read_text(self, name: str) -> str:
+    def names(self, pattern: str) -> list[str]:
+        """List the names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._files.globStatus(self._entry(pattern)) or []]
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. Fails if the name is taken."""
         draft, target = self._entry(f"_draft-{uuid.uuid4().hex}"), self._entry(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a random name, and on leaving remove that subfolder and nothing else."""
+        own = self._entry(f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(own)
+        try:
+            yield own.toString()
+        finally:
+            self._files.delete(own, True)
+
     def _entry(self, name: str):
         return self._as_path(self._path, name)

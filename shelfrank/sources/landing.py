@@ -5,6 +5,8 @@ A dated folder ``folder_date=YYYY-MM-DD`` may hold
 * ``*.json``: files delivered from outside, each one JSON array of products;
 * ``kind=packed/``: many such files packed as JSON lines, which spares the storage millions of small files;
 * ``kind=fetched/``: the output of the fetch job, one tagged product per JSON line.
+
+Delivered files are also found in a folder that is plainly named ``YYYY-MM-DD``.
 """
 
 from datetime import date
@@ -16,6 +18,7 @@ from shelfrank.sources.files import Folder
 from shelfrank.sources.schemas import FETCHED_PRODUCT_JSON
 
 _PACKED_FILE = "file_id bigint, file_name string, content string"
+_DATE_OF_PATH = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 
 class LandingArea:
@@ -43,22 +46,27 @@ class LandingArea:
     def files(self, day: date) -> DataFrame:
         """The delivered and the packed files of one day, still unparsed. Delivered ones have no ``file_id``."""
         files = self._json_lines("packed", _PACKED_FILE, day)
-        delivered = f"folder_date={day}/*.json"
+        delivered = f"*{day}/*.json"
         if self._root.has(delivered):
-            loose = read_whole_files(self.spark, f"{self.path}/{delivered}").withColumn("folder_date", F.lit(day))
-            files = files.unionByName(loose, allowMissingColumns=True)
+            files = files.unionByName(_as_files(self.spark.read.text(f"{self.path}/{delivered}", wholetext=True)))
         return files
 
+    def stream_files(self) -> DataFrame:
+        """The delivered files of all days as they arrive, still unparsed."""
+        return _as_files(self.spark.readStream.text(f"{self.path}/*/*.json", wholetext=True))
+
     def _json_lines(self, kind: str, schema: str, day: date | None) -> DataFrame:
         folders = f"folder_date={day or '*'}/kind={kind}"
+        schema = f"{schema}, folder_date date"
         if not self._root.has(folders):
-            nothing = self.spark.createDataFrame([], schema).limit(0)
-            return nothing.withColumn("folder_date", F.lit(None).cast("date"))
-        lines = self.spark.read.schema(schema).option("basePath", self.path).json(f"{self.path}/{folders}")
-        return lines.withColumn("folder_date", F.col("folder_date").cast("date")).drop("kind")
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.option("basePath", self.path).json(f"{self.path}/{folders}", schema).drop("kind")
 
 
-def read_whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read each matching file as one row of ``file_name`` and ``content``."""
-    texts = spark.read.text(pattern, wholetext=True)
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+def _as_files(whole_texts: DataFrame) -> DataFrame:
+    return whole_texts.select(
+        F.lit(None).cast("bigint").alias("file_id"),
+        F.regexp_extract("_metadata.file_path", _DATE_OF_PATH, 1).try_cast("date").alias("folder_date"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("content"),
+    )

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +15,11 @@ from shelfrank.sources.files import Folder
 class TableSet:
     """The tables under one folder, as of their latest commit.
 
-    Every write goes to a new subfolder, and ``commit`` publishes a small file that lists the subfolders
-    of each table. A job that stops before its commit therefore leaves the old tables readable, and a
-    table can be rewritten from itself. Nothing is ever overwritten or removed.
+    Spark writes every change to a new subfolder, and ``commit`` publishes a small file that lists the subfolders
+    of each table. A job that stops before its commit therefore leaves the old tables readable, and a table can
+    be rewritten from itself. Nothing is ever overwritten or removed.
 
-    ``notes`` holds small facts, such as the days already loaded, that are committed with the data.
+    ``notes`` holds small facts, such as a stream's last batch, that are committed with the data.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,7 +27,7 @@ class TableSet:
         self.path = path
         self._commits = Folder(spark, f"{path}/commits")
         self._version = self._latest_version()
-        state = json.loads(self._commits.read_text(f"{self._version}.json")) if self._version else {}
+        state = json.loads(self._commits.read_bytes(f"{self._version}.json")) if self._version else {}
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
 
@@ -35,33 +37,47 @@ class TableSet:
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             raise FileNotFoundError(f"no table '{table}' is saved under {self.path}")
-        return self._read(table, list(self._tables[table]["parts"].values()))
+        return self._read(table, self.folders(table))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as saved."""
-        self._tables.pop(table, None)
-        return self.append(table, rows, partition_by=partition_by)
+        folder = self._write(table, rows, partition_by)
+        self._tables[table] = _layout(rows, partition_by, {folder: folder})
+        return self.read(table)
 
     def append(
         self, table: str, rows: DataFrame, part: str | None = None, partition_by: str | None = None
     ) -> DataFrame:
         """Add ``rows`` and return them as saved. They take the place of an earlier ``part`` of that name."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
-        layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "parts": {}}
-        self._tables.setdefault(table, layout)["parts"][part or folder] = folder
-        return self._read(table, [folder])
+        folder = self._write(table, rows, partition_by)
+        self._tables.setdefault(table, _layout(rows, partition_by, {}))["parts"][part or folder] = folder
+        return self._read(table, [f"{self.path}/{folder}"])
 
     def commit(self) -> None:
         """Show all changes to other readers at once. Fails if another writer has committed meanwhile."""
         state = json.dumps({"tables": self._tables, "notes": self.notes})
-        self._commits.publish_text(f"{self._version + 1}.json", state)
+        self._commits.publish(f"{self._version + 1}.json", state.encode())
         self._version += 1
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def folders(self, table: str) -> list[str]:
+        """The Parquet folders that make up a table; none if it does not exist."""
+        parts = self._tables[table]["parts"] if self.has(table) else {}
+        return [f"{self.path}/{folder}" for folder in parts.values()]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of old versions and stopped jobs. They may be expired once no running job uses them."""
+        root = Folder(self.spark, self.path)
+        written = {f"{self.path}/{table}/{name}" for table in self._tables for name in root.names(f"{table}/*")}
+        return sorted(written.difference(*map(self.folders, self._tables)))
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> str:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        return folder
+
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
         layout = self._tables[table]
         schema = StructType.fromJson(layout["schema"])
-        paths = [f"{self.path}/{folder}" for folder in folders]
         if not layout["partition_by"]:
             return self.spark.read.schema(schema).parquet(*paths)
         parts = (self.spark.read.schema(schema).parquet(path) for path in paths)
@@ -78,9 +94,19 @@ class TableSet:
         return version
 
 
-def save_table(rows: DataFrame, path: str, table: str, partition_by: str | None = None) -> DataFrame:
-    """Replace a single table, commit, and return its rows as saved."""
-    tables = TableSet(rows.sparkSession, path)
-    saved = tables.replace(table, rows, partition_by)
+@contextmanager
+def changing(spark: SparkSession, path: str) -> Iterator[TableSet]:
+    """Open the tables at ``path`` and commit what the block does to them. If it fails, nothing changes."""
+    tables = TableSet(spark, path)
+    yield tables
     tables.commit()
-    return saved
+
+
+def save_table(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Replace a single table, commit, and return its rows as saved."""
+    with changing(rows.sparkSession, path) as tables:
+        return tables.replace(table, rows)
+
+
+def _layout(rows: DataFrame, partition_by: str | None, parts: dict[str, str]) -> dict:
+    return {"schema": rows.schema.jsonValue(), "partition_by": partition_by, "parts": parts}

@@ -6,21 +6,25 @@ from shelfrank.sources.files import Folder
 from shelfrank.sources.schemas import TABLES
 
 # Tables whose rows hold whole JSON bodies or documents: few bytes on disk stand for much parsing.
-_TEXT_HEAVY = {"product_pages", "landed_files", "documents"}
-_BYTES_WORTH_A_TASK = 4 * 1024 * 1024
+_TEXT_HEAVY = {"category_trees", "product_pages", "landed_files", "documents"}
+_MIN_BYTES_TO_SPREAD = 128 * 1024
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
-    A text-heavy table that is too small to give every core a file split is dealt out over the cores.
+    A text-heavy table that is too small to give every core a file split is dealt out over the cores by its id.
     """
-    path = f"{data_dir}/{name}.parquet"
+    path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
-    if name in _TEXT_HEAVY:
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, path).size_in_bytes() < cores * _BYTES_WORTH_A_TASK:
-            return table.repartition(cores, table.columns[0])
+    cores = spark.sparkContext.defaultParallelism
+    if name in _TEXT_HEAVY and _MIN_BYTES_TO_SPREAD < Folder(spark, path).size_in_bytes() < cores * _BYTES_PER_SPLIT:
+        return table.repartition(cores, table.columns[0])
     return table
 
 

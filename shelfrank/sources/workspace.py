@@ -1,17 +1,24 @@
-"""Working folders on the storage that all executors share."""
+"""Working folders and staged tables on the storage that all executors share."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.sources.files import Folder
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``.
+    """Return this library's part of the folder named by ``spark.checkpoint.dir``.
 
-    Where it is unset, a single-machine session gets a temporary folder. A cluster gets an error,
-    because its executors could not see such a folder.
+    Where that is unset, a single-machine session gets a temporary folder. A cluster gets an error, because its
+    executors could not see such a folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,19 +27,30 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
         folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    return f"{folder.rstrip('/')}/shelfrank"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/shelfrank/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends. Its results must be saved by then."""
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as path:
+        token = _scratch_folder.set(path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a frame once into a table in the shared folder and continue from there.
+    """Compute a frame once into a staged table in the shared folder and continue from there.
 
-    The table outlives any executor, later steps read only the columns they need, and Spark knows its
-    true size when it decides whether to broadcast it.
+    The table outlives any executor, later steps read only the columns they need, and Spark knows its true size
+    when it decides whether to broadcast it.
     """
     spark = frame.sparkSession
     path = path or new_folder(spark, "stage")

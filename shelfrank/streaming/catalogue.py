@@ -1,16 +1,19 @@
 """Streams that keep the category table, the store and the API's health report current."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.jobs.crawling import apply_trees
-from shelfrank.jobs.loading import apply_files
-from shelfrank.operators.catalogue import hourly_health
+from shelfrank.jobs.loading import apply_landed
+from shelfrank.operators.cleaning import file_records
+from shelfrank.operators.crawl_reports import hourly_health
 from shelfrank.operators.paging import response_outcomes
 from shelfrank.sources.table_set import TableSet
-from shelfrank.streaming.counters import add_counts
+from shelfrank.streaming.counters import Counters
 from shelfrank.streaming.sink import start_into
 
+_PAGE_HEALTH = Counters("page_health", keys=("fetch_date", "fetch_hour"))
+
 
 def sync_categories(trees: DataFrame, crawl_path: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the categories of arriving trees. Each row remembers its tree, so arrival order does not matter."""
@@ -19,16 +22,20 @@ def sync_categories(trees: DataFrame, crawl_path: str, interval: str | None = No
 
 def load_files(files: DataFrame, store_path: str, interval: str | None = None) -> StreamingQuery:
     """Insert the new products of arriving files into the store, and quarantine what is broken."""
-    return start_into(files, store_path, "load_files", apply_files, interval)
+    return start_into(file_records(files), store_path, "load_files", apply_landed, interval)
 
 
 def watch_page_health(pages: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of the product API's responses in the table ``page_health``.
+    """Keep hourly counts of the product API's responses.
 
     The state holds only the response ids seen, and a late response adds to the hour it was fetched in.
     """
 
     def count(tables: TableSet, outcomes: DataFrame) -> None:
-        add_counts(tables, "page_health", hourly_health(outcomes), keys=["fetch_date", "fetch_hour"])
+        _PAGE_HEALTH.add(tables, hourly_health(outcomes))
 
     return start_into(response_outcomes(pages).dropDuplicates(["response_id"]), path, "page_health", count, interval)
+
+
+def read_page_health(spark: SparkSession, path: str) -> DataFrame:
+    return _PAGE_HEALTH.read(TableSet(spark, path))

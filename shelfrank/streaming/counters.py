@@ -1,16 +1,31 @@
 """Running counts in a saved table."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.sources.table_set import TableSet
 
+MAX_UNMERGED_BATCHES = 30
 
-def add_counts(tables: TableSet, table: str, counts: DataFrame, keys: Sequence[str]) -> None:
-    """Add a batch's counts to the saved ones. Every column besides the keys is a count."""
-    if tables.has(table):
-        sums = (F.sum(column).alias(column) for column in counts.columns if column not in keys)
-        counts = counts.unionByName(tables.read(table)).groupBy(*keys).agg(*sums)
-    tables.replace(table, counts)
+
+@dataclass(frozen=True)
+class Counters:
+    """A table in which every column besides the ``keys`` is a count.
+
+    A batch only appends its own counts, so its cost does not grow with the history. Reading sums them up.
+    """
+
+    table: str
+    keys: tuple[str, ...]
+
+    def add(self, tables: TableSet, counts: DataFrame) -> None:
+        tables.append(self.table, counts)
+        if len(tables.folders(self.table)) > MAX_UNMERGED_BATCHES:
+            tables.replace(self.table, self.read(tables))
+
+    def read(self, tables: TableSet) -> DataFrame:
+        saved = tables.read(self.table)
+        sums = (F.sum(column).alias(column) for column in saved.columns if column not in self.keys)
+        return saved.groupBy(*self.keys).agg(*sums)

@@ -1,51 +1,64 @@
-"""Streams that keep the index current, answer requests, and track what is searched for."""
+"""Streams that keep the index and the vectors current, answer requests, and track what is searched for."""
+
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.jobs.indexing import apply_additions, load_index
-from shelfrank.operators.analysis import Analyzer
-from shelfrank.operators.cleaning import first_versions
+from shelfrank.jobs import embedding, indexing
+from shelfrank.operators.cleaning import ARRIVAL_ORDER, first_versions
 from shelfrank.operators.index import SearchIndex
-from shelfrank.operators.lexical import with_document_frequency
-from shelfrank.operators.requests import LEXICAL_MODEL, answer_lexical, daily_term_demand
+from shelfrank.operators.requests import LEXICAL_MODEL, answer_lexical, answerable, daily_term_demand
 from shelfrank.sources.table_set import TableSet
-from shelfrank.sources.workspace import materialize
-from shelfrank.streaming.counters import add_counts
+from shelfrank.streaming.counters import Counters
 from shelfrank.streaming.sink import start_into
 
+_TERM_DEMAND = Counters("term_demand", keys=("request_date", "term"))
+_NAMING_COLUMNS = ["product_id", "name", "price", *ARRIVAL_ORDER]
+
 
 def update_index(records: DataFrame, index_path: str, interval: str | None = None) -> StreamingQuery:
     """Add each product to the saved index when its first valid record arrives."""
 
     def add(tables: TableSet, batch: DataFrame) -> None:
-        apply_additions(tables, first_versions(batch))
+        indexing.apply_additions(tables, first_versions(batch))
+
+    return start_into(records.select(*_NAMING_COLUMNS), index_path, "index_update", add, interval)
+
+
+def update_vectors(records: DataFrame, vectors_path: str, interval: str | None = None) -> StreamingQuery:
+    """Add each product to the saved vectors when its first valid record with a name arrives."""
+    encoder_at = lru_cache(maxsize=1)(partial(embedding.open_encoder, records.sparkSession))
+
+    def add(tables: TableSet, batch: DataFrame) -> None:
+        embedding.apply_additions(tables, first_versions(batch), encoder_at(tables.notes["encoder"]))
 
-    needed = records.select("product_id", "name", "price", "arrived_at", "record_id")
-    return start_into(needed, index_path, "index_update", add, interval)
+    named = records.select(*_NAMING_COLUMNS).where("name IS NOT NULL")
+    return start_into(named, vectors_path, "vector_update", add, interval)
 
 
 def answer_requests(requests: DataFrame, index_path: str, path: str, interval: str | None = None) -> StreamingQuery:
-    """Append to the table ``hits`` the answer to each lexical request, once, from the index as it then stands."""
+    """Answer each lexical request once, from the index as it then stands, into the tables ``requests`` and ``hits``."""
 
     def answer(tables: TableSet, batch: DataFrame) -> None:
-        tables.append("hits", answer_lexical(materialize(batch), load_index(tables.spark, index_path)))
+        asked = tables.append("requests", batch)
+        tables.append("hits", answer_lexical(asked, indexing.load_index(tables.spark, index_path)))
 
-    lexical = requests.where(requests.model_type == LEXICAL_MODEL)
-    return start_into(lexical.dropDuplicates(["request_id"]), path, "requests", answer, interval)
+    distinct = answerable(requests, LEXICAL_MODEL).dropDuplicates(["request_id"])
+    return start_into(distinct, path, "requests", answer, interval)
 
 
 def track_term_demand(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep in the table ``term_demand`` how many requests held each term on each day, however late they come."""
+    """Keep count of how many requests held each term on each day, however late they come."""
 
     def count(tables: TableSet, batch: DataFrame) -> None:
-        add_counts(tables, "term_demand", daily_term_demand(batch, Analyzer()), keys=["request_date", "term"])
+        _TERM_DEMAND.add(tables, daily_term_demand(batch))
 
     distinct = requests.select("request_id", "requested_at", "query_text").dropDuplicates(["request_id"])
     return start_into(distinct, path, "term_demand", count, interval)
 
 
-def demand_and_supply(spark: SparkSession, path: str, index: SearchIndex) -> DataFrame:
+def read_term_demand(spark: SparkSession, path: str, index: SearchIndex) -> DataFrame:
     """The tracked demand for each term, beside ``df``, the number of products that hold it now."""
-    demand = TableSet(spark, path).read("term_demand")
-    return with_document_frequency(demand, index, "request_date").select("request_date", "term", "n_requests", "df")
+    demand = _TERM_DEMAND.read(TableSet(spark, path))
+    return index.with_document_frequency(demand, "request_date").select("request_date", "term", "n_requests", "df")

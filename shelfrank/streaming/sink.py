@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.sources.table_set import TableSet
+from shelfrank.sources.workspace import scratch_space
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,13 +25,15 @@ def start_into(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         tables = TableSet(spark, path)
-        progress = f"last batch of {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
-        if batch_id <= tables.notes.get(progress, -1):
+        last_batches = tables.notes.setdefault("last_batches", {})
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if batch_id <= last_batches.get(query_id, -1):
             # Stateful operators save their state only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        apply(tables, batch)
-        tables.notes[progress] = batch_id
+        with scratch_space(spark):
+            apply(tables, batch)
+        last_batches[query_id] = batch_id
         tables.commit()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
