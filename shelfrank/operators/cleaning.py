@@ -40,9 +40,9 @@ LANDING_ORDER = ("file_id", "folder_date", "file_name", "page", "item_pos")
 def file_records(files: DataFrame) -> DataFrame:
     """One record per array element of each file. A corrupt file gives one record with only ``corrupt_content``."""
     elements = _parsed(files, PRODUCT_JSON).select("*", F.posexplode_outer("products").alias("item_pos", "product"))
-    return elements.where("item_pos IS NOT NULL OR corrupt_content IS NOT NULL").selectExpr(
-        "folder_date", "file_id", "file_name", "item_pos", "corrupt_content", *_record_columns("product.")
-    )
+    origin = ["folder_date", "file_id", "file_name", "CAST(NULL AS array<bigint>) AS page", "item_pos"]
+    records = elements.where("item_pos IS NOT NULL OR corrupt_content IS NOT NULL")
+    return records.selectExpr(*origin, "corrupt_content", *_record_columns("product."))
 
 
 def fetched_records(fetched: DataFrame) -> DataFrame:

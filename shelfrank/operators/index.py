@@ -58,9 +58,13 @@ class SearchIndex:
     corpus: Corpus
 
     @classmethod
-    def of(cls, products: DataFrame, analyzer: Analyzer) -> "SearchIndex":
-        """Index the names for one-off use: only the analysed documents are saved, the rest are views of them."""
-        documents = materialize(analyzer.documents(products.select("product_id", "name")))
+    def of(cls, products: DataFrame, analyzer: Analyzer, keep_names: bool = True) -> "SearchIndex":
+        """Index the names for one-off use: only the analysed documents are saved, the rest are views of them.
+
+        Without ``keep_names`` the texts themselves are not saved, which is worth it for long ones.
+        """
+        documents = analyzer.documents(products.select("product_id", "name"))
+        documents = materialize(documents if keep_names else documents.drop("name"))
         postings = postings_of(documents)
         return cls(analyzer, documents, postings, term_stats(postings), Corpus.of(documents))
 

@@ -61,6 +61,7 @@ STATEMENTS = {
     lexical.bm25_search: lexical_sql.LEXICAL_HITS,
     lexical.bm25_symmetric_search: lexical_sql.SYMMETRIC_HITS,
     lexical.bm25_document_search: lexical_sql.DOCUMENT_HITS,
+    lexical.imported_index_search: lexical_sql.LEXICAL_HITS,
     lexical.landing_to_search: lexical_sql.HITS_AFTER_LOAD,
     lexical.filtered_search: lexical_sql.FILTERED_HITS,
     lexical.search_facet_counts: lexical_sql.FACET_COUNTS,
@@ -70,11 +71,13 @@ STATEMENTS = {
     request_log.search_dispatch: request_log_sql.REQUEST_HITS,
     request_log.query_term_weights: request_log_sql.QUERY_TERM_WEIGHTS,
     request_log.zero_hit_searches: request_log_sql.ZERO_HIT_TEXTS,
+    request_log.spelling_suggestions: request_log_sql.SPELLING_SUGGESTIONS,
     request_log.product_exposure: request_log_sql.PRODUCT_EXPOSURE,
     dense.embed_products: dense_sql.PRODUCT_VECTORS,
     dense.incremental_embedding_update: dense_sql.UPDATED_VECTORS,
     dense.dense_search: dense_sql.DENSE_HITS,
     dense.dense_feedback_search: dense_sql.FEEDBACK_HITS,
+    dense.dense_ranking_quality: dense_sql.DENSE_RANKING_QUALITY,
     dense.vector_neighbours: dense_sql.VECTOR_NEIGHBOURS,
     combined.hybrid_search: combined_sql.FUSED_HITS,
     combined.ranker_agreement: combined_sql.RANKER_AGREEMENT,
@@ -83,6 +86,7 @@ STATEMENTS = {
     streams.stream_load_products: streams_sql.STORE_AFTER_ALL_FILES,
     streams.stream_page_health: streams_sql.HOURLY_PAGE_HEALTH,
     streams.stream_index_update: streams_sql.UPDATED_POSTINGS,
+    streams.stream_embedding_update: streams_sql.STREAMED_VECTORS,
     streams.stream_bm25_requests: streams_sql.LEXICAL_REQUEST_HITS,
     streams.stream_term_demand: streams_sql.DAILY_TERM_DEMAND,
 }
