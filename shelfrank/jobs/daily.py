@@ -3,9 +3,9 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import crawling, indexing, loading
+from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators import lexical
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.sources.landing import LandingArea
@@ -30,6 +30,26 @@ def ingest(run_date: date, pages: DataFrame, layout: Layout, n_categories: int |
     loading.load_day(landing, run_date, layout.store)
 
 
+def update_search(spark: SparkSession, layout: Layout) -> None:
+    """Carry the store's new and renamed products over to the index and the vectors, whichever have been built."""
+    products = loading.read_products(spark, layout.store)
+    if TableSet(spark, layout.index).exists:
+        indexing.rename_products(products, layout.index)
+        indexing.add_products(products, layout.index)
+    if TableSet(spark, layout.vectors).exists:
+        embedding.rename_products(products, layout.vectors)
+        embedding.add_products(products, layout.vectors)
+
+
+def compact(spark: SparkSession, layout: Layout) -> None:
+    """Merge the small files of the store, and of the index and the vectors if these have been built."""
+    loading.compact_store(spark, layout.store)
+    if TableSet(spark, layout.index).exists:
+        indexing.compact_index(spark, layout.index)
+    if TableSet(spark, layout.vectors).exists:
+        embedding.compact_vectors(spark, layout.vectors)
+
+
 def load_index_and_search(
     run_name: str, records: DataFrame, queries: DataFrame, analyzer: Analyzer, layout: Layout
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from shelfrank.operators.word_vectors import learn_word_vectors
 from shelfrank.session import run_together
 from shelfrank.sources.files import Folder
 from shelfrank.sources.table_set import TableSet, changing
+from shelfrank.sources.workspace import materialize
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 MAX_MODEL_BYTES = 1024**3
@@ -49,7 +50,7 @@ def train_encoder(products: DataFrame, analyzer: Analyzer, path: str, dimensions
 def build_vectors(products: DataFrame, encoder_path: str, path: str) -> ProductVectors:
     """Encode all named products. Vectors already at ``path`` stay in use until the new ones are complete.
 
-    The column ``generation`` is 0 for these vectors and counts up with each later addition.
+    The column ``generation`` is 0 for these vectors and counts up with each later change.
     """
     encoder = open_encoder(products.sparkSession, encoder_path)
     with changing(products.sparkSession, path) as tables:
@@ -66,9 +67,7 @@ def load_vectors(spark: SparkSession, path: str) -> ProductVectors:
 def apply_additions(tables: TableSet, products: DataFrame, encoder: Encoder) -> None:
     """Encode and append those of the products, one row each, that have no vector yet, without committing."""
     absent = absent_from(products.select("product_id", "name"), tables.read("vectors"), "product_id")
-    generation = tables.notes["generation"] + 1
-    tables.append("vectors", encode_products(absent, encoder).withColumn("generation", F.lit(generation)))
-    tables.notes["generation"] = generation
+    tables.append("vectors", _next_generation(tables, absent, encoder))
 
 
 def add_products(products: DataFrame, path: str) -> DataFrame:
@@ -78,6 +77,24 @@ def add_products(products: DataFrame, path: str) -> DataFrame:
     return tables.read("vectors")
 
 
+def rename_products(names: DataFrame, path: str) -> DataFrame:
+    """Encode anew the saved products whose name has changed, and return all vectors. A null name removes one."""
+    with changing(names.sparkSession, path) as tables:
+        vectors = tables.read("vectors")
+        old = vectors.select("product_id", F.col("name").alias("old_name"))
+        renamed = materialize(names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name"))
+        if not renamed.isEmpty():
+            encoded = _next_generation(tables, renamed, open_encoder(tables.spark, tables.notes["encoder"]))
+            tables.replace("vectors", vectors.join(renamed, "product_id", "left_anti").unionByName(encoded))
+    return tables.read("vectors")
+
+
+def compact_vectors(spark: SparkSession, path: str) -> None:
+    """Rewrite the vectors, which gain a few small files with every addition, into files of an even size."""
+    with changing(spark, path) as tables:
+        tables.replace("vectors", tables.read("vectors").hint("rebalance"))
+
+
 def build_clusters(vectors: DataFrame, path: str, n_cells: int = CELLS) -> DataFrame:
     """Cluster saved vectors; save the ``centres``, and the ``members`` in one folder per cell. Returns the latter."""
     centres, members = cluster(vectors, n_cells)
@@ -103,6 +120,11 @@ def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
     return VectorIndex([tables.read(f"level_{number}") for number in range(tables.notes.get("levels", 1))])
 
 
+def _next_generation(tables: TableSet, products: DataFrame, encoder: Encoder) -> DataFrame:
+    tables.notes["generation"] += 1
+    return encode_products(products, encoder).withColumn("generation", F.lit(tables.notes["generation"]))
+
+
 def _by_cell(level: DataFrame) -> DataFrame:
     """Keep the members of a cell together, so that a search skips the Parquet pages of all other cells."""
     return level.hint("rebalance", "cell").sortWithinPartitions("cell") if "cell" in level.columns else level

@@ -9,20 +9,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.analysis import Analyzer
-from shelfrank.operators.index import (
-    Corpus,
-    SearchIndex,
-    add_term_stats,
-    posting_changes,
-    postings_of,
-    term_stat_changes,
-    term_stats,
-)
+from shelfrank.operators.index import Corpus, SearchIndex, posting_changes, postings_of, term_stat_changes, term_stats
 from shelfrank.operators.lookup import absent_from
 from shelfrank.session import run_together
+from shelfrank.sources.counters import Counters
 from shelfrank.sources.table_set import TableSet, changing
 from shelfrank.sources.workspace import materialize
 
+_TERMS = Counters("terms", keys=("term",))
+
 
 def build_index(products: DataFrame, analyzer: Analyzer, path: str) -> None:
     """Index all product names. An index already at ``path`` stays in use until the new one is complete."""
@@ -38,7 +33,7 @@ def save_index(documents: DataFrame, analyzer: Analyzer, path: str) -> None:
             tables.spark,
             lambda: Corpus.of(documents),
             lambda: tables.replace("postings", _in_term_order(postings)),
-            lambda: tables.replace("terms", _in_term_order(term_stats(postings))),
+            lambda: _TERMS.reset(tables, term_stats(postings)),
         )
         tables.notes.update(corpus=asdict(corpus), stop_words=analyzer.stop_words)
 
@@ -50,7 +45,7 @@ def load_index(spark: SparkSession, path: str) -> SearchIndex:
 def apply_additions(tables: TableSet, products: DataFrame) -> None:
     """Index those of the products, one row each, that the index lacks, without committing.
 
-    Only they are analysed. Their documents and postings are appended; the term statistics are merged.
+    Only they are analysed, and their documents, postings and term counts are appended. Nothing is rewritten.
     """
     index = _index_in(tables)
     absent = absent_from(products.select("product_id", "name"), index.documents, "product_id")
@@ -60,7 +55,7 @@ def apply_additions(tables: TableSet, products: DataFrame) -> None:
         tables.spark,
         lambda: Corpus.of(documents),
         lambda: tables.append("postings", _in_term_order(postings)),
-        lambda: tables.replace("terms", _in_term_order(add_term_stats(index.terms, term_stats(postings)))),
+        lambda: _TERMS.add(tables, term_stats(postings)),
     )
     tables.notes["corpus"] = asdict(index.corpus + added)
 
@@ -81,20 +76,9 @@ def rename_products(names: DataFrame, path: str) -> DataFrame:
         old = index.documents.selectExpr("product_id", "name AS old_name", "term_counts AS old_counts")
         differing = names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name")
         renamed = materialize(index.analyzer.documents(differing))
-        changes = posting_changes(renamed)
-
-        def with_renamed(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-            kept = table.join(renamed, "product_id", "left_anti")
-            return kept.select(*table.columns).union(new_rows.select(*table.columns))
-
-        corpus, *_ = run_together(
-            tables.spark,
-            lambda: Corpus.of(tables.replace("documents", with_renamed(index.documents, renamed))),
-            lambda: tables.replace("postings", _in_term_order(with_renamed(index.postings, postings_of(renamed)))),
-            lambda: tables.replace("terms", _in_term_order(add_term_stats(index.terms, term_stat_changes(changes)))),
-        )
-        tables.notes["corpus"] = asdict(corpus)
-    return changes
+        if not renamed.isEmpty():
+            _replace_documents(tables, renamed)
+    return posting_changes(renamed)
 
 
 def compact_index(spark: SparkSession, path: str) -> None:
@@ -102,11 +86,27 @@ def compact_index(spark: SparkSession, path: str) -> None:
     with changing(spark, path) as tables:
         documents = tables.replace("documents", tables.read("documents").hint("rebalance"))
         tables.replace("postings", _in_term_order(postings_of(documents)))
+        _TERMS.reset(tables, _index_in(tables).terms)
+
+
+def _replace_documents(tables: TableSet, renamed: DataFrame) -> None:
+    """The postings are exploded from the new documents, which spares joining the old postings to the renamed ids."""
+    kept = tables.read("documents").join(renamed, "product_id", "left_anti")
+    documents = tables.replace("documents", kept.unionByName(renamed.select(*kept.columns)))
+    corpus, *_ = run_together(
+        tables.spark,
+        lambda: Corpus.of(documents),
+        lambda: tables.replace("postings", _in_term_order(postings_of(documents))),
+        lambda: _TERMS.add(tables, term_stat_changes(posting_changes(renamed))),
+    )
+    tables.notes["corpus"] = asdict(corpus)
 
 
 def _index_in(tables: TableSet) -> SearchIndex:
-    frames = [tables.read(name) for name in ("documents", "postings", "terms")]
-    return SearchIndex(Analyzer(tables.notes["stop_words"]), *frames, Corpus(**tables.notes["corpus"]))
+    documents, postings = tables.read("documents"), tables.read("postings")
+    # Renamed products may have taken a term's count down to 0.
+    terms = _TERMS.read(tables).where("df > 0")
+    return SearchIndex(Analyzer(tables.notes["stop_words"]), documents, postings, terms, Corpus(**tables.notes["corpus"]))
 
 
 def _in_term_order(rows: DataFrame) -> DataFrame:

@@ -23,7 +23,10 @@ def cluster(vectors: DataFrame, n_cells: int = CELLS, seed: int = 1) -> tuple[Da
     if example is None:
         assigned, dimensions = vectors.withColumn("cell", F.lit(0)), 1
     else:
-        k_means = KMeans(k=n_cells, predictionCol="cell", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE, seed=seed)
+        # The block solver, which Spark would choose, fails if there are fewer distinct vectors than cells.
+        k_means = KMeans(
+            k=n_cells, predictionCol="cell", maxIter=MAX_ITERATIONS, tol=SETTLED_DISTANCE, seed=seed, solver="row"
+        )
         points = vectors.withColumn("features", array_to_vector(F.col("embedding")))
         assigned, dimensions = k_means.fit(points).transform(points).drop("features"), len(example.embedding)
     sums = assigned.groupBy("cell").agg(

@@ -127,12 +127,6 @@ def with_term_stats(rows: DataFrame, stats: DataFrame, spread_by: str, how: str
     return Lookup(asked, "term").join(rows, spread_by, how)
 
 
-def add_term_stats(terms: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add positive or negative changes to the term statistics, dropping the terms that no name holds any more."""
-    summed = terms.unionByName(changes).groupBy("term").agg(*(F.sum(c).alias(c) for c in ("df", "total_tf")))
-    return summed.where(F.col("df") > 0)
-
-
 def corpus_report(documents: DataFrame) -> DataFrame:
     """One row with the corpus counters and the size of the index, from a single pass over the documents.
 
@@ -182,10 +176,10 @@ def posting_changes(renamed: DataFrame) -> DataFrame:
 
 
 def term_stat_changes(changes: DataFrame) -> DataFrame:
-    """What each changed posting adds to, or takes from, the statistics of its term."""
+    """What changed postings add to, or take from, the statistics of each term."""
     old, new = F.col("old_tf"), F.col("new_tf")
-    holders = (new > 0).cast("bigint") - (old > 0).cast("bigint")
-    return changes.select("term", holders.alias("df"), (new - old).alias("total_tf"))
+    holders = F.count_if(new > 0) - F.count_if(old > 0)
+    return changes.groupBy("term").agg(holders.alias("df"), F.sum(new - old).alias("total_tf"))
 
 
 def term_map_parts(index: SearchIndex, postings_per_map: int = POSTINGS_PER_MAP) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import to_lists, unit_rows
 from shelfrank.functions.text import plain_words
-from shelfrank.functions.vectors import unit, vector_sum
+from shelfrank.functions.vectors import add_scaled, unit, vector_sum
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.encoders import DIMENSIONS
 from shelfrank.sources.workspace import materialize
@@ -24,6 +24,9 @@ WINDOW = 5
 # rows per word, and the matrix whose main directions are found on one machine.
 CONTEXT_WORDS = 768
 CONTEXT_SMOOTHING = 0.75
+# Contexts alone cannot tell apart words that fill the same slot, such as two colours. So each word also gets a
+# direction of its own, made from its hash, with this weight beside the learned one.
+OWN_DIRECTION_WEIGHT = 0.6
 
 
 def learn_word_vectors(
@@ -43,12 +46,11 @@ def learn_word_vectors(
         .groupBy("token")
         .agg(vector_sum("direction", dimensions, weight="ppmi").alias("projection"))
     )
-    # A word that never stands near a context word is unlike all others: it gets a direction made from its hash.
-    arbitrary = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("token", i) / 2.0**63)
-    has_direction = F.exists("projection", lambda number: F.abs(number) > 1e-9)
+    own = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("token", i) / 2.0**63)
+    learned = F.coalesce("projection", F.array_repeat(F.lit(0.0), dimensions))
     return (
         vocabulary.join(projections, "token", "left")
-        .withColumn("vector", F.when(has_direction, F.col("projection")).otherwise(arbitrary))
+        .withColumn("vector", add_scaled(unit(learned), unit(own), OWN_DIRECTION_WEIGHT))
         .select("token", "n_occurrences", unit(F.col("vector")).alias("embedding"))
     )
 

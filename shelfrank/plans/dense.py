@@ -29,6 +29,14 @@ def incremental_embedding_update(spark: SparkSession, data_dir: str) -> DataFram
     return vectors.select("product_id", (F.col("generation") > 0).alias("is_new"), "embedding")
 
 
+def reembed_renamed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the saved vectors for the latest landed names, so that dense search ranks no product by an old one."""
+    inputs = Inputs(spark, data_dir)
+    inputs.save_vectors()
+    vectors = embedding.rename_products(cleaning.latest_versions(inputs["landed_products"]), inputs.layout.vectors)
+    return vectors.select("product_id", (F.col("generation") > 0).alias("is_renamed"), "embedding")
+
+
 def dense_search(spark: SparkSession, data_dir: str, n: int = HITS, skip: int = dense.SKIPPED_HITS) -> DataFrame:
     """Save the product vectors, then answer the query batch with the ``n`` products after the ``skip`` best."""
     inputs = Inputs(spark, data_dir)

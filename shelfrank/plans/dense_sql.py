@@ -39,6 +39,16 @@ UPDATED_VECTORS = statement(
     "SELECT product_id, product_id IN (SELECT product_id FROM added) AS is_new, embedding FROM name_vectors",
 )
 
+RENAMED_VECTORS = statement(
+    RECORDS,
+    """
+names AS (
+    SELECT product_id, if(record_id IS NULL, p.name, l.name) AS name, p.name AS old_name
+    FROM products p LEFT JOIN latest l USING (product_id) WHERE p.name IS NOT NULL)""",
+    NAME_VECTORS,
+    "SELECT product_id, name <> old_name AS is_renamed, embedding FROM name_vectors JOIN names USING (product_id)",
+)
+
 DENSE_HITS = statement(
     STORED_NAMES,
     BATCH,

@@ -13,6 +13,8 @@ from shelfrank.sources.layout import Layout
 from shelfrank.sources.tables import read_table, stream_table, table_path
 from shelfrank.sources.workspace import new_folder
 
+FILES_PER_BATCH = 10_000
+
 
 class Inputs:
     """The tables in one folder: ``inputs["products"]`` reads one.
@@ -29,6 +31,15 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
+        """A table as a stream of bounded micro-batches, for jobs that take its rows in any order."""
+        return stream_table(self.spark, self.data_dir, name, FILES_PER_BATCH)
+
+    def ordered_stream(self, name: str) -> DataFrame:
+        """A table as a stream for jobs in which the first row wins.
+
+        The files of a backlog need not have been written in the order of their rows. So all that are waiting
+        form one micro-batch, within which the job puts the rows in order.
+        """
         return stream_table(self.spark, self.data_dir, name)
 
     def landing(self) -> LandingArea:

@@ -22,7 +22,7 @@ def stream_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the new products of landed files into the store as the files arrive."""
     inputs = Inputs(spark, data_dir)
     path = inputs.copy_store()
-    catalogue.load_files(inputs.stream("landed_files"), path).awaitTermination()
+    catalogue.load_files(inputs.ordered_stream("landed_files"), path).awaitTermination()
     return loading.read_products(spark, path)
 
 
@@ -37,7 +37,7 @@ def stream_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the inverted index current while landed records stream in, and return its postings."""
     inputs = Inputs(spark, data_dir)
     path = inputs.save_index()
-    search.update_index(inputs.stream("landed_products"), path).awaitTermination()
+    search.update_index(inputs.ordered_stream("landed_products"), path).awaitTermination()
     return indexing.load_index(spark, path).postings.select(*POSTING_COLUMNS)
 
 
@@ -45,7 +45,7 @@ def stream_embedding_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product vectors current while landed records stream in, and return them."""
     inputs = Inputs(spark, data_dir)
     inputs.save_vectors()
-    search.update_vectors(inputs.stream("landed_products"), inputs.layout.vectors).awaitTermination()
+    search.update_vectors(inputs.ordered_stream("landed_products"), inputs.layout.vectors).awaitTermination()
     return TableSet(spark, inputs.layout.vectors).read("vectors").select("product_id", "n_known", "embedding")
 
 

@@ -7,25 +7,31 @@ from pyspark.sql import functions as F
 
 from shelfrank.sources.table_set import TableSet
 
-MAX_UNMERGED_BATCHES = 30
+MAX_UNMERGED_ADDITIONS = 30
 
 
 @dataclass(frozen=True)
 class Counters:
     """A table in which every column besides the ``keys`` is a count.
 
-    A batch only appends its own counts, so its cost does not grow with the history. Reading sums them up.
+    An update only appends its own counts, one row per key, so its cost does not grow with the table. Reading
+    sums them up. Each file is sorted by key, so that a look-up skips the Parquet pages of other keys.
     """
 
     table: str
     keys: tuple[str, ...]
 
+    def reset(self, tables: TableSet, counts: DataFrame) -> None:
+        tables.replace(self.table, counts.sortWithinPartitions(*self.keys))
+
     def add(self, tables: TableSet, counts: DataFrame) -> None:
-        tables.append(self.table, counts)
-        if len(tables.folders(self.table)) > MAX_UNMERGED_BATCHES:
-            tables.replace(self.table, self.read(tables))
+        tables.append(self.table, counts.sortWithinPartitions(*self.keys))
+        if len(tables.folders(self.table)) > MAX_UNMERGED_ADDITIONS:
+            self.reset(tables, self.read(tables))
 
     def read(self, tables: TableSet) -> DataFrame:
         saved = tables.read(self.table)
+        if len(tables.folders(self.table)) == 1:
+            return saved
         sums = (F.sum(column).alias(column) for column in saved.columns if column not in self.keys)
         return saved.groupBy(*self.keys).agg(*sums)

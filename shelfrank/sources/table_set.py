@@ -1,6 +1,7 @@
 """Saved Parquet tables that change together or not at all."""
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from shelfrank.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class TableSet:
     """The tables under one folder, as of their latest commit.
@@ -31,6 +34,11 @@ class TableSet:
         self._tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
 
+    @property
+    def exists(self) -> bool:
+        """True once anything has been committed here."""
+        return self._version > 0
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -58,6 +66,7 @@ class TableSet:
         state = json.dumps({"tables": self._tables, "notes": self.notes})
         self._commits.publish(f"{self._version + 1}.json", state.encode())
         self._version += 1
+        logger.info("Committed version %d of %s", self._version, self.path)
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that make up a table; none if it does not exist."""

@@ -8,8 +8,9 @@ from shelfrank.jobs.loading import apply_landed
 from shelfrank.operators.cleaning import file_records
 from shelfrank.operators.crawl_reports import hourly_health
 from shelfrank.operators.paging import response_outcomes
+from shelfrank.sources.counters import Counters
 from shelfrank.sources.table_set import TableSet
-from shelfrank.streaming.counters import Counters
+from shelfrank.streaming.repeats import first_deliveries
 from shelfrank.streaming.sink import start_into
 
 _PAGE_HEALTH = Counters("page_health", keys=("fetch_date", "fetch_hour"))
@@ -26,15 +27,12 @@ def load_files(files: DataFrame, store_path: str, interval: str | None = None) -
 
 
 def watch_page_health(pages: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of the product API's responses.
-
-    The state holds only the response ids seen, and a late response adds to the hour it was fetched in.
-    """
+    """Keep hourly counts of the product API's responses. A late one adds to the hour it was fetched in."""
 
     def count(tables: TableSet, outcomes: DataFrame) -> None:
         _PAGE_HEALTH.add(tables, hourly_health(outcomes))
 
-    return start_into(response_outcomes(pages).dropDuplicates(["response_id"]), path, "page_health", count, interval)
+    return start_into(first_deliveries(response_outcomes(pages), "response_id"), path, "page_health", count, interval)
 
 
 def read_page_health(spark: SparkSession, path: str) -> DataFrame:

@@ -9,8 +9,9 @@ from shelfrank.jobs import embedding, indexing
 from shelfrank.operators.cleaning import ARRIVAL_ORDER, first_versions
 from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.requests import LEXICAL_MODEL, answer_lexical, answerable, daily_term_demand
+from shelfrank.sources.counters import Counters
 from shelfrank.sources.table_set import TableSet
-from shelfrank.streaming.counters import Counters
+from shelfrank.streaming.repeats import first_deliveries
 from shelfrank.streaming.sink import start_into
 
 _TERM_DEMAND = Counters("term_demand", keys=("request_date", "term"))
@@ -44,7 +45,7 @@ def answer_requests(requests: DataFrame, index_path: str, path: str, interval: s
         asked = tables.append("requests", batch)
         tables.append("hits", answer_lexical(asked, indexing.load_index(tables.spark, index_path)))
 
-    distinct = answerable(requests, LEXICAL_MODEL).dropDuplicates(["request_id"])
+    distinct = first_deliveries(answerable(requests, LEXICAL_MODEL), "request_id")
     return start_into(distinct, path, "requests", answer, interval)
 
 
@@ -54,7 +55,7 @@ def track_term_demand(requests: DataFrame, path: str, interval: str | None = Non
     def count(tables: TableSet, batch: DataFrame) -> None:
         _TERM_DEMAND.add(tables, daily_term_demand(batch))
 
-    distinct = requests.select("request_id", "requested_at", "query_text").dropDuplicates(["request_id"])
+    distinct = first_deliveries(requests.select("request_id", "requested_at", "query_text"), "request_id")
     return start_into(distinct, path, "term_demand", count, interval)
 
 

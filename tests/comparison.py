@@ -7,6 +7,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
+from shelfrank.operators.index import SearchIndex
 from shelfrank.sources.schemas import TABLES
 
 
@@ -34,6 +35,14 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_same_index(index: SearchIndex, products: DataFrame) -> None:
+    """Compare an index with one that is built from the products in one go."""
+    rebuilt = SearchIndex.of(products, index.analyzer)
+    assert index.corpus == rebuilt.corpus
+    for table in ("documents", "postings", "terms"):
+        assert_same_rows(getattr(index, table), getattr(rebuilt, table))
+
+
 def _with_parsed_facets(rows, columns):
     """The layout of the facets' JSON text is free."""
     return [

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from shelfrank.plans.inputs import Inputs
 from shelfrank.session import build_session
+from tests.odd_catalogue import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +28,21 @@ def data_dir():
 @pytest.fixture(scope="session")
 def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A shop that has queries, stop words and word vectors, but nothing else yet."""
+    standing = {name: odd_tables()[name] for name in ("search_queries", "benchmark", "stop_words", "token_vectors")}
+    return write_tables(tmp_path_factory.mktemp("empty"), standing)
+
+
+@pytest.fixture
+def odd(spark, odd_dir):
+    """The odd catalogue, with new folders for whatever the test saves."""
+    return Inputs(spark, odd_dir)

@@ -12,6 +12,8 @@ from shelfrank.plans.common_sql import BATCH, statement, unit_vectors
 from shelfrank.plans.request_log_sql import REQUEST_RANKING
 from tests.comparison import duckdb_rows
 
+QUERY_VECTORS = statement(BATCH, unit_vectors("encoded", "queries", "query_id", "query_text"), "SELECT * FROM encoded")
+
 
 def rows(data_dir, sql):
     return duckdb_rows(data_dir, sql)[1]
@@ -58,8 +60,7 @@ def share_as_good_as_tenth(hits: pd.DataFrame, cosines: pd.DataFrame) -> float:
 
 
 def test_indexed_dense_search_finds_nine_in_ten(spark, data_dir, product_vectors):
-    encoded = statement(BATCH, unit_vectors("encoded", "queries", "query_id", "query_text"), "SELECT * FROM encoded")
-    cosines = directions(rows(data_dir, encoded)) @ product_vectors.T
+    cosines = directions(rows(data_dir, QUERY_VECTORS)) @ product_vectors.T
     assert share_as_good_as_tenth(dense.approx_dense_search(spark, data_dir).toPandas(), cosines) >= 0.9
 
 
@@ -137,6 +138,31 @@ def test_learned_ranker_beats_the_mean_on_held_out_queries(spark, data_dir):
     assert ((held_out.predicted - held_out.grade) ** 2).mean() / ((baseline - held_out.grade) ** 2).mean() <= 0.7
 
 
+@pytest.mark.parametrize("query", [dense.approx_dense_search, dense.approx_similar_products], ids=lambda q: q.__name__)
+def test_the_vector_index_copes_with_a_few_products_that_are_mostly_copies(spark, odd_dir, query):
+    products = directions(rows(odd_dir, dense_sql.PRODUCT_VECTORS))
+    if query is dense.approx_similar_products:
+        cosines = (products @ products.T).mask(np.eye(len(products), dtype=bool), -2)
+    else:
+        cosines = directions(rows(odd_dir, QUERY_VECTORS)) @ products.T
+    assert share_as_good_as_tenth(query(spark, odd_dir).toPandas(), cosines) >= 0.9
+
+
+def test_with_fewer_distinct_vectors_than_cells_each_has_its_own(spark, odd_dir):
+    members = dense.vector_clusters(spark, odd_dir).toPandas()
+    assert sorted(members.product_id) == sorted(directions(rows(odd_dir, dense_sql.PRODUCT_VECTORS)).index)
+    np.testing.assert_allclose(members.distance, 0, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [dense.vector_clusters, dense.approx_dense_search, dense.learned_dense_search, combined.learned_ranker],
+    ids=lambda query: query.__name__,
+)
+def test_a_shop_without_products_has_nothing_to_learn_from(spark, empty_dir, query):
+    assert query(spark, empty_dir).collect() == []
+
+
 def test_frequent_terms_are_all_found_and_closely_counted(spark, data_dir):
     ((n_products,),) = rows(data_dir, "SELECT count(*) FROM products")
     exact = {term: df for term, df, *_ in rows(data_dir, index_sql.TERM_IDF)}

@@ -75,6 +75,7 @@ STATEMENTS = {
     request_log.product_exposure: request_log_sql.PRODUCT_EXPOSURE,
     dense.embed_products: dense_sql.PRODUCT_VECTORS,
     dense.incremental_embedding_update: dense_sql.UPDATED_VECTORS,
+    dense.reembed_renamed_products: dense_sql.RENAMED_VECTORS,
     dense.dense_search: dense_sql.DENSE_HITS,
     dense.dense_feedback_search: dense_sql.FEEDBACK_HITS,
     dense.dense_ranking_quality: dense_sql.DENSE_RANKING_QUALITY,
@@ -97,3 +98,27 @@ every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: que
 @every_query
 def test_on_the_sample_catalogue(spark, data_dir, query):
     assert_equals_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
+@every_query
+def test_on_odd_rows(spark, odd_dir, query):
+    assert_equals_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        crawl.category_bootstrap,
+        crawl.crawl_to_completion,
+        store.daily_ingest,
+        store.backfill_landed_days,
+        index.corpus_stats,
+        lexical.bm25_parameter_sweep,
+        request_log.search_dispatch,
+        combined.ranker_agreement,
+        streams.stream_term_demand,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_on_an_empty_shop(spark, empty_dir, query):
+    assert_equals_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
