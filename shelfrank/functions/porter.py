@@ -11,10 +11,12 @@ DOUBLE_SUFFIXES = {
 DERIVATIONS = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 ENDINGS = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
 
+_ANY_SUFFIX = (*PLURALS, "ed", "ing", "y", *DOUBLE_SUFFIXES, *DERIVATIONS, *ENDINGS, "e", "ll")
+
 
 def stem(word: str) -> str:
     """Return the stem. Words of one or two characters stay; digits and '_' count as consonants."""
-    if len(word) <= 2:
+    if len(word) <= 2 or not word.endswith(_ANY_SUFFIX):
         return word
     word = _strip_participle(_replace_suffix(word, PLURALS, min_measure=0))
     if word.endswith("y") and "v" in _shape(word[:-1]):

@@ -20,7 +20,8 @@ from shelfrank.functions.porter import stem
 # '_' stays inside an indexed word but separates the words of a query and of an encoder's input.
 INDEX_WORD = "[a-z0-9_]+"
 PLAIN_WORD = "[a-z0-9]+"
-QUERY_SEPARATOR = "[^a-z0-9]+"
+# What splitting at everything else would give: the words, and an empty piece at each end that is not a word's.
+QUERY_PIECE = r"[a-z0-9]+|\A|(?<![a-z0-9])\z"
 
 _STEMS_REMEMBERED_PER_TASK = 500_000
 
@@ -37,7 +38,7 @@ def plain_words(text: Column) -> Column:
 
 def query_pieces(text: Column) -> Column:
     """Split a query at its separators, keeping the empty pieces at its ends; empty for null."""
-    return F.coalesce(F.split(F.lower(text), QUERY_SEPARATOR), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(QUERY_PIECE), 0), F.array().cast("array<string>"))
 
 
 def word_set(words: Iterable[str]) -> str:

@@ -92,10 +92,6 @@ class SearchIndex:
         """Join postings to rows keyed by term, spreading the long posting lists over many tasks."""
         return per_term.join(postings, "product_id", sizes=self.terms.select("term", F.col("df").alias("count")))
 
-    def with_document_frequency(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        """Add to rows with a ``term`` its ``df``, which is 0 for a term that no name holds."""
-        return with_term_stats(rows, self.terms.select("term", "df"), spread_by, "left").fillna(0, ["df"])
-
     def idf(self) -> Column:
         return idf(F.col("df"), self.corpus.n_docs)
 
@@ -127,6 +123,11 @@ def with_term_stats(rows: DataFrame, stats: DataFrame, spread_by: str, how: str
     return Lookup(asked, "term").join(rows, spread_by, how)
 
 
+def with_document_frequency(rows: DataFrame, terms: DataFrame, spread_by: str) -> DataFrame:
+    """Add to rows with a ``term`` its ``df``, which is 0 for a term that no name holds."""
+    return with_term_stats(rows, terms.select("term", "df"), spread_by, "left").fillna(0, ["df"])
+
+
 def corpus_report(documents: DataFrame) -> DataFrame:
     """One row with the corpus counters and the size of the index, from a single pass over the documents.
 
@@ -197,5 +198,6 @@ def whole_term_maps(parts: DataFrame) -> DataFrame:
     A row then grows with the term's document frequency; ranking never uses this form.
     """
     merged = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("documents"))))
-    maps = parts.groupBy("term").agg(merged.alias("documents"))
+    common = parts.where("n_parts > 1").groupBy("term").agg(merged.alias("documents"))
+    maps = parts.where("n_parts = 1").select("term", "documents").union(common)
     return maps.withColumn("df", F.size("documents").cast("bigint"))

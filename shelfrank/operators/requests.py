@@ -14,7 +14,7 @@ from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.bulk_search import search_texts
 from shelfrank.operators.dense import SKIPPED_HITS, ProductVectors, skip_best
 from shelfrank.operators.grouping import fingerprint
-from shelfrank.operators.index import SearchIndex
+from shelfrank.operators.index import SearchIndex, with_document_frequency
 from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.nearest import nearest
 from shelfrank.sources.workspace import materialize
@@ -90,13 +90,13 @@ def exposure(requests: DataFrame, index: SearchIndex) -> DataFrame:
 def weighted_request_terms(requests: DataFrame, index: SearchIndex) -> DataFrame:
     """One row per distinct request and term of its text, with the term's ``df`` and its ``weight`` in the query."""
     terms = index.analyzer.query_terms(requests.select("request_id", "query_text").distinct()).drop("query_text")
-    counted = index.with_document_frequency(materialize(terms), "request_id")
+    counted = with_document_frequency(materialize(terms), index.terms, "request_id")
     weight = (index.idf() * index.query_impact()).alias("weight")
     return counted.select("request_id", "term", "occurrences", "query_len", "df", weight)
 
 
-def zero_hit_texts(requests: DataFrame, index: SearchIndex) -> DataFrame:
-    """The requested texts that share no term with any name, with how often and when they were asked for."""
+def zero_hit_texts(requests: DataFrame, index_terms: DataFrame) -> DataFrame:
+    """The requested texts that hold none of the index's terms, with how often and when they were asked for."""
     asked = requests.where("query_text IS NOT NULL").withColumn("day", F.to_date("requested_at"))
     texts = asked.groupBy("query_text").agg(
         F.count_distinct("request_id").alias("n_requests"),
@@ -104,7 +104,7 @@ def zero_hit_texts(requests: DataFrame, index: SearchIndex) -> DataFrame:
         F.max("day").alias("last_date"),
     )
     # Every text has at least one term, if only the empty one.
-    terms = index.with_document_frequency(materialize(index.analyzer.query_terms(texts)), "query_text")
+    terms = with_document_frequency(materialize(Analyzer().query_terms(texts)), index_terms, "query_text")
     return terms.groupBy(*texts.columns).agg(F.max("df").alias("df")).where("df = 0").drop("df")
 
 

@@ -46,7 +46,7 @@ def dense_search(spark: SparkSession, data_dir: str, n: int = HITS, skip: int =
 def pretrained_sentence_search(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Do the dense search with the caller's sentence model: a folder with ``model.onnx`` and ``tokenizer.json``."""
     inputs = Inputs(spark, data_dir)
-    products = embedding.build_vectors(inputs["products"], model_path, inputs.layout.vectors)
+    products = embedding.build_vectors(inputs.names(), model_path, inputs.layout.vectors)
     return dense.search(products, inputs.queries())
 
 
@@ -97,7 +97,7 @@ def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save word vectors from the product names alone, as an encoder that needs no pretrained weights."""
     inputs = Inputs(spark, data_dir)
-    word_vectors = embedding.train_encoder(inputs["products"], inputs.analyzer(), new_folder(spark, "encoder"))
+    word_vectors = embedding.train_encoder(inputs.names(), inputs.analyzer(), new_folder(spark, "encoder"))
     return word_vectors.withColumnRenamed("token", "word")
 
 
@@ -105,15 +105,15 @@ def learned_dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train an encoder on the catalogue, and rank the names and queries that have a word it knows."""
     inputs = Inputs(spark, data_dir)
     encoder_path = new_folder(spark, "encoder")
-    embedding.train_encoder(inputs["products"], inputs.analyzer(), encoder_path)
-    products = embedding.build_vectors(inputs["products"], encoder_path, inputs.layout.vectors)
+    embedding.train_encoder(inputs.names(), inputs.analyzer(), encoder_path)
+    products = embedding.build_vectors(inputs.names(), encoder_path, inputs.layout.vectors)
     queries = materialize(dense.encode_queries(inputs.queries(), products.encoder))
     return nearest(queries.where("n_known > 0"), products.vectors.where("n_known > 0"), HITS).select(*HIT_COLUMNS)
 
 
 def _product_directions(inputs: Inputs, encoder: Encoder) -> DataFrame:
     """The products whose name has a non-zero vector, encoded once for the passes that follow."""
-    vectors = dense.encode_products(inputs["products"], encoder)
+    vectors = dense.encode_products(inputs.names(), encoder)
     return dense.non_zero(materialize(vectors.select("product_id", "embedding")))
 
 

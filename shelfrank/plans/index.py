@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.scoring import idf
 from shelfrank.jobs import exchange, indexing
 from shelfrank.operators import analysis, cleaning
 from shelfrank.operators.index import POSTING_COLUMNS, corpus_report, weighted_postings, whole_term_maps
@@ -13,37 +14,37 @@ from shelfrank.sources.table_set import save_table
 def analyze_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each name is split, stripped of stop words and stemmed."""
     inputs = Inputs(spark, data_dir)
-    return inputs.analyzer().trace(inputs["products"])
+    return inputs.analyzer().trace(inputs.names())
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dictionary from each word of the names to its stem."""
     inputs = Inputs(spark, data_dir)
-    return analysis.stem_dictionary(inputs["products"], inputs.analyzer())
+    return analysis.stem_dictionary(inputs.names(), inputs.analyzer())
 
 
 def document_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's indexed length and its number of distinct terms."""
     inputs = Inputs(spark, data_dir)
-    return inputs.analyzer().documents(inputs["products"]).select("product_id", "doc_len", "n_unique")
+    return inputs.analyzer().documents(inputs.names()).select("product_id", "doc_len", "n_unique")
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the corpus counters that ranking needs, and the size of the index."""
     inputs = Inputs(spark, data_dir)
-    return corpus_report(inputs.analyzer().documents(inputs["products"]))
+    return corpus_report(inputs.analyzer().documents(inputs.names()))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the terms in at least 2% of the names, which are candidates for further stop words."""
     inputs = Inputs(spark, data_dir)
-    return analysis.frequent_terms(inputs["products"], inputs.analyzer())
+    return analysis.frequent_terms(inputs.names(), inputs.analyzer())
 
 
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each term its document frequency, its occurrences and its inverse document frequency."""
-    index = Inputs(spark, data_dir).index()
-    return index.terms.withColumn("idf", index.idf())
+    inputs = Inputs(spark, data_dir)
+    return inputs.terms().withColumn("idf", idf(F.col("df"), inputs["products"].count()))
 
 
 def posting_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.dense import ProductVectors
 from shelfrank.operators.encoders import WordVectorEncoder
-from shelfrank.operators.index import SearchIndex
+from shelfrank.operators.index import SearchIndex, postings_of, term_stats
 from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.sources.landing import LandingArea
 from shelfrank.sources.layout import Layout
@@ -45,6 +45,10 @@ class Inputs:
     def landing(self) -> LandingArea:
         return LandingArea(self.spark, self.layout.landing)
 
+    def names(self) -> DataFrame:
+        """The ids and names of the stored products, laid out for analysing or encoding them."""
+        return read_table(self.spark, self.data_dir, "products", spread=True).select("product_id", "name")
+
     def queries(self) -> DataFrame:
         """The standing batch of queries, without their filters."""
         return self["search_queries"].select("query_id", "query_text")
@@ -57,24 +61,28 @@ class Inputs:
 
     def index(self) -> SearchIndex:
         """A one-off index of the stored products."""
-        return SearchIndex.of(self["products"], self.analyzer())
+        return SearchIndex.of(self.names(), self.analyzer())
+
+    def terms(self) -> DataFrame:
+        """The term statistics of the stored products, for queries that need no more of the index."""
+        return term_stats(postings_of(self.analyzer().documents(self.names())))
 
     def query_batch(self) -> QueryBatch:
         return QueryBatch.of(self.index(), self.queries())
 
     def vectors(self) -> ProductVectors:
         """One-off vectors of the stored products."""
-        return ProductVectors.of(self["products"], self.encoder())
+        return ProductVectors.of(self.names(), self.encoder())
 
     def save_index(self) -> str:
         """Build and save the index of the stored products, and return its path."""
-        indexing.build_index(self["products"], self.analyzer(), self.layout.index)
+        indexing.build_index(self.names(), self.analyzer(), self.layout.index)
         return self.layout.index
 
     def save_vectors(self) -> ProductVectors:
         """Encode the stored products with the given word vectors, and save them at ``layout.vectors``."""
         encoder_path = table_path(self.data_dir, "token_vectors")
-        return embedding.build_vectors(self["products"], encoder_path, self.layout.vectors)
+        return embedding.build_vectors(self.names(), encoder_path, self.layout.vectors)
 
     def copy_categories(self) -> str:
         """Save a copy of the category table for a job to change, and return its path."""

@@ -27,13 +27,13 @@ def query_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_hit_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requested texts for which lexical search finds nothing: gaps in the catalogue or the analysis."""
     inputs = Inputs(spark, data_dir)
-    return requests.zero_hit_texts(inputs["search_requests"], inputs.index())
+    return requests.zero_hit_texts(inputs["search_requests"], inputs.terms())
 
 
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a correction for each requested word that matches no name, to rescue searches that find nothing."""
     inputs = Inputs(spark, data_dir)
-    return spelling.suggestions(inputs["search_requests"], inputs["products"], inputs.analyzer())
+    return spelling.suggestions(inputs["search_requests"], inputs.names(), inputs.analyzer())
 
 
 def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

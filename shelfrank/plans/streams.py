@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs import crawling, indexing, loading
 from shelfrank.operators.index import POSTING_COLUMNS
 from shelfrank.plans.inputs import Inputs
-from shelfrank.session import run_together
 from shelfrank.sources.table_set import TableSet
 from shelfrank.streaming import catalogue, search
 
@@ -60,6 +59,5 @@ def stream_bm25_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per day which terms are searched for, beside how many products hold them."""
     inputs = Inputs(spark, data_dir)
-    tracking = search.track_term_demand(inputs.stream("search_requests"), inputs.layout.results)
-    index, _ = run_together(spark, inputs.index, tracking.awaitTermination)
-    return search.read_term_demand(spark, inputs.layout.results, index)
+    search.track_term_demand(inputs.stream("search_requests"), inputs.layout.results).awaitTermination()
+    return search.read_term_demand(spark, inputs.layout.results, inputs.terms())

@@ -15,16 +15,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read an input table with its declared schema.
 
-    A text-heavy table that is too small to give every core a file split is dealt out over the cores by its id.
+    If it is too small to give every core a file split, it is dealt out over the cores by its id: always when it
+    is text-heavy, otherwise when the caller has much work for each row and says so with ``spread``.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _TEXT_HEAVY and _MIN_BYTES_TO_SPREAD < Folder(spark, path).size_in_bytes() < cores * _BYTES_PER_SPLIT:
-        return table.repartition(cores, table.columns[0])
+    if spread or name in _TEXT_HEAVY:
+        cores = spark.sparkContext.defaultParallelism
+        if _MIN_BYTES_TO_SPREAD < Folder(spark, path).size_in_bytes() < cores * _BYTES_PER_SPLIT:
+            return table.repartition(cores, table.columns[0])
     return table
 
 

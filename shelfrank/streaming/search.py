@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.jobs import embedding, indexing
 from shelfrank.operators.cleaning import ARRIVAL_ORDER, first_versions
-from shelfrank.operators.index import SearchIndex
+from shelfrank.operators.index import with_document_frequency
 from shelfrank.operators.requests import LEXICAL_MODEL, answer_lexical, answerable, daily_term_demand
 from shelfrank.sources.counters import Counters
 from shelfrank.sources.table_set import TableSet
@@ -59,7 +59,7 @@ def track_term_demand(requests: DataFrame, path: str, interval: str | None = Non
     return start_into(distinct, path, "term_demand", count, interval)
 
 
-def read_term_demand(spark: SparkSession, path: str, index: SearchIndex) -> DataFrame:
+def read_term_demand(spark: SparkSession, path: str, index_terms: DataFrame) -> DataFrame:
     """The tracked demand for each term, beside ``df``, the number of products that hold it now."""
     demand = _TERM_DEMAND.read(TableSet(spark, path))
-    return index.with_document_frequency(demand, "request_date").select("request_date", "term", "n_requests", "df")
+    return with_document_frequency(demand, index_terms, "request_date").select(*demand.columns, "df")

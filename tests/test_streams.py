@@ -82,7 +82,7 @@ def test_requests(spark, odd, run_roughly):
 def test_term_demand(spark, odd, run_roughly):
     path = odd.layout.results
     run_roughly("search_requests", path, search.track_term_demand)
-    assert_equals_sql(search.read_term_demand(spark, path, odd.index()), odd.data_dir, streams_sql.DAILY_TERM_DEMAND)
+    assert_equals_sql(search.read_term_demand(spark, path, odd.terms()), odd.data_dir, streams_sql.DAILY_TERM_DEMAND)
 
 
 def test_files_delivered_to_the_landing_area_are_picked_up(spark, odd):

@@ -1,11 +1,15 @@
 """Splitting and stemming."""
 
+import re
+from itertools import product
+
 import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.functions import porter
+from shelfrank.functions.text import query_pieces
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.plans.common_sql import statement, stems
 
@@ -44,6 +48,13 @@ def test_names_are_split_then_stripped_of_stop_words_then_stemmed(spark):
     ]
 
 
+def test_query_pieces_are_those_of_a_split(spark):
+    texts = ["".join(letters) for length in range(5) for letters in product("a_\n👜", repeat=length)]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    pieces = dict(frame.select("text", query_pieces(frame.text)).collect())
+    assert pieces == {text: re.split("[^a-z0-9]+", text) for text in texts}
+
+
 @pytest.mark.parametrize(
     ("symmetric", "expected"),
     [(False, {("the", 1, 6), ("boot", 2, 6), ("a", 1, 6), ("b", 1, 6), ("", 1, 6)}), (True, {("boot", 2, 3), ("a_b", 1, 3)})],
