@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, MapType, StringType
 
 from shelfrank.functions.porter import stem
 
@@ -47,21 +46,29 @@ def word_set(words: Iterable[str]) -> str:
     return "('" + "', '".join(possible) + "')"
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def stem_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def stem_words(words: Column | str) -> Column:
     """Replace each word of an array by its stem."""
-    for lengths, codes, stems in _stem_batches(batches):
-        yield pa.ListArray.from_arrays(_offsets(lengths), stems.take(codes))
 
+    @F.arrow_udf("array<string>")
+    def stemmed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lengths, codes, stems in _stem_batches(batches):
+            yield pa.ListArray.from_arrays(_offsets(lengths), stems.take(codes))
 
-@F.arrow_udf(MapType(StringType(), IntegerType()))
-def count_stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return stemmed(words)
+
+
+def count_stems(words: Column | str) -> Column:
     """Map each stem of an array of words to the number of its occurrences."""
-    for lengths, codes, stems in _stem_batches(batches):
-        width = max(len(stems), 1)
-        pairs, counts = np.unique(np.repeat(np.arange(len(lengths)), lengths) * width + codes, return_counts=True)
-        sizes = np.bincount(pairs // width, minlength=len(lengths))
-        yield pa.MapArray.from_arrays(_offsets(sizes), stems.take(pairs % width), pa.array(counts, pa.int32()))
+
+    @F.arrow_udf("map<string, int>")
+    def stem_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lengths, codes, stems in _stem_batches(batches):
+            width = max(len(stems), 1)
+            pairs, counts = np.unique(np.repeat(np.arange(len(lengths)), lengths) * width + codes, return_counts=True)
+            sizes = np.bincount(pairs // width, minlength=len(lengths))
+            yield pa.MapArray.from_arrays(_offsets(sizes), stems.take(pairs % width), pa.array(counts, pa.int32()))
+
+    return stem_counts(words)
 
 
 def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
@@ -69,7 +76,7 @@ def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.
     remembered_stem = lru_cache(_STEMS_REMEMBERED_PER_TASK)(stem)
     for batch in batches:
         words = batch.flatten().dictionary_encode()
-        stems = pa.array(map(remembered_stem, words.dictionary.to_pylist()), pa.string()).dictionary_encode()
+        stems = pa.array(map(remembered_stem, words.dictionary.to_pylist()), batch.type.value_type).dictionary_encode()
         lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
         yield lengths, stems.indices.take(words.indices).to_numpy(), stems.dictionary
 

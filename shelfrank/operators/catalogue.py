@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.values import is_finite, normal_label
 from shelfrank.operators.components import component_roots
+from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
 
@@ -53,18 +54,18 @@ def overlapping_categories(records: DataFrame) -> DataFrame:
         .where("n_categories > 1")
     )
     links = materialize(
-        listings.join(shared_products, "product_id", "left")
+        Lookup(shared_products.drop("n_categories"), "product_id")
+        .join(listings, "category_id", "left")
         .groupBy("category_id", "lowest")
         .agg(F.count("lowest").alias("n_shared"))
     )
     roots = component_roots(links.select("category_id", "lowest")).toDF("category_id", "root")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         links.groupBy("category_id")
         .agg(F.sum("n_shared").alias("n_shared"))
         .join(roots, "category_id", "left")
         .withColumn("group_id", F.coalesce("root", "category_id"))
-        .join(sizes, "group_id", "left")
-        .fillna(1, ["group_size"])
-        .select("category_id", "group_id", "group_size", "n_shared")
     )
+    sized = Lookup(sizes, "group_id").join(members, "category_id", "left").fillna(1, ["group_size"])
+    return sized.select("category_id", "group_id", "group_size", "n_shared")

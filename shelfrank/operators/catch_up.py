@@ -9,6 +9,7 @@ task only ever holds one block and the number of passes is logarithmic in the lo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.paging import PAGE_SIZE, REQUEST_KEY, REQUESTS_PER_RUN, response_outcomes
 from shelfrank.sources.workspace import materialize
 
@@ -65,16 +66,16 @@ def _runs(requests: Column) -> Column:
 def _single_page_legs(outcomes: DataFrame) -> DataFrame:
     """One leg per recorded request: its failures, followed by its first success if there is one."""
     succeeded = F.col("n_products").isNotNull()
-    timed = outcomes.withColumn("turn", F.struct("fetched_at", "response_id"))
-    wins = timed.where(succeeded).groupBy(*REQUEST_KEY).agg(F.min(F.struct("turn", "n_products")).alias("win"))
+    timed = outcomes.withColumns({"request": F.struct(*REQUEST_KEY), "turn": F.struct("fetched_at", "response_id")})
+    first_success = F.min(F.struct("turn", "n_products")).alias("win")
+    wins = Lookup(timed.where(succeeded).groupBy("request").agg(first_success), "request")
     failures = (
-        timed.where(~succeeded)
-        .join(wins, REQUEST_KEY, "left")
+        wins.join(timed.where(~succeeded), "response_id", "left")
         .where(F.col("win").isNull() | (F.col("turn") < F.col("win.turn")))
-        .select(*REQUEST_KEY, F.lit(1).alias("failures"))
+        .select("request.*", F.lit(1).alias("failures"))
     )
     requests = (
-        wins.select(*REQUEST_KEY, "win.n_products")
+        wins.rows.select("request.*", "win.n_products")
         .unionByName(failures, allowMissingColumns=True)
         .groupBy(*REQUEST_KEY)
         .agg(F.max("n_products").alias("n_products"), F.count("failures").alias("failures"))

@@ -1,7 +1,7 @@
 """Connected components by alternating star contractions.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum per node
-and a join, so no neighbourhood is ever gathered, and long chains shrink geometrically.
+and a skew-proof join, so no neighbourhood is ever gathered, and long chains shrink geometrically.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
 
@@ -19,13 +20,16 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, the integer ends of an undirected link.
     """
-    ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.mapInArrow(_stars_within_batches, "high bigint, low bigint").distinct())
+    edges = _shortened(links.toDF("a", "b").where("a != b"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _shortened(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
+def _shortened(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInArrow(_stars_within_batches, "high bigint, low bigint").distinct())
+
+
 def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the lowest that its batch connects it with, which saves steps over all edges."""
     for batch in batches:
@@ -44,14 +48,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the higher neighbours of every node on to its lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    onward = Lookup(_lowest_neighbours(edges).withColumnRenamed("high", "low"), "low")
+    return onward.join(edges, "high", "left").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_lowest_neighbours(edges), "high").select(moved, "lowest").toDF("high", "low").distinct()
+    with_lowest = Lookup(_lowest_neighbours(edges), "high").join(edges, "low")
+    return with_lowest.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

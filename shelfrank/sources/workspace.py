@@ -1,5 +1,7 @@
 """Working folders and staged tables on the storage that all executors share."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,15 +19,17 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 def shared_folder(spark: SparkSession) -> str:
     """Return this library's part of the folder named by ``spark.checkpoint.dir``.
 
-    Where that is unset, a single-machine session gets a temporary folder. A cluster gets an error, because its
-    executors could not see such a folder.
+    Where that is unset, a single-machine session gets a temporary folder that lasts until the process ends.
+    A cluster gets an error, because its executors could not see such a folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfrank-"))
+        temporary = tempfile.mkdtemp(prefix="shelfrank-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/shelfrank"
 

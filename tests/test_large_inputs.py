@@ -10,7 +10,7 @@ from shelfrank.operators import encoders, lookup, nearest, query_batch, vector_i
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.dense import non_zero
 from shelfrank.operators.index import postings_of, term_map_parts, whole_term_maps
-from shelfrank.plans import combined, crawl, dense, index, index_sql, lexical, request_log, store
+from shelfrank.plans import combined, crawl, dense, index, index_sql, lexical, reports, request_log, store
 from shelfrank.plans.inputs import Inputs
 from tests.comparison import assert_equals_sql
 from tests.test_queries_against_sql import STATEMENTS
@@ -53,7 +53,9 @@ def plan_of(capsys):
     "query",
     [
         crawl.fetch_products,
+        crawl.crawl_to_completion,
         store.load_landed_day,
+        reports.overlapping_category_groups,
         index.posting_weights,
         index.incremental_index_update,
         lexical.bm25_search,
