@@ -46,7 +46,9 @@ def sync_categories(spark: SparkSession, shop: Layout, data: str) -> None:
     crawling.sync_categories(read_table(spark, data, "category_trees"), shop.crawl)
 
 
-def fetch(spark: SparkSession, shop: Layout, data: str, day: date, categories: int = crawling.CATEGORIES_PER_RUN) -> None:
+def fetch(
+    spark: SparkSession, shop: Layout, data: str, day: date, categories: int = crawling.CATEGORIES_PER_RUN
+) -> None:
     """Page through some pending categories and land their products in the day's folder."""
     crawling.ensure_categories(read_table(spark, data, "category_trees"), shop.crawl)
     pages = read_table(spark, data, "product_pages")

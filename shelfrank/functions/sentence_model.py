@@ -24,6 +24,7 @@ class SentenceModel:
 
     @classmethod
     def load(cls, onnx_model: bytes, tokenizer_json: bytes) -> "SentenceModel":
+        """Start a model from the contents of its two files."""
         import onnxruntime
         from tokenizers import Tokenizer
 

@@ -21,6 +21,7 @@ def unit(vector: Column) -> Column:
 
 
 def add_scaled(vector: Column, other: Column, factor: Column | float) -> Column:
+    """``vector`` plus ``factor`` times ``other``."""
     return F.zip_with(vector, other, lambda x, y: x + factor * y)
 
 

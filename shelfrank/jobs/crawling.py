@@ -35,6 +35,7 @@ def create_crawl(categories: DataFrame, path: str) -> None:
 
 
 def read_categories(spark: SparkSession, path: str) -> DataFrame:
+    """The category table with its cursors, as of the crawl's latest commit."""
     return TableSet(spark, path).read("categories").select(*CATEGORY_COLUMNS)
 
 

@@ -11,7 +11,6 @@ Saved vectors remember that path, so updates and queries are always encoded as t
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.functions.sentence_model import SentenceModel
 from shelfrank.operators.analysis import Analyzer
@@ -22,6 +21,7 @@ from shelfrank.operators.lookup import absent_from
 from shelfrank.operators.vector_index import VectorIndex
 from shelfrank.operators.word_vectors import learn_word_vectors
 from shelfrank.session import run_together
+from shelfrank.sources import generations
 from shelfrank.sources.files import Folder
 from shelfrank.sources.table_set import TableSet, changing
 from shelfrank.sources.workspace import materialize
@@ -31,6 +31,7 @@ MAX_MODEL_BYTES = 1024**3
 
 
 def open_encoder(spark: SparkSession, path: str) -> Encoder:
+    """Load the sentence model or the word vectors at ``path``."""
     folder = Folder(spark, path)
     if not folder.has(MODEL_FILES[0]):
         return WordVectorEncoder(spark.read.parquet(path))
@@ -54,45 +55,49 @@ def build_vectors(products: DataFrame, encoder_path: str, path: str) -> ProductV
     """
     encoder = open_encoder(products.sparkSession, encoder_path)
     with changing(products.sparkSession, path) as tables:
-        vectors = tables.replace("vectors", encode_products(products, encoder).withColumn("generation", F.lit(0)))
-        tables.notes.update(encoder=encoder_path, generation=0)
+        vectors = tables.replace("vectors", generations.first(tables, encode_products(products, encoder)))
+        tables.notes["encoder"] = encoder_path
     return ProductVectors(vectors, encoder)
 
 
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """The saved vectors as a table: product_id, name, embedding, generation, and whatever else the encoder adds."""
+    return generations.live(TableSet(spark, path), "vectors")
+
+
 def load_vectors(spark: SparkSession, path: str) -> ProductVectors:
+    """The saved vectors with the encoder that made them, ready to be searched."""
     tables = TableSet(spark, path)
-    return ProductVectors(tables.read("vectors"), open_encoder(spark, tables.notes["encoder"]))
+    return ProductVectors(generations.live(tables, "vectors"), _encoder(tables))
 
 
 def apply_additions(tables: TableSet, products: DataFrame, encoder: Encoder) -> None:
     """Encode and append those of the products, one row each, that have no vector yet, without committing."""
-    absent = absent_from(products.select("product_id", "name"), tables.read("vectors"), "product_id")
-    tables.append("vectors", _next_generation(tables, absent, encoder))
+    absent = absent_from(products.select("product_id", "name"), generations.live(tables, "vectors"), "product_id")
+    tables.append("vectors", generations.following(tables, encode_products(absent, encoder)))
 
 
-def add_products(products: DataFrame, path: str) -> DataFrame:
-    """Add products to saved vectors and return all of these. A repeat changes nothing."""
+def add_products(products: DataFrame, path: str) -> None:
+    """Add products to saved vectors. Those that have one are ignored, so a repeat changes nothing."""
     with changing(products.sparkSession, path) as tables:
-        apply_additions(tables, products, open_encoder(tables.spark, tables.notes["encoder"]))
-    return tables.read("vectors")
+        apply_additions(tables, products, _encoder(tables))
 
 
-def rename_products(names: DataFrame, path: str) -> DataFrame:
-    """Encode anew the saved products whose name has changed, and return all vectors. A null name removes one."""
+def rename_products(names: DataFrame, path: str) -> None:
+    """Encode anew the saved products whose name has changed. One whose name becomes null loses its vector."""
     with changing(names.sparkSession, path) as tables:
-        vectors = tables.read("vectors")
-        old = vectors.select("product_id", F.col("name").alias("old_name"))
-        renamed = materialize(names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name"))
+        renamed = generations.renamed(tables, "vectors", names)
+        renamed = materialize(renamed.select("product_id", "name", "old.generation"))
         if not renamed.isEmpty():
-            encoded = _next_generation(tables, renamed, open_encoder(tables.spark, tables.notes["encoder"]))
-            tables.replace("vectors", vectors.join(renamed, "product_id", "left_anti").unionByName(encoded))
-    return tables.read("vectors")
+            generations.retire(tables, renamed)
+            tables.append("vectors", generations.following(tables, encode_products(renamed, _encoder(tables))))
 
 
 def compact_vectors(spark: SparkSession, path: str) -> None:
-    """Rewrite the vectors, which gain a few small files with every addition, into files of an even size."""
+    """Rewrite the vectors without the small files and retired rows of their updates."""
     with changing(spark, path) as tables:
-        tables.replace("vectors", tables.read("vectors").hint("rebalance"))
+        vectors = generations.live(tables, "vectors").hint("rebalance")
+        tables.replace("vectors", generations.first(tables, vectors))
 
 
 def build_clusters(vectors: DataFrame, path: str, n_cells: int = CELLS) -> DataFrame:
@@ -116,13 +121,13 @@ def build_vector_index(vectors: DataFrame, path: str) -> None:
 
 
 def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
+    """Open the approximate index that ``build_vector_index`` has saved."""
     tables = TableSet(spark, path)
     return VectorIndex([tables.read(f"level_{number}") for number in range(tables.notes.get("levels", 1))])
 
 
-def _next_generation(tables: TableSet, products: DataFrame, encoder: Encoder) -> DataFrame:
-    tables.notes["generation"] += 1
-    return encode_products(products, encoder).withColumn("generation", F.lit(tables.notes["generation"]))
+def _encoder(tables: TableSet) -> Encoder:
+    return open_encoder(tables.spark, tables.notes["encoder"])
 
 
 def _by_cell(level: DataFrame) -> DataFrame:

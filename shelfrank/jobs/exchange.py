@@ -31,6 +31,7 @@ def export_json(index: SearchIndex, path: str) -> None:
 
 
 def read_term_map_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the exported term maps, one row per part. A damaged line is an error."""
     return spark.read.json(f"{path}/term_maps", _TERM_MAP_JSON, mode="FAILFAST")
 
 

@@ -2,6 +2,8 @@
 
 The folder of an index holds the tables ``documents``, ``postings`` and ``terms``. The corpus counters and the
 stop words are committed with them, so that updates and queries always analyse texts as the build did.
+
+An update analyses and writes only the products that it changes.
 """
 
 from dataclasses import asdict
@@ -9,9 +11,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.analysis import Analyzer
-from shelfrank.operators.index import Corpus, SearchIndex, posting_changes, postings_of, term_stat_changes, term_stats
+from shelfrank.operators.index import Corpus, SearchIndex, posting_changes, postings_of, term_stats
 from shelfrank.operators.lookup import absent_from
 from shelfrank.session import run_together
+from shelfrank.sources import generations
 from shelfrank.sources.counters import Counters
 from shelfrank.sources.table_set import TableSet, changing
 from shelfrank.sources.workspace import materialize
@@ -27,37 +30,22 @@ def build_index(products: DataFrame, analyzer: Analyzer, path: str) -> None:
 def save_index(documents: DataFrame, analyzer: Analyzer, path: str) -> None:
     """Save analysed documents as an index, with their postings and statistics."""
     with changing(documents.sparkSession, path) as tables:
-        documents = tables.replace("documents", documents)
-        postings = postings_of(documents)
-        corpus, *_ = run_together(
-            tables.spark,
-            lambda: Corpus.of(documents),
-            lambda: tables.replace("postings", _in_term_order(postings)),
-            lambda: _TERMS.reset(tables, term_stats(postings)),
-        )
-        tables.notes.update(corpus=asdict(corpus), stop_words=analyzer.stop_words)
+        tables.notes["stop_words"] = analyzer.stop_words
+        _replace_all(tables, documents)
 
 
 def load_index(spark: SparkSession, path: str) -> SearchIndex:
-    return _index_in(TableSet(spark, path))
+    """Open the index as of its latest commit. Later updates do not change what is returned."""
+    tables = TableSet(spark, path)
+    documents, postings = (generations.live(tables, table).drop("generation") for table in ("documents", "postings"))
+    terms = _TERMS.read(tables).where("df > 0")
+    return SearchIndex(_analyzer(tables), documents, postings, terms, _corpus(tables))
 
 
 def apply_additions(tables: TableSet, products: DataFrame) -> None:
-    """Index those of the products, one row each, that the index lacks, without committing.
-
-    Only they are analysed, and their documents, postings and term counts are appended. Nothing is rewritten.
-    """
-    index = _index_in(tables)
-    absent = absent_from(products.select("product_id", "name"), index.documents, "product_id")
-    documents = tables.append("documents", index.analyzer.documents(absent))
-    postings = postings_of(documents)
-    added, *_ = run_together(
-        tables.spark,
-        lambda: Corpus.of(documents),
-        lambda: tables.append("postings", _in_term_order(postings)),
-        lambda: _TERMS.add(tables, term_stats(postings)),
-    )
-    tables.notes["corpus"] = asdict(index.corpus + added)
+    """Index those of the products, one row each, that the index lacks, without committing."""
+    absent = absent_from(products.select("product_id", "name"), generations.live(tables, "documents"), "product_id")
+    _add(tables, _analyzer(tables).documents(absent))
 
 
 def add_products(products: DataFrame, path: str) -> None:
@@ -67,48 +55,65 @@ def add_products(products: DataFrame, path: str) -> None:
 
 
 def rename_products(names: DataFrame, path: str) -> DataFrame:
-    """Give indexed products new names, and return the postings that differ as ``old_tf`` and ``new_tf``.
-
-    Only the changed names are analysed. The documents and postings of all others are copied as they are.
-    """
+    """Give indexed products new names, and return the postings that differ as ``old_tf`` and ``new_tf``."""
     with changing(names.sparkSession, path) as tables:
-        index = _index_in(tables)
-        old = index.documents.selectExpr("product_id", "name AS old_name", "term_counts AS old_counts")
-        differing = names.select("product_id", "name").join(old, "product_id").where("NOT name <=> old_name")
-        renamed = materialize(index.analyzer.documents(differing))
+        renamed = materialize(_analyzer(tables).documents(generations.renamed(tables, "documents", names)))
         if not renamed.isEmpty():
-            _replace_documents(tables, renamed)
+            _remove(tables, renamed.select("old.*"))
+            _add(tables, renamed.drop("old"))
     return posting_changes(renamed)
 
 
 def compact_index(spark: SparkSession, path: str) -> None:
-    """Rewrite an index that many small updates have left in small files. No name is analysed again."""
+    """Rewrite an index without the small files and retired rows of its updates. No name is analysed again."""
     with changing(spark, path) as tables:
-        documents = tables.replace("documents", tables.read("documents").hint("rebalance"))
-        tables.replace("postings", _in_term_order(postings_of(documents)))
-        _TERMS.reset(tables, _index_in(tables).terms)
+        _replace_all(tables, generations.live(tables, "documents").hint("rebalance"))
 
 
-def _replace_documents(tables: TableSet, renamed: DataFrame) -> None:
-    """The postings are exploded from the new documents, which spares joining the old postings to the renamed ids."""
-    kept = tables.read("documents").join(renamed, "product_id", "left_anti")
-    documents = tables.replace("documents", kept.unionByName(renamed.select(*kept.columns)))
+def _replace_all(tables: TableSet, documents: DataFrame) -> None:
+    documents = tables.replace("documents", generations.first(tables, documents))
     corpus, *_ = run_together(
         tables.spark,
         lambda: Corpus.of(documents),
-        lambda: tables.replace("postings", _in_term_order(postings_of(documents))),
-        lambda: _TERMS.add(tables, term_stat_changes(posting_changes(renamed))),
+        lambda: tables.replace("postings", _postings_to_save(documents)),
+        lambda: _TERMS.reset(tables, term_stats(postings_of(documents))),
     )
     tables.notes["corpus"] = asdict(corpus)
 
 
-def _index_in(tables: TableSet) -> SearchIndex:
-    documents, postings = tables.read("documents"), tables.read("postings")
-    # Renamed products may have taken a term's count down to 0.
-    terms = _TERMS.read(tables).where("df > 0")
-    return SearchIndex(Analyzer(tables.notes["stop_words"]), documents, postings, terms, Corpus(**tables.notes["corpus"]))
+def _add(tables: TableSet, documents: DataFrame) -> None:
+    documents = tables.append("documents", generations.following(tables, documents))
+    added, *_ = run_together(
+        tables.spark,
+        lambda: Corpus.of(documents),
+        lambda: tables.append("postings", _postings_to_save(documents)),
+        lambda: _TERMS.add(tables, term_stats(postings_of(documents))),
+    )
+    tables.notes["corpus"] = asdict(_corpus(tables) + added)
+
+
+def _remove(tables: TableSet, documents: DataFrame) -> None:
+    losses = term_stats(postings_of(documents)).selectExpr("term", "-df AS df", "-total_tf AS total_tf")
+    removed, *_ = run_together(
+        tables.spark,
+        lambda: Corpus.of(documents),
+        lambda: generations.retire(tables, documents),
+        lambda: _TERMS.add(tables, losses),
+    )
+    tables.notes["corpus"] = asdict(_corpus(tables) - removed)
+
+
+def _postings_to_save(documents: DataFrame) -> DataFrame:
+    """Put each term's postings together within each file, so that a search skips the Parquet pages of other terms.
+
+    This needs no shuffle, and the hash sorts much faster than the term itself.
+    """
+    return postings_of(documents, "generation").sortWithinPartitions("term_hash")
+
+
+def _analyzer(tables: TableSet) -> Analyzer:
+    return Analyzer(tables.notes["stop_words"])
 
 
-def _in_term_order(rows: DataFrame) -> DataFrame:
-    """Sort each file by term, so that a search skips the Parquet pages of other terms. This needs no shuffle."""
-    return rows.sortWithinPartitions("term")
+def _corpus(tables: TableSet) -> Corpus:
+    return Corpus(**tables.notes["corpus"])

@@ -28,6 +28,7 @@ def create_store(products: DataFrame, path: str) -> None:
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
+    """The stored products, as of the store's latest commit."""
     return TableSet(spark, path).read("products")
 
 

@@ -24,6 +24,7 @@ def train_ranker(examples: DataFrame, path: str) -> DataFrame:
 
 
 def load_ranker(path: str) -> PipelineModel:
+    """Load the model that ``train_ranker`` has saved, for use with ``ranker.predict``."""
     return PipelineModel.load(f"{path}/model")
 
 

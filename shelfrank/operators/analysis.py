@@ -22,6 +22,7 @@ class Analyzer:
 
     @classmethod
     def from_table(cls, stop_words: DataFrame) -> "Analyzer":
+        """Take the stop words from the column ``word`` of a small table."""
         words = collect_if_small(stop_words.select("word"), MAX_STOP_WORDS)
         if words is None:
             raise ValueError(f"a stop word list may hold at most {MAX_STOP_WORDS} words")

@@ -30,10 +30,12 @@ class ProductVectors:
 
 
 def encode_products(products: DataFrame, encoder: Encoder) -> DataFrame:
+    """The id, name and embedding of every product that has a name."""
     return encoder.encode(products.select("product_id", "name"), "name")
 
 
 def encode_queries(queries: DataFrame, encoder: Encoder) -> DataFrame:
+    """The id, text and embedding of every query that has a text."""
     return encoder.encode(queries.select("query_id", "query_text"), "query_text")
 
 
@@ -44,6 +46,7 @@ def search(products: ProductVectors, queries: DataFrame, n: int = HITS, skip: in
 
 
 def skip_best(hits: DataFrame, skip: int = SKIPPED_HITS) -> DataFrame:
+    """Drop each query's ``skip`` best hits and number the others from 0."""
     return hits.where(F.col("rank") >= skip).withColumn("rank", F.col("rank") - skip)
 
 

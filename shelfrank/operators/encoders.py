@@ -26,6 +26,8 @@ Model = Callable[[Sequence[str]], np.ndarray]
 
 
 class Encoder(Protocol):
+    """What dense search needs of an encoder."""
+
     def encode(self, texts: DataFrame, text: str) -> DataFrame:
         """Add ``embedding`` to the rows whose text is not null, and leave out the others."""
 
@@ -40,20 +42,24 @@ class WordVectorEncoder:
         word_vectors = word_vectors.select("token", "embedding")
         example = word_vectors.first()
         self.dimensions = len(example.embedding) if example else DIMENSIONS
+        self._lookup = self._shared = None
         vocabulary = collect_if_small(word_vectors, MAX_BROADCAST_NUMBERS // self.dimensions)
-        self._lookup = Lookup(word_vectors, "token") if vocabulary is None else None
-        self._shared = None if vocabulary is None else word_vectors.sparkSession.sparkContext.broadcast(vocabulary)
+        if vocabulary is None:
+            self._lookup = Lookup(word_vectors, "token")
+        else:
+            vectors = to_matrix(vocabulary["embedding"]) if example else np.empty((0, self.dimensions))
+            self._shared = word_vectors.sparkSession.sparkContext.broadcast((vocabulary["token"], vectors))
 
     def encode(self, texts: DataFrame, text: str) -> DataFrame:
         texts = texts.where(F.isnotnull(text))
         return self._encode_in_place(texts, text) if self._lookup is None else self._encode_by_join(texts, text)
 
     def _encode_in_place(self, texts: DataFrame, text: str) -> DataFrame:
-        shared, dimensions = self._shared, self.dimensions
+        shared = self._shared
 
         @F.arrow_udf("n_known int, embedding array<double>")
         def pool(words: pa.Array) -> pa.Array:
-            return _pool_words(words, shared.value, dimensions)
+            return _pool_words(words, *shared.value)
 
         return texts.withColumn("pooled", pool(plain_words(F.col(text)))).select(*texts.columns, "pooled.*")
 
@@ -84,15 +90,12 @@ class ModelEncoder:
         return texts.where(F.isnotnull(text)).withColumn("embedding", self._embed(text))
 
 
-def _pool_words(words: pa.Array, vocabulary: pa.Table, dimensions: int) -> pa.Array:
+def _pool_words(words: pa.Array, tokens: pa.ChunkedArray, vectors: np.ndarray) -> pa.Array:
     """Sum each row's word vectors in vocabulary order, so that word order cannot change a single bit."""
-    codes = pc.index_in(words.flatten(), vocabulary["token"]).fill_null(-1).to_numpy()
+    codes = pc.index_in(words.flatten(), tokens).fill_null(-1).to_numpy()
     rows = np.repeat(np.arange(len(words)), pc.list_value_length(words).to_numpy())
-    width = max(vocabulary.num_rows, 1)
+    width = max(len(tokens), 1)
     rows, codes = np.divmod(np.sort((rows * width + codes)[codes >= 0]), width)
-    n_known = np.bincount(rows, minlength=len(words))
-    sums = np.zeros((len(words), dimensions))
-    if len(codes):
-        starts = (np.cumsum(n_known) - n_known)[n_known > 0]
-        sums[n_known > 0] = np.add.reduceat(to_matrix(vocabulary["embedding"].take(codes)), starts)
-    return pa.StructArray.from_arrays([n_known.astype(np.int32), to_lists(unit_rows(sums))], ["n_known", "embedding"])
+    n_known = np.bincount(rows, minlength=len(words)).astype(np.int32)
+    sums = np.array([np.bincount(rows, axis[codes], minlength=len(words)) for axis in vectors.T], np.float64)
+    return pa.StructArray.from_arrays([n_known, to_lists(unit_rows(sums.T))], ["n_known", "embedding"])

@@ -4,8 +4,10 @@ A name is analysed and its terms are counted inside its own row. Postings are th
 the only shuffle of an index build is the pre-aggregated count of documents per term.
 """
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Collection
 from dataclasses import astuple, dataclass, replace
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,10 @@ class Corpus:
         return self.n_words / self.n_docs if self.n_docs else None
 
     def __add__(self, other: "Corpus") -> "Corpus":
-        return Corpus(*(mine + theirs for mine, theirs in zip(astuple(self), astuple(other))))
+        return Corpus(*map(operator.add, astuple(self), astuple(other)))
+
+    def __sub__(self, other: "Corpus") -> "Corpus":
+        return Corpus(*map(operator.sub, astuple(self), astuple(other)))
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class SearchIndex:
     """Everything that lexical search reads.
 
     * ``documents``: product_id, name, doc_len, n_unique, term_counts
-    * ``postings``: term, product_id, tf, doc_len, and peak_tf, the count of the name's most frequent term
+    * ``postings``: term, product_id, tf, doc_len, term_hash, and peak_tf, the count of the name's most frequent term
     * ``terms``: term, df, total_tf
     """
 
@@ -68,10 +73,11 @@ class SearchIndex:
         postings = postings_of(documents)
         return cls(analyzer, documents, postings, term_stats(postings), Corpus.of(documents))
 
-    def narrowed_to(self, terms: Iterable[str]) -> "SearchIndex":
-        """Keep only some terms, by a filter that reaches the Parquet scan of a saved index."""
-        wanted = f"term IN {word_set(terms)}"
-        return replace(self, postings=self.postings.where(wanted), terms=self.terms.where(wanted))
+    def narrowed_to(self, terms: Collection[str]) -> "SearchIndex":
+        """Keep some terms, and at most a few others, by filters that reach the Parquet scan of a saved index."""
+        hashes = ", ".join(str(crc32(term.encode())) for term in sorted(terms)) or "NULL"
+        postings = self.postings.where(f"term_hash IN ({hashes})")
+        return replace(self, postings=postings, terms=self.terms.where(f"term IN {word_set(terms)}"))
 
     def impact_ladders(self, depth: int) -> DataFrame:
         """Per term, its ``df`` and a ``ladder``: its highest impacts, each with the number of postings that reach it.
@@ -93,9 +99,11 @@ class SearchIndex:
         return per_term.join(postings, "product_id", sizes=self.terms.select("term", F.col("df").alias("count")))
 
     def idf(self) -> Column:
+        """The inverse document frequency of a row with a ``df``."""
         return idf(F.col("df"), self.corpus.n_docs)
 
     def posting_impact(self) -> Column:
+        """The impact of a posting's term in its name."""
         return impact(F.col("tf"), F.col("doc_len"), self.corpus.avg_len)
 
     def peak_impact(self) -> Column:
@@ -103,6 +111,7 @@ class SearchIndex:
         return impact(F.col("peak_tf"), F.col("doc_len"), self.corpus.avg_len)
 
     def query_impact(self) -> Column:
+        """The impact of a query term in its query."""
         return impact(F.col("occurrences"), F.col("query_len"), self.corpus.avg_len)
 
 
@@ -110,10 +119,12 @@ def postings_of(documents: DataFrame, *carry: str) -> DataFrame:
     """One row per document and distinct term, with any further document columns named in ``carry``."""
     peaks = documents.withColumn("peak_tf", F.array_max(F.map_values("term_counts")))
     exploded = peaks.select("*", F.explode("term_counts").alias("term", "tf"))
-    return exploded.withColumn("tf", F.col("tf").cast("bigint")).select(*POSTING_COLUMNS, "peak_tf", *carry)
+    postings = exploded.withColumns({"tf": F.col("tf").cast("bigint"), "term_hash": F.crc32("term")})
+    return postings.select(*POSTING_COLUMNS, "term_hash", "peak_tf", *carry)
 
 
 def term_stats(postings: DataFrame) -> DataFrame:
+    """Per term, the number of names that hold it, ``df``, and of its occurrences, ``total_tf``."""
     return postings.groupBy("term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
 
 
@@ -165,24 +176,17 @@ def weighted_postings(index: SearchIndex) -> DataFrame:
 
 
 def posting_changes(renamed: DataFrame) -> DataFrame:
-    """Compare ``old_counts`` with ``term_counts``: one row per product and term whose occurrences differ."""
+    """Compare ``old.term_counts`` with ``term_counts``: one row per product and term whose occurrences differ."""
 
     def both_counts(_term: Column, old: Column, new: Column) -> Column:
         counts = {"old_tf": old, "new_tf": new}
         return F.struct(*(F.coalesce(tf, F.lit(0)).cast("bigint").alias(name) for name, tf in counts.items()))
 
-    compared = F.explode(F.map_zip_with("old_counts", "term_counts", both_counts)).alias("term", "counts")
+    compared = F.explode(F.map_zip_with("old.term_counts", "term_counts", both_counts)).alias("term", "counts")
     changes = renamed.select("product_id", compared).select("product_id", "term", "counts.*")
     return changes.where(F.col("old_tf") != F.col("new_tf"))
 
 
-def term_stat_changes(changes: DataFrame) -> DataFrame:
-    """What changed postings add to, or take from, the statistics of each term."""
-    old, new = F.col("old_tf"), F.col("new_tf")
-    holders = F.count_if(new > 0) - F.count_if(old > 0)
-    return changes.groupBy("term").agg(holders.alias("df"), F.sum(new - old).alias("total_tf"))
-
-
 def term_map_parts(index: SearchIndex, postings_per_map: int = POSTINGS_PER_MAP) -> DataFrame:
     """Per term, a map from product id (as text) to count. A common term gets ``n_parts`` maps of bounded size."""
     n_parts = F.ceil(F.col("df") / postings_per_map).alias("n_parts")

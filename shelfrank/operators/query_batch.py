@@ -39,9 +39,11 @@ class QueryBatch:
         few = collect_if_small(terms, MAX_PUSHED_TERMS)
         if few is None:
             return cls(index, materialize(terms), key, None)
-        return cls(index.narrowed_to(few["term"].to_pylist()), terms.sparkSession.createDataFrame(few), key, len(few))
+        narrowed = index.narrowed_to(set(few["term"].to_pylist()))
+        return cls(narrowed, terms.sparkSession.createDataFrame(few), key, len(few))
 
     def where(self, condition: Column | str) -> "QueryBatch":
+        """Keep the queries that meet a condition on their own columns."""
         return replace(self, terms=self.terms.where(condition))
 
     def max_hits(self, n: int) -> int | None:

@@ -28,6 +28,7 @@ def pair_features(batch: QueryBatch, pairs: DataFrame, queries: DataFrame, encod
 
 
 def hold_out(examples: DataFrame) -> DataFrame:
+    """Mark as ``held_out`` the examples that training must not see."""
     return examples.withColumn("held_out", F.col("query_id") % HOLD_OUT_EVERY == 0)
 
 

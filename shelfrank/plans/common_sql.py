@@ -10,6 +10,7 @@ def statement(*parts: str) -> str:
 
 
 def price(raw: str) -> str:
+    """The amount in a text, or NULL if it is no finite decimal number."""
     return rf"""CASE WHEN regexp_full_match({raw}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
         AND isfinite(TRY_CAST(trim({raw}) AS DOUBLE)) THEN TRY_CAST(trim({raw}) AS DOUBLE) END"""
 
@@ -21,6 +22,7 @@ def json_items(text: str, path: str) -> str:
 
 
 def ranked(name: str, scores: str, score: str = "score", decimals: int = 6) -> str:
+    """A table that adds to ``scores`` the ``rank`` of each product within its query."""
     return f"""{name} AS (
         SELECT *, CAST(row_number() OVER (
             PARTITION BY query_id ORDER BY round({score}, {decimals}) DESC, product_id) - 1 AS INT) AS rank
@@ -61,7 +63,8 @@ added AS (
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY arrived_at, record_id) = 1),
 latest AS (
     SELECT * FROM valid
-    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY folder_date DESC, arrived_at DESC, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY folder_date DESC, arrived_at DESC, record_id DESC) = 1)"""
 
 STORED_NAMES = "names AS (SELECT product_id, name FROM products)"
 EXTENDED_NAMES = "names AS (SELECT product_id, name FROM products UNION ALL SELECT product_id, name FROM added)"
@@ -104,7 +107,9 @@ def stems(name: str, words: str) -> str:
         ization>ize ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble""",
         f"regexp_matches(base, {_MEASURE_1})",
     )
-    step = _suffix_step(step, "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>", f"regexp_matches(base, {_MEASURE_1})")
+    step = _suffix_step(
+        step, "icate>ic ative> alize>al iciti>ic ical>ic ful> ness>", f"regexp_matches(base, {_MEASURE_1})"
+    )
     step = _suffix_step(
         step,
         "al> ance> ence> er> ic> able> ible> ant> ement> ment> ent> ion> ou> ism> ate> iti> ous> ive> ize>",
@@ -112,12 +117,14 @@ def stems(name: str, words: str) -> str:
     )
     long_enough = f"regexp_matches(base, {_MEASURE_1}) AND NOT regexp_matches(base, {_SHORT})"
     step = _suffix_step(_suffix_step(step, "e>", long_enough), "ll>l", f"regexp_matches(w, {_MEASURE_2})")
-    return f"{name} AS MATERIALIZED (SELECT word, CASE WHEN len(word) > 2 THEN lower(w) ELSE word END AS term FROM ({step}))"
+    return f"{name} AS MATERIALIZED (SELECT word, if(len(word) > 2, lower(w), word) AS term FROM ({step}))"
 
 
 def kept_words(name: str, texts: str, text: str, pattern: str = "[a-z0-9_]+") -> str:
+    """A table with one row per ``word`` of a text that is no stop word."""
     return f"""{name} AS (
-        SELECT * FROM (SELECT * EXCLUDE ({text}), unnest(regexp_extract_all(lower({text}), '{pattern}')) AS word FROM {texts})
+        SELECT * FROM (
+            SELECT * EXCLUDE ({text}), unnest(regexp_extract_all(lower({text}), '{pattern}')) AS word FROM {texts})
         ANTI JOIN stop_words USING (word))"""
 
 
@@ -149,6 +156,7 @@ SYMMETRIC_QUERY_TERMS = f"""{kept_words("query_words", "queries", "query_text")}
 
 
 def weight(count: str, length: str, k: str = "1.2", b: str = "0.75") -> str:
+    """The weight of a term that occurs ``count`` times in a text of that ``length``."""
     share = f"({count} / {length})"
     return f"(idf * ({k} + 1) * {share} / ({share} + {k} * (1 - {b} + {b} * {length} / (SELECT avg_len FROM corpus))))"
 

@@ -25,7 +25,8 @@ def incremental_embedding_update(spark: SparkSession, data_dir: str) -> DataFram
     inputs = Inputs(spark, data_dir)
     inputs.save_vectors()
     landed = cleaning.absent_products(inputs["landed_products"], inputs["products"])
-    vectors = embedding.add_products(landed, inputs.layout.vectors)
+    embedding.add_products(landed, inputs.layout.vectors)
+    vectors = embedding.read_vectors(spark, inputs.layout.vectors)
     return vectors.select("product_id", (F.col("generation") > 0).alias("is_new"), "embedding")
 
 
@@ -33,7 +34,8 @@ def reembed_renamed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the saved vectors for the latest landed names, so that dense search ranks no product by an old one."""
     inputs = Inputs(spark, data_dir)
     inputs.save_vectors()
-    vectors = embedding.rename_products(cleaning.latest_versions(inputs["landed_products"]), inputs.layout.vectors)
+    embedding.rename_products(cleaning.latest_versions(inputs["landed_products"]), inputs.layout.vectors)
+    vectors = embedding.read_vectors(spark, inputs.layout.vectors)
     return vectors.select("product_id", (F.col("generation") > 0).alias("is_renamed"), "embedding")
 
 

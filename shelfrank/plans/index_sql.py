@@ -69,7 +69,8 @@ UPDATED_TERM_STATS = statement(
     """
 SELECT term, coalesce(df_before, 0) AS df_before, df, total_tf, idf
 FROM terms LEFT JOIN (
-    SELECT term, count(*) AS df_before FROM postings SEMI JOIN products USING (product_id) GROUP BY term) USING (term)""",
+    SELECT term, count(*) AS df_before FROM postings SEMI JOIN products USING (product_id) GROUP BY term)
+    USING (term)""",
 )
 
 RENAMED_POSTINGS = statement(

@@ -17,7 +17,8 @@ from shelfrank.plans.common_sql import (
     weight,
 )
 
-_NAMED_HITS = "SELECT query_id, rank, product_id, name, score FROM lexical JOIN names USING (product_id) WHERE rank < 10"
+_NAMED_HITS = """
+SELECT query_id, rank, product_id, name, score FROM lexical JOIN names USING (product_id) WHERE rank < 10"""
 
 LEXICAL_HITS = statement(BATCH_RANKING, _NAMED_HITS)
 
@@ -39,7 +40,8 @@ FILTERED_HITS = statement(
     BATCH_RANKING,
     """
 qualifying AS (
-    SELECT query_id, product_id, score FROM scores JOIN search_queries q USING (query_id) JOIN products p USING (product_id)
+    SELECT query_id, product_id, score
+    FROM scores JOIN search_queries q USING (query_id) JOIN products p USING (product_id)
     WHERE (max_price IS NULL OR price <= max_price)
         AND (q.colour IS NULL OR lower(trim(q.colour, ' ')) = lower(trim(p.colour, ' '))))""",
     ranked("filtered", "qualifying"),
@@ -80,5 +82,7 @@ swept AS (
 hits AS (
     SELECT * FROM swept
     QUALIFY row_number() OVER (PARTITION BY k, b, query_id ORDER BY round(score, 6) DESC, product_id) <= 10)""",
-    "SELECT k, b, count(grade) AS n_hits, avg(grade) AS mean_grade FROM settings LEFT JOIN hits USING (k, b) GROUP BY k, b",
+    """
+SELECT k, b, count(grade) AS n_hits, avg(grade) AS mean_grade
+FROM settings LEFT JOIN hits USING (k, b) GROUP BY k, b""",
 )

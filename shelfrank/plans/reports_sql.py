@@ -22,7 +22,9 @@ UNLANDED_PRODUCTS = statement(
 SELECT product_id, first(category_id ORDER BY fetched_at, response_id) AS category_id,
     first(page_offset ORDER BY fetched_at, response_id) AS page_offset, count(DISTINCT response_id) AS n_responses
 FROM page_items
-ANTI JOIN products USING (product_id) ANTI JOIN landed_products USING (product_id) ANTI JOIN file_items USING (product_id)
+ANTI JOIN products USING (product_id)
+ANTI JOIN landed_products USING (product_id)
+ANTI JOIN file_items USING (product_id)
 WHERE product_id IS NOT NULL GROUP BY product_id""",
 )
 

@@ -59,7 +59,8 @@ unknown AS (
     SELECT word, count(DISTINCT request_id) AS n_requests
     FROM asked JOIN asked_stems USING (word) ANTI JOIN terms USING (term) WHERE len(word) >= 4 GROUP BY word),
 offered AS (
-    SELECT word AS suggestion, count(*) AS n_occurrences FROM name_words WHERE NOT contains(word, '_') GROUP BY word)""",
+    SELECT word AS suggestion, count(*) AS n_occurrences
+    FROM name_words WHERE NOT contains(word, '_') GROUP BY word)""",
     """
 SELECT * FROM unknown LEFT JOIN offered ON damerau_levenshtein(word, suggestion) = 1
 QUALIFY row_number() OVER (PARTITION BY word ORDER BY n_occurrences DESC, suggestion) = 1""",

@@ -5,6 +5,7 @@ from shelfrank.plans.crawl_sql import ANSWERS, PENDING, run
 
 
 def store_after_insert(items: str, order: str) -> str:
+    """A final SELECT: the store, plus the first valid one of ``items`` for each product that it lacks."""
     return f"""
 SELECT {STORE_COLUMNS} FROM products
 UNION ALL
@@ -20,7 +21,8 @@ valid_counts AS (
     SELECT file_id, count(product_id) AS n_valid, count(DISTINCT product_id) AS n_products
     FROM file_items WHERE price IS NOT NULL GROUP BY file_id)""",
     """
-SELECT file_id, folder_date, CASE WHEN items IS NULL THEN 'corrupt' WHEN len(items) = 0 THEN 'empty' ELSE 'ok' END AS status,
+SELECT file_id, folder_date,
+    CASE WHEN items IS NULL THEN 'corrupt' WHEN len(items) = 0 THEN 'empty' ELSE 'ok' END AS status,
     coalesce(len(items), 0) AS n_records, coalesce(n_valid, 0) AS n_valid, coalesce(n_products, 0) AS n_products
 FROM files LEFT JOIN valid_counts USING (file_id)""",
 )

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import crawling, indexing, loading
+from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators.index import POSTING_COLUMNS
 from shelfrank.plans.inputs import Inputs
-from shelfrank.sources.table_set import TableSet
 from shelfrank.streaming import catalogue, search
 
 
@@ -45,7 +44,7 @@ def stream_embedding_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     inputs.save_vectors()
     search.update_vectors(inputs.ordered_stream("landed_products"), inputs.layout.vectors).awaitTermination()
-    return TableSet(spark, inputs.layout.vectors).read("vectors").select("product_id", "n_known", "embedding")
+    return embedding.read_vectors(spark, inputs.layout.vectors).select("product_id", "n_known", "embedding")
 
 
 def stream_bm25_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def stream_bm25_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     path = inputs.layout.results
     search.answer_requests(inputs.stream("search_requests"), inputs.save_index(), path).awaitTermination()
-    return TableSet(spark, path).read("hits").drop("name")
+    return search.read_hits(spark, path).drop("name")
 
 
 def stream_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:

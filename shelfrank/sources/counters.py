@@ -22,14 +22,17 @@ class Counters:
     keys: tuple[str, ...]
 
     def reset(self, tables: TableSet, counts: DataFrame) -> None:
+        """Start over from these counts."""
         tables.replace(self.table, counts.sortWithinPartitions(*self.keys))
 
     def add(self, tables: TableSet, counts: DataFrame) -> None:
+        """Add counts, which may be negative. Once there are many additions, they are merged."""
         tables.append(self.table, counts.sortWithinPartitions(*self.keys))
         if len(tables.folders(self.table)) > MAX_UNMERGED_ADDITIONS:
             self.reset(tables, self.read(tables))
 
     def read(self, tables: TableSet) -> DataFrame:
+        """The total counts, one row per key."""
         saved = tables.read(self.table)
         if len(tables.folders(self.table)) == 1:
             return saved

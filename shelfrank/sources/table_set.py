@@ -43,6 +43,7 @@ class TableSet:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
+        """The rows of a table, with this object's uncommitted changes."""
         if not self.has(table):
             raise FileNotFoundError(f"no table '{table}' is saved under {self.path}")
         return self._read(table, self.folders(table))
@@ -61,6 +62,10 @@ class TableSet:
         self._tables.setdefault(table, _layout(rows, partition_by, {}))["parts"][part or folder] = folder
         return self._read(table, [f"{self.path}/{folder}"])
 
+    def drop(self, table: str) -> None:
+        """Forget a table, if it exists. Its files stay for the readers of older versions."""
+        self._tables.pop(table, None)
+
     def commit(self) -> None:
         """Show all changes to other readers at once. Fails if another writer has committed meanwhile."""
         state = json.dumps({"tables": self._tables, "notes": self.notes})
@@ -75,12 +80,11 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """The folders of old versions and stopped jobs. They may be expired once no running job uses them."""
-        root = Folder(self.spark, self.path)
-        written = {f"{self.path}/{table}/{name}" for table in self._tables for name in root.names(f"{table}/*")}
+        written = {f"{self.path}/data/{name}" for name in Folder(self.spark, self.path).names("data/*")}
         return sorted(written.difference(*map(self.folders, self._tables)))
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> str:
-        folder = f"{table}/{uuid.uuid4().hex}"
+        folder = f"data/{table}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 

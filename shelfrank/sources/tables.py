@@ -18,14 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read an input table with its declared schema.
 
-    If it is too small to give every core a file split, it is dealt out over the cores by its id: always when it
+    If it has so few file splits that most cores would idle, it is dealt out over them by its id: always when it
     is text-heavy, otherwise when the caller has much work for each row and says so with ``spread``.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(TABLES[name]).parquet(path)
     if spread or name in _TEXT_HEAVY:
         cores = spark.sparkContext.defaultParallelism
-        if _MIN_BYTES_TO_SPREAD < Folder(spark, path).size_in_bytes() < cores * _BYTES_PER_SPLIT:
+        if _MIN_BYTES_TO_SPREAD < Folder(spark, path).size_in_bytes() < cores // 2 * _BYTES_PER_SPLIT:
             return table.repartition(cores, table.columns[0])
     return table
 

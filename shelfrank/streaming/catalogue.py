@@ -36,4 +36,5 @@ def watch_page_health(pages: DataFrame, path: str, interval: str | None = None)
 
 
 def read_page_health(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly counts that ``watch_page_health`` has kept so far."""
     return _PAGE_HEALTH.read(TableSet(spark, path))

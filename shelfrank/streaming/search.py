@@ -49,6 +49,11 @@ def answer_requests(requests: DataFrame, index_path: str, path: str, interval: s
     return start_into(distinct, path, "requests", answer, interval)
 
 
+def read_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The named hits of all requests answered so far."""
+    return TableSet(spark, path).read("hits")
+
+
 def track_term_demand(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep count of how many requests held each term on each day, however late they come."""
 

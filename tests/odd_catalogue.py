@@ -18,14 +18,17 @@ from shelfrank.sources.schemas import TABLES
 
 BIG_ID = 2**40 + 7
 NAMES = [
-    "Black leather boots", "black LEATHER boots", "Black leather boots", "Red running shoes", "running shorts, running socks",
-    "red t-shirt", None, "", "   ", "the and of", "under_score dress", "Crêpe dress\twith\nruffles", "黒いかばん 👜",
-    "Tom &amp; Jerry's 3 pack socks", "void", "black " + " ".join(f"word{number}" for number in range(300)),
+    "Black leather boots", "black LEATHER boots", "Black leather boots", "Red running shoes",
+    "running shorts, running socks", "red t-shirt", None, "", "   ", "the and of", "under_score dress",
+    "Crêpe dress\twith\nruffles", "黒いかばん 👜", "Tom &amp; Jo's 3 pack socks", "void",
+    "black " + " ".join(f"word{number}" for number in range(300)),
+]
+PRICES = [
+    "9.50", " 12 ", "-3", "0", "1e2", "+.5", None, "", "N/A", "NaN", "Infinity", "1e999", "$9.50", "9,50", "9f", "7.",
 ]
-PRICES = ["9.50", " 12 ", "-3", "0", "1e2", "+.5", None, "", "N/A", "NaN", "Infinity", "1e999", "$9.50", "9,50", "9f", "7."]
 QUERIES = [
-    "black boots", "Boots!", "boots  BLACK", "red shoes shoes", "t-shirt", "under_score", "crêpe dress", "the", "?!", "",
-    None, "absent", "botos", "void", "black dress " + " ".join(f"word{number}" for number in range(50)),
+    "black boots", "Boots!", "boots  BLACK", "red shoes shoes", "t-shirt", "under_score", "crêpe dress", "the", "?!",
+    "", None, "absent", "botos", "void", "black dress " + " ".join(f"word{number}" for number in range(50)),
 ]
 
 
@@ -49,18 +52,18 @@ def tree(*brands: list[tuple]) -> str:
     return json.dumps({"brands": [{"children": links} for links in children]})
 
 
-def record(record_id: int, day: int, product_id: int | None, name: str | None, value: str | None, category_id=1) -> tuple:
-    """A landed record in the folder of that day of March. Higher ids arrive later."""
+def record(number: int, day: int, product_id: int | None, name: str | None, value: str | None, category=1) -> tuple:
+    """A landed record in the folder of that day of March. Higher numbers arrive later."""
     price = {"current": {"value": value, "text": None}, "currency": "USD"}
-    origin = (record_id, date(2024, 3, day), "products.json", at(record_id // 2))
-    return (*origin, product_id, name, price, " Black ", "ACME", category_id, "Tops", None, "[]")
+    origin = (number, date(2024, 3, day), "products.json", at(number // 2))
+    return (*origin, product_id, name, price, " Black ", "ACME", category, "Tops", None, "[]")
 
 
 def _category_trees() -> list[tuple]:
     url = "https://shop.example/{}/list/".format
     sparse = {"brands": [None, {}, {"children": None}, {"children": [None, {}, {"link": None}, {"link": {}}]}]}
     bodies = [
-        tree([(1, url("old-name")), ("2", url("men's-3d-T-SHIRTS")), (BIG_ID, url("été-crêpe"))], [], [(1, url("tops"))]),
+        tree([(1, url("old")), ("2", url("men's-3d-T-SHIRTS")), (BIG_ID, url("été-crêpe"))], [], [(1, url("tops"))]),
         tree([(3, url("first")), (3, "a/b"), (4, None), (20, "//"), ("007", url("padded"))]),
         tree([(None, url("a")), ("", url("b")), ("sale", url("c")), ("-5", url("d")), (" 6", url("e"))]),
         json.dumps(sparse, indent=2),
@@ -82,11 +85,17 @@ def _product_pages() -> list[tuple]:
     odd = [None, {}, product(None), product(1), product(900, 'say "hi"\n', 1e-7, categoryId=99), product(900, "again")]
     odd.append(product(901, facetGroupings=[{"values": ["é", 1.5, None]}], isSellingFast=True, colour=" "))
     requests = [
+        # Complete after three pages, with a page beyond the end.
         (1, 0, page(100, 48)), (1, 48, page(140, 48)), (1, 96, page(200, 10)), (1, 106, page(220, 1)),
+        # An overlong page, then two failures before an empty page.
         (2, 0, page(100, 50)), (2, 48, page(300, 2)), (2, 50, "<html>"), (2, 50, None), (2, 50, page(310, 0)),
+        # More pages than two runs can fetch.
         *((3, 48 * number, page(400 + 40 * number, 48)) for number in range(12)),
+        # Pages that no cursor points to, and failures of every kind.
         (4, 0, page(1, 48)), (4, 48, '{"message": "quota"}'), (5, 0, page(1, 3)), (7, 0, page(1, 3)),
-        (8, 0, page(950, 5)[:-30]), (8, 0, '{"products": null}'), (8, 0, "[]"), (9, 0, ""), (9, 0, '{"products": []} x'),
+        (8, 0, page(950, 5)[:-30]), (8, 0, '{"products": null}'), (8, 0, "[]"),
+        (9, 0, ""), (9, 0, '{"products": []} x'),
+        # Odd products spread over many lines, and a second answer to the same request.
         (BIG_ID, 0, json.dumps({"products": odd}, indent=2)), (BIG_ID, 0, page(970, 2)),
     ]
     rows = [(n, key, offset, at(n), [200, 429, None][n % 3], body) for n, (key, offset, body) in enumerate(requests)]
@@ -108,11 +117,21 @@ def _landed_files() -> list[tuple]:
 def _landed_products() -> list[tuple]:
     rows = [record(number, 1, 600 + number, NAMES[number], value) for number, value in enumerate(PRICES)]
     rows += [
-        record(20, 1, None, "no id", "5", category_id=50),
-        record(21, 2, 620, "invalid first", "N/A"), record(22, 3, 620, None, "5"), record(23, 2, 620, "late", "6"),
-        record(24, 1, 1, "Brown boots", "5"), record(25, 2, 1, "Brown boots", "5.0"), record(26, 4, 1, "Tan boots", "7"),
-        record(27, 3, 1, "late name", "8"), record(28, 5, 2, "boots leather black", "1.004"), record(29, 5, 4, None, "3"),
-        record(30, 5, 7, "Named at last", "3"), record(31, 6, None, None, None), record(32, 5, BIG_ID, "Red boots", "2"),
+        record(20, 1, None, "no id", "5", category=50),
+        record(21, 2, 620, "invalid first", "N/A"),
+        record(22, 3, 620, None, "5"),
+        record(23, 2, 620, "late", "6"),
+        # Stored products change their names and prices.
+        record(24, 1, 1, "Brown boots", "5"),
+        record(25, 2, 1, "Brown boots", "5.0"),
+        record(26, 4, 1, "Tan boots", "7"),
+        record(27, 3, 1, "late name", "8"),
+        record(28, 5, 2, "boots leather black", "1.004"),
+        record(29, 5, 4, None, "3"),
+        record(30, 5, 7, "Named at last", "3"),
+        record(31, 6, None, None, None),
+        record(32, 5, BIG_ID, "Red boots", "2"),
+        # Each of these products links one category to the next.
         *(record(40 + number, 5, 700 + number // 2, "chained", "1", 60 - (number + 1) // 2) for number in range(10)),
     ]
     no_price = [(*record(60 + n, 2, 630, "x", "1")[:6], price, *rows[0][7:]) for n, price in enumerate([None, {}])]

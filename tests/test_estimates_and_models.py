@@ -112,7 +112,8 @@ def test_learned_search_mostly_finds_names_with_a_query_word(spark, data_dir, wo
     def known(sql):
         return {key: sorted(filter(known_words.get, words_of(text))) for key, text in rows(data_dir, sql)}
 
-    names, queries = known("SELECT product_id, name FROM products"), known("SELECT query_id, query_text FROM search_queries")
+    names = known("SELECT product_id, name FROM products")
+    queries = known("SELECT query_id, query_text FROM search_queries")
     hits = dense.learned_dense_search(spark, data_dir).toPandas()
     assert_ranked(hits)
     assert hits.groupby("query_id").size().to_dict() == {query: 10 for query, words in queries.items() if words}

@@ -1,6 +1,7 @@
 """The ways that jobs take when nothing fits a broadcast, forced on small inputs by lowering the size limits."""
 
 import random
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,5 +112,5 @@ def test_postings_are_made_without_a_shuffle_and_from_two_columns(odd, plan_of):
 def test_a_search_pushes_its_terms_into_the_scan_and_ranks_before_the_last_shuffle(spark, odd, plan_of):
     odd.save_index()
     plan = plan_of(searching.search(odd.layout, searching.as_queries(spark, ["red boots"])))
-    assert "In(term, [boot,red])" in plan
+    assert f"In(term_hash, [{crc32(b'boot')},{crc32(b'red')}])" in plan
     assert "row_number(), 10, Partial" in plan

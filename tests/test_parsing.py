@@ -34,7 +34,8 @@ def test_a_page_must_be_one_whole_object_with_a_products_array(spark):
 
 
 def test_a_mistyped_element_spoils_no_other_in_its_file(spark):
-    expected = {'[{"id": 1}, {"id": "x"}, 5, {"id": 2}]': [1, None, None, 2], '[{"id": 1}, {"id"': None, '{"id": 1}': None}
+    expected = {'[{"id": 1}, {"id": "x"}, 5, {"id": 2}]': [1, None, None, 2]}
+    expected |= {'[{"id": 1}, {"id"': None, '{"id": 1}': None}
     assert evaluate(spark, lambda content: parse_product_array(content, PRODUCT_ID_JSON).id, expected) == expected
 
 

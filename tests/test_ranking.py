@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from shelfrank.jobs import training
-from shelfrank.jobs.searching import as_queries, search
+from shelfrank.jobs.searching import answer_requests, as_queries, search
 from shelfrank.operators import dense, lexical, ranker
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.encoders import ModelEncoder, WordVectorEncoder
 from shelfrank.operators.index import Corpus, SearchIndex
+from shelfrank.sources.table_set import TableSet
 
 
 def products_named(spark, *names):
@@ -72,7 +73,8 @@ def test_a_query_without_known_words_ties_with_everything(spark, compass):
 def test_any_function_can_serve_as_a_model(spark):
     encoder = ModelEncoder(lambda: lambda texts: np.array([[text.count("a"), text.count("b")] for text in texts]))
     products = dense.ProductVectors.of(products_named(spark, "bb", "ab", "aaa"), encoder)
-    assert hits_by_query(dense.search(products, as_queries(spark, ["a"]), skip=0)) == {0: [(3, 1), (2, 0.707107), (1, 0)]}
+    hits = dense.search(products, as_queries(spark, ["a"]), skip=0)
+    assert hits_by_query(hits) == {0: [(3, 1), (2, 0.707107), (1, 0)]}
 
 
 def test_an_unknown_model_type_is_refused(spark, odd):
@@ -80,6 +82,14 @@ def test_an_unknown_model_type_is_refused(spark, odd):
         search(odd.layout, as_queries(spark, ["boots"]), "BM25")
 
 
+def test_requests_for_an_unknown_model_are_reported_and_the_others_answered(spark, tmp_path, sportswear, compass):
+    asked = [(1, "shorts", "bm25"), (2, "north", "BERT"), (3, "north", "bert"), (3, "north", "bert"), (4, "red", None)]
+    requests = spark.createDataFrame(asked, "request_id bigint, query_text string, model_type string")
+    hits = answer_requests(requests.selectExpr("*", "1 AS top_n"), sportswear, compass, str(tmp_path))
+    assert dict(hits.select("request_id", "name").collect()) == {1: "running shorts and running socks", 2: "north-east"}
+    assert sorted(row.request_id for row in TableSet(spark, str(tmp_path)).read("unknown_models").collect()) == [3, 4]
+
+
 def test_the_saved_ranker_owes_nothing_to_held_out_grades(spark, tmp_path):
     def train(held_out_grade: float):
         features = {name: f"id * {step} % 7 / 7 AS {name}" for step, name in enumerate(ranker.FEATURES, start=1)}

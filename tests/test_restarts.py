@@ -6,7 +6,8 @@ from pathlib import Path
 
 from shelfrank.jobs import crawling, daily, embedding, indexing, loading, searching
 from shelfrank.operators import cleaning
-from shelfrank.plans import crawl_sql, lexical_sql, store_sql
+from shelfrank.operators.dense import encode_products
+from shelfrank.plans import lexical_sql, store_sql
 from shelfrank.sources.table_set import TableSet
 from tests.comparison import assert_equals_sql, assert_same_index, assert_same_rows
 from tests.odd_catalogue import product
@@ -33,7 +34,8 @@ def test_a_fetch_moves_only_the_cursors_it_crawled_and_reports_failures(spark, o
     path = odd.copy_categories()
     crawling.fetch_products(odd["product_pages"], path, odd.landing(), DAY, n_categories=3)
     moved = crawling.read_categories(spark, path).subtract(odd["categories"])
-    assert_same_rows(moved.select("category_id", "next_offset", "complete"), [(1, 106, True), (2, 50, False), (3, 240, False)])
+    cursors = moved.select("category_id", "next_offset", "complete")
+    assert_same_rows(cursors, [(1, 106, True), (2, 50, False), (3, 240, False)])
     assert counts(spark, path, "failed_requests", "category_id") == {2: 1}
     assert odd.landing().fetched(DAY).count() == 106 + 50 + 240
 
@@ -73,8 +75,9 @@ def test_loading_a_day_again_picks_up_late_files_and_doubles_nothing(spark, odd)
     deliver(DAY, "0.json", json.dumps([product(1, "second"), product(5, "late")]))
     loading.load_day(odd.landing(), DAY, odd.layout.store)
 
-    assert_same_rows(loading.read_products(spark, odd.layout.store).select("product_id", "name"), [(1, "first"), (5, "late")])
-    assert counts(spark, odd.layout.store, "rejected_json", "reason") == {"corrupt_file": 1, "bad_price": 1, "missing_id": 1}
+    store = odd.layout.store
+    assert_same_rows(loading.read_products(spark, store).select("product_id", "name"), [(1, "first"), (5, "late")])
+    assert counts(spark, store, "rejected_json", "reason") == {"corrupt_file": 1, "bad_price": 1, "missing_id": 1}
 
 
 def test_a_backfill_goes_on_with_the_days_that_are_not_loaded(spark, odd):
@@ -129,7 +132,20 @@ def test_an_index_that_is_added_to_renamed_and_compacted_equals_a_rebuild(spark,
     assert_same_index(indexing.load_index(spark, path), refreshed)
 
 
-def test_adding_the_same_vectors_twice_changes_nothing(odd):
-    odd.save_vectors()
-    landed = cleaning.first_versions(odd["landed_products"])
-    assert_same_rows(embedding.add_products(landed, odd.layout.vectors), embedding.add_products(landed, odd.layout.vectors))
+def test_renaming_there_and_back_restores_the_index_and_rewrites_nothing(spark, odd):
+    path = odd.save_index()
+    built = TableSet(spark, path).folders("postings")
+    for names in (cleaning.latest_versions(odd["landed_products"]), odd["products"]):
+        indexing.rename_products(names, path)
+    assert TableSet(spark, path).folders("postings")[:1] == built
+    assert_same_index(indexing.load_index(spark, path), odd["products"])
+    assert_equals_sql(searching.search(odd.layout, odd.queries()), odd.data_dir, lexical_sql.LEXICAL_HITS)
+
+
+def test_vectors_that_are_updated_twice_and_compacted_equal_a_rebuild(spark, odd):
+    encoder = odd.save_vectors().encoder
+    loading.refresh(odd["landed_products"], odd.copy_store())
+    rebuilt = encode_products(loading.read_products(spark, odd.layout.store), encoder).collect()
+    for job in (daily.update_search, daily.update_search, daily.compact):
+        job(spark, odd.layout)
+        assert_same_rows(embedding.read_vectors(spark, odd.layout.vectors).drop("generation"), rebuilt)

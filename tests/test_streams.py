@@ -2,12 +2,14 @@
 
 import json
 import os
+from functools import partial
 from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
-from shelfrank.jobs import crawling, indexing, loading
+from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators import cleaning
 from shelfrank.plans import crawl_sql, streams_sql
 from shelfrank.sources.table_set import TableSet
@@ -40,7 +42,7 @@ def run_roughly(spark, tmp_path):
 
 def test_categories_with_the_oldest_trees_arriving_last(spark, odd, run_roughly):
     path = odd.copy_categories()
-    run_roughly("category_trees", path, catalogue.sync_categories, lambda trees: sorted(trees, key=lambda t: t[1])[::-1])
+    run_roughly("category_trees", path, catalogue.sync_categories, partial(sorted, key=itemgetter(1), reverse=True))
     assert_equals_sql(crawling.read_categories(spark, path), odd.data_dir, crawl_sql.SYNCED_CATEGORIES)
 
 
@@ -60,7 +62,7 @@ def test_page_health(spark, odd, run_roughly):
 
 def test_index(spark, odd, run_roughly):
     path = odd.save_index()
-    run_roughly("landed_products", path, search.update_index, lambda records: sorted(records, key=lambda r: r[0]))
+    run_roughly("landed_products", path, search.update_index, partial(sorted, key=itemgetter(0)))
     added = cleaning.absent_products(odd["landed_products"], odd["products"]).select(*cleaning.STORE_COLUMNS)
     assert_same_index(indexing.load_index(spark, path), odd["products"].union(added))
 
@@ -68,15 +70,15 @@ def test_index(spark, odd, run_roughly):
 def test_vectors(spark, odd, run_roughly):
     odd.save_vectors()
     path = odd.layout.vectors
-    run_roughly("landed_products", path, search.update_vectors, lambda records: sorted(records, key=lambda r: r[0]))
-    vectors = TableSet(spark, path).read("vectors").select("product_id", "n_known", "embedding")
+    run_roughly("landed_products", path, search.update_vectors, partial(sorted, key=itemgetter(0)))
+    vectors = embedding.read_vectors(spark, path).select("product_id", "n_known", "embedding")
     assert_equals_sql(vectors, odd.data_dir, streams_sql.STREAMED_VECTORS)
 
 
 def test_requests(spark, odd, run_roughly):
     index_path, path = odd.save_index(), odd.layout.results
     run_roughly("search_requests", path, lambda requests, _: search.answer_requests(requests, index_path, path))
-    assert_equals_sql(TableSet(spark, path).read("hits").drop("name"), odd.data_dir, streams_sql.LEXICAL_REQUEST_HITS)
+    assert_equals_sql(search.read_hits(spark, path).drop("name"), odd.data_dir, streams_sql.LEXICAL_REQUEST_HITS)
 
 
 def test_term_demand(spark, odd, run_roughly):
@@ -86,8 +88,10 @@ def test_term_demand(spark, odd, run_roughly):
 
 
 def test_files_delivered_to_the_landing_area_are_picked_up(spark, odd):
-    for day, products in {"2024-03-02": [product(1, "first")], "2024-03-01": [product(1, "late"), product(2, "late")]}.items():
+    deliveries = {"2024-03-02": [product(1, "first")], "2024-03-01": [product(1, "late"), product(2, "late")]}
+    store = odd.layout.store
+    for day, products in deliveries.items():
         Path(odd.layout.landing, day).mkdir(parents=True)
         Path(odd.layout.landing, day, "products.json").write_text(json.dumps(products, indent=2))
-        catalogue.load_files(odd.landing().stream_files(), odd.layout.store).awaitTermination()
-    assert_same_rows(loading.read_products(spark, odd.layout.store).select("product_id", "name"), [(1, "first"), (2, "late")])
+        catalogue.load_files(odd.landing().stream_files(), store).awaitTermination()
+    assert_same_rows(loading.read_products(spark, store).select("product_id", "name"), [(1, "first"), (2, "late")])

@@ -57,7 +57,10 @@ def test_query_pieces_are_those_of_a_split(spark):
 
 @pytest.mark.parametrize(
     ("symmetric", "expected"),
-    [(False, {("the", 1, 6), ("boot", 2, 6), ("a", 1, 6), ("b", 1, 6), ("", 1, 6)}), (True, {("boot", 2, 3), ("a_b", 1, 3)})],
+    [
+        (False, {("the", 1, 6), ("boot", 2, 6), ("a", 1, 6), ("b", 1, 6), ("", 1, 6)}),
+        (True, {("boot", 2, 3), ("a_b", 1, 3)}),
+    ],
 )
 def test_queries_keep_stop_words_and_empty_pieces_unless_symmetric(spark, symmetric, expected):
     queries = spark.createDataFrame([("The boot, boots a_b!",), (None,)], "query_text string")
