@@ -71,16 +71,16 @@ def load_vectors(spark: SparkSession, path: str) -> ProductVectors:
     return ProductVectors(generations.live(tables, "vectors"), _encoder(tables))
 
 
-def apply_additions(tables: TableSet, products: DataFrame, encoder: Encoder) -> None:
+def apply_additions(tables: TableSet, products: DataFrame) -> None:
     """Encode and append those of the products, one row each, that have no vector yet, without committing."""
     absent = absent_from(products.select("product_id", "name"), generations.live(tables, "vectors"), "product_id")
-    tables.append("vectors", generations.following(tables, encode_products(absent, encoder)))
+    tables.append("vectors", generations.following(tables, encode_products(absent, _encoder(tables))))
 
 
 def add_products(products: DataFrame, path: str) -> None:
     """Add products to saved vectors. Those that have one are ignored, so a repeat changes nothing."""
     with changing(products.sparkSession, path) as tables:
-        apply_additions(tables, products, _encoder(tables))
+        apply_additions(tables, products)
 
 
 def rename_products(names: DataFrame, path: str) -> None:

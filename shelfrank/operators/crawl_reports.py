@@ -62,8 +62,8 @@ def unlanded_products(pages: DataFrame, files: DataFrame, records: DataFrame, pr
     )
 
 
-def distinct_products_by_day(records: DataFrame, log2_entries: int = 15) -> DataFrame:
-    """Estimate the distinct products landed on and up to each day, with a standard error near 0.6%.
+def distinct_products_by_day(records: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Estimate the distinct products landed on and up to each day, with a standard error near 0.8%.
 
     Each day is reduced to one theta sketch; the running union is a window over those few rows.
     """

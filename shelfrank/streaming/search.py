@@ -1,7 +1,5 @@
 """Streams that keep the index and the vectors current, answer requests, and track what is searched for."""
 
-from functools import lru_cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,10 +27,9 @@ def update_index(records: DataFrame, index_path: str, interval: str | None = Non
 
 def update_vectors(records: DataFrame, vectors_path: str, interval: str | None = None) -> StreamingQuery:
     """Add each product to the saved vectors when its first valid record with a name arrives."""
-    encoder_at = lru_cache(maxsize=1)(partial(embedding.open_encoder, records.sparkSession))
 
     def add(tables: TableSet, batch: DataFrame) -> None:
-        embedding.apply_additions(tables, first_versions(batch), encoder_at(tables.notes["encoder"]))
+        embedding.apply_additions(tables, first_versions(batch))
 
     named = records.select(*_NAMING_COLUMNS).where("name IS NOT NULL")
     return start_into(named, vectors_path, "vector_update", add, interval)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from shelfrank.jobs import crawling, embedding, indexing, loading
-from shelfrank.operators import cleaning
+from shelfrank.operators import cleaning, encoders
 from shelfrank.plans import crawl_sql, streams_sql
 from shelfrank.sources.table_set import TableSet
 from shelfrank.sources.tables import stream_table
@@ -67,7 +67,8 @@ def test_index(spark, odd, run_roughly):
     assert_same_index(indexing.load_index(spark, path), odd["products"].union(added))
 
 
-def test_vectors(spark, odd, run_roughly):
+def test_vectors_from_a_vocabulary_too_large_to_broadcast(spark, odd, run_roughly, monkeypatch):
+    monkeypatch.setattr(encoders, "MAX_BROADCAST_NUMBERS", 0)
     odd.save_vectors()
     path = odd.layout.vectors
     run_roughly("landed_products", path, search.update_vectors, partial(sorted, key=itemgetter(0)))
