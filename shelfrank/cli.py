@@ -16,6 +16,7 @@ from shelfrank.plans import combined, crawl, dense, index, lexical, reports, req
 from shelfrank.session import build_session
 from shelfrank.sources.landing import LandingArea
 from shelfrank.sources.layout import Layout
+from shelfrank.sources.table_set import TableSet
 from shelfrank.sources.tables import read_table
 from shelfrank.sources.workspace import scratch_space
 
@@ -36,7 +37,9 @@ _OPTIONS = {
 
 
 def adopt(spark: SparkSession, shop: Layout, data: str) -> None:
-    """Start a shop from existing tables of categories and products."""
+    """Start a new shop from existing tables of categories and products."""
+    if TableSet(spark, shop.store).exists:
+        raise SystemExit(f"{shop.store} already holds a store")
     crawling.create_crawl(read_table(spark, data, "categories"), shop.crawl)
     loading.create_store(read_table(spark, data, "products"), shop.store)
 

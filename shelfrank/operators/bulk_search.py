@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scoring import best_first, impact
 from shelfrank.operators.grouping import fingerprint, top_per_key
 from shelfrank.operators.index import SearchIndex, postings_of
-from shelfrank.operators.lexical import all_matches, best_of
+from shelfrank.operators.lexical import top_hits
 from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.sources.workspace import materialize
 
-# The tails of a text grow with the square of its length, so a longer one has all its matches scored instead.
+# The tails of a text grow with the square of its length, so a longer one is searched on its own instead.
 MAX_PROBED_LENGTH = 40
 
 
@@ -40,7 +40,7 @@ def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int, carry: Se
     long = batch.where(is_long)
     if long.terms.isEmpty():
         return hits
-    wanted = best_of(long, all_matches(long), max_depth).join(texts, "query_text").where("rank < depth")
+    wanted = top_hits(long, max_depth).join(texts, "query_text").where("rank < depth")
     return hits.union(wanted.join(index.documents, "product_id").select(*columns))
 
 

@@ -13,6 +13,8 @@ from shelfrank.operators.query_batch import QueryBatch
 
 # In long texts every term has a small share, so their scores are small and are compared more finely.
 LONG_TEXT_SCORE_DECIMALS = 9
+# Ruling out matches takes an extra pass over the postings, which does not pay off in a smaller index.
+MIN_POSTINGS_TO_PRUNE = 1_000_000
 
 
 def search(index: SearchIndex, queries: DataFrame, n: int = HITS, symmetric: bool = False) -> DataFrame:
@@ -24,18 +26,17 @@ def search(index: SearchIndex, queries: DataFrame, n: int = HITS, symmetric: boo
 
 
 def search_long_texts(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataFrame:
-    """Answer queries of many terms each. Hardly any match of theirs can be ruled out early, so all are scored."""
-    batch = QueryBatch.of(index, queries.select("query_id", "query_text"))
-    return best_of(batch, all_matches(batch), n, LONG_TEXT_SCORE_DECIMALS)
+    """Answer queries from an index of long texts. The hits come without their texts."""
+    return top_hits(QueryBatch.of(index, queries.select("query_id", "query_text")), n, LONG_TEXT_SCORE_DECIMALS)
 
 
 def filtered_search(index: SearchIndex, queries: DataFrame, products: DataFrame, n: int = HITS) -> DataFrame:
     """Rank only the products that pass a query's ``colour`` and ``max_price``. A null filter passes all."""
     colour = normal_label(F.col("colour"))
     batch = QueryBatch.of(index, queries.select("query_id", "query_text", colour.alias("wanted"), "max_price"))
-    matches = all_matches(batch, products.select("product_id", colour.alias("colour"), "price"))
+    matches = _all_matches(batch, products.select("product_id", colour.alias("colour"), "price"))
     passing = matches.where("wanted IS NULL OR colour = wanted").where("max_price IS NULL OR price <= max_price")
-    return best_of(batch, passing, n)
+    return _best_of(batch, passing, n)
 
 
 def facet_counts(index: SearchIndex, queries: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def facet_counts(index: SearchIndex, queries: DataFrame, products: DataFrame) ->
     facets = {"brand": "brand_name", "colour": "colour"}
     labels = (normal_label(F.col(column)).alias(facet) for facet, column in facets.items())
     return (
-        all_matches(QueryBatch.of(index, queries.select("query_id", "query_text")))
+        _all_matches(QueryBatch.of(index, queries.select("query_id", "query_text")))
         .select("product_id", "query_id")
         .distinct()
         .join(products.select("product_id", "is_selling_fast", *labels), "product_id")
@@ -71,20 +72,23 @@ def explain_hits(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataF
     )
 
 
-def top_hits(batch: QueryBatch, n: int = HITS) -> DataFrame:
+def top_hits(batch: QueryBatch, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
     """The exact ``n`` best products of each query; ``rank`` counts from 0.
 
-    A product that would miss the bar even if it held all the query's terms is dropped inside the join, so only
-    a small part of the matches is shuffled and sorted.
+    Each query has a bar, a score that its ``n`` best are known to reach. A product that would miss it even if it
+    held all the query's terms is dropped inside the join, and only the few that do reach it are sorted.
     """
     index = batch.index
+    if index.corpus.n_postings < MIN_POSTINGS_TO_PRUNE:
+        return _best_of(batch, _all_matches(batch), n, decimals)
     total_weight = F.sum("weight").over(Window.partitionBy(batch.key)).alias("total_weight")
     terms = batch.terms_with_bar(n).select(batch.key, "term", "weight", "bar", total_weight)
     matches = index.join_on_term(index.postings, Lookup(terms, "term", batch.n_terms))
-    return best_of(batch, matches.where(F.col("total_weight") * index.peak_impact() >= F.col("bar")), n)
+    promising = matches.where(F.col("total_weight") * index.peak_impact() >= F.col("bar"))
+    return _ranked(batch, _summed(batch, promising, "bar").where("score >= bar"), n, decimals)
 
 
-def all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> DataFrame:
+def _all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> DataFrame:
     """One row per query, product and shared term, with any ``attributes`` of the product.
 
     The postings are brought together by product before the join multiplies them, so that grouping the matches
@@ -99,9 +103,16 @@ def all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> DataF
     return batch.index.join_on_term(postings, weights)
 
 
-def best_of(batch: QueryBatch, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
+def _best_of(batch: QueryBatch, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
     """Sum matches into scores, and keep the ``n`` best products of each query."""
+    return _ranked(batch, _summed(batch, matches), n, decimals)
+
+
+def _summed(batch: QueryBatch, matches: DataFrame, *carry: str) -> DataFrame:
     score = F.sum(F.col("weight") * batch.index.posting_impact()).alias("score")
-    scores = matches.groupBy(batch.key, "product_id").agg(score)
+    return matches.groupBy(batch.key, "product_id", *carry).agg(score)
+
+
+def _ranked(batch: QueryBatch, scores: DataFrame, n: int, decimals: int) -> DataFrame:
     best = top_per_key(scores, [batch.key], best_first(decimals=decimals), n)
     return best.select(batch.key, "rank", "product_id", "score")

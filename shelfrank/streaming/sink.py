@@ -1,15 +1,22 @@
 """Applying the micro-batches of a stream to saved tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.sources.table_set import TableSet
 from shelfrank.sources.workspace import scratch_space
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may come arbitrarily late, so the ids seen never expire. They must not live on the heap, and a batch
+# should upload only the ids that it adds.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_into(
@@ -38,12 +45,18 @@ def start_into(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    writer = writer.option("checkpointLocation", f"{path}/streams/{name}")
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # Rows may come arbitrarily late, so the ids seen never expire and must not live on the heap.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    with _unless_set(spark, _STATE_DEFAULTS):
+        return writer.option("checkpointLocation", f"{path}/streams/{name}").start()
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply within the block those settings that the session leaves open. A stream copies them when it starts."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
     try:
-        return writer.start()
+        yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for setting in unset:
+            spark.conf.unset(setting)

@@ -29,6 +29,13 @@ def test_from_the_first_crawl_to_a_search(odd_dir, tmp_path, capsys):
     assert hits[-1][-1] == "red t-shirt"
 
 
+def test_an_existing_shop_is_not_adopted_over(odd_dir, tmp_path):
+    arguments = ["adopt", "--shop", str(tmp_path), "--data", odd_dir]
+    main(arguments)
+    with pytest.raises(SystemExit, match="already holds a store"):
+        main(arguments)
+
+
 def test_a_ready_made_query_is_saved(spark, odd_dir, tmp_path):
     output = str(tmp_path / "summary")
     main(["query", "--name", "catalogue_summary", "--data", odd_dir, "--output", output])

@@ -6,8 +6,8 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.jobs import crawling, embedding, searching
-from shelfrank.operators import encoders, lookup, nearest, query_batch, vector_index
+from shelfrank.jobs import embedding, searching
+from shelfrank.operators import vector_index
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.dense import non_zero
 from shelfrank.operators.index import postings_of, term_map_parts, whole_term_maps
@@ -16,23 +16,24 @@ from shelfrank.plans.inputs import Inputs
 from tests.comparison import assert_equals_sql
 from tests.test_queries_against_sql import STATEMENTS
 
-LOWERED_LIMITS = [
-    (crawling, "MAX_PUSHED_CATEGORIES", 0),
-    (encoders, "MAX_BROADCAST_NUMBERS", 0),
-    (lookup, "MAX_BROADCAST_BYTES", 0),
-    (lookup, "MAX_BROADCAST_ROWS", 0),
-    (lookup, "ROWS_PER_SLICE", 4),
-    (nearest, "MAX_BROADCAST_QUERIES", 0),
-    (nearest, "ROWS_PER_TILE", 5),
-    (query_batch, "MAX_PUSHED_TERMS", 0),
-]
+LOWERED_LIMITS = {
+    "jobs.crawling.MAX_PUSHED_CATEGORIES": 0,
+    "operators.encoders.MAX_BROADCAST_NUMBERS": 0,
+    "operators.lexical.MIN_POSTINGS_TO_PRUNE": 0,
+    "operators.lookup.MAX_BROADCAST_BYTES": 0,
+    "operators.lookup.MAX_BROADCAST_ROWS": 0,
+    "operators.lookup.ROWS_PER_SLICE": 4,
+    "operators.nearest.MAX_BROADCAST_QUERIES": 0,
+    "operators.nearest.ROWS_PER_TILE": 5,
+    "operators.query_batch.MAX_PUSHED_TERMS": 0,
+}
 CRAMPED_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 @pytest.fixture
 def nothing_fits(spark, monkeypatch):
-    for module, limit, value in LOWERED_LIMITS:
-        monkeypatch.setattr(module, limit, value)
+    for limit, value in LOWERED_LIMITS.items():
+        monkeypatch.setattr(f"shelfrank.{limit}", value)
     for setting, value in CRAMPED_SETTINGS.items():
         spark.conf.set(setting, value)
     yield
@@ -76,6 +77,12 @@ def test_salted_joins_and_tiles_give_the_same_results(spark, odd_dir, query):
     assert_equals_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", [lexical.bm25_search, combined.hybrid_search], ids=lambda query: query.__name__)
+def test_ruling_out_matches_loses_no_hit(spark, data_dir, monkeypatch, query):
+    monkeypatch.setattr("shelfrank.operators.lexical.MIN_POSTINGS_TO_PRUNE", 0)
+    assert_equals_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+
+
 @pytest.mark.usefixtures("nothing_fits")
 def test_long_chains_are_connected_across_batches(spark):
     nodes = random.Random(1).sample(range(1_000), 120)
