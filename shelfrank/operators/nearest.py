@@ -128,7 +128,9 @@ def _tile(queries: DataFrame, products: DataFrame, carry: Sequence[str], schema:
     tile = ["cell", "block", "shard"]
     # Both sides may stem from one table; naming the columns afresh lets Spark tell them apart.
     tiles = blocks.groupBy(*tile).cogroup(shards.toDF(*shards.columns).groupBy(*tile))
-    return tiles.applyInArrow(lambda block, shard: _best_in_tile(block, shard, carry), schema)
+    candidates = tiles.applyInArrow(lambda block, shard: _best_in_tile(block, shard, carry), schema)
+    # A task seldom holds two tiles of one query, so ranking again before the shuffle would remove next to nothing.
+    return candidates.repartition("query_id")
 
 
 def _merge(candidates: DataFrame, n: int) -> DataFrame:

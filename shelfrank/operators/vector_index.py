@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import best_matches, to_lists, to_matrix
+from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.nearest import nearest, nearest_in_cells, neighbours
 from shelfrank.sources.workspace import materialize
 
@@ -57,11 +58,12 @@ class VectorIndex:
         """
         products = self.levels[-1]
         visits = materialize(VectorIndex(self.levels[:-1])._visits(queries, probes, probes))
-        hits = materialize(nearest_in_cells(visits.withColumn("cell", F.explode("cells")), products, n))
-        short = visits.join(hits.where(F.col("rank") == n - 1), "query_id", "left_anti")
+        short = _short_of_candidates(visits, products, n)
+        in_cells = visits.withColumn("cell", F.explode("cells"))
         if short.isEmpty():
-            return hits
-        return hits.join(short, "query_id", "left_anti").unionByName(nearest(short, products, n))
+            return nearest_in_cells(in_cells, products, n)
+        hits = nearest_in_cells(in_cells.join(short, "query_id", "left_anti"), products, n)
+        return hits.unionByName(nearest(visits.join(short, "query_id"), products, n))
 
     def _visits(self, queries: DataFrame, n: int, probes: int) -> DataFrame:
         """Add to each query as ``cells`` the ids of its ``n`` nearest rows on the last level."""
@@ -77,6 +79,14 @@ def similar_products(products: DataFrame, n: int, probes: int = PRODUCT_PROBES)
     return neighbours(products, n, lambda asked, among, depth: VectorIndex.build(among).search(asked, depth, probes))
 
 
+def _short_of_candidates(visits: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """The ids of the queries whose ``cells`` together hold fewer than ``n`` products."""
+    sizes = Lookup(products.groupBy("cell").count(), "cell")
+    visited = sizes.join(visits.select("query_id", F.explode("cells").alias("cell")), "query_id", "left")
+    found = visited.groupBy("query_id").agg(F.sum("count").alias("candidates"))
+    return found.where(F.coalesce("candidates", F.lit(0)) < n).select("query_id")
+
+
 def _distinct_vectors(products: DataFrame) -> DataFrame:
     return products.groupBy("embedding").agg(F.min("product_id").alias("product_id"))
 
