@@ -19,7 +19,7 @@ from shelfrank.functions.porter import stem
 # '_' stays inside an indexed word but separates the words of a query and of an encoder's input.
 INDEX_WORD = "[a-z0-9_]+"
 PLAIN_WORD = "[a-z0-9]+"
-# What splitting at everything else would give: the words, and an empty piece at each end that is not a word's.
+# The words, plus an empty piece where the text starts or ends with a separator. A split gives the same, more slowly.
 QUERY_PIECE = r"[a-z0-9]+|\A|(?<![a-z0-9])\z"
 
 _STEMS_REMEMBERED_PER_TASK = 500_000

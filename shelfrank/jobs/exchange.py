@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.jobs.indexing import save_index
 from shelfrank.operators.analysis import Analyzer
-from shelfrank.operators.index import SearchIndex, term_map_parts
+from shelfrank.operators.index import SearchIndex
+from shelfrank.operators.term_maps import term_map_parts
 from shelfrank.session import run_together
 
 _TERM_MAP_JSON = "term string, part bigint, n_parts bigint, documents map<string, bigint>"

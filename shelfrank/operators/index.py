@@ -19,7 +19,6 @@ from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
 POSTING_COLUMNS = ["term", "product_id", "tf", "doc_len"]
-POSTINGS_PER_MAP = 100_000
 
 
 @dataclass(frozen=True)
@@ -185,23 +184,3 @@ def posting_changes(renamed: DataFrame) -> DataFrame:
     compared = F.explode(F.map_zip_with("old.term_counts", "term_counts", both_counts)).alias("term", "counts")
     changes = renamed.select("product_id", compared).select("product_id", "term", "counts.*")
     return changes.where(F.col("old_tf") != F.col("new_tf"))
-
-
-def term_map_parts(index: SearchIndex, postings_per_map: int = POSTINGS_PER_MAP) -> DataFrame:
-    """Per term, a map from product id (as text) to count. A common term gets ``n_parts`` maps of bounded size."""
-    n_parts = F.ceil(F.col("df") / postings_per_map).alias("n_parts")
-    postings = index.join_on_term(index.postings, Lookup(index.terms.select("term", n_parts), "term"))
-    entry = F.struct(F.col("product_id").cast("string"), "tf")
-    part = F.pmod(F.xxhash64("product_id"), "n_parts").alias("part")
-    return postings.groupBy("term", part, "n_parts").agg(F.map_from_entries(F.collect_list(entry)).alias("documents"))
-
-
-def whole_term_maps(parts: DataFrame) -> DataFrame:
-    """Put the parts of each term's map together, for consumers that need a term's postings in one value.
-
-    A row then grows with the term's document frequency; ranking never uses this form.
-    """
-    merged = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("documents"))))
-    common = parts.where("n_parts > 1").groupBy("term").agg(merged.alias("documents"))
-    maps = parts.where("n_parts = 1").select("term", "documents").union(common)
-    return maps.withColumn("df", F.size("documents").cast("bigint"))

@@ -42,6 +42,7 @@ class VectorIndex:
         products = products.select("product_id", "embedding")
         size = products.count()
         cell_size = min(2 * math.isqrt(size) + 1, MAX_MEAN_CELL_SIZE)
+        # A repeatable lot between 0 and 1. Hashing the size too makes each level's draw independent of the others.
         lot = F.xxhash64("product_id", F.lit(size)) / 2.0**64 + 0.5
         if size <= MAX_TOP_LEADERS * cell_size:
             above = cls([save(_distinct_vectors(products.orderBy(lot).limit(math.ceil(size / cell_size))))])

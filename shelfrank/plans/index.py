@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.scoring import idf
 from shelfrank.jobs import exchange, indexing
 from shelfrank.operators import analysis, cleaning
-from shelfrank.operators.index import POSTING_COLUMNS, corpus_report, weighted_postings, whole_term_maps
+from shelfrank.operators.index import POSTING_COLUMNS, corpus_report, weighted_postings
+from shelfrank.operators.term_maps import whole_term_maps
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.table_set import save_table
 

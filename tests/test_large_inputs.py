@@ -10,7 +10,8 @@ from shelfrank.jobs import embedding, searching
 from shelfrank.operators import vector_index
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.dense import non_zero
-from shelfrank.operators.index import postings_of, term_map_parts, whole_term_maps
+from shelfrank.operators.index import postings_of
+from shelfrank.operators.term_maps import term_map_parts, whole_term_maps
 from shelfrank.plans import combined, crawl, dense, index, index_sql, lexical, reports, request_log, store
 from shelfrank.plans.inputs import Inputs
 from tests.comparison import assert_equals_sql
