@@ -1,5 +1,8 @@
 """Every query with an exact result must equal its brute-force DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from shelfrank.plans import (
@@ -92,33 +95,35 @@ STATEMENTS = {
     streams.stream_term_demand: streams_sql.DAILY_TERM_DEMAND,
 }
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+ON_AN_EMPTY_SHOP = [
+    crawl.category_bootstrap,
+    crawl.crawl_to_completion,
+    store.daily_ingest,
+    store.backfill_landed_days,
+    index.corpus_stats,
+    lexical.bm25_parameter_sweep,
+    request_log.search_dispatch,
+    combined.ranker_agreement,
+    streams.stream_term_demand,
+]
+CASES = [*product(["sample", "odd"], STATEMENTS), *product(["empty"], ON_AN_EMPTY_SHOP)]
+CASES_AT_A_TIME = 5
 
 
-@every_query
-def test_on_the_sample_catalogue(spark, data_dir, query):
-    assert_equals_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """Run the selected cases several at a time, since one alone leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(tables, query):
+        assert_equals_sql(query(spark, folders[tables]), folders[tables], STATEMENTS[query])
 
-@every_query
-def test_on_odd_rows(spark, odd_dir, query):
-    assert_equals_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(CASES_AT_A_TIME)
+    yield {(case["tables"], case["query"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        crawl.category_bootstrap,
-        crawl.crawl_to_completion,
-        store.daily_ingest,
-        store.backfill_landed_days,
-        index.corpus_stats,
-        lexical.bm25_parameter_sweep,
-        request_log.search_dispatch,
-        combined.ranker_agreement,
-        streams.stream_term_demand,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_on_an_empty_shop(spark, empty_dir, query):
-    assert_equals_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+@pytest.mark.parametrize(("tables", "query"), CASES)
+def test_a_query_equals_its_sql(comparisons, tables, query):
+    comparisons[tables, query].result()
