@@ -1,9 +1,10 @@
-"""Connected components by alternating star contractions.
+"""Connected components by union-find within tasks of bounded size and star contractions between them.
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is a minimum per node
 and a skew-proof join, so no neighbourhood is ever gathered, and long chains shrink geometrically.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.lookup import Lookup
-from shelfrank.sources.workspace import materialize
+from shelfrank.sources.workspace import materialize, materialize_measured
+
+EDGES_PER_TASK = 1_000_000
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,20 +23,21 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns, the integer ends of an undirected link.
     """
-    edges = _shortened(links.toDF("a", "b").where("a != b"))
-    while not _are_stars(edges):
-        edges = _shortened(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
-
-
-def _shortened(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_stars_within_batches, "high bigint, low bigint").distinct())
-
-
-def _stars_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node straight to the lowest that its batch connects it with, which saves steps over all edges."""
-    for batch in batches:
-        nodes, ends = np.unique(np.array(batch.columns, np.int64), return_inverse=True)
+    edges = links.toDF("a", "b").where("a != b")
+    while True:
+        edges, n_edges, _ = materialize_measured(edges)
+        n_tasks = max(1, math.ceil(n_edges / EDGES_PER_TASK))
+        stars = edges.repartition(n_tasks).mapInArrow(_stars_within_task, "high bigint, low bigint")
+        edges = materialize(stars if n_tasks == 1 else stars.distinct())
+        if n_tasks == 1 or _are_stars(edges):
+            return edges.toDF("node", "root")
+        edges = _small_star(_large_star(edges))
+
+
+def _stars_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over a task's edges: link each node straight to the lowest that they connect it with."""
+    if edges := [np.array(batch.columns, np.int64) for batch in batches]:
+        nodes, ends = np.unique(np.hstack(edges), return_inverse=True)
         root = np.arange(len(nodes))
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))

@@ -3,37 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.sources.files import Folder
-from shelfrank.sources.workspace import materialize, new_folder
+from shelfrank.functions.sizes import has_fixed_width
+from shelfrank.sources.workspace import materialize_measured
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_ROWS = 500_000
+# In memory, not on disk, where repetitive rows may be a thousand times smaller.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_SLICE = 200_000
-MAX_SLICES = 10_000
-# Only this many of the largest keys are dealt out, which bounds their broadcast. Any other key holds less
-# than one part in MAX_HOT_KEYS of the rows and is joined as it is.
-MAX_HOT_KEYS = 10_000
+_BYTES_PER_FIXED_COLUMN = 16
 
 
 class Lookup:
     """The lighter side of a join, whose size is a fact and not an estimate.
 
-    The rows are staged and measured, unless the caller can prove that they are few by giving ``max_rows``.
+    The rows are staged and measured, unless the caller proves that they are small: by ``max_rows``, and where a
+    column varies in width also by ``max_bytes``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None):
+    def __init__(self, rows: DataFrame, key: str, max_rows: int | None = None, max_bytes: int | None = None):
         self.key = key
-        if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS:
-            self.rows, self.is_small = rows, True
-        else:
-            path = new_folder(rows.sparkSession, "lookup")
-            self.rows = materialize(rows, path)
-            self.is_small = Folder(rows.sparkSession, path).size_in_bytes() <= MAX_BROADCAST_BYTES
+        if max_rows is not None and max_bytes is None and has_fixed_width(rows.schema):
+            max_bytes = max_rows * len(rows.columns) * _BYTES_PER_FIXED_COLUMN
+        if max_rows is None or max_bytes is None or not _fits(max_rows, max_bytes):
+            rows, max_rows, max_bytes = materialize_measured(rows)
+        self.rows, self.max_rows, self.is_small = rows, max_rows, _fits(max_rows, max_bytes)
 
     def hinted(self) -> DataFrame:
         """These rows, marked for broadcast if they are small. For joins whose other side has no hot keys."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
 
     def join(self, many: DataFrame, spread_by: str, how: str = "inner", sizes: DataFrame | None = None) -> DataFrame:
         """Join ``many`` (inner or left) to these rows: by broadcast if they are small, else with salted keys.
@@ -43,16 +41,9 @@ class Lookup:
         that is already known.
         """
         if self.is_small:
-            return many.join(F.broadcast(self.rows), self.key, how)
-        hot = self._hot_keys(many.groupBy(self.key).count() if sizes is None else sizes)
-
-        def with_slice(rows: DataFrame, number: Column) -> DataFrame:
-            return rows.join(F.broadcast(hot), self.key, "left").withColumn("_slice", number).drop("_slices")
-
-        n_slices = F.coalesce("_slices", F.lit(1))
-        dealt = with_slice(many, F.pmod(F.xxhash64(spread_by), n_slices))
-        repeated = with_slice(self.rows, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return dealt.join(repeated, [self.key, "_slice"], how).drop("_slice")
+            return many.join(self.hinted(), self.key, how)
+        sizes = many.groupBy(self.key).count() if sizes is None else sizes
+        return self._salted_join(many, spread_by, how, sizes, ROWS_PER_SLICE)
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """Thin out a table before it is joined to these rows, so that a small batch never shuffles a large table.
@@ -61,13 +52,34 @@ class Lookup:
         """
         return table.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi") if self.is_small else table
 
-    def _hot_keys(self, sizes: DataFrame) -> DataFrame:
-        largest = sizes.where(F.col("count") > ROWS_PER_SLICE).orderBy(F.desc("count"), self.key).limit(MAX_HOT_KEYS)
-        slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(MAX_SLICES))
-        return materialize(largest.select(self.key, slices.alias("_slices")))
+    def _salted_join(self, many: DataFrame, spread_by: str, how: str, sizes: DataFrame, slice_rows: int) -> DataFrame:
+        """Every key of more than ``slice_rows`` rows is split.
+
+        When those keys are themselves too many to broadcast, their slice counts reach ``many`` through a salted
+        join with larger slices, which has fewer hot keys.
+        """
+        slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
+        hot = Lookup(sizes.where(F.col("count") > slice_rows).select(self.key, slices), self.key)
+        if hot.is_small:
+            counted = many.join(hot.hinted(), self.key, "left")
+        else:
+            counted = hot._salted_join(many, spread_by, "left", sizes, 16 * slice_rows)
+
+        def with_slice(rows: DataFrame, number: Column) -> DataFrame:
+            return rows.withColumn("_slice", number).drop("_n_slices")
+
+        n_slices = F.coalesce("_n_slices", F.lit(1))
+        dealt = with_slice(counted.withColumnRenamed("_slices", "_n_slices"), F.pmod(F.xxhash64(spread_by), n_slices))
+        own = self.rows.join(hot.hinted().withColumnRenamed("_slices", "_n_slices"), self.key, "left")
+        repeated = with_slice(own, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        return dealt.join(repeated.hint("merge"), [self.key, "_slice"], how).drop("_slice")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The rows of a batch whose key a much larger table lacks. For a small batch the table is only scanned."""
     staged = Lookup(batch, key)
     return staged.rows.join(staged.narrow(table.select(key)), key, "left_anti")
+
+
+def _fits(n_rows: int, n_bytes: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES

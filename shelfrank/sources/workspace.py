@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from shelfrank.functions.sizes import row_bytes
 from shelfrank.sources.files import Folder
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -62,6 +64,13 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int, int]:
+    """Stage a frame, and also return its number of rows and the bytes that they take in memory."""
+    size = Observation()
+    staged = materialize(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes(frame.schema)).alias("bytes")))
+    return staged, size.get["rows"], size.get["bytes"] or 0
+
+
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
     """Return all rows if there are at most ``max_rows``, else None so that the caller can go another way."""
     rows = frame.limit(max_rows + 1).toArrow()
