@@ -18,22 +18,21 @@ class Sigmoid:
         return 0.5 + 0.5 * np.tanh((self.slope * np.asarray(evidence, float) + self.intercept) / 2)
 
     @classmethod
-    def fit(cls, evidence: np.ndarray, positive: np.ndarray, counts: np.ndarray | None = None) -> Self:
+    def fit(cls, evidence: np.ndarray, positive: np.ndarray) -> Self:
         """Platt scaling (1999), whose softened targets keep the slope finite when the classes do not overlap."""
-        counts = np.ones(len(evidence)) if counts is None else counts
-        n_positive, n_negative = counts[positive].sum(), counts[~positive].sum()
+        n_positive, n_negative = positive.sum(), (~positive).sum()
         targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
         inputs = np.column_stack([evidence, np.ones(len(evidence))])
 
         def loss(parameters: np.ndarray) -> float:
             logits = inputs @ parameters
-            return counts @ (np.logaddexp(0, logits) - targets * logits)
+            return np.sum(np.logaddexp(0, logits) - targets * logits)
 
         parameters = np.zeros(2)
         for _ in range(_NEWTON_STEPS):
             fitted = cls(*parameters)(evidence)
-            curvature = (inputs.T * (counts * fitted * (1 - fitted))) @ inputs
-            step = np.linalg.pinv(curvature) @ (inputs.T @ (counts * (targets - fitted)))
+            curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs
+            step = np.linalg.pinv(curvature) @ (inputs.T @ (targets - fitted))
             trials, current = (parameters + step / 2**n for n in range(_HALVINGS)), loss(parameters)
             better = next((trial for trial in trials if loss(trial) < current - 1e-9), None)
             if better is None:

@@ -61,16 +61,20 @@ def packed(rows: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": parts[bounds[:-1]].astype(np.int32), "parcel": pa.array(contents, pa.binary())})
 
 
+def unpacked(batches: Batches) -> pa.RecordBatch | None:
+    """The rows of all the parcels, or None if there is no parcel."""
+    contents = [opened(parcel) for batch in batches for parcel in batch["parcel"]]
+    return pa.concat_batches(contents) if contents else None
+
+
 def per_part(parcels: DataFrame, n_parts: int, work: Callable[[pa.RecordBatch], Batches], schema: str) -> DataFrame:
     """Deliver the parcels, and run ``work`` once on all the rows of each partition."""
 
-    def unpack(batches: Batches) -> Batches:
-        if contents := [opened(parcel) for batch in batches for parcel in batch["parcel"]]:
-            rows = pa.concat_batches(contents)
-            contents.clear()
+    def deliver(batches: Batches) -> Batches:
+        if rows := unpacked(batches):
             yield from work(rows)
 
-    return parcels.repartitionById(n_parts, "part").mapInArrow(unpack, schema)
+    return parcels.repartitionById(n_parts, "part").mapInArrow(deliver, schema)
 
 
 def with_repeated_key(

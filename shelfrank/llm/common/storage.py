@@ -1,8 +1,14 @@
 """Files on shared storage, as Python tasks reach them."""
 
+import mmap
 import os
+import posixpath
+import shutil
+import tempfile
+import uuid
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -14,3 +20,24 @@ def file_system(location: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + location.removeprefix("file:").strip("/")
     return fs.FileSystem.from_uri("s3" + location.removeprefix(scheme) if scheme in ("s3a", "s3n") else location)
+
+
+def save_batch(location: str, rows: pa.RecordBatch) -> None:
+    """Write an Arrow file that readers see whole or not at all. A repeated task writes the same file again."""
+    files, path = file_system(location)
+    files.create_dir(posixpath.dirname(path))
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    with files.open_output_stream(draft) as file, pa.ipc.new_file(file, rows.schema) as writer:
+        writer.write_batch(rows)
+    files.move(draft, path)
+
+
+def mapped_batch(location: str) -> pa.RecordBatch:
+    """Memory-map an Arrow file: in place on a mounted file system, else from a nameless copy on the task's disk."""
+    files, path = file_system(location)
+    if isinstance(files, fs.LocalFileSystem):
+        return pa.ipc.open_file(pa.memory_map(path)).get_batch(0)
+    with files.open_input_stream(path) as remote, tempfile.TemporaryFile() as copy:
+        shutil.copyfileobj(remote, copy)
+        copy.flush()
+        return pa.ipc.open_file(pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))).get_batch(0)

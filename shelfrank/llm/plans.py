@@ -1,11 +1,14 @@
 """Ready-made queries that apply each corpus operator to a whole table of the data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import language_id, mixing, neighbours
+from shelfrank.llm import decontamination, language_id, mixing, neighbours, toxicity
 from shelfrank.llm.common.documents import in_fold
 from shelfrank.llm.common.tables import read_corpus_table
+from shelfrank.llm.dedup import near_duplicates, paragraphs, repeats
+from shelfrank.llm.dedup.spans import cut_spans
+from shelfrank.llm.lm.model import score_documents, train_ngram_model
 from shelfrank.llm.warc import pages
 from shelfrank.sources.workspace import new_folder
 
@@ -27,6 +30,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles are at least 75% alike, and keep the first of each group."""
+    return near_duplicates.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the labels of a fifth of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = toxicity.train_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their target weights, and count the tokens that the mix takes from each document."""
     return mixing.mix_sources(read_corpus_table(spark, data_dir, "documents")).usage()
@@ -36,3 +52,55 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the five nearest to each whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return neighbours.ProjectedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that has not seen a seventh of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
+    model = train_ngram_model(documents.where(~held_out), new_folder(spark, "ngram-model"))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the paragraphs and passages that an earlier place in the corpus already has."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cut = cut_spans(documents.select("doc_id", "text"), paragraphs.repeated_passages(documents))
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    return cut.select(*_cut_summary(), (F.col("n_removed") > 0).alias("has_repeat"), text.alias("text"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document whether it gives away benchmark items, how many, and which it overlaps most."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    matches = decontamination.benchmark_matches(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    leaks = matches.where("contaminated").groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.min_by("item_id", F.struct(-F.col("overlap"), "item_id")).alias("item_id"),
+        F.max("overlap").alias("overlap"),
+    )
+    judged = documents.select("doc_id").join(leaks, "doc_id", "left").fillna(0, ["n_items", "overlap"])
+    return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "overlap")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every string of 200 bytes that occurs more than once, and digest what is left of each document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    cut = cut_spans(documents.select("doc_id", "text"), repeats.repeated_spans(documents))
+    return cut.select(*_cut_summary(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _cut_summary() -> list[Column]:
+    return [
+        F.col("doc_id"),
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        F.col("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+    ]
