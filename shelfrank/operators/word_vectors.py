@@ -1,93 +1,111 @@
 """Learning word vectors from product names, by counting.
 
-A word is described by the positive pointwise mutual information (PPMI) between it and the frequent words that
-stand near it, reduced to a few dimensions. Levy and Goldberg (2014) show that this is what skip-gram training
-approximates. Unlike that training it is plain grouping and joining: it uses every core, keeps no vocabulary on
-one machine, and gives the same vectors on every run.
+A word is described by the positive pointwise mutual information (PPMI) between it and all the words that stand near
+it, reduced to a few dimensions. Levy and Goldberg (2014) show that this is what skip-gram training approximates.
+Unlike that training it is plain grouping and joining: it uses every core and keeps no vocabulary on one machine.
+
+The reduction is subspace iteration on the long table of word pairs. Each multiplication is a join and a sum, and only
+a Gram matrix of a few dozen rows is ever collected.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.matrices import to_lists, unit_rows
+from shelfrank.functions.matrices import to_lists, to_matrix
 from shelfrank.functions.text import plain_words
-from shelfrank.functions.vectors import add_scaled, unit, vector_sum
+from shelfrank.functions.vectors import length, unit, vector_sum
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.encoders import DIMENSIONS
+from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
 MIN_OCCURRENCES = 5
 WINDOW = 5
-# Only this many of the most frequent words serve as contexts. That bounds the broadcast of the contexts, the
-# rows per word, and the matrix whose main directions are found on one machine.
-CONTEXT_WORDS = 768
 CONTEXT_SMOOTHING = 0.75
-# Contexts alone cannot tell apart words that fill the same slot, such as two colours. So each word also gets a
-# direction of its own, made from its hash, with this weight beside the learned one.
-OWN_DIRECTION_WEIGHT = 0.6
+ITERATIONS = 2
+# Iterating on a few more dimensions than are wanted makes the wanted ones converge sooner.
+_SPARE_DIMENSIONS = 8
 
 
 def learn_word_vectors(
-    products: DataFrame, analyzer: Analyzer, dimensions: int = DIMENSIONS, min_occurrences: int = MIN_OCCURRENCES
+    products: DataFrame,
+    analyzer: Analyzer,
+    dimensions: int = DIMENSIONS,
+    min_occurrences: int = MIN_OCCURRENCES,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
-    """One row of ``token``, ``n_occurrences`` and unit ``embedding`` per sufficiently frequent word of the names."""
+    """One row of ``token``, ``n_occurrences`` and unit ``embedding`` per sufficiently frequent word of the names.
+
+    Nothing can be learned about a word that never has a neighbour, so its direction is made from its hash.
+    """
     sentences = materialize(analyzer.split(products, "name", plain_words).select("kept"))
     words = sentences.select(F.explode("kept").alias("token"))
-    counts = words.groupBy("token").agg(F.count("*").alias("n_occurrences"))
-    vocabulary = materialize(counts.where(F.col("n_occurrences") >= min_occurrences))
-    contexts = vocabulary.orderBy(F.desc("n_occurrences"), "token").limit(CONTEXT_WORDS).toArrow()
-
-    associations = materialize(_associations(sentences, vocabulary, contexts))
-    directions = _main_directions(associations, contexts["token"].to_pylist(), dimensions)
-    projections = (
-        associations.join(F.broadcast(directions), "context")
-        .groupBy("token")
-        .agg(vector_sum("direction", dimensions, weight="ppmi").alias("projection"))
-    )
-    own = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("token", i) / 2.0**63)
-    learned = F.coalesce("projection", F.array_repeat(F.lit(0.0), dimensions))
-    return (
-        vocabulary.join(projections, "token", "left")
-        .withColumn("vector", add_scaled(unit(learned), unit(own), OWN_DIRECTION_WEIGHT))
-        .select("token", "n_occurrences", unit(F.col("vector")).alias("embedding"))
-    )
+    counts = materialize(words.groupBy("token").agg(F.count("*").alias("n_occurrences")))
+    vocabulary = counts.where(F.col("n_occurrences") >= min_occurrences)
+    associations = materialize(_associations(sentences, counts, vocabulary))
 
+    width = dimensions + _SPARE_DIMENSIONS
+    vectors = vocabulary.select("token", _hashed_direction(width).alias("vector"))
+    for step in range(iterations):
+        contexts = Lookup(_product(associations, Lookup(vectors, "token"), "context", width), "context")
+        vectors = materialize(_product(associations, contexts, "token", width))
+        vectors = _on_main_axes(vectors, width, dimensions if step == iterations - 1 else width)
+    learned = F.when(length(F.col("vector")) > 0, F.col("vector")).otherwise(_hashed_direction(dimensions))
+    directed = vocabulary.join(vectors, "token", "left").withColumn("vector", learned)
+    return directed.select("token", "n_occurrences", unit(F.col("vector")).alias("embedding"))
 
-def _associations(sentences: DataFrame, vocabulary: DataFrame, contexts: pa.Table) -> DataFrame:
-    """The ``ppmi`` of each ``token`` of the vocabulary with each ``context`` word seen within its window."""
-    smoothed = contexts["n_occurrences"].to_numpy() ** CONTEXT_SMOOTHING
-    priors = sentences.sparkSession.createDataFrame(
-        pa.table({"context": contexts["token"], "prior": smoothed / smoothed.sum()})
-    )
+
+def _hashed_direction(dimensions: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda i: F.xxhash64("token", i) / 2.0**63)
+
+
+def _associations(sentences: DataFrame, counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``ppmi`` of each ``token`` of the vocabulary with every ``context`` in its window, as rows of length 1."""
     position = F.col("position")
     before = F.slice("kept", F.greatest(position - WINDOW, F.lit(0)) + 1, F.least(position, F.lit(WINDOW)))
     after = F.slice("kept", position + 2, WINDOW)
-    pairs = (
+    pairs = materialize(
         sentences.select("kept", F.posexplode("kept").alias("position", "token"))
         .select("token", F.explode(F.concat(before, after)).alias("context"))
-        .join(F.broadcast(priors), "context")
-        .groupBy("token", "context", "prior")
+        .groupBy("token", "context")
         .count()
     )
-    rows = pairs.groupBy("token").agg(
-        F.sum("count").alias("total"), F.collect_list(F.struct("context", "prior", "count")).alias("row")
-    )
-    known = rows.join(vocabulary, "token").select("token", "total", F.inline("row"))
+    smoothed = F.col("n_occurrences") ** CONTEXT_SMOOTHING
+    prior = smoothed / F.lit(counts.agg(F.sum(smoothed)).first()[0])
+    priors = Lookup(counts.select(F.col("token").alias("context"), prior.alias("prior")), "context")
+    totals = pairs.groupBy("token").agg(F.sum("count").alias("total")).join(vocabulary, "token", "left_semi")
+
     ppmi = F.log(F.col("count") / F.col("total") / F.col("prior"))
-    return known.select("token", "context", ppmi.alias("ppmi")).where(F.col("ppmi") > 0)
-
-
-def _main_directions(associations: DataFrame, contexts: list[str], dimensions: int) -> DataFrame:
-    """Give each ``context`` its ``direction``: its coordinates on the main axes of the context words' own rows."""
-    spark = associations.sparkSession
-    words = pa.array(contexts, pa.string())
-    numbers = F.broadcast(spark.createDataFrame(pa.table({"word": words, "number": np.arange(len(contexts))})))
-    square = associations.join(numbers.toDF("token", "row"), "token").join(numbers.toDF("context", "column"), "context")
-    rows, columns, values = (column.to_numpy() for column in square.select("row", "column", "ppmi").toArrow().columns)
-    matrix = np.zeros((len(contexts), max(len(contexts), dimensions)))
-    matrix[rows, columns] = values
-    matrix = unit_rows(matrix)
-    axes = np.linalg.eigh(matrix.T @ matrix).eigenvectors[: len(contexts), -dimensions:]
-    return spark.createDataFrame(pa.table({"context": words, "direction": to_lists(axes)}))
+    known = priors.join(Lookup(totals, "token").join(pairs, "context"), "token")
+    positive = known.select("token", "context", ppmi.alias("ppmi")).where("ppmi > 0")
+    lengths = Lookup(positive.groupBy("token").agg(F.sqrt(F.sum(F.col("ppmi") ** 2)).alias("length")), "token")
+    return lengths.join(positive, "context").selectExpr("token", "context", "ppmi / length AS ppmi")
+
+
+def _product(associations: DataFrame, vectors: Lookup, onto: str, width: int) -> DataFrame:
+    """Give each word of the side ``onto`` the sum of the other side's vectors, weighted by their association."""
+    total = vector_sum("vector", width, weight="ppmi").alias("vector")
+    return vectors.join(associations, onto).groupBy(onto).agg(total)
+
+
+def _on_main_axes(vectors: DataFrame, width: int, n_axes: int) -> DataFrame:
+    """Express the vectors on their main axes, scaled so that all axes have the same spread."""
+
+    def gram_matrices(batches):
+        for batch in batches:
+            matrix = to_matrix(batch["vector"])
+            yield pa.record_batch({"place": np.arange(width * width), "product": (matrix.T @ matrix).ravel()})
+
+    sums = vectors.mapInArrow(gram_matrices, "place bigint, product double").groupBy("place").sum("product").toArrow()
+    gram = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), width * width).reshape(width, width)
+    spreads, axes = np.linalg.eigh(gram)
+    scales = np.where(spreads > 1e-12 * spreads[-1], spreads, np.inf) ** -0.5
+    rotation = (axes * np.copysign(scales, axes.sum(axis=0)))[:, -n_axes:]
+
+    @F.arrow_udf("array<double>")
+    def rotated(own: pa.Array) -> pa.Array:
+        return to_lists(to_matrix(own) @ rotation)
+
+    return vectors.withColumn("vector", rotated("vector"))

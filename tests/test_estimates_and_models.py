@@ -7,6 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from shelfrank.operators.analysis import Analyzer
+from shelfrank.operators.word_vectors import learn_word_vectors
 from shelfrank.plans import combined, dense, dense_sql, index, index_sql, reports, request_log
 from shelfrank.plans.common_sql import BATCH, statement, unit_vectors
 from shelfrank.plans.request_log_sql import REQUEST_RANKING
@@ -108,6 +110,20 @@ def test_learned_vectors_of_like_words_lie_close(spark, data_dir, known_words):
     assert (cosines[alike] > np.median(cosines)).mean() >= 0.75
 
 
+def test_rare_words_that_are_used_alike_lie_close_among_thousands_of_commoner_ones(spark):
+    random = np.random.default_rng(0)
+    names = [" ".join(f"common{word}" for word in name) for name in random.integers(0, 2_100, (20_000, 4))]
+    for group, member, _ in np.ndindex(20, 2, 12):
+        names.append(" ".join([f"rare{group}x{member}", *(f"beside{group}x{n}" for n in random.permutation(6)[:2])]))
+    learned = learn_word_vectors(spark.createDataFrame(pd.DataFrame({"name": names})), Analyzer()).toPandas()
+    assert len(learned) > 2_000
+    vectors = learned.set_index("token").embedding
+    first, second = (np.stack(vectors[[f"rare{group}x{member}" for group in range(20)]].tolist()) for member in (0, 1))
+    cosines = first @ second.T
+    assert cosines.diagonal().min() > 0.9
+    assert np.abs(cosines[~np.eye(20, dtype=bool)]).mean() < 0.3
+
+
 def test_learned_search_mostly_finds_names_with_a_query_word(spark, data_dir, words_of, known_words):
     def known(sql):
         return {key: sorted(filter(known_words.get, words_of(text))) for key, text in rows(data_dir, sql)}
