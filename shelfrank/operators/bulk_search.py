@@ -11,14 +11,12 @@ For example, "zorvette black dress" and "melnora black dress" each walk the shor
 and share the two probes "dress black" and "black".
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.scoring import best_first, impact
-from shelfrank.operators.grouping import fingerprint, top_per_key
-from shelfrank.operators.index import SearchIndex, postings_of
+from shelfrank.functions.scoring import best_first
+from shelfrank.operators.grouping import fingerprint, spread_by, top_per_key
+from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.lexical import top_hits
 from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.query_batch import QueryBatch
@@ -26,36 +24,34 @@ from shelfrank.sources.workspace import materialize
 
 # The tails of a text grow with the square of its length, so a longer one is searched on its own instead.
 MAX_PROBED_LENGTH = 40
+_BYTES_PER_HIT = 64
 
 
-def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int, carry: Sequence[str] = ()) -> DataFrame:
-    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (at most ``max_depth``).
-
-    ``carry`` names columns of the index's documents to return with each hit.
-    """
+def search_texts(index: SearchIndex, texts: DataFrame, max_depth: int) -> DataFrame:
+    """The exact best products of each distinct ``query_text``, as many as its ``depth`` (at most ``max_depth``)."""
     batch = QueryBatch.of(index, texts.select("query_text", "depth"), "query_text")
     is_long = F.col("query_len") > MAX_PROBED_LENGTH
-    columns = ["query_text", "rank", "product_id", *carry, "score"]
-    hits = _search_by_probes(batch.where(~is_long), max_depth, carry).select(*columns)
+    columns = ["query_text", "rank", "product_id", "score"]
+    hits = _search_by_probes(batch.where(~is_long), max_depth).select(*columns)
     long = batch.where(is_long)
     if long.terms.isEmpty():
         return hits
-    wanted = top_hits(long, max_depth).join(texts, "query_text").where("rank < depth")
-    return hits.union(wanted.join(index.documents, "product_id").select(*columns))
+    return hits.union(top_hits(long, max_depth).join(texts, "query_text").where("rank < depth").select(*columns))
 
 
-def _search_by_probes(batch: QueryBatch, max_depth: int, carry: Sequence[str]) -> DataFrame:
+def _search_by_probes(batch: QueryBatch, max_depth: int) -> DataFrame:
     def best(scores: DataFrame, key: str) -> DataFrame:
         return top_per_key(scores, [key], best_first(), max_depth).where("rank < depth")
 
     probes = materialize(_probes_of(batch, max_depth))
     shared = probes.groupBy("probe", "terms").agg(F.max("depth").alias("depth"), F.min("bar").alias("bar"))
-    probe_hits = best(_scores(batch, shared, carry), "probe").select("probe", "product_id", *carry, "score")
+    probe_hits = best(_scores(batch, shared), "probe").select("probe", "product_id", "score")
+    max_hits = batch.max_hits(max_depth)
     merged = (
-        Lookup(probe_hits, "probe", batch.max_hits(max_depth))
+        Lookup(probe_hits, "probe", max_hits, max_hits and max_hits * _BYTES_PER_HIT)
         .join(probes.select("query_text", "depth", "probe"), "query_text")
         .repartition("query_text")
-        .groupBy("query_text", "depth", "product_id", *carry)
+        .groupBy("query_text", "depth", "product_id")
         .agg(F.max("score").alias("score"))
     )
     return best(merged, "query_text")
@@ -79,25 +75,33 @@ def _probes_of(batch: QueryBatch, max_depth: int) -> DataFrame:
     )
 
 
-def _scores(batch: QueryBatch, probes: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Score the products that hold a probe's first term, and keep those that reach its bar.
+def _scores(batch: QueryBatch, probes: DataFrame) -> DataFrame:
+    """Walk the postings of each probe's first term, and keep the products that reach its bar.
 
-    A product that would miss the bar even if it held all the probe's terms is not scored at all.
+    A posting is dropped at once if its product would miss the bar even with all the probe's other terms. A probe of
+    one term is scored by the posting alone. For the others, a product's term counts are fetched once, however many
+    of its postings are left.
     """
-    index = batch.index
-
-    def add(total: Column, term: Column) -> Column:
-        tf = F.try_element_at("term_counts", term.term)
-        return total + F.coalesce(term.weight * impact(tf, F.col("doc_len"), index.corpus.avg_len), F.lit(0.0))
-
-    total_weight = F.aggregate("terms.weight", F.lit(0.0), lambda total, weight: total + weight)
-    by_first_term = probes.withColumns({"term": F.col("terms")[0].term, "total_weight": total_weight})
-    postings = postings_of(index.documents, "term_counts", *carry)
-    # Through an explode the score is computed once; a plain column would be inlined into the filter as well.
-    score = F.explode(F.array(F.aggregate("terms", F.lit(0.0), add)))
-    return (
-        index.join_on_term(postings, Lookup(by_first_term, "term", batch.n_terms))
-        .where(F.col("total_weight") * index.peak_impact() >= F.col("bar"))
-        .select("probe", "depth", "bar", "product_id", *carry, score.alias("score"))
-        .where("score >= bar")
-    )
+    index, rest = batch.index, F.slice("terms", 2, MAX_PROBED_LENGTH)
+    parts = {
+        "term": F.col("terms")[0].term,
+        "weight": F.col("terms")[0].weight,
+        "rest": F.transform(rest, lambda term: term.dropFields("df", "top_impact")),
+        "rest_weight": F.aggregate(rest, F.lit(0.0), lambda total, term: total + term.weight),
+        "rest_ceiling": F.aggregate(rest, F.lit(0.0), lambda total, term: total + term.weight * term.top_impact),
+    }
+    by_first_term = Lookup(probes.withColumns(parts).drop("terms"), "term")
+
+    def walk(postings: DataFrame, condition: str) -> DataFrame:
+        matches = index.join_on_term(postings, by_first_term).where(condition)
+        matches = matches.withColumn("gain", F.col("weight") * index.posting_impact())
+        at_most = F.least("rest_ceiling", F.col("rest_weight") * index.peak_impact())
+        return matches.where(F.col("gain") + at_most >= F.col("bar"))
+
+    postings = by_first_term.narrow(index.postings)
+    single = walk(postings, "size(rest) = 0").withColumn("more", F.lit(0.0))
+    # Brought together by product before a broadcast multiplies them, the matches need no shuffle of their own.
+    several = walk(spread_by(postings, "product_id") if by_first_term.is_small else postings, "size(rest) > 0")
+    counted = several.join(index.documents.select("product_id", "term_counts"), "product_id")
+    scored = counted.withColumn("more", index.score_of("rest")).drop("term_counts").unionByName(single)
+    return scored.selectExpr("probe", "depth", "bar", "product_id", "gain + more AS score").where("score >= bar")

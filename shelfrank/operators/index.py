@@ -19,6 +19,7 @@ from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
 POSTING_COLUMNS = ["term", "product_id", "tf", "doc_len"]
+_LENGTH_CLASSES = 14
 
 
 @dataclass(frozen=True)
@@ -82,15 +83,18 @@ class SearchIndex:
         """Per term, its ``df`` and a ``ladder``: its highest impacts, each with the number of postings that reach it.
 
         The ladder ends once ``depth`` postings are covered. An impact depends only on a count and a length, so
-        even the commonest term is reduced to a few rows before the window.
+        even the commonest term is reduced to a few rows before the window. ``peaks`` lists its highest impact in each
+        length class.
         """
         classes = self.postings.groupBy("term", "tf", "doc_len").count().withColumn("impact", self.posting_impact())
         highest_first = Window.partitionBy("term").orderBy(F.desc("impact")).rowsBetween(Window.unboundedPreceding, 0)
         rung = F.when(F.col("reached_by") - F.col("count") < depth, F.struct("reached_by", "impact"))
+        peaks = F.array(*(F.max(F.when(F.col("length_class") == n, F.col("impact"))) for n in range(_LENGTH_CLASSES)))
         return (
-            classes.withColumn("reached_by", F.sum("count").over(highest_first))
+            classes.withColumn("length_class", length_class())
+            .withColumn("reached_by", F.sum("count").over(highest_first))
             .groupBy("term")
-            .agg(F.sum("count").alias("df"), F.collect_list(rung).alias("ladder"))
+            .agg(F.sum("count").alias("df"), F.collect_list(rung).alias("ladder"), peaks.alias("peaks"))
         )
 
     def join_on_term(self, postings: DataFrame, per_term: Lookup) -> DataFrame:
@@ -109,11 +113,26 @@ class SearchIndex:
         """The highest impact that any term has in a posting's name."""
         return impact(F.col("peak_tf"), F.col("doc_len"), self.corpus.avg_len)
 
+    def score_of(self, terms: Column | str) -> Column:
+        """What an array of ``term`` and ``weight`` adds to the score of a row with ``term_counts`` and ``doc_len``."""
+
+        def add(total: Column, term: Column) -> Column:
+            tf = F.try_element_at("term_counts", term.term)
+            return total + F.coalesce(term.weight * impact(tf, F.col("doc_len"), self.corpus.avg_len), F.lit(0.0))
+
+        # Through an explode the score is computed once; a plain column would be inlined into later filters as well.
+        return F.explode(F.array(F.aggregate(terms, F.lit(0.0), add)))
+
     def query_impact(self) -> Column:
         """The impact of a query term in its query."""
         return impact(F.col("occurrences"), F.col("query_len"), self.corpus.avg_len)
 
 
+def length_class() -> Column:
+    """Texts whose lengths lie between the same powers of two share a class. Impacts fall steeply with it."""
+    return F.least(F.floor(F.log2("doc_len")), F.lit(_LENGTH_CLASSES - 1)).cast("int")
+
+
 def postings_of(documents: DataFrame, *carry: str) -> DataFrame:
     """One row per document and distinct term, with any further document columns named in ``carry``."""
     peaks = documents.withColumn("peak_tf", F.array_max(F.map_values("term_counts")))

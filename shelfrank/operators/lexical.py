@@ -1,6 +1,6 @@
 """Lexical search for a batch of queries: join their terms to the postings, sum per product, keep the best."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import HITS, SCORE_DECIMALS, best_first
@@ -8,12 +8,13 @@ from shelfrank.functions.values import normal_label
 from shelfrank.operators.grouping import spread_by, top_per_key
 from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.lookup import Lookup
+from shelfrank.operators.max_score import PrunedSearch
 from shelfrank.operators.pair_scoring import term_weights, with_shared_terms
 from shelfrank.operators.query_batch import QueryBatch
 
 # In long texts every term has a small share, so their scores are small and are compared more finely.
 LONG_TEXT_SCORE_DECIMALS = 9
-# Ruling out matches takes an extra pass over the postings, which does not pay off in a smaller index.
+# Ruling out matches takes extra passes over the postings, which do not pay off in a smaller index.
 MIN_POSTINGS_TO_PRUNE = 1_000_000
 
 
@@ -73,19 +74,10 @@ def explain_hits(index: SearchIndex, queries: DataFrame, n: int = HITS) -> DataF
 
 
 def top_hits(batch: QueryBatch, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
-    """The exact ``n`` best products of each query; ``rank`` counts from 0.
-
-    Each query has a bar, a score that its ``n`` best are known to reach. A product that would miss it even if it
-    held all the query's terms is dropped inside the join, and only the few that do reach it are sorted.
-    """
-    index = batch.index
-    if index.corpus.n_postings < MIN_POSTINGS_TO_PRUNE:
+    """The exact ``n`` best products of each query; ``rank`` counts from 0."""
+    if batch.index.corpus.n_postings < MIN_POSTINGS_TO_PRUNE:
         return _best_of(batch, _all_matches(batch), n, decimals)
-    total_weight = F.sum("weight").over(Window.partitionBy(batch.key)).alias("total_weight")
-    terms = batch.terms_with_bar(n).select(batch.key, "term", "weight", "bar", total_weight)
-    matches = index.join_on_term(index.postings, Lookup(terms, "term", batch.n_terms))
-    promising = matches.where(F.col("total_weight") * index.peak_impact() >= F.col("bar"))
-    return _ranked(batch, _summed(batch, promising, "bar").where("score >= bar"), n, decimals)
+    return PrunedSearch(batch, n, decimals).hits()
 
 
 def _all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> DataFrame:
@@ -94,7 +86,7 @@ def _all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> Data
     The postings are brought together by product before the join multiplies them, so that grouping the matches
     by query and product needs no further shuffle.
     """
-    weights = Lookup(batch.weighted_terms(), "term", batch.n_terms)
+    weights = batch.lookup(batch.weighted_terms(), "term")
     postings = batch.index.postings
     if weights.is_small:
         postings = spread_by(postings, "product_id")
@@ -105,12 +97,8 @@ def _all_matches(batch: QueryBatch, attributes: DataFrame | None = None) -> Data
 
 def _best_of(batch: QueryBatch, matches: DataFrame, n: int = HITS, decimals: int = SCORE_DECIMALS) -> DataFrame:
     """Sum matches into scores, and keep the ``n`` best products of each query."""
-    return _ranked(batch, _summed(batch, matches), n, decimals)
-
-
-def _summed(batch: QueryBatch, matches: DataFrame, *carry: str) -> DataFrame:
     score = F.sum(F.col("weight") * batch.index.posting_impact()).alias("score")
-    return matches.groupBy(batch.key, "product_id", *carry).agg(score)
+    return _ranked(batch, matches.groupBy(batch.key, "product_id").agg(score), n, decimals)
 
 
 def _ranked(batch: QueryBatch, scores: DataFrame, n: int, decimals: int) -> DataFrame:

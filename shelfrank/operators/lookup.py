@@ -11,6 +11,8 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is dealt out over several tasks.
 ROWS_PER_SLICE = 200_000
+MAX_FILTER_WORDS = 2_000_000
+_KEYS_PER_WORD = 5
 _BYTES_PER_FIXED_COLUMN = 16
 
 
@@ -45,12 +47,26 @@ class Lookup:
         sizes = many.groupBy(self.key).count() if sizes is None else sizes
         return self._salted_join(many, spread_by, how, sizes, ROWS_PER_SLICE)
 
+    def fetch(self, table: DataFrame) -> DataFrame:
+        """Join these rows to a much larger table without hot keys, and move as little of that table as possible."""
+        return (table if self.is_small else self.narrow(table)).join(self.hinted(), self.key)
+
     def narrow(self, table: DataFrame) -> DataFrame:
-        """Thin out a table before it is joined to these rows, so that a small batch never shuffles a large table.
+        """Thin out a table where it lies, before it is joined to these rows, so that its other rows are not shuffled.
 
-        If these rows are small, the table keeps only their keys; otherwise it is returned as it is.
+        If these rows are small, the table keeps only their keys. Otherwise it keeps what passes a Bloom filter of
+        bounded size, which is broadcast as a table of 64-bit words.
         """
-        return table.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi") if self.is_small else table
+        if self.is_small:
+            return table.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi")
+        if self.max_rows > 8 * _KEYS_PER_WORD * MAX_FILTER_WORDS:
+            return table
+        hashed = F.xxhash64(F.col(self.key).cast(self.rows.schema[self.key].dataType))
+        word = F.pmod(hashed, F.lit(min(self.max_rows // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+        bits = _one_bit(hashed, 52).bitwiseOR(_one_bit(hashed, 58))
+        words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return table.join(F.broadcast(words), passes, "left_semi")
 
     def _salted_join(self, many: DataFrame, spread_by: str, how: str, sizes: DataFrame, slice_rows: int) -> DataFrame:
         """Every key of more than ``slice_rows`` rows is split.
@@ -83,3 +99,8 @@ def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def _fits(n_rows: int, n_bytes: int) -> bool:
     return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+
+def _one_bit(hashed: Column, at: int) -> Column:
+    """A word with the bit that six bits of the hash name."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.shiftrightunsigned(hashed, at) % 64).cast("int"))

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import B, K, impact
 from shelfrank.operators.index import Corpus
-from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.query_batch import QueryBatch
 
 
 def with_shared_terms(batch: QueryBatch, pairs: DataFrame) -> DataFrame:
     """Keep the pairs whose product is indexed, and add its ``name``, its ``doc_len`` and the ``shared`` terms."""
     terms = F.sort_array(F.collect_list(F.struct("term", "idf", "occurrences", "query_len")))
-    asked = Lookup(batch.weighted_terms().groupBy(batch.key).agg(terms.alias("asked")), batch.key, batch.n_terms)
+    asked = batch.lookup(batch.weighted_terms().groupBy(batch.key).agg(terms.alias("asked")), batch.key)
     counted = F.transform("asked", lambda term: term.withField("tf", F.try_element_at("term_counts", term.term)))
     shared = F.coalesce(F.filter(counted, lambda term: term.tf.isNotNull()), F.array())
     joined = asked.join(pairs.join(batch.index.documents, "product_id"), "product_id", "left")

@@ -11,24 +11,28 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import SCORE_DECIMALS
 from shelfrank.operators.index import SearchIndex, with_term_stats
+from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import collect_if_small, materialize
 
 # Up to this many query terms are broadcast and turned into a filter on the index scan.
 MAX_PUSHED_TERMS = 20_000
+# More than the weights and bounds that are ever added to a term.
+_DERIVED_BYTES_PER_TERM = 256
 
 
 @dataclass(frozen=True)
 class QueryBatch:
     """``terms`` has one row per query and distinct term; its column ``key`` tells the queries apart.
 
-    ``n_terms`` counts those rows if they are few. Then ``index`` is narrowed to their terms, and whatever is
-    derived from them has a proven size. For a larger batch it is None.
+    ``n_terms`` and ``n_bytes`` measure those rows if they are few. Then ``index`` is narrowed to their terms, and
+    whatever is derived from them has a proven size. For a larger batch both are None.
     """
 
     index: SearchIndex
     terms: DataFrame
     key: str
-    n_terms: int | None
+    n_terms: int | None = None
+    n_bytes: int | None = None
 
     @classmethod
     def of(cls, index: SearchIndex, queries: DataFrame, key: str = "query_id", symmetric: bool = False) -> "QueryBatch":
@@ -38,9 +42,9 @@ class QueryBatch:
             terms = terms.drop("query_text")
         few = collect_if_small(terms, MAX_PUSHED_TERMS)
         if few is None:
-            return cls(index, materialize(terms), key, None)
+            return cls(index, materialize(terms), key)
         narrowed = index.narrowed_to(set(few["term"].to_pylist()))
-        return cls(narrowed, terms.sparkSession.createDataFrame(few), key, len(few))
+        return cls(narrowed, terms.sparkSession.createDataFrame(few), key, len(few), few.nbytes)
 
     def where(self, condition: Column | str) -> "QueryBatch":
         """Keep the queries that meet a condition on their own columns."""
@@ -50,6 +54,12 @@ class QueryBatch:
         """A bound on the rows of a result with ``n`` hits per query or per term, if one is known."""
         return None if self.n_terms is None else self.n_terms * n
 
+    def lookup(self, rows: DataFrame, key: str) -> Lookup:
+        """Make a look-up of rows that hold each of these terms at most once, with some numbers added."""
+        if self.n_terms is None:
+            return Lookup(rows, key)
+        return Lookup(rows, key, self.n_terms, self.n_bytes + self.n_terms * _DERIVED_BYTES_PER_TERM)
+
     def weighted_terms(self) -> DataFrame:
         """The terms that the index holds, with ``df``, ``idf`` and ``weight``.
 
@@ -57,7 +67,7 @@ class QueryBatch:
         """
         return self._weighted(self.index.terms.select("term", "df"))
 
-    def terms_with_bar(self, max_depth: int, depth: Column | None = None) -> DataFrame:
+    def terms_with_bar(self, max_depth: int, depth: Column | None = None, decimals: int = SCORE_DECIMALS) -> DataFrame:
         """The weighted terms with their ``top_impact`` and their query's ``bar``, which all its best hits reach.
 
         If ``depth`` postings of one term reach some impact, that term alone lifts as many products to a known
@@ -66,7 +76,7 @@ class QueryBatch:
         depth = F.lit(max_depth) if depth is None else depth
         assured = F.array_max(F.filter("ladder", lambda rung: rung.reached_by >= depth).impact)
         bar = F.max(F.col("weight") * F.coalesce(assured, F.lit(0.0))).over(Window.partitionBy(self.key))
-        bounds = {"bar": bar - 2 * 10.0**-SCORE_DECIMALS, "top_impact": F.array_max("ladder.impact")}
+        bounds = {"bar": bar - 2 * 10.0**-decimals, "top_impact": F.array_max("ladder.impact")}
         return self._weighted(self.index.impact_ladders(max_depth)).withColumns(bounds).drop("ladder")
 
     def _weighted(self, term_stats: DataFrame) -> DataFrame:

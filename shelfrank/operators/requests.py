@@ -30,19 +30,19 @@ class _Demand:
 
     texts: DataFrame
     max_depth: int
-    max_hits: int
 
     @classmethod
     def of(cls, requests: DataFrame) -> "_Demand":
         texts = materialize(requests.groupBy("query_text").agg(F.max("top_n").cast("bigint").alias("depth")))
-        max_depth, max_hits = texts.agg(F.max("depth"), F.sum("depth")).first()
-        return cls(texts, max_depth or 1, max_hits or 0)
+        return cls(texts, texts.agg(F.max("depth")).first()[0] or 1)
 
-    def hand_out(self, hits: DataFrame, requests: DataFrame) -> DataFrame:
-        """Give every distinct request as many of its text's hits as it wants."""
-        columns = ["rank", "product_id", "name", "score"]
-        answers = Lookup(hits.select("query_text", *columns), "query_text", self.max_hits)
-        return answers.join(requests.distinct(), "request_id").where("rank < top_n").select("request_id", *columns)
+
+def _hand_out(hits: DataFrame, names: DataFrame, requests: DataFrame) -> DataFrame:
+    """Name the hits of each text, and give every distinct request as many of them as it wants."""
+    columns = ["rank", "product_id", "name", "score"]
+    named = hits.join(names.select("product_id", "name"), "product_id")
+    answers = Lookup(named.select("query_text", *columns), "query_text")
+    return answers.join(requests.distinct(), "request_id").where("rank < top_n").select("request_id", *columns)
 
 
 def answerable(requests: DataFrame, model_type: str) -> DataFrame:
@@ -59,7 +59,7 @@ def with_unknown_model(requests: DataFrame) -> DataFrame:
 def answer_lexical(asked: DataFrame, index: SearchIndex) -> DataFrame:
     """The named lexical hits of ``answerable`` requests."""
     demand = _Demand.of(asked)
-    return demand.hand_out(search_texts(index, demand.texts, demand.max_depth, carry=["name"]), asked)
+    return _hand_out(search_texts(index, demand.texts, demand.max_depth), index.documents, asked)
 
 
 def answer_dense(asked: DataFrame, products: ProductVectors) -> DataFrame:
@@ -68,9 +68,9 @@ def answer_dense(asked: DataFrame, products: ProductVectors) -> DataFrame:
     encoded = products.encoder.encode(demand.texts, "query_text")
     keyed = materialize(encoded.withColumn("query_id", fingerprint(F.col("embedding"))))
     queries = keyed.groupBy("query_id", "embedding").agg((F.max("depth") + SKIPPED_HITS).alias("depth"))
-    hits = skip_best(nearest(queries, products.vectors, demand.max_depth + SKIPPED_HITS, carry=["name"]))
-    by_text = Lookup(hits, "query_id", demand.max_hits).join(keyed.drop("embedding"), "query_text")
-    return demand.hand_out(by_text.where("rank < depth"), asked)
+    hits = skip_best(nearest(queries, products.vectors, demand.max_depth + SKIPPED_HITS))
+    by_text = Lookup(hits, "query_id").join(keyed.drop("embedding"), "query_text")
+    return _hand_out(by_text.where("rank < depth"), products.vectors, asked)
 
 
 def exposure(requests: DataFrame, index: SearchIndex) -> DataFrame:
