@@ -2,7 +2,8 @@
 
 Pairs never become rows. A task multiplies a bounded block of queries with a bounded block of products and
 emits only each query's best few, which Spark then merges. A small batch of queries is broadcast, so that the
-products stay where they are; for a large one both sides are cut into tiles.
+products stay where they are. For a large one the products are divided into cells. A query searches its own cell
+first, and then only those in which a product could still beat what it has found.
 
 Queries have a ``query_id`` of any type and an ``embedding``; an optional ``depth`` asks for fewer hits than
 ``n``. Products have a ``product_id`` and an ``embedding``.
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.matrices import best_matches, to_matrix
-from shelfrank.functions.scoring import best_first
+from shelfrank.functions.scoring import SCORE_DECIMALS, best_first
+from shelfrank.operators.cells import cells_within_reach, divide, home_of
 from shelfrank.operators.grouping import fingerprint, top_per_key
 from shelfrank.operators.lookup import Lookup
-from shelfrank.sources.workspace import collect_if_small, materialize
+from shelfrank.sources.workspace import collect_if_small, materialize, materialize_measured
 
 MAX_BROADCAST_QUERIES = 8_000
 # A task holds about this many queries and as many products at most.
@@ -40,6 +42,12 @@ def nearest(queries: DataFrame, products: DataFrame, n: int, carry: Sequence[str
     few_queries = collect_if_small(queries, MAX_BROADCAST_QUERIES)
     if few_queries is not None:
         return _merge(_scan(few_queries, products, carry, schema), n)
+    # Of products with equal vectors, only the lowest ids can be anybody's hit.
+    keyed = products.withColumn("vector", fingerprint(F.col("embedding")))
+    contenders = top_per_key(keyed, ["vector"], ["product_id"], n).select(products.columns)
+    products, n_products, _ = materialize_measured(contenders)
+    if n_products > ROWS_PER_TILE:
+        return _merge(_pruned(queries, products, n, math.ceil(2 * n_products / ROWS_PER_TILE), carry, schema), n)
     enough_for_all_cores = math.ceil(math.sqrt(3 * queries.sparkSession.sparkContext.defaultParallelism))
     return _merge(_tile(materialize(queries), products, carry, schema, enough_for_all_cores), n)
 
@@ -91,18 +99,44 @@ def _hit_schema(queries: DataFrame, products: DataFrame, carry: Sequence[str]) -
 
 
 def _scan(queries: pa.Table, products: DataFrame, carry: Sequence[str], schema: str) -> DataFrame:
-    """Compare broadcast queries with each batch of products where it is read."""
+    """Compare broadcast queries with the products where they are read. A task emits each query's best only once."""
     shared = products.sparkSession.sparkContext.broadcast(_by_cell(queries))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = []
         for batch in batches:
-            for cell, members in _by_cell(pa.table(batch)).items():
-                if cell in shared.value:
-                    yield from _best_in_tile(shared.value[cell], members, carry).to_batches()
+            asked = ((shared.value.get(cell), members) for cell, members in _by_cell(pa.table(batch)).items())
+            best += [_best_in_tile(own, members, carry) for own, members in asked if own]
+            if len(best) > 1:
+                best = [_best_so_far(pa.concat_tables(best))]
+        for hits in best:
+            yield from hits.to_batches()
 
     return products.mapInArrow(scan, schema)
 
 
+def _best_so_far(hits: pa.Table) -> pa.Table:
+    steps = np.floor(hits["score"].to_numpy() * 10.0**SCORE_DECIMALS + 0.5)
+    queries = hits["query_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    order = np.lexsort([hits["product_id"].to_numpy(), -steps, queries])
+    places = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+    return hits.take(order[places < hits["depth"].to_numpy()[order]])
+
+
+def _pruned(
+    queries: DataFrame, products: DataFrame, n: int, n_cells: int, carry: Sequence[str], schema: str
+) -> DataFrame:
+    """Search each query's own cell, which sets its bar, and then the other cells that are within reach of it."""
+    products, cells = divide(products, n_cells)
+    queries = materialize(queries.withColumn("cell", home_of(queries, cells)["cell"]))
+    at_home = materialize(_merge(_tile(queries, products, carry, schema, 1), n, keep_depth=True))
+    bars = at_home.where("rank = depth - 1").selectExpr("query_id", "score AS bar")
+    barred = queries.withColumnRenamed("cell", "home").join(bars, "query_id", "left").fillna(-1.0, ["bar"])
+    routes = materialize(barred.withColumn("cells", cells_within_reach(barred, cells)))
+    visits = routes.withColumn("cell", F.explode("cells")).where("cell != home").select(queries.columns)
+    return at_home.drop("rank").unionByName(_tile(visits, products, carry, schema, 1))
+
+
 def _tile(queries: DataFrame, products: DataFrame, carry: Sequence[str], schema: str, min_pieces: int) -> DataFrame:
     """Cut each cell's queries into blocks and its products into shards, as many as their numbers call for.
 
@@ -133,8 +167,9 @@ def _tile(queries: DataFrame, products: DataFrame, carry: Sequence[str], schema:
     return candidates.repartition("query_id")
 
 
-def _merge(candidates: DataFrame, n: int) -> DataFrame:
-    return top_per_key(candidates, ["query_id"], best_first(), n).where("rank < depth").drop("depth")
+def _merge(candidates: DataFrame, n: int, keep_depth: bool = False) -> DataFrame:
+    hits = top_per_key(candidates, ["query_id"], best_first(), n).where("rank < depth")
+    return hits if keep_depth else hits.drop("depth")
 
 
 def _by_cell(rows: pa.Table) -> dict[int, pa.Table]:
