@@ -66,7 +66,7 @@ def advance_cursors(responses: DataFrame, path: str) -> DataFrame:
     """Make one run over all pending categories, save the cursors, and return the run's state per category."""
     with changing(responses.sparkSession, path) as crawl:
         categories = crawl.read("categories")
-        crawled = paging.crawl(pending_cursors(categories), responses)
+        crawled = materialize(paging.crawl(pending_cursors(categories), responses))
         crawl.replace("categories", update_cursors(categories, crawled))
     return crawled
 
@@ -93,13 +93,12 @@ def fetch_products(
         cursors = pending_cursors(categories, n_categories)
         if n_categories is not None and n_categories <= MAX_PUSHED_CATEGORIES:
             pages = pages.where(F.col("category_id").isin([cursor.category_id for cursor in cursors.collect()]))
-        crawled = materialize(paging.crawl(cursors, paging.first_responses(pages)))
+        crawled = paging.crawl_pages(cursors, pages)
         requests = paging.requests_made(crawled).withColumn("run_date", F.lit(run_date))
-        failed = F.isnull("n_products")
-        received = pages.dropDuplicates(["response_id"]).join(requests.where(~failed), "response_id", "left_semi")
+        dated, failed = pages.withColumn("folder_date", F.lit(run_date)), F.isnull("n_products")
         run_together(
             crawl.spark,
-            lambda: _land_new(received.withColumn("folder_date", F.lit(run_date)), landing, run_date),
+            lambda: _land_new(dated, requests.where(~failed), landing, run_date),
             lambda: crawl.append("failed_requests", requests.where(failed).drop("n_products")),
             lambda: crawl.replace("categories", update_cursors(categories, crawled)),
         )
@@ -113,9 +112,11 @@ def has_fetched(spark: SparkSession, path: str, run_date: date) -> bool:
 
 def land_pages(pages: DataFrame, landing: LandingArea) -> None:
     """Land every usable page that has not landed yet, in the folder of the date it was fetched on."""
-    _land_new(pages.dropDuplicates(["response_id"]).withColumn("folder_date", F.to_date("fetched_at")), landing)
+    dated = pages.withColumn("folder_date", F.to_date("fetched_at"))
+    _land_new(dated, pages.select("response_id").distinct(), landing)
 
 
-def _land_new(pages: DataFrame, landing: LandingArea, day: date | None = None) -> None:
+def _land_new(pages: DataFrame, responses: DataFrame, landing: LandingArea, day: date | None = None) -> None:
     landed = landing.fetched(day).select(F.col("responseId").alias("response_id")).distinct()
-    landing.add_fetched(paging.tagged_products(pages.join(landed, "response_id", "left_anti")))
+    new = paging.pages_among(pages, responses.join(landed, "response_id", "left_anti"))
+    landing.add_fetched(paging.tagged_products(new))

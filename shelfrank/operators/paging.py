@@ -4,12 +4,15 @@ A request is a look-up by category and offset. Paging only needs the length of e
 parsed where they lie and just the narrow outcomes are shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.payloads import add_members, page_length, parse_page, parse_raw_page
 from shelfrank.functions.values import parse_price
-from shelfrank.operators.grouping import first_per_key
+from shelfrank.operators.grouping import first_per_key, top_per_key
+from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.schemas import LISTED_PRODUCT_JSON
 from shelfrank.sources.workspace import materialize
 
@@ -53,6 +56,40 @@ def crawl(cursors: DataFrame, responses: DataFrame, max_requests: int = REQUESTS
     return state.drop("running")
 
 
+def crawl_pages(cursors: DataFrame, pages: DataFrame, max_requests: int = REQUESTS_PER_RUN) -> DataFrame:
+    """Stage the result of ``crawl``, having parsed only the bodies that the run can ask for.
+
+    The responses are chosen on the narrow columns: for each cursor, those at its next few recorded offsets. An
+    oversized page can make a run jump beyond these, and only then are that category's further pages parsed too.
+    """
+    recorded = first_per_key(pages.drop("body"), REQUEST_KEY, ["fetched_at", "response_id"])
+    ahead = recorded.join(cursors, "category_id").where("page_offset >= next_offset")
+
+    def outcomes(responses: DataFrame) -> DataFrame:
+        parsed = pages_among(pages, responses, response_outcomes)
+        return materialize(parsed.select(*REQUEST_KEY, "response_id", "status_code", "n_products"))
+
+    nearest = outcomes(top_per_key(ahead, ["category_id"], ["page_offset"], max_requests))
+    crawled = materialize(crawl(cursors, nearest, max_requests))
+    last_parsed = nearest.groupBy("category_id").agg(F.count("*").alias("n"), F.max("page_offset").alias("last"))
+    beyond = requests_made(crawled).join(last_parsed.where(F.col("n") == max_requests), "category_id")
+    jumped = beyond.where("page_offset > last").select("category_id", "last")
+    if jumped.isEmpty():
+        return crawled
+    further = outcomes(ahead.join(jumped, "category_id").where("page_offset > last"))
+    return materialize(crawl(cursors, nearest.union(further), max_requests))
+
+
+def pages_among(
+    pages: DataFrame, responses: DataFrame, shrink: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row per response. Other pages are dropped where they lie, and ``shrink`` precedes any shuffle."""
+    wanted = Lookup(responses.select("response_id"), "response_id")
+    likely = shrink(wanted.narrow(pages)) if shrink else wanted.narrow(pages)
+    chosen = likely if wanted.is_small else likely.join(wanted.rows, "response_id", "left_semi")
+    return chosen.dropDuplicates(["response_id"])
+
+
 def requests_made(crawled: DataFrame) -> DataFrame:
     """One row per request of a run. ``n_products`` is null if it failed, ``response_id`` if nothing answered."""
     return crawled.select("category_id", F.inline("requests"))
