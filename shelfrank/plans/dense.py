@@ -1,5 +1,7 @@
 """Queries that encode names and queries as vectors and rank products by cosine."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,12 @@ from shelfrank.operators.encoders import Encoder
 from shelfrank.operators.nearest import nearest, neighbours
 from shelfrank.operators.vector_index import similar_products
 from shelfrank.plans.inputs import Inputs
+from shelfrank.sources.tables import table_path
 from shelfrank.sources.workspace import materialize, new_folder
 
+logger = logging.getLogger(__name__)
+
+SENTENCE_MODEL_SETTING = "spark.shelfrank.sentenceModel"
 HIT_COLUMNS = ["query_id", "rank", "product_id", "score"]
 
 
@@ -45,9 +51,16 @@ def dense_search(spark: SparkSession, data_dir: str, n: int = HITS, skip: int =
     return dense.search(inputs.save_vectors(), inputs.queries(), n, skip)
 
 
-def pretrained_sentence_search(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Do the dense search with the caller's sentence model: a folder with ``model.onnx`` and ``tokenizer.json``."""
+def pretrained_sentence_search(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Do the dense search with the caller's sentence model: a folder with ``model.onnx`` and ``tokenizer.json``.
+
+    The folder is given here or in the setting ``spark.shelfrank.sentenceModel``. Without either, the pretrained word
+    vectors of the data folder are the model, and a warning says so.
+    """
     inputs = Inputs(spark, data_dir)
+    if not (model_path := model_path or spark.conf.get(SENTENCE_MODEL_SETTING, None)):
+        model_path = table_path(data_dir, "token_vectors")
+        logger.warning("%s is not set, so the word vectors at %s encode the texts", SENTENCE_MODEL_SETTING, model_path)
     products = embedding.build_vectors(inputs.names(), model_path, inputs.layout.vectors)
     return dense.search(products, inputs.queries())
 
