@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from shelfrank.functions.scoring import HITS
-from shelfrank.jobs import crawling, daily, embedding, indexing, loading, searching
+from shelfrank.jobs import crawling, daily, embedding, exchange, indexing, loading, retiring, searching
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.requests import DENSE_MODEL, LEXICAL_MODEL
 from shelfrank.plans import combined, crawl, dense, index, lexical, reports, request_log, store, streams
@@ -32,7 +32,9 @@ _OPTIONS = {
     "model": {"choices": [LEXICAL_MODEL, DENSE_MODEL]},
     "hits": {"type": int, "help": "the number of hits per text"},
     "name": {"help": "the name of a function in shelfrank.plans"},
-    "output": {"help": "a new folder for the result, as Parquet"},
+    "output": {"help": "a new folder for the result"},
+    "source": {"help": "the folder of an exported index"},
+    "typed": {"help": "the beginning of a search"},
 }
 
 
@@ -58,9 +60,12 @@ def fetch(
     crawling.fetch_products(pages, shop.crawl, LandingArea(spark, shop.landing), day, categories)
 
 
-def load(spark: SparkSession, shop: Layout, day: date) -> None:
-    """Insert the new products of one day's folder into the store."""
-    loading.load_day(LandingArea(spark, shop.landing), day, shop.store)
+def load(spark: SparkSession, shop: Layout, day: date | None = None) -> None:
+    """Insert the new products of one day's folder into the store, or without a day those of all unloaded folders."""
+    if day:
+        loading.load_day(LandingArea(spark, shop.landing), day, shop.store)
+    else:
+        loading.load_missed_days(LandingArea(spark, shop.landing), shop.store)
 
 
 def ingest(spark: SparkSession, shop: Layout, data: str, day: date, categories: int | None = None) -> None:
@@ -79,12 +84,40 @@ def refresh(spark: SparkSession, shop: Layout, data: str) -> None:
     loading.refresh(read_table(spark, data, "landed_products"), shop.store)
 
 
+def retire(spark: SparkSession, shop: Layout, data: str) -> None:
+    """Remove the products that a finished crawl no longer lists from the store, the index and the vectors."""
+    tables = (read_table(spark, data, name) for name in ("categories", "landed_products", "landed_files"))
+    retiring.retire_unlisted(*tables, shop)
+
+
 def build_index(spark: SparkSession, shop: Layout, stop_words: str | None = None) -> None:
     """Build the inverted index of the store."""
     analyzer = Analyzer.from_table(spark.read.parquet(stop_words)) if stop_words else Analyzer.english()
     indexing.build_index(loading.read_products(spark, shop.store), analyzer, shop.index)
 
 
+def export_index(spark: SparkSession, shop: Layout, output: str) -> None:
+    """Write the index as JSON, for systems that do not read Parquet."""
+    exchange.export_json(indexing.load_index(spark, shop.index), output)
+
+
+def import_index(spark: SparkSession, shop: Layout, source: str) -> None:
+    """Make an exported index the index of this shop."""
+    exchange.import_json(spark, source, shop.index)
+
+
+def build_completions(spark: SparkSession, shop: Layout, data: str) -> None:
+    """Build the type-ahead table from the logged requests."""
+    terms = indexing.load_index(spark, shop.index).terms
+    searching.build_completions(read_table(spark, data, "search_requests"), terms, shop.results)
+
+
+def complete(spark: SparkSession, shop: Layout, typed: str) -> None:
+    """Print the most requested searches that begin with the typed text."""
+    for phrase in searching.complete(spark, shop.results, typed):
+        print(phrase)
+
+
 def train_encoder(spark: SparkSession, shop: Layout, encoder: str) -> None:
     """Learn word vectors from the names in the store, and save them at a new path."""
     embedding.train_encoder(loading.read_products(spark, shop.store), Analyzer.english(), encoder)
@@ -105,6 +138,13 @@ def compact(spark: SparkSession, shop: Layout) -> None:
     daily.compact(spark, shop)
 
 
+def list_unused(spark: SparkSession, shop: Layout) -> None:
+    """Print the folders of old versions and stopped jobs, which may be deleted while no job is running."""
+    for path in (shop.crawl, shop.store, shop.index, shop.vectors, shop.results):
+        for folder in TableSet(spark, path).unused_folders():
+            print(folder)
+
+
 def search(spark: SparkSession, shop: Layout, text: list[str], model: str = LEXICAL_MODEL, hits: int = HITS) -> None:
     """Print the best products for some texts."""
     found = searching.search(shop, searching.as_queries(spark, text), model, hits)
@@ -123,8 +163,9 @@ def query(spark: SparkSession, name: str, data: str, output: str) -> None:
 
 
 _COMMANDS = [
-    adopt, sync_categories, fetch, load, ingest, backfill, refresh,
-    build_index, train_encoder, build_vectors, update, compact, search, query,
+    adopt, sync_categories, fetch, load, ingest, backfill, refresh, retire,
+    build_index, export_index, import_index, build_completions, train_encoder, build_vectors,
+    update, compact, list_unused, search, complete, query,
 ]
 
 

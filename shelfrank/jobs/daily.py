@@ -19,7 +19,7 @@ def ingest(run_date: date, pages: DataFrame, layout: Layout, n_categories: int |
     """Fetch the pending categories (by default all), land their products, and load them into the store.
 
     The fetch is noted in the same commit as its cursors. A restart after it goes straight to the load, which
-    reads the day's folder and is harmless to repeat.
+    reads the day's folder and is harmless to repeat. Folders that earlier runs left unloaded are loaded first.
     """
     spark = pages.sparkSession
     landing = LandingArea(spark, layout.landing)
@@ -27,6 +27,7 @@ def ingest(run_date: date, pages: DataFrame, layout: Layout, n_categories: int |
         logger.info("The fetch of %s is already done", run_date)
     else:
         crawling.fetch_products(pages, layout.crawl, landing, run_date, n_categories)
+    loading.load_missed_days(landing, layout.store, before=run_date)
     loading.load_day(landing, run_date, layout.store)
 
 
@@ -41,9 +42,23 @@ def update_search(spark: SparkSession, layout: Layout) -> None:
         embedding.add_products(products, layout.vectors)
 
 
+def drop_unstored(spark: SparkSession, layout: Layout) -> None:
+    """Remove from the index and the vectors, whichever have been built, the products that the store no longer has."""
+    products = loading.read_products(spark, layout.store)
+    if TableSet(spark, layout.index).exists:
+        indexing.keep_only(products, layout.index)
+    if TableSet(spark, layout.vectors).exists:
+        embedding.keep_only(products, layout.vectors)
+
+
 def compact(spark: SparkSession, layout: Layout) -> None:
-    """Merge the small files of the store, and of the index and the vectors if these have been built."""
+    """Merge the small files of the store, the index and the vectors."""
     loading.compact_store(spark, layout.store)
+    compact_search(spark, layout)
+
+
+def compact_search(spark: SparkSession, layout: Layout) -> None:
+    """Rewrite the index and the vectors, whichever have been built, without small files and removed rows."""
     if TableSet(spark, layout.index).exists:
         indexing.compact_index(spark, layout.index)
     if TableSet(spark, layout.vectors).exists:

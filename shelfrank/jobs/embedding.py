@@ -5,7 +5,8 @@ An encoder is named by its path, which holds either
 * a pretrained sentence model, as the two files ``model.onnx`` and ``tokenizer.json``; or
 * word vectors, as a Parquet table of ``token`` and ``embedding``, pretrained or from ``train_encoder``.
 
-Saved vectors remember that path, so updates and queries are always encoded as the products were.
+Saved vectors remember that path, so updates and queries are always encoded as the products were. They also
+hold a row without vector for each nameless product, so that updates tell it from a product they have never seen.
 """
 
 from itertools import count
@@ -55,42 +56,49 @@ def build_vectors(products: DataFrame, encoder_path: str, path: str) -> ProductV
     """
     encoder = open_encoder(products.sparkSession, encoder_path)
     with changing(products.sparkSession, path) as tables:
-        vectors = tables.replace("vectors", generations.first(tables, encode_products(products, encoder)))
+        tables.replace("vectors", generations.first(tables, _rows_to_save(products, encoder)))
         tables.notes["encoder"] = encoder_path
-    return ProductVectors(vectors, encoder)
+    return ProductVectors(_named(tables), encoder)
 
 
 def read_vectors(spark: SparkSession, path: str) -> DataFrame:
     """The saved vectors as a table: product_id, name, embedding, generation, and whatever else the encoder adds."""
-    return generations.live(TableSet(spark, path), "vectors")
+    return _named(TableSet(spark, path))
 
 
 def load_vectors(spark: SparkSession, path: str) -> ProductVectors:
     """The saved vectors with the encoder that made them, ready to be searched."""
     tables = TableSet(spark, path)
-    return ProductVectors(generations.live(tables, "vectors"), _encoder(tables))
+    return ProductVectors(_named(tables), _encoder(tables))
 
 
 def apply_additions(tables: TableSet, products: DataFrame) -> None:
-    """Encode and append those of the products, one row each, that have no vector yet, without committing."""
+    """Encode and append those of the products, one row each, that are not known yet, without committing."""
     absent = absent_from(products.select("product_id", "name"), generations.live(tables, "vectors"), "product_id")
-    tables.append("vectors", generations.following(tables, encode_products(absent, _encoder(tables))))
+    tables.append("vectors", generations.following(tables, _rows_to_save(absent, _encoder(tables))))
 
 
 def add_products(products: DataFrame, path: str) -> None:
-    """Add products to saved vectors. Those that have one are ignored, so a repeat changes nothing."""
+    """Add products to saved vectors. Known ones, named or not, are ignored, so a repeat changes nothing."""
     with changing(products.sparkSession, path) as tables:
         apply_additions(tables, products)
 
 
 def rename_products(names: DataFrame, path: str) -> None:
-    """Encode anew the saved products whose name has changed. One whose name becomes null loses its vector."""
+    """Encode anew the saved products whose name has changed. With its name, a product gains or loses its vector."""
     with changing(names.sparkSession, path) as tables:
         renamed = generations.renamed(tables, "vectors", names)
         renamed = materialize(renamed.select("product_id", "name", "old.generation"))
         if not renamed.isEmpty():
             generations.retire(tables, renamed)
-            tables.append("vectors", generations.following(tables, encode_products(renamed, _encoder(tables))))
+            tables.append("vectors", generations.following(tables, _rows_to_save(renamed, _encoder(tables))))
+
+
+def keep_only(products: DataFrame, path: str) -> None:
+    """Remove the saved vectors of all other products than these."""
+    with changing(products.sparkSession, path) as tables:
+        if not (others := materialize(generations.other_than(tables, "vectors", products))).isEmpty():
+            generations.retire(tables, others)
 
 
 def compact_vectors(spark: SparkSession, path: str) -> None:
@@ -126,6 +134,15 @@ def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
     return VectorIndex([tables.read(f"level_{number}") for number in range(tables.notes.get("levels", 1))])
 
 
+def _rows_to_save(products: DataFrame, encoder: Encoder) -> DataFrame:
+    nameless = products.select("product_id", "name").where("name IS NULL")
+    return encode_products(products, encoder).unionByName(nameless, allowMissingColumns=True)
+
+
+def _named(tables: TableSet) -> DataFrame:
+    return generations.live(tables, "vectors").where("name IS NOT NULL")
+
+
 def _encoder(tables: TableSet) -> Encoder:
     return open_encoder(tables.spark, tables.notes["encoder"])
 

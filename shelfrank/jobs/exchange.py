@@ -1,13 +1,15 @@
-"""The index in its exchange form, for systems that do not read Parquet: four folders of JSON lines.
+"""The index in its exchange form, for systems that do not read Parquet: five folders of JSON lines.
 
 * ``term_maps``: per term, a map from product id to the term's count in that name;
-* ``lengths``, ``distinct_terms`` and ``names``: one value per product id.
+* ``lengths``, ``distinct_terms`` and ``names``: one value per product id;
+* ``stop_words``: the words that the index leaves out, which queries and updates need to know.
 
 Product ids are written as text, because they serve as JSON keys.
 """
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,21 @@ from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.term_maps import term_map_parts
 from shelfrank.session import run_together
 
-_TERM_MAP_JSON = "term string, part bigint, n_parts bigint, documents map<string, bigint>"
+_TERM_MAP_JSON = "term string, part bigint, n_parts bigint, documents map<string, bigint>, is_whole boolean"
 # The outputs by product id, each with the name and type of its value.
 _BY_PRODUCT = {"names": ("name", "string"), "lengths": ("doc_len", "int"), "distinct_terms": ("n_unique", "int")}
 
 
 def export_json(index: SearchIndex, path: str) -> None:
     """Write the index to a new folder. A common term's map is spread over several lines, so no task holds it whole."""
-    outputs = {"term_maps": term_map_parts(index)}
+    spark = index.documents.sparkSession
+    outputs = {
+        "term_maps": term_map_parts(index).write.partitionBy("is_whole"),
+        "stop_words": spark.createDataFrame(pa.table({"word": pa.array(index.analyzer.stop_words, pa.string())})).write,
+    }
     for folder, (column, _) in _BY_PRODUCT.items():
-        outputs[folder] = index.documents.select(F.col("product_id").cast("string"), column)
-    writes = (partial(rows.write.json, f"{path}/{folder}") for folder, rows in outputs.items())
-    run_together(index.documents.sparkSession, *writes)
+        outputs[folder] = index.documents.select(F.col("product_id").cast("string"), column).write
+    run_together(spark, *(partial(writer.json, f"{path}/{folder}") for folder, writer in outputs.items()))
 
 
 def read_term_map_parts(spark: SparkSession, path: str) -> DataFrame:
@@ -36,11 +41,9 @@ def read_term_map_parts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(f"{path}/term_maps", _TERM_MAP_JSON, mode="FAILFAST")
 
 
-def import_json(spark: SparkSession, path: str, analyzer: Analyzer, index_path: str) -> None:
-    """Save an exported index as a searchable one, without analysing its names again.
-
-    ``analyzer`` must be the one that the index was built with; it is used for queries and later updates.
-    """
+def import_json(spark: SparkSession, path: str, index_path: str) -> None:
+    """Save an exported index as a searchable one, without analysing its names again."""
+    analyzer = Analyzer.from_table(spark.read.json(f"{path}/stop_words", "word string", mode="FAILFAST"))
     term_counts = (
         read_term_map_parts(spark, path)
         .select("term", F.explode("documents").alias("product_id", "tf"))

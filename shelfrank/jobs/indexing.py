@@ -64,6 +64,13 @@ def rename_products(names: DataFrame, path: str) -> DataFrame:
     return posting_changes(renamed)
 
 
+def keep_only(products: DataFrame, path: str) -> None:
+    """Remove all other products than these from a saved index and its statistics."""
+    with changing(products.sparkSession, path) as tables:
+        if not (others := materialize(generations.other_than(tables, "documents", products))).isEmpty():
+            _remove(tables, others)
+
+
 def compact_index(spark: SparkSession, path: str) -> None:
     """Rewrite an index without the small files and retired rows of its updates. No name is analysed again."""
     with changing(spark, path) as tables:

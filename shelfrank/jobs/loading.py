@@ -2,7 +2,8 @@
 
 The folder of a store holds the table ``products``, the backfill's ledger ``loaded_days``, and the quarantine:
 ``rejected_json`` (corrupt files and invalid elements of the landing area) and ``rejected_records`` (invalid rows
-of record tables). Everything in quarantine is kept whole, with a ``reason``.
+of record tables). Everything in quarantine is kept whole, with a ``reason``. A product remembers the dated folder
+that it was ``loaded_from``, and the store notes which folders of the landing area it has loaded.
 """
 
 from datetime import date
@@ -24,12 +25,13 @@ DAYS_PER_COMMIT = 31
 
 def create_store(products: DataFrame, path: str) -> None:
     """Save existing products as a store."""
-    save_table(products.select(*STORE_COLUMNS), path, "products")
+    save_table(products.select(*STORE_COLUMNS, F.lit(None).cast("date").alias("loaded_from")), path, "products")
 
 
-def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """The stored products, as of the store's latest commit."""
-    return TableSet(spark, path).read("products")
+def read_products(spark: SparkSession, path: str, with_origin: bool = False) -> DataFrame:
+    """The stored products, as of the store's latest commit; ``with_origin`` adds ``loaded_from``."""
+    products = TableSet(spark, path).read("products")
+    return products if with_origin else products.drop("loaded_from")
 
 
 def apply_landed(store: TableSet, records: DataFrame, quarantine_part: str | None = None) -> None:
@@ -49,6 +51,19 @@ def load_day(landing: LandingArea, day: date, path: str) -> None:
     fetched = cleaning.fetched_records(landing.fetched(day))
     with changing(landing.spark, path) as store:
         apply_landed(store, records.unionByName(fetched, allowMissingColumns=True), quarantine_part=str(day))
+        store.notes["loaded_folders"] = sorted({*store.notes.get("loaded_folders", []), str(day)})
+
+
+def load_missed_days(landing: LandingArea, path: str, before: date = date.max) -> list[date]:
+    """Load the dated folders that were never loaded, oldest first, and return their dates.
+
+    Each is noted in the commit that inserts its products, so a restart goes on with the next.
+    """
+    loaded = set(TableSet(landing.spark, path).notes.get("loaded_folders", []))
+    missed = [day for day in landing.days() if day < before and str(day) not in loaded]
+    for day in missed:
+        load_day(landing, day, path)
+    return missed
 
 
 def load_records(records: DataFrame, path: str) -> None:
@@ -81,7 +96,8 @@ def backfill(records: DataFrame, path: str, days_per_commit: int = DAYS_PER_COMM
 def refresh(records: DataFrame, path: str) -> None:
     """Replace or add the latest valid landed version of every product."""
     with changing(records.sparkSession, path) as store:
-        store.replace("products", cleaning.upsert_products(store.read("products"), cleaning.latest_versions(records)))
+        latest = cleaning.latest_versions(records).withColumnRenamed("folder_date", "loaded_from")
+        store.replace("products", cleaning.upsert_products(store.read("products"), latest))
 
 
 def compact_store(spark: SparkSession, path: str) -> None:
@@ -123,7 +139,7 @@ def _ledger(records: DataFrame, inserted: DataFrame, size_before: int) -> DataFr
 
 
 def _insert(store: TableSet, products: DataFrame) -> None:
-    store.append("products", products.select(*STORE_COLUMNS))
+    store.append("products", products.select(*STORE_COLUMNS, F.col("folder_date").alias("loaded_from")))
 
 
 def _quarantine_records(store: TableSet, records: DataFrame) -> None:

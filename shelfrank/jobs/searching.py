@@ -1,14 +1,16 @@
-"""The search entry points: one for texts and a model type, one for a table of requests."""
+"""The search entry points: for texts and a model type, for a table of requests, and for a half-typed text."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import HITS
 from shelfrank.jobs.embedding import load_vectors
 from shelfrank.jobs.indexing import load_index
 from shelfrank.operators import dense, lexical
+from shelfrank.operators.completions import completions
 from shelfrank.operators.index import SearchIndex
 from shelfrank.operators.requests import (
     DENSE_MODEL,
@@ -20,7 +22,7 @@ from shelfrank.operators.requests import (
 )
 from shelfrank.session import run_together
 from shelfrank.sources.layout import Layout
-from shelfrank.sources.table_set import changing
+from shelfrank.sources.table_set import TableSet, changing, save_table
 
 
 def as_queries(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
@@ -52,3 +54,14 @@ def answer_requests(requests: DataFrame, index: SearchIndex, products: dense.Pro
             lambda: results.replace("unknown_models", with_unknown_model(requests)),
         )
         return results.replace("hits", lexical_hits.unionByName(dense_hits))
+
+
+def build_completions(requests: DataFrame, index_terms: DataFrame, path: str) -> DataFrame:
+    """Save the type-ahead table, sorted within each file so that a look-up skips most of it, and return it."""
+    return save_table(completions(requests, index_terms).sortWithinPartitions("typed", "rank"), path, "completions")
+
+
+def complete(spark: SparkSession, path: str, typed: str) -> list[str]:
+    """The saved phrases that begin with the typed text, best first."""
+    found = TableSet(spark, path).read("completions").where(F.col("typed") == typed.lower())
+    return [row.phrase for row in sorted(found.collect())]

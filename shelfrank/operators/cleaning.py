@@ -120,7 +120,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 def upsert_products(products: DataFrame, versions: DataFrame) -> DataFrame:
     """Replace or add whole store rows; ``versions`` holds at most one row per product."""
-    details = STORE_COLUMNS[1:]
+    details = products.drop("product_id").columns
     stored = products.select("product_id", F.struct(*details).alias("stored"))
     landed = versions.select("product_id", F.struct(*details).alias("landed"))
     merged = stored.join(landed, "product_id", "full").withColumn("row", F.coalesce("landed", "stored"))

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from shelfrank.functions.matrices import to_lists, to_matrix, unit_rows
 from shelfrank.functions.text import plain_words
 from shelfrank.functions.vectors import unit, vector_sum
+from shelfrank.operators.grouping import fingerprint
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import collect_if_small
 
@@ -35,7 +36,7 @@ class Encoder(Protocol):
 class WordVectorEncoder:
     """Encodes a text as the direction of the mean of its known words' vectors, and counts those in ``n_known``.
 
-    ``word_vectors`` has the columns ``token`` and ``embedding``. The rows to encode must be distinct.
+    ``word_vectors`` has the columns ``token`` and ``embedding``.
     """
 
     def __init__(self, word_vectors: DataFrame):
@@ -64,16 +65,16 @@ class WordVectorEncoder:
         return texts.withColumn("pooled", pool(plain_words(F.col(text)))).select(*texts.columns, "pooled.*")
 
     def _encode_by_join(self, texts: DataFrame, text: str) -> DataFrame:
-        words = texts.withColumn("token", F.explode_outer(plain_words(F.col(text))))
-        return (
-            self._lookup.join(words, texts.columns[0], "left")
-            .groupBy(*texts.columns)
-            .agg(
-                F.count("embedding").cast("int").alias("n_known"),
-                vector_sum("embedding", self.dimensions).alias("embedding"),
-            )
-            .withColumn("embedding", unit(F.col("embedding")))
+        """Encode each distinct text once, and hand its vector to all the rows that have it."""
+        keyed = texts.withColumn("_text", fingerprint(F.col(text)))
+        distinct = keyed.select("_text", text).distinct()
+        words = distinct.select("_text", F.explode_outer(plain_words(F.col(text))).alias("token"))
+        pooled = self._lookup.join(words, "_text", "left").groupBy("_text").agg(
+            F.count("embedding").cast("int").alias("n_known"),
+            vector_sum("embedding", self.dimensions).alias("embedding"),
         )
+        vectors = Lookup(pooled.withColumn("embedding", unit(F.col("embedding"))), "_text")
+        return vectors.join(keyed, texts.columns[0]).drop("_text")
 
 
 class ModelEncoder:

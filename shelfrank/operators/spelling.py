@@ -11,9 +11,6 @@ from shelfrank.functions.text import plain_words, stem_words
 from shelfrank.operators.analysis import Analyzer, stem_dictionary
 from shelfrank.operators.grouping import fingerprint, first_per_key
 
-# Among shorter words, almost any is one slip away from some other.
-MIN_LENGTH = 4
-
 # Patterns of ``word`` at a position ``i``, which runs from 0 to its length.
 _WRONG_LETTER = "concat(left(word, i), if(i < length(word), '?', ''), substr(word, i + 2))"
 _MISSING_LETTER = "concat(left(word, i), '?', substr(word, i + 1))"
@@ -43,7 +40,7 @@ def _requested_words(requests: DataFrame, analyzer: Analyzer) -> DataFrame:
     return (
         analyzer.split(texts, "query_text", plain_words)
         .select(F.explode_outer(F.array_distinct("kept")).alias("word"), "n_requests")
-        .where(F.length("word") >= MIN_LENGTH)
+        .dropna()
         .groupBy("word")
         .agg(F.sum("n_requests").alias("n_requests"))
         .withColumn("stem", stem_words(F.array("word"))[0])

@@ -15,7 +15,8 @@ def term_map_parts(index: SearchIndex, postings_per_map: int = POSTINGS_PER_MAP)
     postings = index.join_on_term(index.postings, Lookup(index.terms.select("term", n_parts), "term"))
     entry = F.struct(F.col("product_id").cast("string"), "tf")
     part = F.pmod(F.xxhash64("product_id"), "n_parts").alias("part")
-    return postings.groupBy("term", part, "n_parts").agg(F.map_from_entries(F.collect_list(entry)).alias("documents"))
+    parts = postings.groupBy("term", part, "n_parts").agg(F.map_from_entries(F.collect_list(entry)).alias("documents"))
+    return parts.withColumn("is_whole", F.col("n_parts") == 1)
 
 
 def whole_term_maps(parts: DataFrame) -> DataFrame:
@@ -24,6 +25,6 @@ def whole_term_maps(parts: DataFrame) -> DataFrame:
     A row then grows with the term's document frequency; ranking never uses this form.
     """
     merged = F.map_from_entries(F.flatten(F.collect_list(F.map_entries("documents"))))
-    common = parts.where("n_parts > 1").groupBy("term").agg(merged.alias("documents"))
-    maps = parts.where("n_parts = 1").select("term", "documents").union(common)
+    common = parts.where("NOT is_whole").groupBy("term").agg(merged.alias("documents"))
+    maps = parts.where("is_whole").select("term", "documents").union(common)
     return maps.withColumn("df", F.size("documents").cast("bigint"))

@@ -44,9 +44,11 @@ RENAMED_VECTORS = statement(
     """
 names AS (
     SELECT product_id, if(record_id IS NULL, p.name, l.name) AS name, p.name AS old_name
-    FROM products p LEFT JOIN latest l USING (product_id) WHERE p.name IS NOT NULL)""",
+    FROM products p LEFT JOIN latest l USING (product_id))""",
     NAME_VECTORS,
-    "SELECT product_id, name <> old_name AS is_renamed, embedding FROM name_vectors JOIN names USING (product_id)",
+    """
+SELECT product_id, name IS DISTINCT FROM old_name AS is_renamed, embedding
+FROM name_vectors JOIN names USING (product_id)""",
 )
 
 DENSE_HITS = statement(

@@ -32,10 +32,9 @@ def bm25_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def imported_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the index as JSON, and answer the query batch from nothing but that export."""
     inputs = Inputs(spark, data_dir)
-    index, layout = inputs.index(), inputs.layout
-    exchange.export_json(index, layout.results)
-    exchange.import_json(spark, layout.results, index.analyzer, layout.index)
-    return lexical.search(indexing.load_index(spark, layout.index), inputs.queries())
+    exchange.export_json(inputs.index(), inputs.layout.results)
+    exchange.import_json(spark, inputs.layout.results, inputs.layout.index)
+    return lexical.search(indexing.load_index(spark, inputs.layout.index), inputs.queries())
 
 
 def landing_to_search(spark: SparkSession, data_dir: str) -> DataFrame:

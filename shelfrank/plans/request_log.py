@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import HITS
-from shelfrank.jobs.searching import answer_requests
+from shelfrank.jobs.searching import answer_requests, build_completions
 from shelfrank.operators import requests, spelling
 from shelfrank.operators.bulk_search import search_texts
 from shelfrank.plans.inputs import Inputs
@@ -36,6 +36,12 @@ def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling.suggestions(inputs["search_requests"], inputs.names(), inputs.analyzer())
 
 
+def query_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the search box's type-ahead table from the most requested searches that find products."""
+    inputs = Inputs(spark, data_dir)
+    return build_completions(inputs["search_requests"], inputs.terms(), inputs.layout.results)
+
+
 def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the lexical requests and count how often each product is shown, including those that never are."""
     inputs = Inputs(spark, data_dir)

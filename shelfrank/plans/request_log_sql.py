@@ -57,7 +57,7 @@ SPELLING_SUGGESTIONS = statement(
     """
 unknown AS (
     SELECT word, count(DISTINCT request_id) AS n_requests
-    FROM asked JOIN asked_stems USING (word) ANTI JOIN terms USING (term) WHERE len(word) >= 4 GROUP BY word),
+    FROM asked JOIN asked_stems USING (word) ANTI JOIN terms USING (term) GROUP BY word),
 offered AS (
     SELECT word AS suggestion, count(*) AS n_occurrences
     FROM name_words WHERE NOT contains(word, '_') GROUP BY word)""",
@@ -72,3 +72,24 @@ PRODUCT_EXPOSURE = statement(
 SELECT product_id, count(request_id) AS n_shown, min(rank) AS best_rank
 FROM products LEFT JOIN lexical_answers USING (product_id) GROUP BY product_id""",
 )
+
+COMPLETIONS = statement(
+    STORED_NAMES,
+    INDEX,
+    r"""
+queries AS (
+    SELECT phrase AS query_id, phrase AS query_text, count(DISTINCT request_id) AS n_requests
+    FROM (
+        SELECT request_id, trim(regexp_replace(lower(query_text), '[\x20\x09-\x0D]+', ' ', 'g'), ' ') AS phrase
+        FROM search_requests)
+    GROUP BY phrase)""",
+    QUERY_TERMS,
+    """
+beginnings AS (
+    SELECT left(query_text, unnest(range(1, len(query_text) + 1))) AS typed, query_text AS phrase, n_requests
+    FROM queries SEMI JOIN (SELECT query_id FROM query_terms JOIN terms USING (term)) USING (query_id))""",
+    """
+SELECT typed, CAST(row_number() OVER (PARTITION BY typed ORDER BY n_requests DESC, phrase) - 1 AS INT) AS rank,
+    phrase, n_requests
+FROM beginnings QUALIFY rank < 10""",
+)

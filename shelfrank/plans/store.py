@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.jobs import daily, loading
+from shelfrank.jobs import daily, indexing, loading, retiring
 from shelfrank.operators import cleaning
 from shelfrank.operators.cleaning import STORE_COLUMNS
+from shelfrank.operators.lookup import Lookup
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import run_together
 from shelfrank.sources.table_set import save_table
@@ -48,12 +49,15 @@ def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_day(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """Lay the landed files out in dated folders, load one ``day`` (default the latest), and return the store."""
     inputs = Inputs(spark, data_dir)
-    files, landing = inputs["landed_files"], inputs.landing()
-    path, (latest,), _ = run_together(
-        spark, inputs.copy_store, files.agg(F.max("folder_date")).first, lambda: landing.add_files(files)
-    )
-    loading.load_day(landing, day or latest or date.today(), path)
-    return loading.read_products(spark, path)
+    return loading.read_products(spark, _land_files_and_load(inputs, day))
+
+
+def load_missed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest dated folder, then catch up on all others, and return the store with each product's folder."""
+    inputs = Inputs(spark, data_dir)
+    path = _land_files_and_load(inputs)
+    loading.load_missed_days(inputs.landing(), path)
+    return loading.read_products(spark, path, with_origin=True)
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
@@ -76,3 +80,22 @@ def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
     path = inputs.copy_store()
     loading.refresh(inputs["landed_products"], path)
     return loading.read_products(spark, path)
+
+
+def retire_unlisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the products that a finished crawl no longer finds out of a saved shop, and return its postings."""
+    inputs = Inputs(spark, data_dir)
+    run_together(spark, inputs.copy_store, inputs.save_index, inputs.save_vectors)
+    retiring.retire_unlisted(inputs["categories"], inputs["landed_products"], inputs["landed_files"], inputs.layout)
+    index = indexing.load_index(spark, inputs.layout.index)
+    postings = index.join_on_term(index.postings, Lookup(index.terms, "term"))
+    return postings.select("term", "product_id", "tf", "df", index.idf().alias("idf"))
+
+
+def _land_files_and_load(inputs: Inputs, day: date | None = None) -> str:
+    """Land all files, load one ``day`` (default the latest) into a copy of the store, and return its path."""
+    files, landing = inputs["landed_files"], inputs.landing()
+    path, _ = run_together(inputs.spark, inputs.copy_store, lambda: landing.add_files(files))
+    if day := day or max(landing.days(), default=None):
+        loading.load_day(landing, day, path)
+    return path

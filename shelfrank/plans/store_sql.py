@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``store``."""
 
-from shelfrank.plans.common_sql import FILES, RECORDS, STORE_COLUMNS, statement
+from shelfrank.plans.common_sql import FILES, INDEX, RECORDS, STORE_COLUMNS, statement
 from shelfrank.plans.crawl_sql import ANSWERS, PENDING, run
 
 
@@ -80,3 +80,26 @@ REFRESHED_STORE = statement(
     RECORDS,
     f"SELECT {STORE_COLUMNS} FROM latest UNION ALL SELECT * FROM products ANTI JOIN latest USING (product_id)",
 )
+
+STORE_AFTER_CATCHING_UP = statement(
+    FILES,
+    f"""
+SELECT {STORE_COLUMNS}, CAST(NULL AS DATE) AS loaded_from FROM products
+UNION ALL
+SELECT {STORE_COLUMNS}, folder_date FROM file_items ANTI JOIN products USING (product_id)
+WHERE product_id IS NOT NULL AND price IS NOT NULL
+QUALIFY row_number() OVER (
+    PARTITION BY product_id
+    ORDER BY folder_date < (SELECT max(folder_date) FROM landed_files), folder_date, file_id, item_pos) = 1""",
+)
+
+POSTINGS_OF_LISTED_PRODUCTS = statement(
+    FILES,
+    """
+listed AS (SELECT product_id FROM landed_products UNION SELECT product_id FROM file_items),
+crawled AS (SELECT category_id FROM categories SEMI JOIN landed_products USING (category_id) WHERE complete),
+retired AS (SELECT product_id FROM products SEMI JOIN crawled USING (category_id) ANTI JOIN listed USING (product_id)),
+names AS (SELECT product_id, name FROM products ANTI JOIN retired USING (product_id))""",
+    INDEX,
+    "SELECT term, product_id, tf, df, idf FROM postings JOIN terms USING (term)",
+)

@@ -18,14 +18,7 @@ FROM responses GROUP BY ALL""",
 UPDATED_POSTINGS = statement(RECORDS, EXTENDED_NAMES, INDEX, "SELECT * FROM postings")
 
 STREAMED_VECTORS = statement(
-    RECORDS,
-    """
-names AS (
-    SELECT product_id, first(name ORDER BY arrived_at NULLS FIRST, record_id) AS name
-    FROM (SELECT product_id, name FROM products UNION ALL BY NAME SELECT * FROM valid)
-    WHERE name IS NOT NULL GROUP BY product_id)""",
-    NAME_VECTORS,
-    "SELECT product_id, n_known, embedding FROM name_vectors",
+    RECORDS, EXTENDED_NAMES, NAME_VECTORS, "SELECT product_id, n_known, embedding FROM name_vectors"
 )
 
 LEXICAL_REQUEST_HITS = statement(REQUEST_RANKING, "SELECT * FROM lexical_answers")

@@ -1,9 +1,12 @@
 """Folder and small-file operations on any file system that Spark can reach."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +47,10 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def delete(self) -> None:
+        """Remove this folder with its contents. Only for a folder that the caller has made under a name of its own."""
+        self._files.delete(self._path, True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a random name, and on leaving remove that subfolder and nothing else."""
@@ -56,3 +63,13 @@ class Folder:
 
     def _entry(self, name: str):
         return self._as_path(self._path, name)
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path or URI (``file:``, ``hdfs:``, ``s3a:``, ``gs:``), and the path on it."""
+    scheme = urlsplit(location).scheme
+    if not scheme:
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").strip("/")
+    return fs.FileSystem.from_uri("s3" + location.removeprefix(scheme) if scheme in ("s3a", "s3n") else location)

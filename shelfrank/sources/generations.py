@@ -44,3 +44,8 @@ def renamed(tables: TableSet, table: str, names: DataFrame) -> DataFrame:
     """The ``product_id`` and ``name`` of those ``names`` that differ from the table's, with its row as ``old``."""
     saved = live(tables, table).select("product_id", F.struct("*").alias("old"))
     return names.select("product_id", "name").join(saved, "product_id").where("NOT name <=> old.name")
+
+
+def other_than(tables: TableSet, table: str, products: DataFrame) -> DataFrame:
+    """The rows of a table whose product is not among these."""
+    return live(tables, table).join(products.select("product_id"), "product_id", "left_anti")

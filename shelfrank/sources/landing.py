@@ -3,21 +3,25 @@
 A dated folder ``folder_date=YYYY-MM-DD`` may hold
 
 * ``*.json``: files delivered from outside, each one JSON array of products;
-* ``kind=packed/``: many such files packed as JSON lines, which spares the storage millions of small files;
 * ``kind=fetched/``: the output of the fetch job, one tagged product per JSON line.
 
-Delivered files are also found in a folder that is plainly named ``YYYY-MM-DD``.
+Delivered files are also found in a folder that is plainly named ``YYYY-MM-DD``. A name of the form ``file=N.json``
+gives a file the id ``N``, which decides the order of loading. Files of zero bytes are not seen.
 """
 
+import uuid
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sources.files import Folder
-from shelfrank.sources.schemas import FETCHED_PRODUCT_JSON
+from shelfrank.sources.files import Folder, file_system
+from shelfrank.sources.schemas import FETCHED_PRODUCT_JSON, TABLES
 
-_PACKED_FILE = "file_id bigint, file_name string, content string"
+_DATED_FOLDERS = "{,folder_date=}[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
+_ID_OF_NAME = r"^file=(-?\d+)\.json$"
 _DATE_OF_PATH = r"(\d{4}-\d{2}-\d{2})/[^/]*$"
 
 
@@ -35,37 +39,51 @@ class LandingArea:
         lines.write.mode("append").partitionBy("folder_date", "kind").text(self.path)
 
     def add_files(self, files: DataFrame) -> None:
-        """Land rows of ``folder_date``, ``file_id``, ``file_name`` and ``content``, byte for byte."""
-        packed = files.select("folder_date", F.lit("packed").alias("kind"), "file_id", "file_name", "content")
-        packed.write.mode("append").partitionBy("folder_date", "kind").json(self.path)
+        """Land each row of ``folder_date``, ``file_id`` and ``content`` as one file, byte for byte."""
+        location = self.path
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage, root = file_system(location)
+            for batch in batches:
+                for day in batch["folder_date"].unique():
+                    storage.create_dir(f"{root}/{day}")
+                for day, file_id, content in zip(*batch.columns):
+                    with storage.open_output_stream(draft := f"{root}/{day}/_draft-{uuid.uuid4().hex}") as file:
+                        file.write(content.as_buffer())
+                    storage.move(draft, f"{root}/{day}/file={file_id}.json")
+                yield batch.select(["file_id"])
+
+        written = files.select("folder_date", "file_id", "content").mapInArrow(write, "file_id bigint")
+        written.write.format("noop").mode("append").save()
+
+    def days(self) -> list[date]:
+        """The dates that have a folder, oldest first."""
+        return sorted({date.fromisoformat(name[-10:]) for name in self._root.names(_DATED_FOLDERS)})
 
     def fetched(self, day: date | None = None) -> DataFrame:
         """The fetched products of one day, or of all days, with their ``folder_date``."""
-        return self._json_lines("fetched", FETCHED_PRODUCT_JSON, day)
+        folders, schema = f"folder_date={day or '*'}/kind=fetched", f"{FETCHED_PRODUCT_JSON}, folder_date date"
+        if not self._root.has(folders):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.option("basePath", self.path).json(f"{self.path}/{folders}", schema).drop("kind")
 
     def files(self, day: date) -> DataFrame:
-        """The delivered and the packed files of one day, still unparsed. Delivered ones have no ``file_id``."""
-        files = self._json_lines("packed", _PACKED_FILE, day)
-        delivered = f"*{day}/*.json"
-        if self._root.has(delivered):
-            files = files.unionByName(_as_files(self.spark.read.text(f"{self.path}/{delivered}", wholetext=True)))
-        return files
+        """The delivered files of one day, still unparsed."""
+        places = [f"{self.path}/{place}" for place in (str(day), f"folder_date={day}/*.json") if self._root.has(place)]
+        if not places:
+            return self.spark.createDataFrame([], TABLES["landed_files"]).limit(0)
+        return _as_files(
+            self.spark.read.text(places, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+        )
 
     def stream_files(self) -> DataFrame:
         """The delivered files of all days as they arrive, still unparsed."""
         return _as_files(self.spark.readStream.text(f"{self.path}/*/*.json", wholetext=True))
 
-    def _json_lines(self, kind: str, schema: str, day: date | None) -> DataFrame:
-        folders = f"folder_date={day or '*'}/kind={kind}"
-        schema = f"{schema}, folder_date date"
-        if not self._root.has(folders):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.option("basePath", self.path).json(f"{self.path}/{folders}", schema).drop("kind")
-
 
 def _as_files(whole_texts: DataFrame) -> DataFrame:
     return whole_texts.select(
-        F.lit(None).cast("bigint").alias("file_id"),
+        F.regexp_extract("_metadata.file_name", _ID_OF_NAME, 1).try_cast("bigint").alias("file_id"),
         F.regexp_extract("_metadata.file_path", _DATE_OF_PATH, 1).try_cast("date").alias("folder_date"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("content"),

@@ -14,13 +14,16 @@ from shelfrank.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
+MAX_UNMERGED_PARTS = 30
+_written_by_this_process: set[str] = set()
+
 
 class TableSet:
     """The tables under one folder, as of their latest commit.
 
     Spark writes every change to a new subfolder, and ``commit`` publishes a small file that lists the subfolders
     of each table. A job that stops before its commit therefore leaves the old tables readable, and a table can
-    be rewritten from itself. Nothing is ever overwritten or removed.
+    be rewritten from itself. Nothing is ever overwritten.
 
     ``notes`` holds small facts, such as a stream's last batch, that are committed with the data.
     """
@@ -62,6 +65,15 @@ class TableSet:
         self._tables.setdefault(table, _layout(rows, partition_by, {}))["parts"][part or folder] = folder
         return self._read(table, [f"{self.path}/{folder}"])
 
+    def merge_small_parts(self, table: str) -> None:
+        """Once a table has many parts, rewrite the smaller half of them as one."""
+        parts = self._tables[table]["parts"]
+        if len(parts) > MAX_UNMERGED_PARTS:
+            by_size = sorted(parts, key=lambda part: Folder(self.spark, f"{self.path}/{parts[part]}").size_in_bytes())
+            smallest = [f"{self.path}/{parts.pop(part)}" for part in by_size[: len(by_size) // 2 + 1]]
+            merged = self._read(table, smallest).hint("rebalance")
+            self.append(table, merged, partition_by=self._tables[table]["partition_by"])
+
     def drop(self, table: str) -> None:
         """Forget a table, if it exists. Its files stay for the readers of older versions."""
         self._tables.pop(table, None)
@@ -83,9 +95,16 @@ class TableSet:
         written = {f"{self.path}/data/{name}" for name in Folder(self.spark, self.path).names("data/*")}
         return sorted(written.difference(*map(self.folders, self._tables)))
 
+    def delete_own_unused_folders(self) -> None:
+        """Delete the unused folders that this process wrote. Those of other runs may have readers, and stay."""
+        for folder in _written_by_this_process.intersection(self.unused_folders()):
+            Folder(self.spark, folder).delete()
+            _written_by_this_process.remove(folder)
+
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> str:
         folder = f"data/{table}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        _written_by_this_process.add(f"{self.path}/{folder}")
         return folder
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:

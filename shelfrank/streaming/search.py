@@ -26,13 +26,12 @@ def update_index(records: DataFrame, index_path: str, interval: str | None = Non
 
 
 def update_vectors(records: DataFrame, vectors_path: str, interval: str | None = None) -> StreamingQuery:
-    """Add each product to the saved vectors when its first valid record with a name arrives."""
+    """Add each product to the saved vectors when its first valid record arrives, even one without a name."""
 
     def add(tables: TableSet, batch: DataFrame) -> None:
         embedding.apply_additions(tables, first_versions(batch))
 
-    named = records.select(*_NAMING_COLUMNS).where("name IS NOT NULL")
-    return start_into(named, vectors_path, "vector_update", add, interval)
+    return start_into(records.select(*_NAMING_COLUMNS), vectors_path, "vector_update", add, interval)
 
 
 def answer_requests(requests: DataFrame, index_path: str, path: str, interval: str | None = None) -> StreamingQuery:
@@ -41,6 +40,8 @@ def answer_requests(requests: DataFrame, index_path: str, path: str, interval: s
     def answer(tables: TableSet, batch: DataFrame) -> None:
         asked = tables.append("requests", batch)
         tables.append("hits", answer_lexical(asked, indexing.load_index(tables.spark, index_path)))
+        for table in ("requests", "hits"):
+            tables.merge_small_parts(table)
 
     distinct = first_deliveries(answerable(requests, LEXICAL_MODEL), "request_id")
     return start_into(distinct, path, "requests", answer, interval)

@@ -5,12 +5,19 @@ import math
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.index import SearchIndex
 from shelfrank.sources.schemas import TABLES
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect()
     for table in TABLES:

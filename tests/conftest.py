@@ -1,9 +1,8 @@
-import os
-
 import pytest
 
 from shelfrank.plans.inputs import Inputs
 from shelfrank.session import build_session
+from tests.comparison import sample_tables
 from tests.odd_catalogue import odd_tables, write_tables
 
 
@@ -26,12 +25,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")

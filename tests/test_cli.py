@@ -28,6 +28,12 @@ def test_from_the_first_crawl_to_a_search(odd_dir, tmp_path, capsys):
     assert [hit[:2] for hit in hits] == [["sneakers", "0"], ["sneakers", "1"], ["t-shirt", "0"], ["t-shirt", "1"]]
     assert hits[-1][-1] == "red t-shirt"
 
+    run("export-index", "--output", str(tmp_path / "export"))
+    run("import-index", "--source", str(tmp_path / "export"))
+    run("build-completions", "--data", odd_dir)
+    assert run("complete", "--typed", "Black b")[0] == ["black boots"]
+    assert any("/index/data/postings-" in folder for (folder,) in run("list-unused"))
+
 
 def test_an_existing_shop_is_not_adopted_over(odd_dir, tmp_path):
     arguments = ["adopt", "--shop", str(tmp_path), "--data", odd_dir]

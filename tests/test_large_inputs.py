@@ -4,21 +4,22 @@ import random
 from zlib import crc32
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfrank.jobs import embedding, searching
 from shelfrank.operators import vector_index
 from shelfrank.operators.components import component_roots
 from shelfrank.operators.dense import non_zero
 from shelfrank.operators.index import postings_of
+from shelfrank.operators.nearest import nearest
 from shelfrank.operators.term_maps import term_map_parts, whole_term_maps
 from shelfrank.plans import combined, crawl, dense, index, index_sql, lexical, reports, request_log, store
 from shelfrank.plans.inputs import Inputs
-from tests.comparison import assert_equals_sql
+from tests.comparison import assert_equals_sql, assert_same_rows
 from tests.test_queries_against_sql import STATEMENTS
 
 LOWERED_LIMITS = {
     "jobs.crawling.MAX_PUSHED_CATEGORIES": 0,
+    "operators.components.EDGES_PER_TASK": 30,
     "operators.encoders.MAX_BROADCAST_NUMBERS": 0,
     "operators.lexical.MIN_POSTINGS_TO_PRUNE": 0,
     "operators.lookup.MAX_BROADCAST_BYTES": 0,
@@ -78,7 +79,11 @@ def test_salted_joins_and_tiles_give_the_same_results(spark, odd_dir, query):
     assert_equals_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("query", [lexical.bm25_search, combined.hybrid_search], ids=lambda query: query.__name__)
+@pytest.mark.parametrize(
+    "query",
+    [lexical.bm25_search, lexical.bm25_document_search, combined.hybrid_search],
+    ids=lambda query: query.__name__,
+)
 def test_ruling_out_matches_loses_no_hit(spark, data_dir, monkeypatch, query):
     monkeypatch.setattr("shelfrank.operators.lexical.MIN_POSTINGS_TO_PRUNE", 0)
     assert_equals_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
@@ -93,21 +98,44 @@ def test_long_chains_are_connected_across_batches(spark):
     assert dict(roots.collect()) == {node: min(chain) for chain in chains for node in chain if node != min(chain)}
 
 
+def test_both_ways_of_encoding_keep_repeated_rows(spark, odd, request):
+    texts = spark.createDataFrame(
+        [(1, "red boots"), (1, "red boots"), (2, "red boots"), (3, ""), (4, None)], "id int, text string"
+    )
+    broadcast = odd.encoder().encode(texts, "text").collect()
+    request.getfixturevalue("nothing_fits")
+    assert_same_rows(odd.encoder().encode(texts, "text"), broadcast)
+    assert sorted(row.n_known for row in broadcast) == [0, 2, 2, 2]
+
+
+def test_the_best_hits_of_many_batches_are_merged_within_the_task(spark, odd_dir):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        assert_equals_sql(dense.dense_search(spark, odd_dir), odd_dir, STATEMENTS[dense.dense_search])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_the_map_of_a_common_term_is_exported_in_parts(odd):
     parts = term_map_parts(odd.index(), postings_per_map=3)
     assert parts.where("term = 'black'").count() > 1
     assert_equals_sql(whole_term_maps(parts), odd.data_dir, index_sql.TERM_MAPS)
 
 
-def test_a_vector_index_of_several_levels_finds_each_product_again(spark, small_data_dir, monkeypatch):
+def test_a_vector_index_of_several_levels_finds_each_product_and_most_of_its_neighbours(
+    spark, small_data_dir, monkeypatch
+):
     monkeypatch.setattr(vector_index, "MAX_TOP_LEADERS", 4)
     inputs = Inputs(spark, small_data_dir)
     vectors = non_zero(inputs.save_vectors().vectors)
     embedding.build_vector_index(vectors, inputs.layout.results)
     saved = embedding.load_vector_index(spark, inputs.layout.results)
     assert len(saved.levels) > 2
-    hits = saved.search(vectors.withColumnRenamed("product_id", "query_id"), 1)
-    assert tuple(hits.agg(F.count("*"), F.min("score")).first()) == (vectors.count(), pytest.approx(1))
+    queries = vectors.withColumnRenamed("product_id", "query_id")
+    hits, exact = saved.search(queries, 10).toPandas(), nearest(queries, vectors, 10).toPandas()
+    assert hits[hits["rank"] == 0].score.tolist() == pytest.approx([1] * vectors.count())
+    assert len(hits) == len(exact)
+    assert (hits.score >= hits.query_id.map(exact.groupby("query_id").score.min()) - 1e-6).mean() >= 0.9
 
 
 def test_postings_are_made_without_a_shuffle_and_from_two_columns(odd, plan_of):

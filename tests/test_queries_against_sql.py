@@ -44,6 +44,8 @@ STATEMENTS = {
     store.daily_ingest: store_sql.STORE_AFTER_DAILY_RUN,
     store.backfill_landed_days: store_sql.BACKFILL_LEDGER,
     store.refresh_store: store_sql.REFRESHED_STORE,
+    store.load_missed_folders: store_sql.STORE_AFTER_CATCHING_UP,
+    store.retire_unlisted_products: store_sql.POSTINGS_OF_LISTED_PRODUCTS,
     reports.crawl_progress: reports_sql.CRAWL_PROGRESS,
     reports.unlanded_products: reports_sql.UNLANDED_PRODUCTS,
     reports.stale_store_prices: reports_sql.STALE_PRICES,
@@ -75,6 +77,7 @@ STATEMENTS = {
     request_log.query_term_weights: request_log_sql.QUERY_TERM_WEIGHTS,
     request_log.zero_hit_searches: request_log_sql.ZERO_HIT_TEXTS,
     request_log.spelling_suggestions: request_log_sql.SPELLING_SUGGESTIONS,
+    request_log.query_completions: request_log_sql.COMPLETIONS,
     request_log.product_exposure: request_log_sql.PRODUCT_EXPOSURE,
     dense.embed_products: dense_sql.PRODUCT_VECTORS,
     dense.incremental_embedding_update: dense_sql.UPDATED_VECTORS,
@@ -100,6 +103,7 @@ ON_AN_EMPTY_SHOP = [
     crawl.crawl_to_completion,
     store.daily_ingest,
     store.backfill_landed_days,
+    store.load_missed_folders,
     index.corpus_stats,
     lexical.bm25_parameter_sweep,
     request_log.search_dispatch,

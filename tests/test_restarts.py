@@ -4,7 +4,7 @@ import json
 from datetime import date
 from pathlib import Path
 
-from shelfrank.jobs import crawling, daily, embedding, indexing, loading, searching
+from shelfrank.jobs import crawling, daily, embedding, indexing, loading, retiring, searching
 from shelfrank.operators import cleaning
 from shelfrank.operators.dense import encode_products
 from shelfrank.plans import lexical_sql, store_sql
@@ -53,6 +53,55 @@ def test_the_daily_run_survives_a_stop_in_each_of_its_stages(spark, odd):
     assert odd.landing().fetched(DAY).count() == 106 + 50 + 240 + 7
 
 
+def test_the_next_day_loads_what_a_run_fetched_before_it_stopped(spark, odd):
+    odd.copy_categories()
+    with stopped_at_commit(odd.copy_store()):
+        daily.ingest(DAY, odd["product_pages"], odd.layout)
+    daily.ingest(date(2024, 3, 3), odd["product_pages"].limit(0), odd.layout)
+    assert_equals_sql(loading.read_products(spark, odd.layout.store), odd.data_dir, store_sql.STORE_AFTER_DAILY_RUN)
+
+
+def test_catching_up_goes_on_with_the_folders_that_are_not_loaded(spark, odd):
+    path, landing = odd.copy_store(), odd.landing()
+    landing.add_files(odd["landed_files"])
+    for file in odd["landed_files"].collect():
+        assert Path(
+            landing.path, str(file.folder_date), f"file={file.file_id}.json"
+        ).read_bytes() == file.content.encode()
+    with stopped_at_commit(path, number=2):
+        loading.load_missed_days(landing, path)
+    assert loading.load_missed_days(landing, path) == [DAY]
+    assert loading.load_missed_days(landing, path) == []
+    loaded = loading.read_products(spark, path, with_origin=True).where("product_id IN (500, 520)")
+    expected = [("in an older folder", date(2024, 3, 1)), ("first", DAY)]
+    assert_same_rows(loaded.select("name", "loaded_from"), expected)
+
+
+def test_a_stopped_retirement_is_finished_by_a_restart(spark, odd):
+    def retire() -> None:
+        categories = spark.createDataFrame([(1, True), (77, True)], "category_id bigint, complete boolean")
+        retiring.retire_unlisted(categories, odd["landed_products"], odd["landed_files"], odd.layout)
+
+    store, index, encoder = odd.copy_store(), odd.save_index(), odd.save_vectors().encoder
+    of_another_run = Path(index, "data", "postings-0")
+    of_another_run.mkdir()
+    with stopped_at_commit(index):
+        retire()
+    assert_equals_sql(searching.search(odd.layout, odd.queries()), odd.data_dir, lexical_sql.LEXICAL_HITS)
+    retire()
+
+    remains = "category_id = 77 OR product_id IN (1, 2, 4, 7)"
+    remaining = odd["products"].where(remains)
+    assert_same_rows(loading.read_products(spark, store), remaining)
+    retired = TableSet(spark, store).read("retired_products").select(remaining.columns)
+    assert_same_rows(retired, odd["products"].where(f"NOT ({remains})"))
+    assert_same_index(indexing.load_index(spark, index), remaining)
+    assert_same_rows(
+        embedding.read_vectors(spark, odd.layout.vectors).drop("generation"), encode_products(remaining, encoder)
+    )
+    assert [TableSet(spark, path).unused_folders() for path in (store, index)] == [[], [str(of_another_run)]]
+
+
 def test_landing_all_pages_again_adds_nothing(odd):
     landed = []
     for _ in range(2):
@@ -149,3 +198,13 @@ def test_vectors_that_are_updated_twice_and_compacted_equal_a_rebuild(spark, odd
     for job in (daily.update_search, daily.update_search, daily.compact):
         job(spark, odd.layout)
         assert_same_rows(embedding.read_vectors(spark, odd.layout.vectors).drop("generation"), rebuilt)
+
+
+def test_a_product_gains_and_loses_its_vector_with_its_name(spark, odd):
+    encoder, latest = odd.save_vectors().encoder, cleaning.latest_versions(odd["landed_products"])
+    assert [row.product_id for row in odd["products"].where("product_id IN (4, 7) AND name IS NULL").collect()] == [7]
+    embedding.rename_products(latest, odd.layout.vectors)
+    vectors = embedding.read_vectors(spark, odd.layout.vectors).drop("generation")
+    assert_same_rows(vectors.where("product_id IN (4, 7)").select("product_id", "name"), [(7, "Named at last")])
+    renamed = cleaning.upsert_products(odd["products"], latest.join(odd["products"], "product_id", "left_semi"))
+    assert_same_rows(vectors, encode_products(renamed, encoder))

@@ -81,3 +81,13 @@ def test_staged_tables_lie_in_the_shared_folder_and_scratch_space_removes_only_i
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in (kept, removed))
     assert kept.exists()
     assert not removed.exists()
+
+
+def test_a_table_that_is_often_appended_to_keeps_few_parts(spark, path, monkeypatch):
+    monkeypatch.setattr("shelfrank.sources.table_set.MAX_UNMERGED_PARTS", 2)
+    for number in range(3, 6):
+        with changing(spark, path) as tables:
+            tables.append("numbers", spark.range(number, number + 1))
+            tables.merge_small_parts("numbers")
+    assert ids(spark, path) == list(range(6))
+    assert len(tables.folders("numbers")) == 2

@@ -11,12 +11,13 @@ import pytest
 
 from shelfrank.jobs import crawling, embedding, indexing, loading
 from shelfrank.operators import cleaning, encoders
+from shelfrank.operators.dense import encode_products
 from shelfrank.plans import crawl_sql, streams_sql
 from shelfrank.sources.table_set import TableSet
 from shelfrank.sources.tables import stream_table
 from shelfrank.streaming import catalogue, search
 from tests.comparison import assert_equals_sql, assert_same_index, assert_same_rows
-from tests.odd_catalogue import odd_tables, product, write_table
+from tests.odd_catalogue import odd_tables, product, record, write_table
 from tests.stops import stopped_at_commit
 
 
@@ -67,6 +68,21 @@ def test_index(spark, odd, run_roughly):
     assert_same_index(indexing.load_index(spark, path), odd["products"].union(added))
 
 
+def test_a_nameless_first_record_keeps_later_batches_from_naming_a_product(spark, odd, tmp_path):
+    encoder, folder = odd.save_vectors().encoder, tmp_path / "landed_products.parquet"
+    folder.mkdir()
+    first = [record(1, 1, 900, None, "5"), record(2, 1, 7, "named too late", "5")]
+    for number, batch in enumerate([first, [record(3, 2, 900, "red boots", "5"), record(4, 2, 901, "red", "5")]]):
+        write_table(folder / f"{number}.parquet", "landed_products", batch)
+        search.update_vectors(
+            stream_table(spark, str(tmp_path), "landed_products"), odd.layout.vectors
+        ).awaitTermination()
+    stored = odd.names().union(spark.createDataFrame([(901, "red")], odd.names().schema))
+    assert_same_rows(
+        embedding.read_vectors(spark, odd.layout.vectors).drop("generation"), encode_products(stored, encoder)
+    )
+
+
 def test_vectors_from_a_vocabulary_too_large_to_broadcast(spark, odd, run_roughly, monkeypatch):
     monkeypatch.setattr(encoders, "MAX_BROADCAST_NUMBERS", 0)
     odd.save_vectors()
