@@ -42,9 +42,9 @@ def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> B
 
 
 def serialized(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as out:
-        out.write_batch(rows)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
 

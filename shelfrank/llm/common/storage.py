@@ -1,25 +1,15 @@
-"""Files on shared storage, as Python tasks reach them."""
+"""Arrow files on shared storage, written and memory-mapped by Python tasks."""
 
 import mmap
-import os
 import posixpath
 import shutil
 import tempfile
 import uuid
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 
-
-def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or Hadoop-style URI (``file:``, ``hdfs:``, ``s3a:``, ``gs:``), and the path on it."""
-    scheme = urlsplit(location).scheme
-    if not scheme:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").strip("/")
-    return fs.FileSystem.from_uri("s3" + location.removeprefix(scheme) if scheme in ("s3a", "s3n") else location)
+from shelfrank.sources.files import file_system
 
 
 def save_batch(location: str, rows: pa.RecordBatch) -> None:

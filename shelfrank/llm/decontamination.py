@@ -61,7 +61,9 @@ class Criteria:
 
 
 @staged_result
-def benchmark_matches(documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), rank: int = 128) -> DataFrame:
+def benchmark_matches(
+    documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), rank: int = 128
+) -> DataFrame:
     """A row for each document and item that overlap at least like a paraphrase, at their best place.
 
     Its columns are ``doc_id``, ``item_id``, ``cosine``, ``overlap``, ``answer_found`` and ``contaminated``.
@@ -78,7 +80,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, criteria: Crit
     blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block).distinct() for block in range(n_blocks))
     found = reduce(DataFrame.union, (_search(texts, _Items.of(block.toArrow(), space, criteria)) for block in blocks))
     judged = found.withColumn("contaminated", (F.col("overlap") >= criteria.copy_overlap) | F.col("answer_found"))
-    return first_per_key(judged, ["doc_id", "item_id"], [F.desc(name) for name in ("contaminated", "overlap", "answer_found", "cosine")])
+    worst_first = [F.desc(name) for name in ("contaminated", "overlap", "answer_found", "cosine")]
+    return first_per_key(judged, ["doc_id", "item_id"], worst_first)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -37,8 +37,9 @@ def similar_groups(sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame
     """
     threshold = Fraction(str(similarity))
     sketches, _, n_bytes = materialize_measured(sketches)
-    equal = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    texts = Lookup(equal.where("n > 1").drop("n"), "fingerprint").join(sketches, "id", "left")
+    equal = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    copied = equal.agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    texts = Lookup(copied, "fingerprint").join(sketches, "id", "left")
     texts = texts.withColumn("first", F.coalesce("first", "id"))
 
     distinct = texts.where("id = first AND n_shingles > 0").select("id", "bands")
@@ -73,7 +74,7 @@ def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
 def _links_to_first(members: DataFrame, sets: Lookup, threshold: Fraction) -> DataFrame:
     firsts = Lookup(members.groupBy("key").agg(F.min("id").alias("first")), "key")
     pairs = firsts.join(members, "id").where("id != first").select("id", "first").distinct()
-    asked = pairs.join(sets.rows, "id").select(F.col("id").alias("member"), F.col("first").alias("id"), F.col("shingles").alias("own"))
+    asked = pairs.join(sets.rows, "id").selectExpr("id AS member", "first AS id", "shingles AS own")
     both = sets.join(asked, "member", sizes=pairs.groupBy(F.col("first").alias("id")).count())
     common = F.size(F.array_intersect("own", "shingles")).cast("bigint")
     return both.where(_similar(common, F.size("own") + F.size("shingles"), threshold)).select("member", "id")
@@ -82,7 +83,8 @@ def _links_to_first(members: DataFrame, sets: Lookup, threshold: Fraction) -> Da
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that may hold a further link."""
     is_open = (F.count("*") > 2) & (F.min("component") < F.max("component"))
-    return Lookup(members.groupBy("key").agg(is_open.alias("open")).where("open").drop("open"), "key").join(members, "id")
+    buckets = members.groupBy("key").agg(is_open.alias("open")).where("open").drop("open")
+    return Lookup(buckets, "key").join(members, "id")
 
 
 def _hopeful(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

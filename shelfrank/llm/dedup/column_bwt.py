@@ -41,7 +41,7 @@ def build(columns: BinaryIO, n_strings: int, max_prefix: int, bwt: BinaryIO, lcp
 
 
 def scan(bwt: BinaryIO, lcp: BinaryIO, n_strings: int, max_prefix: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Recover the suffix array by last-to-first mapping, last column first: the strings in order, and their prefixes."""
+    """Recover the suffix array by last-to-first mapping, last column first: the strings in order, and ``lcp``."""
     order = np.arange(n_strings)
     prefixes = _segments(lcp, n_strings, _prefix_type(max_prefix))
     for symbols, common in zip(_segments(bwt, n_strings, np.dtype(np.uint8)), prefixes):

@@ -98,9 +98,8 @@ def embedded_repeats(documents: DataFrame, passage_words: int = 50) -> DataFrame
             least = least[arrays.starts_run(least)]
             yield pa.record_batch({"key": shingles[least].view(np.int64), **_spans(batch, words, least, least + width)})
 
-    n_entries = total_bytes(texts) / _BYTES_PER_WORD * 2 / (per_window + 1)
-    later = with_repeated_key(texts, window_minhashes, f"key bigint, {SPANS}", n_entries * _BYTES_PER_ENTRY, but_first=True)
-    return later.drop("key")
+    n_bytes = total_bytes(texts) / _BYTES_PER_WORD * 2 / (per_window + 1) * _BYTES_PER_ENTRY
+    return with_repeated_key(texts, window_minhashes, f"key bigint, {SPANS}", n_bytes, but_first=True).drop("key")
 
 
 def _paragraphs(batch: pa.RecordBatch, width: int, min_words: int) -> tuple[dict[str, np.ndarray], ShingleSets]:

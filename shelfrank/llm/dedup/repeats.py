@@ -84,7 +84,8 @@ def _spans_by_longer_anchors(texts: DataFrame, places: DataFrame, windows: "_Win
     pieces = contents.join(pieces.withColumn("spot", F.xxhash64("doc_id", "origin")), "spot", sizes=contents.rows)
 
     distinct = contents.rows.select(F.col("content").alias("doc_id"), "text")
-    inner = _spans(distinct, replace(windows, anchor=windows.length - windows.slack // 10)).toDF("content", "start", "end")
+    longer = replace(windows, anchor=windows.length - windows.slack // 10)
+    inner = _spans(distinct, longer).toDF("content", "start", "end")
     parts = pieces.where("count = 1").join(inner, "content").selectExpr("doc_id", "origin + start", "origin + end")
     return parts.union(pieces.where("count > 1").selectExpr("doc_id", "origin", "origin + length(text)"))
 
@@ -132,7 +133,9 @@ class _Windows:
         hashes = arrays.over_windows(combine(four_bytes, np.uint32(1)), self.anchor - 3, combine)
         return arrays.window_minima(hashes, self.slack + 1)
 
-    def _described(self, data: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    def _described(
+        self, data: np.ndarray, starts: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
+    ) -> pa.RecordBatch:
         eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
         offsets = np.minimum(np.arange(0, self.anchor, 8), self.anchor - 8)
         keys = arrays.row_hashes(eight_bytes[(starts + places["lead"])[:, None] + offsets])
@@ -174,7 +177,9 @@ class _Windows:
         start, end = (origin + first).astype(np.int32), (origin + last + self.length).astype(np.int32)
         return pa.record_batch({"doc_id": pieces["doc_id"], "start": start, "end": end}).filter(last >= 0)
 
-    def _suffix_arrays(self, pieces: pa.Array, first_column: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _suffix_arrays(
+        self, pieces: pa.Array, first_column: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each column that a window can start in: the pieces in the order of their suffixes, and their prefixes."""
         data, bounds = arrays.from_binary(pieces)
         with tempfile.TemporaryFile() as columns, tempfile.TemporaryFile() as bwt, tempfile.TemporaryFile() as lcp:

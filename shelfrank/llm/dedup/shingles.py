@@ -55,7 +55,8 @@ class ShingleSets:
         shingles = arrays.window_hashes(padded, width)[arrays.ranges(starts, counts)]
 
         short, offsets = np.flatnonzero((lengths > 0) & (lengths < width)), np.arange(width)
-        shingles[bounds[short]] = arrays.row_hashes(padded[starts[short, None] + offsets] * (offsets < lengths[short, None]))
+        whole_texts = padded[starts[short, None] + offsets] * (offsets < lengths[short, None])
+        shingles[bounds[short]] = arrays.row_hashes(whole_texts)
 
         for start, end in pairwise(bounds.tolist()):
             shingles[start:end].sort()
@@ -68,7 +69,8 @@ class ShingleSets:
     def minhash(self, size: int) -> np.ndarray:
         """The least element of each set under ``size`` independent permutations. No set may be empty."""
         elements, signatures = self.shingles.astype(np.uint32), np.empty((len(self.bounds) - 1, size), np.uint64)
-        for column, (mask, factor) in enumerate(np.random.RandomState(0).randint(1 << 32, size=(size, 2), dtype=np.uint32)):
+        permutations = np.random.RandomState(0).randint(1 << 32, size=(size, 2), dtype=np.uint32)
+        for column, (mask, factor) in enumerate(permutations):
             signatures[:, column] = np.minimum.reduceat((elements ^ mask) * (factor | 1), self.bounds[:-1])
         return signatures
 

@@ -21,7 +21,8 @@ def cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool = F
     """
     own = unused_name(documents, "spans")
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    marked = one_per_id(documents).join(spans.groupBy("doc_id").agg(F.collect_list(packed).alias(own)), "doc_id", "left")
+    by_document = spans.groupBy("doc_id").agg(F.collect_list(packed).alias(own))
+    marked = one_per_id(documents).join(by_document, "doc_id", "left")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -67,5 +68,6 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     kept = arrays.to_binary(data[stays], text_bounds - arrays.bounds_of(n_removed))
-    runs = pa.StructArray.from_arrays([(at - text_bounds[owner]).astype(np.int32) for at in (starts, ends)], ["start", "end"])
-    return pa.StructArray.from_arrays([kept, n_removed, arrays.to_lists(runs, run_bounds)], ["kept", "n_removed", "removed"])
+    in_text = [(at - text_bounds[owner]).astype(np.int32) for at in (starts, ends)]
+    removed = arrays.to_lists(pa.StructArray.from_arrays(in_text, ["start", "end"]), run_bounds)
+    return pa.StructArray.from_arrays([kept, n_removed, removed], ["kept", "n_removed", "removed"])

@@ -24,6 +24,7 @@ from shelfrank.llm.common.staging import working_space
 from shelfrank.llm.common.words import PUNCTUATION, Words, slices
 from shelfrank.operators.grouping import spread_by, top_per_key
 from shelfrank.operators.lookup import Lookup
+from shelfrank.sources.workspace import materialize
 
 UNDETERMINED = "und"
 # ISO 639-1 codes by language family. A language that is not listed forms a family of its own.
@@ -207,10 +208,12 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             features = Features.of(batch["text"])
-            lists = [arrays.to_lists(part, features.bounds) for part in (features.columns.astype(np.int32), features.values)]
+            lists = [
+                arrays.to_lists(part, features.bounds) for part in (features.columns.astype(np.int32), features.values)
+            ]
             yield pa.record_batch([batch["lang"], batch["rank"], *lists], ["lang", "rank", "columns", "values"])
 
-    return Lookup(sample.mapInArrow(describe, "lang string, rank int, columns array<int>, values array<float>"), "lang").rows
+    return materialize(sample.mapInArrow(describe, "lang string, rank int, columns array<int>, values array<float>"))
 
 
 def _fit_machines(examples: DataFrame, contests: list[tuple], cost: float) -> list[Machine]:
@@ -230,7 +233,9 @@ def _fit_machines(examples: DataFrame, contests: list[tuple], cost: float) -> li
         # Mirrored margins leave the sigmoid no intercept, so that it agrees with the machine about the winner.
         margins = features.select(tested).dot(weights)
         sigmoid = Sigmoid.fit(np.append(margins, -margins), np.append(positive[tested], ~positive[tested]))
-        return pa.table({"contest": rows["contest"][:1], "weights": [weights.tobytes()], "slope": [max(sigmoid.slope, 0.0)]})
+        return pa.table(
+            {"contest": rows["contest"][:1], "weights": [weights.tobytes()], "slope": [max(sigmoid.slope, 0.0)]}
+        )
 
     entered = spread_by(examples.join(F.broadcast(roles), "lang"), "contest")
     fitted = entered.groupBy("contest").applyInArrow(fit, "contest int, weights binary, slope double").collect()

@@ -154,7 +154,9 @@ def _ragged_row_sums(table: np.ndarray, rows: np.ndarray, counts: np.ndarray) ->
     return sums
 
 
-def _summed(texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple, kind: type) -> np.ndarray:
+def _summed(
+    texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple, kind: type
+) -> np.ndarray:
     """Let every task add its texts to a matrix, and sum these stripe by stripe, so that only the total is collected."""
 
     def as_rows(stripes: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -177,6 +179,7 @@ def _summed(texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None],
 
     schema, total = "stripe int, numbers binary", np.zeros(shape, kind)
     stripes = np.array_split(total.reshape(-1), _STRIPES)
-    for stripe, numbers in texts.mapInArrow(accumulate, schema).repartition("stripe").mapInArrow(merge, schema).collect():
+    merged = texts.mapInArrow(accumulate, schema).repartition("stripe").mapInArrow(merge, schema)
+    for stripe, numbers in merged.collect():
         stripes[stripe][:] = np.frombuffer(numbers, kind)
     return total

@@ -44,20 +44,22 @@ def tokenised(texts: DataFrame) -> DataFrame:
                 lengths.append(np.diff(words.bounds))
             encoded, lengths = pa.concat_arrays(strings).dictionary_encode(), np.concatenate(lengths)
             tokens = np.insert(encoded.indices.to_numpy()[1:], np.cumsum(lengths), END)
-            contents = {
+            parts = {
                 "documents": {"doc_id": block["doc_id"], "n_tokens": lengths + 1},
                 "tokens": {"word": tokens},
                 "words": {"word": encoded.dictionary, "count": np.bincount(tokens)},
             }
-            row = {name: [parcels.serialized(pa.record_batch(columns))] for name, columns in contents.items()}
+            row = {name: [parcels.serialized(pa.record_batch(columns))] for name, columns in parts.items()}
             yield pa.record_batch({**row, "n_tokens": [len(tokens)], "n_words": [len(encoded.dictionary)]})
 
     blocks = texts.mapInArrow(cut, "documents binary, tokens binary, words binary, n_tokens bigint, n_words bigint")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def columns_of(parcel: pa.Scalar) -> list[np.ndarray]:
-    return [column.to_numpy(zero_copy_only=False) for column in parcels.opened(parcel).columns]
+def contents(block: pa.StructScalar) -> list[list[np.ndarray]]:
+    """The columns of a numbered block's documents (id, length), tokens (word) and words (id, count)."""
+    parts = (parcels.opened(block[name]) for name in ("documents", "tokens", "words"))
+    return [[column.to_numpy() for column in part.columns] for part in parts]
 
 
 def sent(blocks: DataFrame, questions: Questions) -> DataFrame:
@@ -95,7 +97,8 @@ def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], work: Callable
         replies = replies.sort_by("part")
         topics = (replies["parcel"].filter(replies["topic"].to_numpy() == topic) for topic in range(n_topics))
         received = (pa.concat_batches(list(map(parcels.opened, own))) for own in topics)
-        return pa.table(work(block.to_struct_array()[0], *([column.to_numpy() for column in rows] for rows in received)))
+        columns = ([column.to_numpy() for column in rows] for rows in received)
+        return pa.table(work(block.to_struct_array()[0], *columns))
 
     replies = answers[0].withColumn("topic", F.lit(0))
     for topic, more in enumerate(answers[1:], 1):
@@ -104,12 +107,14 @@ def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], work: Callable
     return left.cogroup(right).applyInArrow(deliver, schema)
 
 
-def distinct_grams(block: pa.StructScalar, order: int, n_shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+def distinct_grams(
+    block: pa.StructScalar, order: int, n_shards: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of a block whose words have ids, sorted by the shard of their context and then by ids.
 
     Returns their ids by position, their shards, their counts, and the block's tokens in the order of their n-grams.
     """
-    (_, lengths), (tokens,), (ids, _) = (columns_of(block[name]) for name in ("documents", "tokens", "words"))
+    (_, lengths), (tokens,), (ids, _) = contents(block)
     ids, ranks = np.unique(ids, return_inverse=True)
     columns, starts = [ranks.astype(np.int32)[tokens]], arrays.bounds_of(lengths)[:-1]
     for _ in range(order - 1):

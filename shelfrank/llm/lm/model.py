@@ -90,14 +90,16 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
     """
 
     def add_up(block: pa.StructScalar, *answers: list[np.ndarray]) -> dict:
-        (doc_ids, lengths), (tokens,), (_, counts) = (blocks.columns_of(block[name]) for name in ("documents", "tokens", "words"))
+        (doc_ids, lengths), (tokens,), (_, counts) = blocks.contents(block)
         unigrams = ((counts + 1) / (model.n_tokens + model.n_words + 1))[tokens]
         probabilities = unigrams.copy()
         for length, codes in enumerate(answers, 2):
             _, _, repeats, order = blocks.distinct_grams(block, length, model.n_gram_shards)
             own, backoff = (trie.PROBABILITIES[np.repeat(code, repeats)] for code in codes)
             probabilities[order] = own + backoff * probabilities[order]
-        by_token = {"n_known": np.sign(counts)[tokens], "base_score": np.log10(unigrams), "score": np.log10(probabilities)}
+        by_token = {
+            "n_known": np.sign(counts)[tokens], "base_score": np.log10(unigrams), "score": np.log10(probabilities)
+        }
         sums = {name: arrays.list_sums(values, arrays.bounds_of(lengths)) for name, values in by_token.items()}
         return {"doc_id": doc_ids, "n_tokens": lengths, **sums}
 
@@ -171,7 +173,9 @@ def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
         return {**kept, "words": [parcels.serialized(pa.record_batch({"id": ids, "count": counts}))]}
 
     answers = blocks.answered(blocks.sent(corpus.select("block", "words"), partial(_words_by_shard, model)), open_shard)
-    return blocks.with_answers(corpus, [answers], renumber, "block bigint, documents binary, tokens binary, words binary")
+    return blocks.with_answers(
+        corpus, [answers], renumber, "block bigint, documents binary, tokens binary, words binary"
+    )
 
 
 def _build_tries(corpus: DataFrame, model: NgramModel, order: int, discount: float) -> None:

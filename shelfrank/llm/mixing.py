@@ -49,14 +49,18 @@ class Mix:
 
     def excerpts(self) -> DataFrame:
         """The spans with their ``text``, tokens joined by spaces. Each document moves once and is split once."""
-        spans = self.spans.groupBy("doc_id").agg(F.collect_list(F.struct(self.spans.drop("doc_id").columns)).alias("own"))
+        spans = self.spans.groupBy("doc_id").agg(
+            F.collect_list(F.struct(self.spans.drop("doc_id").columns)).alias("own")
+        )
         joined = self.documents.select("doc_id", "text").join(spans.hint("shuffle_hash"), "doc_id")
         split = joined.select("doc_id", "own", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens"))
-        text = F.array_join(F.slice("tokens", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int")), " ")
+        text = F.array_join(
+            F.slice("tokens", (F.col("first_token") + 1).cast("int"), F.col("n_tokens").cast("int")), " "
+        )
         return split.select("doc_id", "tokens", F.inline("own")).select(*self.spans.columns, text.alias("text"))
 
     def blocks(self) -> DataFrame:
-        """The finished blocks: ``shard``, ``place`` in the shard, ``source``, ``n_tokens``, ``doc_ids`` and ``text``."""
+        """The finished blocks: ``shard``, ``place`` in it, ``source``, ``n_tokens``, ``doc_ids`` and ``text``."""
         parts = F.array_sort(F.collect_list(F.struct("position", "doc_id", "text"))).alias("parts")
         blocks = self.excerpts().groupBy("shard", "source", "slot").agg(parts, F.sum("n_tokens").alias("n_tokens"))
         shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("slot", "source"), "source", "slot")

@@ -45,7 +45,7 @@ class Dictionaries:
     toxic: bytes
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For each text: the bytes saved in the windows that are shorter under the toxic dictionary, and all windows."""
+        """Per text: the bytes that the toxic dictionary saves in the windows that it wins, and the windows in all."""
         ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
         savings, n_windows = [], []
         for part in slices([pa.record_batch({"text": texts})]):
@@ -188,12 +188,15 @@ def _telling_stems(examples: DataFrame) -> DataFrame:
         for batch in slices(batches):
             codes, code_bounds, word_bounds = _codes(batch["text"])
             text = arrays.owners(code_bounds[word_bounds])
-            pairs = pa.table({"code": codes.view(np.int64), "text": text}).group_by(["code", "text"], False).aggregate([])
-            yield from pa.table({"code": pairs["code"], "toxic": batch["toxic"].cast("int64").take(pairs["text"])}).to_batches()
+            pairs = pa.table({"code": codes.view(np.int64), "text": text})
+            pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+            toxic = batch["toxic"].cast("int64").take(pairs["text"])
+            yield from pa.table({"code": pairs["code"], "toxic": toxic}).to_batches()
 
     def count(batches: Batches) -> Batches:
         for stems in gathered(stems_by_example(batches)):
-            yield from pa.table(stems).group_by("code", False).aggregate([("toxic", "sum"), ("toxic", "count")]).to_batches()
+            by_code = pa.table(stems).group_by("code", use_threads=False)
+            yield from by_code.aggregate([("toxic", "sum"), ("toxic", "count")]).to_batches()
 
     def log_likelihood(hits: Column, n: int) -> Column:
         return sum(F.coalesce(k * F.log(F.try_divide(k, F.lit(n))), F.lit(0.0)) for k in (hits, n - hits))
@@ -214,7 +217,9 @@ def _calibrate(dictionaries: Dictionaries, examples: DataFrame) -> tuple[Thresho
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch([*dictionaries.savings(batch["text"]), batch["toxic"]], ["saved", "n_windows", "toxic"])
+            yield pa.record_batch(
+                [*dictionaries.savings(batch["text"]), batch["toxic"]], ["saved", "n_windows", "toxic"]
+            )
 
     measured = examples.mapInArrow(measure, "saved bigint, n_windows bigint, toxic boolean").toArrow()
     measured = measured.sort_by([(name, "ascending") for name in measured.column_names])

@@ -31,8 +31,8 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.common.storage import file_system
 from shelfrank.llm.warc import records
+from shelfrank.sources.files import file_system
 
 # The named fields of ISO 28500 that have a column of their own.
 FIELDS = {
@@ -174,7 +174,9 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         files, folder = file_system(self._path)
         files.create_dir(folder)
-        rows = (row for batch in iterator for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist())
+        rows = (
+            row for batch in iterator for at in range(0, len(batch), 256) for row in batch[at : at + 256].to_pylist()
+        )
         pending = map(_as_record, rows)
         if self._suffix.endswith(".gz"):
             pending = map(records.gzip_member, pending)
@@ -255,5 +257,7 @@ def _as_record(row: dict) -> bytes:
     }
     headers = mandatory | headers
     named = {"content-length", *map(str.lower, headers)}
-    further = {name: value for name, value in row.get("headers") or [] if value is not None and name.lower() not in named}
+    further = {
+        name: value for name, value in row.get("headers") or [] if value is not None and name.lower() not in named
+    }
     return records.encoded(headers | further, block)

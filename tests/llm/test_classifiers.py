@@ -1,7 +1,5 @@
 """Language identification and toxicity, by their accuracy on held-out documents."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from shelfrank.llm import plans
 from shelfrank.llm.common.tables import read_corpus_table
 from shelfrank.llm.language_id import identify_languages, train_language_model
 from shelfrank.llm.toxicity import score_toxicity, train_toxicity_model
+from tests.comparison import sample_tables
 from tests.llm.corpora import CLASHING, ODD_TEXTS, corpus, prose, table
 
 LABELLED = "doc_id bigint, text string, lang string"
@@ -46,12 +45,14 @@ def test_close_relatives_and_odd_texts(spark):
 @pytest.mark.parametrize(("rows", "verdict"), [([], ("und", 0)), ([(1, "only", "en")], ("en", 1))])
 def test_models_of_no_language_and_of_one(spark, rows, verdict):
     model = train_language_model(table(spark, rows, LABELLED))
-    assert {(row.lang_pred, row.score) for row in identify_languages(corpus(spark, ["text"]), model).collect()} == {verdict}
+    assert {
+        (row.lang_pred, row.score) for row in identify_languages(corpus(spark, ["text"]), model).collect()
+    } == {verdict}
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 
 def test_the_toxicity_of_held_out_documents(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    data_dir = sample_tables("sf0.1")
     labels = read_corpus_table(spark, data_dir, "labels")
     rows = plans.document_toxicity(spark, data_dir).where("held_out").join(labels, "doc_id").collect()
     toxic, ordinary = ([row.predicted for row in rows if row.toxic == label] for label in (1, 0))
@@ -65,7 +66,9 @@ def test_one_insult_is_found_anywhere_in_a_long_text_and_in_new_forms(spark):
     model = train_toxicity_model(corpus(spark, [*texts, None]), table(spark, labels, "doc_id bigint, toxic int"))
 
     long = prose(500, 100_000)
-    expected = {long: False, long + " GROBNAKS!": True, "Zzarfled.": True, "xgrobnak": False} | dict.fromkeys(ODD_TEXTS, False)
+    expected = {
+        long: False, long + " GROBNAKS!": True, "Zzarfled.": True, "xgrobnak": False
+    } | dict.fromkeys(ODD_TEXTS, False)
     scored = score_toxicity(corpus(spark, list(expected)), model).collect()
     assert len(scored) == len(expected) + 2
     assert all(0 <= row.score <= 1 and (row.score >= 0.5) == expected[row.text] for row in scored)

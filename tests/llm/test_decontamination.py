@@ -26,7 +26,9 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     }
     texts = [f"{prose(100 + n, 37 + n)} {case} {prose(200 + n, 50)}" for n, case in enumerate(cases)]
     documents = corpus(spark, [*texts, *(prose(300 + n, 200) for n in range(40)), *ODD_TEXTS])
-    found = sorted((row.doc_id, row.item_id, row.contaminated) for row in benchmark_matches(documents, benchmark).collect())
+    found = sorted(
+        (row.doc_id, row.item_id, row.contaminated) for row in benchmark_matches(documents, benchmark).collect()
+    )
     assert found == [(doc_id, *verdict) for doc_id, verdict in enumerate(cases.values()) if verdict]
 
 

@@ -20,7 +20,9 @@ def similar_texts() -> list[str | None]:
     family = [edited(base, draw.sample(range(100), draw.randint(1, 4)), n % 3) for n in range(60)]
     sharing = [f"{passage} {prose(100 + n, 8 + n)}" for n in range(30)]
     borderline = [prose(4, 79), prose(4, 104), prose(5, 78), prose(5, 104)]
-    texts = [*[prose(6, 30)] * 25, prose(6, 30).replace("a", "A").replace(" ", "\t"), *chain, *family, *sharing, *borderline]
+    texts = [
+        *[prose(6, 30)] * 25, prose(6, 30).replace("a", "A").replace(" ", "\t"), *chain, *family, *sharing, *borderline
+    ]
     draw.shuffle(texts)
     return [*texts, "a a a a a", "a a a a a a a", *ODD_TEXTS, *ODD_TEXTS]
 
@@ -30,9 +32,13 @@ def test_near_duplicate_groups_equal_brute_force(spark, request, large):
     if large:
         request.getfixturevalue("at_scale")
     long = prose(7, 30_000)
-    texts = {(n - 50) * 2**40: text for n, text in enumerate([*similar_texts(), long, edited(long, range(0, 30_000, 90))])}
+    texts = {
+        (n - 50) * 2**40: text for n, text in enumerate([*similar_texts(), long, edited(long, range(0, 30_000, 90))])
+    }
     groups = brute_force_groups(texts)
-    expected = [(doc_id, len(shingles(text)), groups[doc_id], groups[doc_id] == doc_id) for doc_id, text in texts.items()]
+    expected = [
+        (doc_id, len(shingles(text)), groups[doc_id], groups[doc_id] == doc_id) for doc_id, text in texts.items()
+    ]
     assert sorted(map(tuple, near_duplicate_groups(corpus(spark, texts)).collect())) == expected
 
 
@@ -54,7 +60,9 @@ def test_paragraph_clusters_equal_brute_force(spark):
     assert {(row.doc_id, row.start): firsts[row.cluster] for row in found} == {
         place: group for place, group in groups.items() if sizes[group] > 1
     }
-    assert all(texts[row.doc_id].encode()[row.start : row.end].decode() == paragraphs[row.doc_id, row.start] for row in found)
+    assert all(
+        texts[row.doc_id].encode()[row.start : row.end].decode() == paragraphs[row.doc_id, row.start] for row in found
+    )
 
 
 def test_a_passage_inside_different_paragraphs_stays_only_where_it_is_first(spark, at_scale):
@@ -102,7 +110,8 @@ def test_repeated_bytes_equal_brute_force(spark, request, length, large):
     ]
     documents = corpus(spark, texts)
     cut = cut_spans(documents, repeated_spans(documents, length)).collect()
-    assert sorted((row.doc_id, bytes(row.kept), row.n_removed, len(row.removed)) for row in cut) == brute_force_cut(texts, length)
+    found = sorted((row.doc_id, bytes(row.kept), row.n_removed, len(row.removed)) for row in cut)
+    assert found == brute_force_cut(texts, length)
 
 
 def test_cut_texts_keep_whole_characters_and_their_other_columns(spark):

@@ -32,7 +32,8 @@ def brute_force_scores(training: list, texts: list, order: int, discount: float)
             return (counts[gram] + 1) / (total + successors[context] + 1)
         if not total:
             return probability(gram[1:])
-        return stored((counts[gram] - discount) / total) + stored(discount * successors[context] / total) * probability(gram[1:])
+        backoff = stored(discount * successors[context] / total)
+        return stored((counts[gram] - discount) / total) + backoff * probability(gram[1:])
 
     return [sum(n * math.log10(probability(gram)) for gram, n in Counter(grams(text, order)).items()) for text in texts]
 

@@ -13,7 +13,9 @@ SOURCES = ["hot", "hot", "hot", "", "B", "a", "é", None]
 
 def documents(spark):
     texts = [" \n".join(f"{n}-{place}" for place in range(n * 7 % 90)) for n in range(80)] + ODD_TEXTS
-    rows = [(n, text, SOURCES[n % 8]) for n, text in enumerate(texts)] + [(100, None, "mute"), (101, "w " * 9_000, "hot")]
+    rows = [(n, text, SOURCES[n % 8]) for n, text in enumerate(texts)] + [
+        (100, None, "mute"), (101, "w " * 9_000, "hot")
+    ]
     return rows, table(spark, [*rows, rows[1], (None, "no id", "hot")], SCHEMA)
 
 

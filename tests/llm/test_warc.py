@@ -70,7 +70,9 @@ def test_archives_are_never_overwritten(tmp_path):
 def test_pages_survive_the_round_trip(spark, tmp_path):
     at_limit, below_limit, long = "é" * 500, "e" * 999, prose(1, 300_000)
     htmls = [at_limit, at_limit, at_limit, below_limit, below_limit, None, "", long, "a\r\n\r\nWARC/1.1\r\n"]
-    rows = [(page_id, "http://example.org/a\r\nWARC-Type: x" if page_id else None, html) for page_id, html in enumerate(htmls)]
+    # A made-up URL that tries to forge a header.
+    url = "http://example.org/a\r\nWARC-Type: x"
+    rows = [(page_id, url if page_id else None, html) for page_id, html in enumerate(htmls)]
     pages = table(spark, [*rows, rows[0], (None, None, "no id")], "page_id bigint, url string, html string")
     archive_pages(pages, str(tmp_path), fileBytes=2_000)
 
