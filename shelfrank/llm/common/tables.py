@@ -6,7 +6,7 @@ from shelfrank.sources.tables import table_path
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, toxic int",
+    "labels": "doc_id bigint, toxic bigint",
     "benchmark": "item_id bigint, text string, answer string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",

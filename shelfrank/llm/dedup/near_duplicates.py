@@ -44,7 +44,7 @@ def near_duplicate_groups(
             yield pa.record_batch({"id": batch["id"], "shingles": shingled(batch).as_lists()})
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        chosen = texts.join(Lookup(wanted.select("id"), "id").hinted(), "id")
+        chosen = Lookup(wanted.select("id"), "id").fetch(texts)
         return chosen.mapInArrow(full_sets, "id bigint, shingles array<bigint>")
 
     groups = similar_groups(texts.mapInArrow(sketch, f"id bigint, {SKETCH}"), sets_of, similarity)

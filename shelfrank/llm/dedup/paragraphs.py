@@ -68,7 +68,7 @@ def paragraph_clusters(
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("doc_id", "start", "id")).alias("wanted"))
-        chosen = texts.join(Lookup(by_document, "doc_id").hinted(), "doc_id")
+        chosen = Lookup(by_document, "doc_id").fetch(texts)
         return chosen.mapInArrow(full_sets, "id bigint, shingles array<bigint>")
 
     sketches = texts.mapInArrow(sketch, f"{SPANS}, {SKETCH}").withColumn("id", F.monotonically_increasing_id())

@@ -14,7 +14,9 @@ SCHEMA = "vec_id bigint, embedding array<double>"
 def brute_force(vectors: dict[int, list[float]], query_id: int) -> list[tuple[int, float]]:
     query = vectors[query_id]
     others = {vec_id: other for vec_id, other in vectors.items() if vec_id != query_id and len(other) == len(query)}
-    cosines = {vec_id: math.sumprod(query, other) / math.hypot(*query) / math.hypot(*other) for vec_id, other in others.items()}
+    cosines = {
+        vec_id: math.sumprod(query, other) / math.hypot(*query) / math.hypot(*other) for vec_id, other in others.items()
+    }
     return sorted(cosines.items(), key=lambda hit: (-hit[1], hit[0]))[:5]
 
 
@@ -30,7 +32,9 @@ def test_full_confidence_is_exact_with_ties_and_odd_vectors(spark, at_scale):
     vectors = dict(enumerate(np.random.default_rng(0).normal(size=(300, 12)).tolist()))
     vectors |= dict.fromkeys(range(300, 450), vectors[0]) | {-10: [1.0, 0.0], 500: [3e-20, 3e-20], 510: [7.0]}
     unusable = [None, [], [0.0] * 12, [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    rows = [*vectors.items(), (0, vectors[0]), (None, vectors[0]), *((600 + 10 * n, odd) for n, odd in enumerate(unusable))]
+    rows = [
+        *vectors.items(), (0, vectors[0]), (None, vectors[0]), *((600 + 10 * n, odd) for n, odd in enumerate(unusable))
+    ]
     frame = table(spark, rows, SCHEMA)
 
     hits = sorted(ProjectedIndex.build(frame).search(frame.where("vec_id % 10 = 0"), confidence=1).collect())
