@@ -31,6 +31,13 @@ class Lookup:
             rows, max_rows, max_bytes = materialize_measured(rows)
         self.rows, self.max_rows, self.is_small = rows, max_rows, _fits(max_rows, max_bytes)
 
+    @classmethod
+    def large(cls, rows: DataFrame, key: str) -> "Lookup":
+        """Stage rows that grow in step with the data. They are never broadcast, so one plan serves every size."""
+        lookup = cls(rows, key)
+        lookup.is_small = False
+        return lookup
+
     def hinted(self) -> DataFrame:
         """These rows, marked for broadcast if they are small. For joins whose other side has no hot keys."""
         return F.broadcast(self.rows) if self.is_small else self.rows.hint("merge")
