@@ -44,7 +44,7 @@ def similar_groups(sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame
 
     distinct = texts.where("id = first AND n_shingles > 0").select("id", "bands")
     members = materialize(with_repeated_key(distinct, _memberships, "key bigint, id bigint", 2 * n_bytes))
-    sets = Lookup(sets_of(sketches.drop("bands").join(members.select("id").distinct(), "id")), "id")
+    sets = Lookup.large(sets_of(sketches.drop("bands").join(members.select("id").distinct(), "id")), "id")
     roots = component_roots(_links_to_first(members, sets, threshold))
 
     unsettled, n_unsettled, _ = materialize_measured(_unsettled(_with_component(members, "id", roots)))
@@ -91,8 +91,10 @@ def _hopeful(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     """The members that have enough shingles in common with other components to be linked, with their ``size``."""
     texts = sets.join(members.select("id", "component").distinct(), "id").withColumn("size", F.size("shingles"))
     shingles = texts.select("id", "component", F.col("size").cast("bigint"), F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = Lookup(spread.where("shared").drop("shared"), "shingle").join(shingles, "id").groupBy("id", "size").count()
+    is_shared = (F.min("component") < F.max("component")).alias("shared")
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("count"), is_shared)
+    common = Lookup.large(spread.where("shared").drop("shared"), "shingle")
+    shared = common.join(shingles, "id", sizes=common.rows).groupBy("id", "size").count()
     enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
     return members.join(shared.where(enough).drop("count"), "id")
 
