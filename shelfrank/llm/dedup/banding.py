@@ -49,9 +49,10 @@ def similar_groups(sketches: DataFrame, sets_of: Callable[[DataFrame], DataFrame
 
     unsettled, n_unsettled, _ = materialize_measured(_unsettled(_with_component(members, "id", roots)))
     if n_unsettled:
-        hopeful, n_hopeful, _ = materialize_measured(_hopeful(unsettled, sets.rows, threshold))
+        open_sets = materialize(sets.rows.join(unsettled.select("id", "component").distinct(), "id"))
+        hopeful, n_hopeful, _ = materialize_measured(unsettled.join(_hopeful(open_sets, threshold), "id"))
         if n_hopeful:
-            roots = component_roots(roots.union(_links_in_tiles(hopeful, sets.rows, threshold)))
+            roots = component_roots(roots.union(_links_in_tiles(hopeful, open_sets.drop("component"), threshold)))
     return _with_component(texts, "first", roots).drop("first", "fingerprint", "bands")
 
 
@@ -81,22 +82,25 @@ def _links_to_first(members: DataFrame, sets: Lookup, threshold: Fraction) -> Da
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that may hold a further link."""
+    """The members of the buckets that may hold a further link.
+
+    Buckets with the same first member have mostly the same members, and go on as one under its id as ``key``.
+    """
     is_open = (F.count("*") > 2) & (F.min("component") < F.max("component"))
-    buckets = members.groupBy("key").agg(is_open.alias("open")).where("open").drop("open")
-    return Lookup(buckets, "key").join(members, "id")
+    buckets = members.groupBy("key").agg(F.min("id").alias("first"), is_open.alias("open")).where("open")
+    return Lookup(buckets, "key").join(members, "id").selectExpr("first AS key", "id", "component").distinct()
 
 
-def _hopeful(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that have enough shingles in common with other components to be linked, with their ``size``."""
-    texts = sets.join(members.select("id", "component").distinct(), "id").withColumn("size", F.size("shingles"))
-    shingles = texts.select("id", "component", F.col("size").cast("bigint"), F.explode("shingles").alias("shingle"))
+def _hopeful(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``id`` and ``size`` of the sets that have enough shingles in common with other components to be linked."""
+    size = F.size("shingles").cast("bigint").alias("size")
+    shingles = sets.select("id", "component", size, F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") < F.max("component")).alias("shared")
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("count"), is_shared)
     common = Lookup.large(spread.where("shared").drop("shared"), "shingle")
     shared = common.join(shingles, "id", sizes=common.rows).groupBy("id", "size").count()
     enough = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
-    return members.join(shared.where(enough).drop("count"), "id")
+    return shared.where(enough).drop("count")
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
