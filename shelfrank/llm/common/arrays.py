@@ -81,9 +81,11 @@ def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
             column, bits = pending.pop()
             keys |= column.astype(np.int64) << used
             used += bits
-        keys = keys[order] | positions
+        keys = keys if order is positions else keys[order]
+        keys |= positions
         keys.sort()
-        order = order[keys & ((1 << position_bits) - 1)]
+        keys &= (1 << position_bits) - 1
+        order = keys if order is positions else order[keys]
     return order
 
 

@@ -44,17 +44,34 @@ def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int | None = None) -> B
 def serialized(rows: pa.RecordBatch) -> bytes:
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
+        writer.write_batch(_transposed(rows, back=False))
     return sink.getvalue().to_pybytes()
 
 
 def opened(parcel: pa.Scalar) -> pa.RecordBatch:
-    return pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    reader = pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return _transposed(reader.read_next_batch(), back=True)
+
+
+def _transposed(rows: pa.RecordBatch, back: bool) -> pa.RecordBatch:
+    """Put the first bytes of each integer column together, then the second, and so on, which compresses better."""
+    columns = rows.columns
+    for place, column in enumerate(columns):
+        if pa.types.is_integer(column.type):
+            values = column.to_numpy()
+            shape = (values.itemsize, -1) if back else (-1, values.itemsize)
+            regrouped = pa.py_buffer(values.view(np.uint8).reshape(shape).T.copy())
+            columns[place] = pa.Array.from_buffers(column.type, len(column), [None, regrouped])
+    return pa.record_batch(columns, schema=rows.schema)
+
+
+def packing_order(parts: np.ndarray) -> np.ndarray:
+    return np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
 
 
 def packed(rows: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
     """One parcel for each partition in ``parts``, with its rows in their order."""
-    order = arrays.lexical_order([parts])
+    order = packing_order(parts)
     rows, parts = rows.take(order), parts[order]
     bounds = arrays.run_bounds(parts)
     contents = [serialized(rows[start:end]) for start, end in pairwise(bounds)]
@@ -82,9 +99,9 @@ def with_repeated_key(
 ) -> DataFrame:
     """Of the numeric rows that ``derive`` makes from a frame, those whose hash ``key`` occurs more than once.
 
-    With ``but_first``, the least row of each key is left out. ``n_bytes`` estimates the size of all derived rows.
-    A batch sends only one row of a key to that key's partition. The others are known to be repeats and are spread
-    evenly, so no key is hot however often it occurs.
+    The frame's first column must be unique. With ``but_first``, the least row of each key is left out. ``n_bytes``
+    estimates the size of all derived rows. A batch sends only one row of a key to that key's partition. The others
+    are known to be repeats and are spread evenly, so no key is hot however often it occurs.
     """
     n_parts = part_count(frame.sparkSession, n_bytes)
 
@@ -99,7 +116,8 @@ def with_repeated_key(
         repeated, later = _repeats(rows)
         yield rows.filter(known | (later if but_first else repeated))
 
-    return per_part(frame.mapInArrow(send, PARCELS), n_parts, select, schema)
+    # Where a row goes depends on its batch, so a task that is run again must see its input in the same order.
+    return per_part(frame.sortWithinPartitions(frame.columns[0]).mapInArrow(send, PARCELS), n_parts, select, schema)
 
 
 def _repeats(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -59,7 +59,3 @@ class Words:
         tails = eight_bytes[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
         np.add.at(hashes, word, arrays.mixed(tails - offset.view(np.uint64) * arrays.GOLDEN))
         return hashes
-
-    def strings(self) -> pa.Array:
-        lengths = self.ends - self.starts
-        return arrays.to_binary(self.data[arrays.ranges(self.starts, lengths)], arrays.bounds_of(lengths))

@@ -4,11 +4,13 @@ A block asks about each of its distinct words or n-grams once, so the most frequ
 other. The answers come back in the order of the questions and need no keys.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from shelfrank.llm.common.words import Words, slices
 from shelfrank.operators.grouping import spread_by
 
 BLOCK_BYTES = 6 << 20
-# The end of a text is the empty word, which is first in every block. It also stands before the start of a text.
+# A word is known by its 64-bit hash. This one stands for the end of a text, and for all that precedes its start.
 END = 0
 _BYTES_PER_LOOK_UP = 1 << 20
 _MESSAGES = f"{parcels.PARCELS}, block bigint"
@@ -37,25 +39,35 @@ def tokenised(texts: DataFrame) -> DataFrame:
 
     def cut(batches: Batches) -> Batches:
         for block in parcels.gathered(slices(batches), BLOCK_BYTES):
-            strings, lengths = [pa.array([b""])], []
+            hashes, lengths = [], []
             for part in slices([block]):
                 words = Words.of(part["text"])
-                strings.append(words.strings())
-                lengths.append(np.diff(words.bounds))
-            encoded, lengths = pa.concat_arrays(strings).dictionary_encode(), np.concatenate(lengths)
-            tokens = np.insert(encoded.indices.to_numpy()[1:], np.cumsum(lengths), END)
+                hashes.append(np.insert(words.hashes().view(np.int64), words.bounds[1:], END))
+                lengths.append(np.diff(words.bounds) + 1)
+            tokens, distinct = pd.factorize(np.concatenate(hashes), size_hint=1 << 18)
             parts = {
-                "documents": {"doc_id": block["doc_id"], "n_tokens": lengths + 1},
-                "tokens": {"word": tokens},
-                "words": {"word": encoded.dictionary, "count": np.bincount(tokens)},
+                "documents": {"doc_id": block["doc_id"], "n_tokens": np.concatenate(lengths)},
+                "tokens": {"word": tokens.astype(np.int32)},
+                "words": {"word": distinct, "count": np.bincount(tokens)},
             }
             row = {name: [parcels.serialized(pa.record_batch(columns))] for name, columns in parts.items()}
-            yield pa.record_batch({**row, "n_tokens": [len(tokens)], "n_words": [len(encoded.dictionary)]})
+            yield pa.record_batch({**row, "n_tokens": [len(tokens)], "n_words": [len(distinct)]})
 
     blocks = texts.mapInArrow(cut, "documents binary, tokens binary, words binary, n_tokens bigint, n_words bigint")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
+def renumbered(block: pa.StructScalar, ids: np.ndarray, counts: np.ndarray) -> dict:
+    """Give a block's words a model's ids and counts, and put them in the order of those ids."""
+    ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
+    tokens = places.astype(np.int32)[parcels.opened(block["tokens"])["word"].to_numpy()]
+    return {
+        "documents": pa.repeat(block["documents"], 1),
+        "tokens": [parcels.serialized(pa.record_batch({"word": tokens}))],
+        "words": [parcels.serialized(pa.record_batch({"id": ids, "count": counts[firsts]}))],
+    }
+
+
 def contents(block: pa.StructScalar) -> list[list[np.ndarray]]:
     """The columns of a numbered block's documents (id, length), tokens (word) and words (id, count)."""
     parts = (parcels.opened(block[name]) for name in ("documents", "tokens", "words"))
@@ -107,23 +119,33 @@ def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], work: Callable
     return left.cogroup(right).applyInArrow(deliver, schema)
 
 
-def distinct_grams(
-    block: pa.StructScalar, order: int, n_shards: int
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams of a block whose words have ids, sorted by the shard of their context and then by ids.
+@dataclass(frozen=True)
+class Grams:
+    """The distinct n-grams of a numbered block: their ``ids`` by position, and which one ends at each token."""
 
-    Returns their ids by position, their shards, their counts, and the block's tokens in the order of their n-grams.
-    """
+    ids: list[np.ndarray]
+    counts: np.ndarray
+    of_token: np.ndarray
+
+    def shards(self, n_shards: int) -> np.ndarray:
+        """The shard of each n-gram's context."""
+        contexts = arrays.run_bounds(*self.ids[:-1])
+        hashes = arrays.row_hashes(np.array([column[contexts[:-1]] for column in self.ids[:-1]], np.uint64).T)
+        return np.repeat((hashes % n_shards).astype(np.int32), np.diff(contexts))
+
+
+def distinct_grams(block: pa.StructScalar, order: int) -> Iterator[Grams]:
+    """The n-grams of each length from 2 to ``order``. Each is a shorter one, known by its number, and a word."""
     (_, lengths), (tokens,), (ids, _) = contents(block)
-    ids, ranks = np.unique(ids, return_inverse=True)
-    columns, starts = [ranks.astype(np.int32)[tokens]], arrays.bounds_of(lengths)[:-1]
+    starts, columns, of_token = arrays.bounds_of(lengths)[:-1], [ids], tokens
     for _ in range(order - 1):
-        columns.insert(0, np.roll(columns[0], 1))
-        columns[0][starts] = ranks[END]
-
-    shares = (arrays.row_hashes(ids.astype(np.uint64)[:, None], position) % n_shards for position in range(order - 1))
-    shards = sum(share.astype(np.int32)[column] for share, column in zip(shares, columns)) % n_shards
-    token_order = arrays.lexical_order([shards, *columns])
-    columns = [column[token_order] for column in columns]
-    runs = arrays.run_bounds(*columns)
-    return [ids[column[runs[:-1]]] for column in columns], shards[token_order[runs[:-1]]], np.diff(runs), token_order
+        contexts = np.roll(of_token, 1)
+        contexts[starts] = len(columns[0])
+        in_order = arrays.lexical_order([contexts, tokens])
+        contexts, words = contexts.take(in_order), tokens.take(in_order)
+        is_new = arrays.starts_run(contexts, words)
+        firsts, of_token = np.flatnonzero(is_new), np.empty_like(tokens)
+        of_token[in_order] = np.cumsum(is_new, dtype=np.int32) - 1
+        with_start = (np.append(column, ids[tokens[-1]]) for column in columns)
+        columns = [*(column.take(contexts.take(firsts)) for column in with_start), ids.take(words.take(firsts))]
+        yield Grams(columns, np.diff(firsts, append=len(tokens)), of_token)

@@ -9,8 +9,6 @@ from functools import cached_property
 import numpy as np
 
 _HEADER_BYTES = 24
-# For a byte and a number n, the position of its n-th set bit.
-_SELECT_IN_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
 
 def encode(values: np.ndarray) -> bytes:
@@ -35,14 +33,13 @@ class EliasFano:
         self._low_mask = (1 << self._n_low) - 1
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones.select(positions) - positions) << self._n_low | self._low(positions)
+        return (self._ones[positions] - positions) << self._n_low | self._low(positions)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first element that is not less than each value, and whether it is equal."""
         values = np.minimum(values, self._largest + 1)
         high, low = values >> self._n_low, values & self._low_mask
-        found = np.where(high > 0, self._zeros.select(np.maximum(high - 1, 0)) - high + 1, 0)
-        bucket_end = self._zeros.select(high) - high
+        found, bucket_end = self._buckets[high], self._buckets[high + 1]
 
         searching = np.flatnonzero(found < bucket_end)
         start, end = found[searching], bucket_end[searching]
@@ -60,23 +57,16 @@ class EliasFano:
         return self._lows[bits >> 3] >> (bits & 7) & self._low_mask
 
     @cached_property
-    def _ones(self) -> "_BitIndex":
-        return _BitIndex(self._highs)
+    def _ones(self) -> np.ndarray:
+        """The select index of the set bits. Like that of the clear ones, it is built on first use and never stored."""
+        return _set_bits(self._highs)
 
     @cached_property
-    def _zeros(self) -> "_BitIndex":
-        return _BitIndex(~self._highs)
+    def _buckets(self) -> np.ndarray:
+        """For each high part, the position of the first element that has at least it."""
+        zeros = _set_bits(~self._highs)
+        return np.append(0, zeros - np.arange(len(zeros)))
 
 
-class _BitIndex:
-    """Finds the n-th set bit of a bit vector. It is built when a sequence is first searched, and never stored."""
-
-    def __init__(self, words: np.ndarray):
-        self._bytes = words.view(np.uint8)
-        counts = np.bitwise_count(self._bytes)
-        self._before = np.cumsum(counts, dtype=np.int64) - counts
-        self._byte_of = np.repeat(np.arange(len(counts), dtype=np.uint32), counts)
-
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = self._byte_of[ranks].astype(np.int64)
-        return (byte << 3) + _SELECT_IN_BYTE[(self._bytes[byte].astype(np.int64) << 3) + ranks - self._before[byte]]
+def _set_bits(words: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))

@@ -29,7 +29,6 @@ from shelfrank.llm.common.documents import document_bytes
 from shelfrank.llm.common.parcels import Batches
 from shelfrank.llm.common.staging import staged_result, working_space
 from shelfrank.llm.common.storage import mapped_batch, save_batch
-from shelfrank.llm.common.words import Words
 from shelfrank.llm.lm import blocks, trie
 from shelfrank.sources.files import Folder
 from shelfrank.sources.workspace import materialize
@@ -91,14 +90,17 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     def add_up(block: pa.StructScalar, *answers: list[np.ndarray]) -> dict:
         (doc_ids, lengths), (tokens,), (_, counts) = blocks.contents(block)
-        unigrams = ((counts + 1) / (model.n_tokens + model.n_words + 1))[tokens]
-        probabilities = unigrams.copy()
-        for length, codes in enumerate(answers, 2):
-            _, _, repeats, order = blocks.distinct_grams(block, length, model.n_gram_shards)
-            own, backoff = (trie.PROBABILITIES[np.repeat(code, repeats)] for code in codes)
-            probabilities[order] = own + backoff * probabilities[order]
+        unigrams = (counts + 1) / (model.n_tokens + model.n_words + 1)
+        probabilities = unigrams.take(tokens)
+        for grams, codes in zip(blocks.distinct_grams(block, model.order), answers):
+            own, backoff = by_gram = np.empty((2, len(grams.counts)), np.uint8)
+            by_gram[:, parcels.packing_order(grams.shards(model.n_gram_shards))] = codes
+            probabilities *= trie.PROBABILITIES.take(backoff.take(grams.of_token))
+            probabilities += trie.PROBABILITIES.take(own.take(grams.of_token))
         by_token = {
-            "n_known": np.sign(counts)[tokens], "base_score": np.log10(unigrams), "score": np.log10(probabilities)
+            "n_known": np.sign(counts).take(tokens),
+            "base_score": np.log10(unigrams).take(tokens),
+            "score": np.log10(probabilities),
         }
         sums = {name: arrays.list_sums(values, arrays.bounds_of(lengths)) for name, values in by_token.items()}
         return {"doc_id": doc_ids, "n_tokens": lengths, **sums}
@@ -111,7 +113,7 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
 
 def _words_by_shard(model: NgramModel, block: pa.StructScalar) -> tuple[pa.RecordBatch, np.ndarray]:
     words = parcels.opened(block["words"])
-    return words, np.append(0, Words.of(words["word"]).hashes().view(np.int64) % model.n_word_shards)
+    return words, words["word"].to_numpy() % model.n_word_shards
 
 
 def _save_shards(counted: DataFrame, model: NgramModel, order: int, encode: Callable[..., pa.RecordBatch]) -> Row:
@@ -166,11 +168,10 @@ def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
         return respond
 
     def renumber(block: pa.StructScalar, answers: list[np.ndarray]) -> dict:
-        order = arrays.lexical_order([_words_by_shard(model, block)[1]])
+        order = parcels.packing_order(_words_by_shard(model, block)[1])
         ids, counts = np.empty(len(order), id_type), np.empty(len(order), np.int64)
         ids[order], counts[order] = answers
-        kept = {name: pa.repeat(block[name], 1) for name in ("block", "documents", "tokens")}
-        return {**kept, "words": [parcels.serialized(pa.record_batch({"id": ids, "count": counts}))]}
+        return {"block": pa.repeat(block["block"], 1), **blocks.renumbered(block, ids, counts)}
 
     answers = blocks.answered(blocks.sent(corpus.select("block", "words"), partial(_words_by_shard, model)), open_shard)
     return blocks.with_answers(
@@ -180,8 +181,8 @@ def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
 
 def _build_tries(corpus: DataFrame, model: NgramModel, order: int, discount: float) -> None:
     def counted_grams(block: pa.StructScalar) -> tuple[pa.RecordBatch, np.ndarray]:
-        grams, shards, counts, _ = blocks.distinct_grams(block, order, model.n_gram_shards)
-        return _as_rows([*grams, counts.astype(np.int32)]), shards
+        *_, grams = blocks.distinct_grams(block, order)
+        return _as_rows([*grams.ids, grams.counts.astype(np.int32)]), grams.shards(model.n_gram_shards)
 
     def encode(rows: pa.RecordBatch, _: int) -> pa.RecordBatch:
         *grams, counts = (column.to_numpy() for column in rows.columns)
@@ -196,8 +197,8 @@ def _build_tries(corpus: DataFrame, model: NgramModel, order: int, discount: flo
 
 def _looked_up(corpus: DataFrame, model: NgramModel, order: int) -> DataFrame:
     def asked_grams(block: pa.StructScalar) -> tuple[pa.RecordBatch, np.ndarray]:
-        grams, shards, _, _ = blocks.distinct_grams(block, order, model.n_gram_shards)
-        return _as_rows(grams), shards
+        *_, grams = blocks.distinct_grams(block, order)
+        return _as_rows(grams.ids), grams.shards(model.n_gram_shards)
 
     def open_shard(shard: int) -> blocks.Responder:
         if not len(stored := model.shard(order, shard)):

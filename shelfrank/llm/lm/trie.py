@@ -21,6 +21,7 @@ from shelfrank.llm.lm import elias_fano
 _CODES_PER_UNIT = 64
 PROBABILITIES = 10 ** -((np.arange(256) / _CODES_PER_UNIT) ** 2) * (np.arange(256) < 255)
 CERTAIN, IMPOSSIBLE = 0, 255
+_ROWS_IN_CACHE = 1 << 14
 
 
 def quantised(probabilities: np.ndarray) -> np.ndarray:
@@ -53,13 +54,14 @@ class Trie:
     def look_up(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The codes of each n-gram's probability and of its context's weight. Neighbours share their common path."""
         probabilities, backoffs = unseen(len(grams[0]))
-        rows, nodes = np.arange(len(grams[0])), np.zeros(len(grams[0]), np.int64)
-        for level, words in enumerate(grams):
-            if level == len(grams) - 1:
-                backoffs[rows] = self._backoffs[nodes]
-            children, found = self._children(level, nodes, words[rows])
-            rows, nodes = rows[found], children[found]
-        probabilities[rows] = self._probabilities[nodes]
+        for rows in np.array_split(np.arange(len(grams[0])), len(grams[0]) // _ROWS_IN_CACHE + 1):
+            nodes = np.zeros_like(rows)
+            for level, words in enumerate(grams):
+                if level == len(grams) - 1:
+                    backoffs[rows] = self._backoffs[nodes]
+                children, found = self._children(level, nodes, words[rows])
+                rows, nodes = rows[found], children[found]
+            probabilities[rows] = self._probabilities[nodes]
         return probabilities, backoffs
 
     def _children(self, level: int, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

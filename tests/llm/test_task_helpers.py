@@ -30,7 +30,7 @@ texts = st.lists(st.none() | st.text("aAbé語\x00 \n\t ", max_size=60), max_si
 def test_words_and_their_hashes(texts):
     found = Words.of(pa.array(["sliced off", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words(text)]
-    assert found.strings().to_pylist() == expected
+    assert [found.data[start:end].tobytes() for start, end in zip(found.starts, found.ends)] == expected
     assert np.diff(found.bounds).tolist() == [len(words(text)) for text in texts]
     assert len(set(zip(expected, found.hashes()))) == len(set(found.hashes())) == len(set(expected))
 
@@ -57,7 +57,9 @@ def test_stopping_early_does_not_change_a_superminhash_signature(n_elements):
     expected = [2**64] * size
     for element in elements[:n_elements]:
         slots = list(range(size))
-        for rank, draw in enumerate(arrays.mixed(element + arrays.GOLDEN * np.arange(1, size + 1, dtype=np.uint64)).tolist()):
+        for rank, draw in enumerate(
+            arrays.mixed(element + arrays.GOLDEN * np.arange(1, size + 1, dtype=np.uint64)).tolist()
+        ):
             picked = rank + ((draw >> 40) * (size - rank) >> 24)
             slots[rank], slots[picked] = slots[picked], slots[rank]
             expected[slots[rank]] = min(expected[slots[rank]], rank << 40 | draw % 2**40)
@@ -85,12 +87,16 @@ def test_bands_are_tuned_to_the_wanted_recall():
 @given(st.lists(st.text("ab", min_size=20, max_size=20), min_size=1, max_size=12))
 def test_columnwise_construction_sorts_the_suffixes_of_each_column(strings):
     columns, bwt, lcp = io.BytesIO(), io.BytesIO(), io.BytesIO()
-    column_bwt.write_columns(np.frombuffer("".join(strings).encode(), np.uint8), np.arange(len(strings)) * 20, 20, columns)
+    column_bwt.write_columns(
+        np.frombuffer("".join(strings).encode(), np.uint8), np.arange(len(strings)) * 20, 20, columns
+    )
     column_bwt.build(columns, len(strings), 6, bwt, lcp)
     for column, (order, common) in zip(range(19, -1, -1), column_bwt.scan(bwt, lcp, len(strings), 6), strict=True):
         suffixes = [strings[string][column:] for string in order]
         assert suffixes == sorted(string[column:] for string in strings)
-        assert common.tolist() == [min(len(os.path.commonprefix(pair)), 6) for pair in zip(suffixes, [*suffixes[1:], ""])]
+        assert common.tolist() == [
+            min(len(os.path.commonprefix(pair)), 6) for pair in zip(suffixes, [*suffixes[1:], ""])
+        ]
 
 
 @untimed
@@ -132,11 +138,11 @@ def test_common_subsequence(pattern, text):
 
 
 def test_the_kd_tree_yields_all_points_nearest_first():
-    points = np.random.default_rng(3).normal(size=(1_001, 4)).round(1)
+    points = np.random.default_rng(3).integers(-30, 30, (1_001, 4)).astype(np.float32)
     tree, order = KdTree.build(points)
     rows = np.concatenate([ring for ring, _, _ in tree.nearest_first(points[5])])
     assert sorted(rows) == list(range(len(points)))
-    assert (np.diff(((points[order[rows]] - points[5]) ** 2).sum(axis=1)) > -1e-12).all()
+    assert (np.diff(((points[order[rows]] - points[5]) ** 2).sum(axis=1)) >= 0).all()
 
 
 def test_the_stopping_test_spares_most_of_a_clustered_shard():
