@@ -17,6 +17,8 @@ from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.sources.workspace import materialize
 
 _SEEDS_PER_HIT = 4
+# Skipping terms up to the full bar would be exact too, but would leave any match of another term within reach of it.
+_UNWALKED_SHARE = 0.5
 
 
 class PrunedSearch:
@@ -55,7 +57,7 @@ class PrunedSearch:
             self._terms_with_raised_bar()
             .select(self._key, "term", "df", "weight", "bar", F.posexplode("peaks").alias("length_class", "peak"))
             .where("peak IS NOT NULL")
-            .withColumn("walked", F.sum(bound).over(commonest_first) >= F.col("bar"))
+            .withColumn("walked", F.sum(bound).over(commonest_first) >= _UNWALKED_SHARE * F.col("bar"))
             .withColumns(columns)
             .where("walked")
             .select(self._key, "weight", "bar", *columns)
