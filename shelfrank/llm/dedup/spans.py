@@ -36,7 +36,8 @@ def cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool = F
         "n_removed": result["n_removed"],
         "removed": result["removed"],
     }
-    return marked.withColumn(own, cut(F.when(touched, text), own)).withColumns(columns).drop(own)
+    # Marked so, it is not computed a second time for a later filter on its result.
+    return marked.withColumn(own, cut.asNondeterministic()(F.when(touched, text), own)).withColumns(columns).drop(own)
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
