@@ -28,8 +28,10 @@ from shelfrank.sources.workspace import materialize
 CODES_PER_WINDOW = 96
 _STEM_BYTES = np.arange(4, 9)
 _STEM_MASKS = np.array([(1 << 8 * int(n)) - 1 for n in _STEM_BYTES], np.uint64)
-# zstandard stores a block raw unless it shrinks by some bytes. This run before each window makes sure that it does.
-_PREAMBLE_CODES = 6
+# zstandard stores a block raw unless it shrinks by some bytes, and seeks no match in its last few. A run of zeros
+# after each window takes care of both.
+_PADDING = bytes(48)
+_ROUNDING_BYTES = 1
 # A stem sets a class apart if it is this many times more common in it, at this log-likelihood ratio (p = 0.001).
 _MIN_LIFT, _MIN_EVIDENCE = 30, 10.83
 _STEMS_PER_EXAMPLE = 3
@@ -50,8 +52,8 @@ class Dictionaries:
         savings, n_windows = [], []
         for part in slices([pa.record_batch({"text": texts})]):
             windows, bounds = _windows(part["text"])
-            saved = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
-            savings.append(arrays.list_sums(np.maximum(saved, 0), bounds))
+            saved = np.array([len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows])
+            savings.append(arrays.list_sums(saved * (saved > _ROUNDING_BYTES), bounds))
             n_windows.append(np.diff(bounds))
         return np.concatenate(savings), np.concatenate(n_windows)
 
@@ -127,8 +129,7 @@ def _windows(texts: pa.Array) -> tuple[Iterator[bytes], np.ndarray]:
     n_windows = np.maximum(-(-np.diff(bounds) // CODES_PER_WINDOW), 1)
     starts = np.repeat(bounds[:-1], n_windows) + arrays.ranges(0, n_windows) * CODES_PER_WINDOW
     edges, content = (np.append(starts, len(codes)) * codes.itemsize).tolist(), codes.tobytes()
-    preamble = bytes(_PREAMBLE_CODES * codes.itemsize)
-    return (preamble + content[start:end] for start, end in zip(edges, edges[1:])), arrays.bounds_of(n_windows)
+    return (content[start:end] + _PADDING for start, end in zip(edges, edges[1:])), arrays.bounds_of(n_windows)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -152,6 +153,7 @@ def _train_dictionaries(examples: DataFrame, max_stems: int) -> Dictionaries:
     """Each example names its few most telling stems, and the most named ones make the dictionary of its class.
 
     Taking every significant stem instead would let one text with many near copies fill a dictionary with its words.
+    Of a word's equally telling stems the longest is named, since it turns up least by chance.
     """
     telling = top_per_key(_telling_stems(examples), ["toxic"], [F.desc("evidence"), "code"], 8 * max_stems)
     telling = telling.toArrow().sort_by("code")
@@ -167,7 +169,7 @@ def _train_dictionaries(examples: DataFrame, max_stems: int) -> Dictionaries:
             stem = np.searchsorted(known, codes.view(np.int64)).clip(max=len(known) - 1)
             side = batch["toxic"].to_numpy(zero_copy_only=False)[text]
             found = np.flatnonzero((known[stem] == codes.view(np.int64)) & (sides[stem] == side))
-            found = found[np.lexsort([ranks[stem[found]], word[found]])]
+            found = found[np.lexsort([-found, -evidence[stem[found]], word[found]])]
             found = found[arrays.starts_run(word[found])]
             text, _, stem = np.unique([text[found], ranks[stem[found]], stem[found]], axis=1)
             place = arrays.ranges(0, np.diff(arrays.run_bounds(text)))
