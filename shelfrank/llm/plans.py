@@ -20,7 +20,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     restored = pages.read_pages(
         spark, folder, payload_bytes=F.length("payload").cast("bigint"), payload_digest=F.sha1("payload")
     )
-    return restored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return restored.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,14 @@
 """DuckDB statements that the tests compare the corpus queries with."""
 
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload FROM pages),
+originals AS (
+    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS original FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(original = page_id, 'response', 'revisit') AS record_type, nullif(original, page_id) AS refers_to
+FROM originals
+"""
+
 # The CRC-32 of a document's id as text, bit by bit with the reflected polynomial 0xEDB88320.
 _ID_CHECKSUM = """
     xor(4294967295, list_reduce(

@@ -70,7 +70,7 @@ def register(spark: SparkSession) -> None:
 def read_warc(spark: SparkSession, path: str, columns: list[str] | None = None, **options) -> DataFrame:
     """The records under a path. Spark prunes no columns of a Python source, so name those that are needed.
 
-    Read anew for each set of conditions: Spark keeps the pushed ones with the frame that this returns.
+    Read anew for each set of conditions: Spark may keep the pushed ones with the frame that this returns.
     """
     register(spark)
     options = {"minPartitions": spark.sparkContext.defaultParallelism, **options}

@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,3 +58,18 @@ def brute_force_groups(texts: dict) -> dict:
             low, high = sorted((groups[a], groups[b]))
             groups = {key: low if group == high else group for key, group in groups.items()}
     return groups
+
+
+def brute_force_cut(texts: list[str | None], length: int) -> list[tuple]:
+    """Per text, without all repeated strings: its number, the bytes kept, and the bytes and runs removed."""
+    contents = [(text or "").encode() for text in texts]
+    counts = Counter(own[start : start + length] for own in contents for start in range(len(own) - length + 1))
+    rows = []
+    for doc_id, own in enumerate(contents):
+        gone = bytearray(len(own))
+        for start in range(len(own) - length + 1):
+            if counts[own[start : start + length]] > 1:
+                gone[start : start + length] = b"\1" * length
+        kept = bytes(byte for byte, is_gone in zip(own, gone) if not is_gone)
+        rows.append((doc_id, kept, sum(gone), sum(is_gone for is_gone, _ in groupby(gone))))
+    return rows

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from itertools import groupby
 
 import pytest
 
@@ -10,7 +9,7 @@ from shelfrank.llm.dedup.near_duplicates import drop_near_duplicates, near_dupli
 from shelfrank.llm.dedup.paragraphs import embedded_repeats, paragraph_clusters, repeated_passages
 from shelfrank.llm.dedup.repeats import repeated_spans
 from shelfrank.llm.dedup.spans import SPANS, cut_spans, without_spans
-from tests.llm.corpora import ODD_TEXTS, brute_force_groups, corpus, edited, prose, shingles
+from tests.llm.corpora import ODD_TEXTS, brute_force_cut, brute_force_groups, corpus, edited, prose, shingles
 
 
 def similar_texts() -> list[str | None]:
@@ -76,20 +75,6 @@ def test_a_passage_inside_different_paragraphs_stays_only_where_it_is_first(spar
         assert removed in passage and len(removed.split()) >= 40
 
 
-def brute_force_cut(texts: list[str | None], length: int) -> list[tuple]:
-    contents = [(text or "").encode() for text in texts]
-    counts = Counter(own[start : start + length] for own in contents for start in range(len(own) - length + 1))
-    rows = []
-    for doc_id, own in enumerate(contents):
-        gone = bytearray(len(own))
-        for start in range(len(own) - length + 1):
-            if counts[own[start : start + length]] > 1:
-                gone[start : start + length] = b"\1" * length
-        kept = bytes(byte for byte, is_gone in zip(own, gone) if not is_gone)
-        rows.append((doc_id, kept, sum(gone), sum(is_gone for is_gone, _ in groupby(gone))))
-    return rows
-
-
 @pytest.mark.parametrize(("length", "large"), [(200, False), (200, True), (12, False)])
 def test_repeated_bytes_equal_brute_force(spark, request, length, large):
     if large:

@@ -89,6 +89,7 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 def test_conditions_reach_the_source_and_no_pages_give_no_records(spark, tmp_path, capsys):
     archive_pages(table(spark, [], "page_id bigint, url string, html string"), str(tmp_path))
     revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
-    revisits.explain()
-    assert "EqualTo(record_type,revisit)" in capsys.readouterr().out
+    revisits.where("http_status = 200").explain()
+    (left_to_spark,) = (line for line in capsys.readouterr().out.splitlines() if " Filter " in line)
+    assert "http_status" in left_to_spark and "record_type" not in left_to_spark
     assert revisits.collect() == []
