@@ -3,13 +3,13 @@
 import json
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
 from shelfrank.operators.index import SearchIndex
-from shelfrank.sources.schemas import TABLES
 
 
 def sample_tables(scale: str) -> str:
@@ -20,10 +20,9 @@ def sample_tables(scale: str) -> str:
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     connection = duckdb.connect()
-    for table in TABLES:
-        path = f"{data_dir}/{table}.parquet"
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     result = connection.sql(sql)
     return list(result.columns), result.fetchall()
 
