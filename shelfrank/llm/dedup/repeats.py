@@ -72,13 +72,14 @@ def _spans_by_suffix_arrays(texts: DataFrame, places: DataFrame, n_places: int,
             pieces = pieces.sort_by("key")
             yield parcels.packed(pieces, pieces["key"].to_numpy() % n_parts)
 
-    sent = _with_places(texts, places).mapInArrow(send, parcels.PARCELS)
+    sent = texts.join(_by_document(places), "doc_id").mapInArrow(send, parcels.PARCELS)
     return parcels.per_part(sent, n_parts, windows.repeats, SPANS)
 
 
 def _spans_by_longer_anchors(texts: DataFrame, places: DataFrame, windows: "_Windows") -> DataFrame:
     """A piece that has a copy is repeated as a whole. One of each content goes on as a text of its own."""
-    pieces = _with_places(texts, places).mapInArrow(windows.pieces, f"{_PLACES}, text binary")
+    holders = Lookup(_by_document(places), "doc_id").fetch(texts)
+    pieces = holders.mapInArrow(windows.pieces, f"{_PLACES}, text binary")
     pieces = materialize(pieces.select("doc_id", F.shiftright("place", 32).cast("int").alias("origin"), "text"))
     contents = Lookup(pieces.groupBy("text").count().withColumn("content", F.monotonically_increasing_id()), "text")
     pieces = contents.join(pieces.withColumn("spot", F.xxhash64("doc_id", "origin")), "spot", sizes=contents.rows)
@@ -90,8 +91,8 @@ def _spans_by_longer_anchors(texts: DataFrame, places: DataFrame, windows: "_Win
     return parts.union(pieces.where("count > 1").selectExpr("doc_id", "origin", "origin + length(text)"))
 
 
-def _with_places(texts: DataFrame, places: DataFrame) -> DataFrame:
-    return texts.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id")
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 @dataclass(frozen=True)
