@@ -173,7 +173,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, label="lang_p
         return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(scores)], ["label", "score"])
 
     result = unused_name(documents, "prediction")
-    predicted = documents.withColumn(result, predict(_text_with_letters()))
+    # Marked so, it is not computed a second time for a later filter on the score.
+    predicted = documents.withColumn(result, predict.asNondeterministic()(_text_with_letters()))
     return predicted.withColumns({label: F.col(result)["label"], score: F.col(result)["score"]}).drop(result)
 
 
@@ -199,11 +200,15 @@ def _text_with_letters() -> Column:
 
 
 def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The features of the sample, with each example's ``rank`` in its language. Only sampled texts are moved."""
-    texts = labelled.select("doc_id", F.col("lang").cast("string"), _text_with_letters().alias("text"))
-    texts = texts.dropna(subset=["lang", "text"]).select(F.xxhash64("*").alias("draw"), "lang", "text")
-    drawn = Lookup(top_per_key(texts.drop("text"), ["lang"], ["draw"], per_language).select("draw").distinct(), "draw")
-    sample = top_per_key(texts.join(drawn.hinted(), "draw"), ["lang"], ["draw"], per_language)
+    """The features of the sample, with each example's ``rank`` in its language.
+
+    A language's count gives the odds with which its rows are drawn, so only the sampled texts are ever moved.
+    """
+    texts = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang"])
+    counted = Lookup(texts.groupBy("lang").count(), "lang").join(texts, "doc_id")
+    drawn = counted.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= per_language / F.col("count"))
+    distinct = drawn.select("lang", _text_with_letters().alias("text")).dropna().distinct()
+    sample = top_per_key(distinct, ["lang"], [F.xxhash64("text")], per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
