@@ -27,11 +27,15 @@ _OVERSAMPLING = 8
 _STRIPES = 256
 _SKETCH_SLICE_BYTES = 2 << 20
 _ROWS_IN_CACHE = 256
+_COMMON_TERMS = 128
 
 
 @dataclass(frozen=True)
 class Passages:
-    """Texts as rows of ``STEP_WORDS`` terms. A passage is ``n_steps`` consecutive rows of one text."""
+    """Texts as rows of ``STEP_WORDS`` terms. A passage is ``n_steps`` consecutive rows of one text.
+
+    A term counts once in a row, so that a run of one repeated word cannot drown its neighbours.
+    """
 
     terms: np.ndarray
     bounds: np.ndarray
@@ -41,9 +45,11 @@ class Passages:
     def of(cls, word_hashes: np.ndarray, word_bounds: np.ndarray, n_steps: int, step_words: int = STEP_WORDS) -> Self:
         lengths = np.diff(word_bounds)
         bounds = arrays.bounds_of(np.where(lengths > 0, np.maximum(-(-lengths // step_words), n_steps), 0))
-        terms = np.full(bounds[-1] * step_words, _NO_TERM, np.uint16)
+        terms = np.full(bounds[-1] * step_words, _NO_TERM, np.int32)
         terms[arrays.ranges(bounds[:-1] * step_words, lengths)] = word_hashes & (N_TERMS - 1)
-        return cls(terms.reshape(-1, step_words), bounds, n_steps)
+        terms = np.sort(terms.reshape(-1, step_words), axis=1).astype(np.uint16)
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _NO_TERM
+        return cls(terms, bounds, n_steps)
 
     def places(self) -> tuple[np.ndarray, np.ndarray]:
         """For each passage the number of its text, and of its first word in that text."""
@@ -58,7 +64,10 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``term_vectors`` has a row for each term, already weighted, and a last row of zeros for padding."""
+    """``term_vectors`` has a row for each term, already weighted, and a last row of zeros for padding.
+
+    They are scaled to 16-bit integers, because fetching them from memory is what projecting a passage costs.
+    """
 
     term_vectors: np.ndarray
     singular_values: np.ndarray
@@ -83,10 +92,12 @@ class LatentSpace:
         strengths, rotation = np.linalg.eigh(probes.T @ sketch)
         sound = strengths > 1e-6 * strengths.max(initial=0)
         axes, singular_values = _principal_axes(sketch @ (rotation[:, sound] / np.sqrt(strengths[sound])))
-        return cls(np.ascontiguousarray(idf * axes[:, :rank], np.float32), singular_values[:rank])
+        vectors = idf * axes[:, :rank]
+        vectors *= np.iinfo(np.int16).max // STEP_WORDS / np.abs(vectors).max(initial=1e-30)
+        return cls(np.ascontiguousarray(vectors.round(), np.int16), singular_values[:rank])
 
     def vectors(self, passages: Passages) -> np.ndarray:
-        return _row_sums(_row_sums(self.term_vectors, passages.terms), passages.rows())
+        return _row_sums(_row_sums(self.term_vectors, passages.terms).astype(np.float32), passages.rows())
 
 
 def _principal_axes(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +127,6 @@ def _disjoint_passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _count_passages(batch: pa.RecordBatch, counts: np.ndarray) -> None:
     """Count by collection the passages that hold each term, and in the last row all passages."""
     terms, collections = _disjoint_passages(batch)
-    terms = np.sort(terms.astype(np.int32), axis=1)
-    terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _NO_TERM
     for collection in np.unique(collections):
         own = terms[collections == collection]
         counts[:, collection] += np.append(np.bincount(own.ravel(), minlength=N_TERMS)[:N_TERMS], len(own))
@@ -132,26 +141,30 @@ def _gram_product(texts: DataFrame, probes: np.ndarray, idf: np.ndarray, weights
         scales = (weights[collections] / squares[terms].sum(axis=1)).astype(np.float32)
         projected = np.zeros((len(terms) + 1, product.shape[1]), np.float32)
         projected[:-1] = _row_sums(shared.value, terms) * scales[:, None]
-        counts = np.bincount(terms.ravel(), minlength=N_TERMS + 1)
-        holders = np.argsort(terms.ravel(), kind="stable") // terms.shape[1]
-        product += _ragged_row_sums(projected, holders, counts)
+        _add_by_term(projected, terms, product)
 
     return idf * _summed(texts, add, probes.shape, np.float32)
 
 
-def _ragged_row_sums(table: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum consecutive groups of ``counts`` rows, eight at a time. The last row of the table must be zeros."""
-    sums, groups = np.zeros((len(counts), table.shape[1]), table.dtype), np.arange(len(counts))
-    while len(groups):
-        n_parts = -(-counts // 8)
-        starts = arrays.bounds_of(n_parts)
-        parts = np.full((starts[-1] + 1) * 8, len(table) - 1)
-        parts[arrays.ranges(starts[:-1] * 8, counts)] = rows
-        table = _row_sums(table, parts.reshape(-1, 8))
-        sums[groups[n_parts == 1]] = table[starts[:-1][n_parts == 1]]
-        groups, counts = groups[n_parts > 1], n_parts[n_parts > 1]
-        rows = arrays.ranges(starts[:-1][n_parts > 1], counts)
-    return sums
+def _add_by_term(vectors: np.ndarray, terms: np.ndarray, totals: np.ndarray) -> None:
+    """Add each passage's vector to the totals of its terms. ``vectors`` has one more row, of zeros.
+
+    The commonest terms take a matrix product. The others are summed in groups of about equal frequency.
+    """
+    counts = np.bincount(terms.ravel(), minlength=N_TERMS)[:N_TERMS]
+    holders, starts = np.argsort(terms.ravel(), kind="stable") // terms.shape[1], arrays.bounds_of(counts)
+    common, others = np.split(np.argsort(-counts)[: np.count_nonzero(counts)], [_COMMON_TERMS])
+
+    occurrences = np.zeros((len(common), len(vectors)), np.float32)
+    for row, term in zip(occurrences, common):
+        row[:] = np.bincount(holders[starts[term] : starts[term + 1]], minlength=len(vectors))
+    totals[common] += occurrences @ vectors
+
+    for first in range(0, len(others), _COMMON_TERMS):
+        group = others[first : first + _COMMON_TERMS, None]
+        places = np.arange(counts[group].max())
+        rows = np.where(places < counts[group], holders.take(starts[group] + places, mode="clip"), len(terms))
+        totals[group[:, 0]] += _row_sums(vectors, rows)
 
 
 def _summed(
