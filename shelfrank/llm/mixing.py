@@ -97,7 +97,8 @@ def mix_sources(
     sources = Lookup(_targets(_weighted_sources(sizes, weights), budget, max_epochs), "source_key")
 
     contents = _block_contents(sizes, sources, block_tokens, seed)
-    slots = _slots(sources, block_tokens, blocks_per_shard, seed)
+    # The slots are exploded from a few rows, so Spark would take them for small and broadcast them.
+    slots = _slots(sources, block_tokens, blocks_per_shard, seed).hint("merge")
     n_tokens = F.least("n_tokens", F.col("wanted") - F.col("position"))
     spans = contents.join(slots, ["source_key", "block"]).where("position < wanted").withColumn("n_tokens", n_tokens)
     columns = ["doc_id", "source", "shard", "slot", "position", "first_token", "n_tokens"]
