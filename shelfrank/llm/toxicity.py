@@ -89,7 +89,7 @@ def train_toxicity_model(
     """
     with working_space(documents.sparkSession):
         examples = materialize(_examples(documents, labels, examples_per_class))
-        set_aside = F.col("rank") % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+        set_aside = F.xxhash64("text") % _CALIBRATION_SHARE == 0
         trial = _train_dictionaries(examples.where(~set_aside), max_stems)
         return ToxicityModel(_train_dictionaries(examples, max_stems), *_calibrate(trial, examples.where(set_aside)))
 
@@ -144,9 +144,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     known = judged.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = Lookup(top_per_key(known, ["toxic"], [F.xxhash64("doc_id")], per_class), "doc_id", 2 * per_class)
-    texts = documents.select("doc_id", F.col("text").cast("string")).join(drawn.hinted(), "doc_id")
-    return texts.dropna().groupBy("toxic", "text").agg(F.min("rank").alias("rank"))
+    toxic, ordinary = (known.where(side).orderBy(F.xxhash64("doc_id")) for side in ("toxic", "NOT toxic"))
+    drawn = Lookup(toxic.limit(per_class).union(ordinary.limit(per_class)), "doc_id", 2 * per_class)
+    texts = drawn.fetch(documents.select("doc_id", F.col("text").cast("string")))
+    return texts.select("toxic", "text").dropna().distinct()
 
 
 def _train_dictionaries(examples: DataFrame, max_stems: int) -> Dictionaries:
