@@ -15,7 +15,7 @@ from shelfrank.operators.query_batch import QueryBatch
 # In long texts every term has a small share, so their scores are small and are compared more finely.
 LONG_TEXT_SCORE_DECIMALS = 9
 # Ruling out matches takes extra passes over the postings, which do not pay off in a smaller index.
-MIN_POSTINGS_TO_PRUNE = 1_000_000
+MIN_POSTINGS_TO_PRUNE = 5_000_000
 
 
 def search(index: SearchIndex, queries: DataFrame, n: int = HITS, symmetric: bool = False) -> DataFrame:
