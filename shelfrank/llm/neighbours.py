@@ -32,10 +32,13 @@ from shelfrank.sources.workspace import materialize
 NUMBERS_PER_SHARD = 1 << 19
 QUERIES_PER_BLOCK = 256
 _LEAF_SIZE = 64
-_ROUNDING = 1e-12
+# The search runs in single precision, with this margin; its shortlist is then scored in double precision.
+_ROUNDING = 1e-4
+# Read as one integer, a candidate sorts by its distance.
+_CANDIDATE = np.dtype([("row", "<i4"), ("distance", "<f4")])
 _SHARDS = """
     dimension int, shard bigint, n_shards bigint, ids array<bigint>, vectors array<double>,
-    points array<double>, lows array<double>, highs array<double>"""
+    points array<float>, lows array<float>, highs array<float>"""
 
 
 @dataclass(frozen=True)
@@ -72,17 +75,17 @@ class KdTree:
                     for child in (2 * node + 1, 2 * node + 2):
                         heapq.heappush(nodes, (box_distances[child], child))
 
-        rows, distances, step = np.empty(0, np.int64), np.empty(0), 2
+        waiting, step = np.empty(0, _CANDIDATE), 4
         while nodes:
             opened = np.fromiter(islice(leaves(), step), np.int64)
-            found = arrays.ranges(leaf_bounds[opened], leaf_bounds[opened + 1] - leaf_bounds[opened])
-            offsets = self.points[found] - query
-            rows, distances = np.append(rows, found), np.append(distances, np.einsum("ij,ij->i", offsets, offsets))
+            rows = arrays.ranges(leaf_bounds[opened], leaf_bounds[opened + 1] - leaf_bounds[opened])
+            offsets, found = self.points.take(rows, axis=0) - query, np.empty(len(rows), _CANDIDATE)
+            found["row"], found["distance"] = rows, np.einsum("ij,ij->i", offsets, offsets)
+            waiting = np.sort(np.append(waiting.view(np.int64), found.view(np.int64))).view(_CANDIDATE)
             frontier = nodes[0][0] if nodes else math.inf
-            inside = distances <= frontier
-            order = np.argsort(distances[inside])
-            yield rows[inside][order], distances[inside][order], frontier
-            rows, distances, step = rows[~inside], distances[~inside], 4 * step
+            ring, waiting = np.split(waiting, [np.count_nonzero(waiting["distance"] <= frontier)])
+            yield ring["row"].astype(np.intp), ring["distance"].astype(float), frontier
+            step *= 6
 
 
 @dataclass(frozen=True)
@@ -100,7 +103,7 @@ class ProjectedIndex:
         def plant(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("vec_id")
             units = _unit_rows(arrays.from_lists(rows["embedding"])[0].reshape(len(rows), -1))
-            tree, order = KdTree.build(units @ _projections(units.shape[1], n_projections, seed))
+            tree, order = KdTree.build(units.astype(np.float32) @ _projections(units.shape[1], n_projections, seed))
             parts = {"ids": rows["vec_id"].to_numpy()[order], "vectors": units[order], **vars(tree)}
             lists = {name: arrays.to_lists(part.ravel(), np.array([0, part.size])) for name, part in parts.items()}
             return pa.table({name: rows[name][:1] for name in ("dimension", "shard", "n_shards")} | lists)
@@ -124,10 +127,14 @@ class ProjectedIndex:
         asked = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
         blocks = _dealt(_usable(queries), F.lit(QUERIES_PER_BLOCK)).groupBy("dimension", "group").agg(asked)
         counts = Lookup(self.shards.select("dimension", "n_shards").distinct(), "dimension")
-        visits = counts.join(blocks, "group").withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+        visits = counts.join(blocks, "group").withColumn(
+            "shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+        )
         n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards = self.shards.drop("n_shards").repartition(n_tasks, "dimension", "shard").hint("merge")
-        hits = visits.join(shards, ["dimension", "shard"]).mapInArrow(search_tiles, "query_id long, vec_id long, score double")
+        hits = visits.join(shards, ["dimension", "shard"]).mapInArrow(
+            search_tiles, "query_id long, vec_id long, score double"
+        )
         best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", (F.col("rank") + 1).alias("rank"), "vec_id", "score")
 
@@ -157,8 +164,8 @@ def verified_rows(
     """
     seen, cosines, limit = np.empty(0, np.int64), np.empty(0), math.inf
     for rows, distances, frontier in tree.nearest_first(point):
-        while step := min(np.searchsorted(distances, limit, "right"), max(len(seen), _LEAF_SIZE)):
-            seen, cosines = np.append(seen, rows[:step]), np.append(cosines, units[rows[:step]] @ query)
+        while step := min(np.searchsorted(distances, limit, "right"), max(3 * len(seen), _LEAF_SIZE)):
+            seen, cosines = np.append(seen, rows[:step]), np.append(cosines, units.take(rows[:step], axis=0) @ query)
             rows, distances = rows[step:], distances[step:]
             if len(seen) >= k:
                 limit = reach * (2 - 2 * np.partition(cosines, -k)[-k] + _ROUNDING)
@@ -174,10 +181,10 @@ def _search_tile(tile: pa.StructScalar, projections: np.ndarray, k: int, reach:
     tree = KdTree(*(tile[name].values.to_numpy().reshape(-1, n_projections) for name in ("points", "lows", "highs")))
     query_ids, embeddings = tile["queries"].values.flatten()
     queries = _unit_rows(arrays.from_lists(embeddings)[0].reshape(-1, dimension))
-    hits = []
+    coarse_units, hits = units.astype(np.float32), []
     for query_id, query, is_indexed in zip(query_ids.to_numpy(), queries, np.isin(query_ids, ids)):
-        wanted = k + int(is_indexed)
-        rows, cosines = verified_rows(tree, units, query, query @ projections, wanted, reach)
+        wanted, coarse = k + int(is_indexed), query.astype(np.float32)
+        rows, cosines = verified_rows(tree, coarse_units, coarse, coarse @ projections, wanted, reach)
         rows = rows[(cosines >= np.sort(cosines)[-wanted:][0] - _ROUNDING) & (ids[rows] != query_id)]
         # Unlike a matrix product, these sums give equal vectors equal scores wherever they lie.
         scores = np.clip((units[rows] * query).sum(axis=1), -1, 1)
@@ -187,7 +194,7 @@ def _search_tile(tile: pa.StructScalar, projections: np.ndarray, k: int, reach:
 
 
 def _projections(dimension: int, n_projections: int, seed: int) -> np.ndarray:
-    return np.random.RandomState(seed).standard_normal((dimension, n_projections))
+    return np.random.RandomState(seed).standard_normal((dimension, n_projections)).astype(np.float32)
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
