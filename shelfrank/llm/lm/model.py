@@ -31,7 +31,7 @@ from shelfrank.llm.common.staging import staged_result, working_space
 from shelfrank.llm.common.storage import mapped_batch, save_batch
 from shelfrank.llm.lm import blocks, trie
 from shelfrank.sources.files import Folder
-from shelfrank.sources.workspace import materialize
+from shelfrank.sources.workspace import materialize, new_folder
 
 _DESCRIPTION = "model.json"
 _UNKNOWN_ID = 0
@@ -70,11 +70,13 @@ def train_ngram_model(documents: DataFrame, path: str, order: int = 3, discount:
     if Folder(spark, path).has("*"):
         raise FileExistsError(path)
     with working_space(spark):
-        corpus = materialize(blocks.tokenised(document_bytes(documents)))
-        n_tokens, n_listed = (total or 0 for total in corpus.agg(F.sum("n_tokens"), F.sum("n_words")).first())
-        shard_counts = (parcels.part_count(spark, n * _BYTES_PER_ENTRY) for n in (n_listed, n_tokens))
-        model = _with_vocabulary(corpus, NgramModel(path, order, n_tokens, 0, 0, *shard_counts))
-        corpus = materialize(_with_ids(corpus, model))
+        numbered = new_folder(spark, "blocks")
+        with working_space(spark):
+            corpus = materialize(blocks.tokenised(document_bytes(documents)))
+            n_tokens, n_listed = (total or 0 for total in corpus.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+            shard_counts = (parcels.part_count(spark, n * _BYTES_PER_ENTRY) for n in (n_listed, n_tokens))
+            model = _with_vocabulary(corpus, NgramModel(path, order, n_tokens, 0, 0, *shard_counts))
+            corpus = materialize(_with_ids(corpus, model), numbered)
         for length in range(2, order + 1):
             _build_tries(corpus, model, length, discount)
     Folder(spark, path).publish(_DESCRIPTION, json.dumps(asdict(model)).encode())
@@ -105,7 +107,9 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
         sums = {name: arrays.list_sums(values, arrays.bounds_of(lengths)) for name, values in by_token.items()}
         return {"doc_id": doc_ids, "n_tokens": lengths, **sums}
 
-    corpus = _tokenised_and_numbered(document_bytes(documents), model)
+    # While they are numbered, tokens lie on disk three times over, so half of the documents go at a time.
+    texts = document_bytes(documents)
+    corpus = _numbered_half(texts, 0, model).union(_numbered_half(texts, 1, model))
     answers = [materialize(_looked_up(corpus, model, length)) for length in range(2, model.order + 1)]
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
     return blocks.with_answers(corpus, answers, add_up, schema)
@@ -148,8 +152,9 @@ def _with_vocabulary(corpus: DataFrame, model: NgramModel) -> NgramModel:
 
 
 @staged_result
-def _tokenised_and_numbered(texts: DataFrame, model: NgramModel) -> DataFrame:
-    return _with_ids(materialize(blocks.tokenised(texts)), model)
+def _numbered_half(texts: DataFrame, half: int, model: NgramModel) -> DataFrame:
+    corpus = materialize(blocks.tokenised(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half)))
+    return _with_ids(corpus, model).withColumn("block", 2 * F.col("block") + half)
 
 
 def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
