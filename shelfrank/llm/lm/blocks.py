@@ -24,7 +24,7 @@ from shelfrank.operators.grouping import spread_by
 BLOCK_BYTES = 6 << 20
 # A word is known by its 64-bit hash. This one stands for the end of a text, and for all that precedes its start.
 END = 0
-_BYTES_PER_LOOK_UP = 1 << 20
+_BYTES_PER_LOOK_UP = 12 << 20
 _MESSAGES = f"{parcels.PARCELS}, block bigint"
 
 Questions = Callable[[pa.StructScalar], tuple[pa.RecordBatch, np.ndarray]]

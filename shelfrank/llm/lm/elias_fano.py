@@ -1,13 +1,16 @@
 """Elias-Fano coding of a non-decreasing sequence, with access and successor search for whole arrays of queries.
 
 The low bits of each value are packed side by side. The high bits are written in unary: value ``i`` sets bit
-``high + i``. That takes about ``2 + log2(largest / n)`` bits a value, and is read without decoding.
+``high + i``. That takes about ``2 + log2(largest / n)`` bits a value. A search skips over the high bits
+to the stretch that its queries span and reads only that, so queries that lie close together are the cheapest.
 """
 
 from functools import cached_property
 
 import numpy as np
 
+from shelfrank.llm.common import arrays
+
 _HEADER_BYTES = 24
 
 
@@ -33,39 +36,38 @@ class EliasFano:
         self._low_mask = (1 << self._n_low) - 1
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._ones[positions] - positions) << self._n_low | self._low(positions)
+        first, stretch = self._stretch(self._ones_before, positions)
+        return stretch.take(positions - first)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first element that is not less than each value, and whether it is equal."""
-        values = np.minimum(values, self._largest + 1)
-        high, low = values >> self._n_low, values & self._low_mask
-        found, bucket_end = self._buckets[high], self._buckets[high + 1]
-
-        searching = np.flatnonzero(found < bucket_end)
-        start, end = found[searching], bucket_end[searching]
-        while len(searching):
-            middle = (start + end) >> 1
-            less = self._low(middle) < low[searching]
-            start, end = np.where(less, middle + 1, start), np.where(less, end, middle)
-            found[searching] = start
-            going_on = np.flatnonzero(start < end)
-            searching, start, end = searching[going_on], start[going_on], end[going_on]
-        return found, (found < bucket_end) & (self._low(found) == low)
+        first, stretch = self._stretch(self._zeros_before, np.minimum(values, self._largest) >> self._n_low)
+        places = np.searchsorted(stretch, values)
+        return first + places, np.append(stretch, -1).take(places) == values
+
+    def _stretch(self, directory: np.ndarray, ranks: np.ndarray) -> tuple[int, np.ndarray]:
+        """Skip to the words of high bits that cover these ranks. Return their first position and their elements."""
+        if not len(ranks):
+            return 0, np.empty(0, np.int64)
+        start = max(np.searchsorted(directory, ranks.min()) - 1, 0)
+        end = np.searchsorted(directory, ranks.max(), "right")
+        positions = np.arange(self._ones_before[start], self._ones_before[end])
+        highs = _set_bits(self._highs[start:end]) + 64 * start - positions
+        return self._ones_before[start], highs << self._n_low | self._low(positions)
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
         bits = positions * self._n_low
         return self._lows[bits >> 3] >> (bits & 7) & self._low_mask
 
     @cached_property
-    def _ones(self) -> np.ndarray:
-        """The select index of the set bits. Like that of the clear ones, it is built on first use and never stored."""
-        return _set_bits(self._highs)
+    def _ones_before(self) -> np.ndarray:
+        """The number of elements before each word of high bits. It is built on first use and never stored."""
+        return arrays.bounds_of(np.bitwise_count(self._highs))
 
     @cached_property
-    def _buckets(self) -> np.ndarray:
-        """For each high part, the position of the first element that has at least it."""
-        zeros = _set_bits(~self._highs)
-        return np.append(0, zeros - np.arange(len(zeros)))
+    def _zeros_before(self) -> np.ndarray:
+        """The high part that the sequence has reached at the start of each word."""
+        return 64 * np.arange(len(self._ones_before)) - self._ones_before
 
 
 def _set_bits(words: np.ndarray) -> np.ndarray:

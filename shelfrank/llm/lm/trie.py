@@ -52,9 +52,12 @@ class Trie:
         self._sequences = {name: elias_fano.EliasFano(content) for name, content in parts.items()}
 
     def look_up(self, grams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of each n-gram's probability and of its context's weight. Neighbours share their common path."""
+        """The codes of each n-gram's probability and of its context's weight.
+
+        The n-grams are searched in sorted order, so neighbours share their common path and each level is read once.
+        """
         probabilities, backoffs = unseen(len(grams[0]))
-        for rows in np.array_split(np.arange(len(grams[0])), len(grams[0]) // _ROWS_IN_CACHE + 1):
+        for rows in np.array_split(arrays.lexical_order(grams), len(grams[0]) // _ROWS_IN_CACHE + 1):
             nodes = np.zeros_like(rows)
             for level, words in enumerate(grams):
                 if level == len(grams) - 1:
