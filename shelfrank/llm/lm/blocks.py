@@ -85,8 +85,13 @@ def sent(blocks: DataFrame, questions: Questions) -> DataFrame:
     return blocks.mapInArrow(send, _MESSAGES)
 
 
-def answered(messages: DataFrame, open_shard: Callable[[int], Responder]) -> DataFrame:
-    """Answer each message from its shard. Shards are only read, so Spark may give a busy one to several tasks."""
+def answered(
+    blocks: DataFrame, questions: Questions, n_shards: int, open_shard: Callable[[int], Responder]
+) -> DataFrame:
+    """Put each block's questions to their shards. Shards are only read, so a busy one is served by several tasks.
+
+    A message picks among as many tasks as its shard would need if every block sent it one of that size.
+    """
 
     def answer(batches: Batches) -> Batches:
         opened = lru_cache(maxsize=1)(open_shard)
@@ -98,7 +103,12 @@ def answered(messages: DataFrame, open_shard: Callable[[int], Responder]) -> Dat
                 own = (answers[first:last] for first, last in pairwise(arrays.bounds_of(list(map(len, asked)))))
                 yield batch[start:end].set_column(1, "parcel", pa.array(map(parcels.serialized, own), pa.binary()))
 
-    return messages.hint("rebalance", "part").sortWithinPartitions("part").mapInArrow(answer, _MESSAGES)
+    n_blocks = blocks.count()
+    n_tasks = max(n_shards, parcels.part_count(blocks.sparkSession, n_blocks * BLOCK_BYTES))
+    replica = F.pmod(F.xxhash64("block"), F.ceil(F.length("parcel") / parcels.PART_BYTES * n_blocks))
+    task = F.pmod(F.col("part") + F.pmod(F.xxhash64(replica), n_tasks), n_tasks).cast("int")
+    delivered = sent(blocks, questions).repartitionById(n_tasks, task)
+    return delivered.sortWithinPartitions("part").mapInArrow(answer, _MESSAGES)
 
 
 def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], work: Callable[..., dict], schema: str) -> DataFrame:

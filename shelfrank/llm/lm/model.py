@@ -178,7 +178,8 @@ def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
         ids[order], counts[order] = answers
         return {"block": pa.repeat(block["block"], 1), **blocks.renumbered(block, ids, counts)}
 
-    answers = blocks.answered(blocks.sent(corpus.select("block", "words"), partial(_words_by_shard, model)), open_shard)
+    words = corpus.select("block", "words")
+    answers = blocks.answered(words, partial(_words_by_shard, model), model.n_word_shards, open_shard)
     return blocks.with_answers(
         corpus, [answers], renumber, "block bigint, documents binary, tokens binary, words binary"
     )
@@ -211,7 +212,7 @@ def _looked_up(corpus: DataFrame, model: NgramModel, order: int) -> DataFrame:
         levels = trie.Trie(stored)
         return lambda asked: _as_rows(levels.look_up([column.to_numpy() for column in asked.columns]))
 
-    return blocks.answered(blocks.sent(corpus, asked_grams), open_shard)
+    return blocks.answered(corpus, asked_grams, model.n_gram_shards, open_shard)
 
 
 def _as_rows(columns: list[np.ndarray]) -> pa.RecordBatch:

@@ -50,6 +50,15 @@ def test_scores_equal_those_of_a_model_in_dictionaries(spark, tmp_path, at_scale
         train_ngram_model(corpus(spark, training), str(tmp_path))
 
 
+def test_shards_that_several_tasks_serve_give_the_same_scores(spark, tmp_path, at_scale, monkeypatch):
+    draw = random.Random(1)
+    texts = [" ".join(f"the w{draw.randrange(2_000)}" for _ in range(300)) for _ in range(12)]
+    model = train_ngram_model(corpus(spark, texts[:8]), str(tmp_path))
+    monkeypatch.setattr("shelfrank.llm.common.parcels.PART_BYTES", 500)
+    scored = sorted(score_documents(corpus(spark, texts), model).collect())
+    assert [row.score for row in scored] == pytest.approx(brute_force_scores(texts[:8], texts, 3, 0.9))
+
+
 def test_the_model_beats_its_unigrams_on_held_out_documents(spark, data_dir):
     scored = plans.document_likelihoods(spark, data_dir)
     assert_equals_sql(scored.drop("held_out", "score"), data_dir, plans_sql.UNIGRAM_SCORES)
