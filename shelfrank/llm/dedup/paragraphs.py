@@ -5,7 +5,8 @@ components, of which only the first paragraph, by document id and position, stay
 
 A passage that is pasted into the middle of different paragraphs does not make them similar. So every sliding window
 of a passage's length is hashed as well, with a single band of one MinHash over long shingles. Equal windows always
-collide in it, and the shingle that they collide on is then a repeat word for word.
+collide in it, and the shingle that they collide on is then a repeat word for word. Comparing all the shingles around
+the collisions extends each repeat to its true ends.
 
 Words are runs between ASCII white space, with A-Z in lower case. Null and empty texts have no paragraphs. Rows
 without id are left out, and rows that share one count once.
@@ -25,6 +26,7 @@ from shelfrank.llm.dedup.banding import similar_groups
 from shelfrank.llm.dedup.shingles import SKETCH, Banding, ShingleSets
 from shelfrank.llm.dedup.spans import SPANS
 from shelfrank.operators.lookup import Lookup
+from shelfrank.sources.workspace import materialize_measured
 
 _BYTES_PER_WORD = 6
 _BYTES_PER_ENTRY = 24
@@ -83,7 +85,7 @@ def paragraph_clusters(
 def embedded_repeats(documents: DataFrame, passage_words: int = 50) -> DataFrame:
     """The ``SPANS`` that cover every later occurrence of ``passage_words`` or more words, wherever it starts.
 
-    Shingles have four fifths of that length. Nothing shorter is ever removed, and at most a fifth stays at each end.
+    Such a passage goes whole. Shingles have four fifths of that length, and nothing shorter is ever removed.
     """
     texts = document_bytes(documents)
     width = passage_words - passage_words // 5
@@ -96,10 +98,39 @@ def embedded_repeats(documents: DataFrame, passage_words: int = 50) -> DataFrame
             windows = arrays.ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - passage_words + 1, 0))
             least = arrays.window_minima(shingles >> 32, per_window)[windows]
             least = least[arrays.starts_run(least)]
-            yield pa.record_batch({"key": shingles[least].view(np.int64), **_spans(batch, words, least, least + width)})
+            text = np.searchsorted(words.bounds, least, "right") - 1
+            places = {"doc_id": batch["doc_id"].to_numpy()[text], "word": (least - words.bounds[text]).astype(np.int32)}
+            yield pa.record_batch({"key": shingles[least].view(np.int64), **places})
 
-    n_bytes = total_bytes(texts) / _BYTES_PER_WORD * 2 / (per_window + 1) * _BYTES_PER_ENTRY
-    return with_repeated_key(texts, window_minhashes, f"key bigint, {SPANS}", n_bytes, but_first=True).drop("key")
+    def shingles_around(batches: Batches) -> Batches:
+        for batch in slices(batches):
+            words = Words.of(batch["text"])
+            near = _shingles_near(*arrays.from_lists(batch["collisions"]), words.bounds, width, per_window - 1)
+            keys = arrays.window_hashes(words.hashes(), width)[near].view(np.int64)
+            yield pa.record_batch({"key": keys, **_spans(batch, words, near, near + width)})
+
+    n_words = total_bytes(texts) / _BYTES_PER_WORD
+    n_bytes = n_words * 2 / (per_window + 1) * _BYTES_PER_ENTRY
+    sampled = with_repeated_key(texts, window_minhashes, "key bigint, doc_id bigint, word int", n_bytes)
+    collisions, n_collisions, _ = materialize_measured(sampled.drop("key"))
+
+    # All occurrences meet again, because a later one may share more with another than with the very first.
+    by_document = collisions.groupBy("doc_id").agg(F.collect_list("word").alias("collisions"))
+    touched = Lookup(by_document, "doc_id").fetch(texts).select("doc_id", "text", "collisions")
+    n_bytes = n_collisions * per_window * _BYTES_PER_ENTRY
+    return with_repeated_key(touched, shingles_around, f"key bigint, {SPANS}", n_bytes, but_first=True).drop("key")
+
+
+def _shingles_near(
+    places: np.ndarray, place_bounds: np.ndarray, word_bounds: np.ndarray, width: int, reach: int
+) -> np.ndarray:
+    """The first words of the shingles that start within ``reach`` words of one of their text's ``places``."""
+    text = arrays.owners(place_bounds)
+    firsts = word_bounds[text] + np.maximum(places - reach, 0)
+    lasts = np.minimum(word_bounds[text] + places + reach, word_bounds[text + 1] - width)
+    near = np.zeros(word_bounds[-1], bool)
+    near[arrays.ranges(firsts, lasts - firsts + 1)] = True
+    return np.flatnonzero(near)
 
 
 def _paragraphs(batch: pa.RecordBatch, width: int, min_words: int) -> tuple[dict[str, np.ndarray], ShingleSets]:

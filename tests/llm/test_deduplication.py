@@ -72,7 +72,17 @@ def test_a_passage_inside_different_paragraphs_stays_only_where_it_is_first(spar
     assert sorted(row.doc_id for row in cut) == [*range(1, 30), 40]
     for row in cut:
         (removed,) = (row.text.encode()[start:end].decode() for start, end in row.removed)
-        assert removed in passage and len(removed.split()) >= 40
+        assert removed == passage
+
+
+def test_a_passage_goes_whole_even_if_an_earlier_text_has_only_part_of_it(spark):
+    passage, other = prose(1, 58), prose(2, 65)
+    part = " ".join(passage.split()[4:54])
+    texts = [f"{prose(3, 20)} {part} {prose(4, 20)}", f"{passage} {prose(5, 20)}", f"{prose(6, 20)} {passage}", passage]
+    documents = corpus(spark, [*texts, f"{other} {prose(7, 5)} {other} {prose(8, 5)}"])
+    cut = cut_spans(documents, embedded_repeats(documents)).collect()
+    removed = {row.doc_id: [row.text.encode()[start:end].decode() for start, end in row.removed] for row in cut}
+    assert removed == {0: [], 1: [part], 2: [passage], 3: [passage], 4: [other]}
 
 
 @pytest.mark.parametrize(("length", "large"), [(200, False), (200, True), (12, False)])
