@@ -46,6 +46,12 @@ class Words:
         text_starts = text_bounds + np.arange(1, len(text_bounds) + 1)
         return cls(np.frombuffer(spaced, np.uint8), text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
+    @classmethod
+    def caseless(cls, texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES) -> Self:
+        """The words with the case of all scripts folded. Their places are those in the folded texts."""
+        folded = [_folded(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+        return cls.of(pa.array(folded, pa.large_binary()), separators)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time."""
         eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
@@ -59,3 +65,14 @@ class Words:
         tails = eight_bytes[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
         np.add.at(hashes, word, arrays.mixed(tails - offset.view(np.uint64) * arrays.GOLDEN))
         return hashes
+
+
+def _folded(text: bytes) -> bytes:
+    """Unicode case folding, which unlike lower case equates ß with SS. Bytes that are not UTF-8 stay as they are.
+
+    The dotted and the dotless i count as one letter, since their capitals depend on the language.
+    """
+    if text.isascii():
+        return text.lower()
+    folded = text.decode(errors="surrogateescape").casefold().replace("ı", "i").replace("i\u0307", "i")
+    return folded.encode(errors="surrogateescape")

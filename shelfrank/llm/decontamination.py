@@ -4,8 +4,8 @@ Passages of documents and of items are compared by cosine in a latent semantic s
 tolerates other wording. Around each hit, the longest common subsequence of words says how much of the item is really
 there. Most of it makes a copy. Half of it makes a paraphrase, if the item's answer is given away too.
 
-Words are runs of letters and digits, with A-Z in lower case, so punctuation and layout do not hide a copy. Null and
-empty texts match nothing. Document rows without id are left out, and those that share one count once.
+Words are runs of letters and digits, case-folded by Unicode, so capitals, punctuation and layout do not hide a copy.
+Null and empty texts match nothing. Document rows without id are left out, and those that share one count once.
 """
 
 import math
@@ -118,7 +118,7 @@ class _Items:
 
     @classmethod
     def of(cls, rows: pa.Table, space: LatentSpace, criteria: Criteria) -> Self:
-        texts, answers = Words.of(rows["text"], PUNCTUATION), Words.of(rows["answer"], PUNCTUATION)
+        texts, answers = Words.caseless(rows["text"], PUNCTUATION), Words.caseless(rows["answer"], PUNCTUATION)
         passages = Passages.of(texts.hashes(), texts.bounds, _ITEM_STEPS)
         (owners, offsets), vectors = passages.places(), space.vectors(passages)
         usable = (np.diff(texts.bounds)[owners] >= criteria.min_words) & vectors.any(axis=1)
@@ -127,7 +127,7 @@ class _Items:
         return cls(space, criteria, rows["item_id"].to_pylist(), *split, *by_passage)
 
     def matches(self, batch: pa.RecordBatch) -> Iterator[tuple]:
-        words = Words.of(batch["text"], PUNCTUATION)
+        words = Words.caseless(batch["text"], PUNCTUATION)
         hashes = words.hashes()
         for (text, item, start), cosine in self._windows(Passages.of(hashes, words.bounds, _DOCUMENT_STEPS)).items():
             if verdict := self._verify(item, hashes[words.bounds[text] + start : words.bounds[text + 1]]):

@@ -119,7 +119,7 @@ def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _disjoint_passages(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The terms of passages that do not overlap, a row for each, and the collection that each comes from."""
-    words = Words.of(batch["text"], PUNCTUATION)
+    words = Words.caseless(batch["text"], PUNCTUATION)
     passages = Passages.of(words.hashes(), words.bounds, 1, 2 * STEP_WORDS)
     return passages.terms, np.repeat(batch["collection"].to_numpy(), np.diff(passages.bounds))
 

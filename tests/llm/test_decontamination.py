@@ -32,6 +32,18 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
     assert found == [(doc_id, *verdict) for doc_id, verdict in enumerate(cases.values()) if verdict]
 
 
+def test_accented_items_and_answers_are_found_in_capitals(spark):
+    items = [prose(n, 40, letters) for n, letters in enumerate(["aéèñöüçk", "straßenı", "αβγδεσς", "абвгдеж"])]
+    rows = [(0, items[0], None), (1, items[1], None), (2, items[2].upper(), None), (3, items[3], "Süße Äpfel")]
+    planted = [items[0].upper(), items[1].upper(), items[2], f"{edited(items[3], range(0, 40, 3))} süße äpfel".upper()]
+    texts = [f"{prose(100 + n, 37)} {case} {prose(200 + n, 50)}" for n, case in enumerate(planted)]
+    documents = corpus(spark, [*texts, *(prose(300 + n, 200) for n in range(40))])
+    found = benchmark_matches(documents, table(spark, rows, BENCHMARK)).where("contaminated").collect()
+    assert sorted((row.doc_id, row.item_id, row.overlap) for row in found) == [
+        (n, n, overlap) for n, overlap in enumerate([1, 1, 1, 26 / 40])
+    ]
+
+
 def test_passages_on_one_topic_lie_close_without_sharing_a_word(spark):
     draw, topics = np.random.default_rng(0), [prose(n, 30).split() for n in range(4)]
     texts = [" ".join(draw.choice(topics[n % 4], 32)) for n in range(200)]
