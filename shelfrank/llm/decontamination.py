@@ -4,6 +4,9 @@ Passages of documents and of items are compared by cosine in a latent semantic s
 tolerates other wording. Around each hit, the longest common subsequence of words says how much of the item is really
 there. Most of it makes a copy. Half of it makes a paraphrase, if the item's answer is given away too.
 
+A long run of an item's words is a quotation, however small a share of the item it is. Such runs are looked up by
+their hashes at every word of every document, so they do not depend on the latent search.
+
 Words are runs of letters and digits, case-folded by Unicode, so capitals, punctuation and layout do not hide a copy.
 Null and empty texts match nothing. Document rows without id are left out, and those that share one count once.
 """
@@ -20,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.llm.common import arrays
 from shelfrank.llm.common.documents import document_bytes, one_per_id, total_bytes
 from shelfrank.llm.common.parcels import Batches
 from shelfrank.llm.common.staging import staged_result
@@ -34,14 +38,16 @@ BLOCK_BYTES = 8 << 20
 # A document's passages are one step longer than an item's, so that one of them holds any copied passage whole.
 _ITEM_STEPS, _DOCUMENT_STEPS = 2, 3
 _TILE = 2_048
+_SLOTS_PER_RUN = 8
 _MATCH_FIELDS = {
     "doc_id": pa.int64(),
     "item_id": pa.int64(),
     "cosine": pa.float64(),
     "overlap": pa.float64(),
     "answer_found": pa.bool_(),
+    "quoted": pa.bool_(),
 }
-_MATCHES = "doc_id bigint, item_id bigint, cosine double, overlap double, answer_found boolean"
+_MATCHES = "doc_id bigint, item_id bigint, cosine double, overlap double, answer_found boolean, quoted boolean"
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ class Criteria:
 
     A hit has a latent cosine of ``min_cosine`` and reaches ``min_extent`` of the length of the item's vector along
     it, which one shared rare word does not. The overlaps are shares of an item's words. Items of fewer than
-    ``min_words`` words occur by chance and are ignored.
+    ``min_words`` words occur by chance and are ignored. ``run_words`` consecutive words of an item make a quotation.
     """
 
     min_cosine: float = 0.2
@@ -58,15 +64,17 @@ class Criteria:
     copy_overlap: float = 0.75
     paraphrase_overlap: float = 0.5
     min_words: int = 5
+    run_words: int = 13
 
 
 @staged_result
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), rank: int = 128
 ) -> DataFrame:
-    """A row for each document and item that overlap at least like a paraphrase, at their best place.
+    """A row for each document and item that overlap at least like a paraphrase or a quotation, at their best place.
 
-    Its columns are ``doc_id``, ``item_id``, ``cosine``, ``overlap``, ``answer_found`` and ``contaminated``.
+    Its columns are ``doc_id``, ``item_id``, ``cosine``, ``overlap``, ``answer_found``, ``quoted`` and
+    ``contaminated``. The cosine is null where only a quotation led to the place.
     ``benchmark`` has ``item_id``, ``text`` and optionally an ``answer``, which must then stand word for word in or
     after the match. Without one, the item's last quarter is taken for its answer, and half of that must be there.
     """
@@ -79,13 +87,14 @@ def benchmark_matches(
     n_blocks = max(1, math.ceil(total_bytes(items) / BLOCK_BYTES))
     blocks = (items.where(F.pmod(F.xxhash64("*"), F.lit(n_blocks)) == block).distinct() for block in range(n_blocks))
     found = reduce(DataFrame.union, (_search(texts, _Items.of(block.toArrow(), space, criteria)) for block in blocks))
-    judged = found.withColumn("contaminated", (F.col("overlap") >= criteria.copy_overlap) | F.col("answer_found"))
-    worst_first = [F.desc(name) for name in ("contaminated", "overlap", "answer_found", "cosine")]
+    is_copy = F.col("overlap") >= criteria.copy_overlap
+    judged = found.withColumn("contaminated", is_copy | F.col("answer_found") | F.col("quoted"))
+    worst_first = [F.desc(name) for name in ("contaminated", "overlap", "answer_found", "quoted", "cosine")]
     return first_per_key(judged, ["doc_id", "item_id"], worst_first)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents, with all their columns, that hold no copy or paraphrase of an item."""
+    """The documents, with all their columns, that hold no copy, paraphrase or quotation of an item."""
     matches = benchmark_matches(documents, benchmark, **options)
     dropped = Lookup(matches.where("contaminated").select("doc_id").distinct(), "doc_id")
     return one_per_id(documents).join(dropped.hinted(), "doc_id", "left_anti")
@@ -102,12 +111,44 @@ def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
     return len(pattern) - unmatched.bit_count()
 
 
+@dataclass(frozen=True)
+class _Runs:
+    """The items' runs of ``width`` words, sorted by their hash, each with its item and its first place there.
+
+    ``occupied`` marks the low bits that these hashes have, which spares most runs of a document the binary search.
+    """
+
+    width: int
+    keys: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    occupied: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, width: int) -> Self:
+        keys, owners, offsets = _word_runs(words.hashes(), words.bounds, width)
+        order = np.argsort(keys, kind="stable")
+        order = order[arrays.starts_run(keys[order], owners[order])]
+        occupied = np.zeros(_SLOTS_PER_RUN << len(order).bit_length(), bool)
+        occupied[keys & (len(occupied) - 1)] = True
+        return cls(width, keys[order], owners[order], offsets[order], occupied)
+
+    def quotations(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """The texts and items that share a run, with the word of the text at which the whole item would start."""
+        keys, texts, firsts = _word_runs(hashes, bounds, self.width)
+        asked = np.flatnonzero(self.occupied[keys & (len(self.occupied) - 1)])
+        starts, ends = (np.searchsorted(self.keys, keys[asked], side) for side in ("left", "right"))
+        found, own = np.repeat(asked, ends - starts), arrays.ranges(starts, ends - starts)
+        return set(zip(texts[found].tolist(), self.owners[own].tolist(), (firsts[found] - self.offsets[own]).tolist()))
+
+
 @dataclass(frozen=True)
 class _Items:
     """A block of the benchmark: by item its id, words and answer, and by passage its place, terms and vector."""
 
     space: LatentSpace
     criteria: Criteria
+    runs: _Runs
     ids: list[int | None]
     words: list[np.ndarray]
     answers: list[np.ndarray]
@@ -124,14 +165,29 @@ class _Items:
         usable = (np.diff(texts.bounds)[owners] >= criteria.min_words) & vectors.any(axis=1)
         split = (np.split(words.hashes(), words.bounds[1:-1]) for words in (texts, answers))
         by_passage = (column[usable] for column in (owners, offsets, _terms(passages), vectors))
-        return cls(space, criteria, rows["item_id"].to_pylist(), *split, *by_passage)
+        runs = _Runs.of(texts, criteria.run_words)
+        return cls(space, criteria, runs, rows["item_id"].to_pylist(), *split, *by_passage)
 
     def matches(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         words = Words.caseless(batch["text"], PUNCTUATION)
         hashes = words.hashes()
-        for (text, item, start), cosine in self._windows(Passages.of(hashes, words.bounds, _DOCUMENT_STEPS)).items():
-            if verdict := self._verify(item, hashes[words.bounds[text] + start : words.bounds[text + 1]]):
-                yield batch["doc_id"][text].as_py(), self.ids[item], cosine, *verdict
+        quoting = self._quoting_windows(hashes, words.bounds)
+        windows = dict.fromkeys(quoting) | self._windows(Passages.of(hashes, words.bounds, _DOCUMENT_STEPS))
+        for (text, item, start), cosine in windows.items():
+            quoted = (text, item, start) in quoting
+            if verdict := self._verify(item, hashes[words.bounds[text] + start : words.bounds[text + 1]], quoted):
+                yield batch["doc_id"][text].as_py(), self.ids[item], cosine, *verdict, quoted
+
+    def _quoting_windows(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """The windows that hold a quotation, as text, item and first word."""
+        return {
+            (text, item, max(expected, 0) // self._stride(item) * self._stride(item))
+            for text, item, expected in self.runs.quotations(hashes, bounds)
+            if len(self.words[item]) >= self.criteria.min_words
+        }
+
+    def _stride(self, item: int) -> int:
+        return max(len(self.words[item]) // 2, 1)
 
     def _hits(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """The document passages and item passages that are close, with their cosine."""
@@ -162,18 +218,18 @@ class _Items:
         (texts, firsts), windows = passages.places(), {}
         for passage, own, cosine in self._hits(passages):
             item = int(self.owners[own])
-            stride, expected = max(len(self.words[item]) // 2, 1), int(firsts[passage] - self.offsets[own])
+            stride, expected = self._stride(item), int(firsts[passage] - self.offsets[own])
             earliest, latest = expected - stride - STEP_WORDS, expected + _DOCUMENT_STEPS * STEP_WORDS
             for start in range(max(earliest, 0) // stride * stride, max(latest, 1), stride):
                 key = int(texts[passage]), item, start
                 windows[key] = max(cosine, windows.get(key, 0))
         return windows
 
-    def _verify(self, item: int, onward: np.ndarray) -> tuple[float, bool] | None:
+    def _verify(self, item: int, onward: np.ndarray, quoted: bool) -> tuple[float, bool] | None:
         words, answer = self.words[item].tolist(), self.answers[item]
         window = onward[: 2 * len(words)].tolist()
         overlap = common_subsequence(words, window) / len(words)
-        if overlap < self.criteria.paraphrase_overlap:
+        if overlap < self.criteria.paraphrase_overlap and not quoted:
             return None
         if len(answer):
             return overlap, answer.tobytes() in onward[: 3 * len(words) + len(answer)].tobytes()
@@ -181,6 +237,13 @@ class _Items:
         return overlap, 2 * common_subsequence(ending, window) >= len(ending)
 
 
+def _word_runs(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every ``width`` consecutive words of a text their hash, the text's number, and their place in it."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    texts, offsets = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0, counts)
+    return arrays.window_hashes(hashes, width)[bounds[texts] + offsets].view(np.int64), texts, offsets
+
+
 def _terms(passages: Passages) -> np.ndarray:
     return passages.terms[passages.rows()].reshape(-1, passages.n_steps * STEP_WORDS)
 

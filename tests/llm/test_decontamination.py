@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 
 from shelfrank.llm.common.words import PUNCTUATION, Words
-from shelfrank.llm.decontamination import benchmark_matches, drop_contaminated
+from shelfrank.llm.decontamination import benchmark_matches, common_subsequence, drop_contaminated
 from shelfrank.llm.latent_space import LatentSpace, Passages
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, table
 
@@ -21,7 +21,8 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark):
         reworded[0]: (1, True),
         f"{reworded[1]} It is forty-two.": (2, True),
         f"{reworded[1]} It is forty-one.": (2, False),
-        " ".join(items[1].split()[:24]): (1, False),
+        " ".join(items[1].split()[:24]): (1, True),
+        edited(" ".join(items[1].split()[:24]), [12]): (1, False),
         " ".join(reversed(items[1].split())): None,
     }
     texts = [f"{prose(100 + n, 37 + n)} {case} {prose(200 + n, 50)}" for n, case in enumerate(cases)]
@@ -44,6 +45,21 @@ def test_accented_items_and_answers_are_found_in_capitals(spark):
     ]
 
 
+def test_a_long_run_of_an_item_contaminates_whatever_the_length_of_the_item(spark):
+    items = [prose(n, length) for n, length in enumerate([59, 150, 900])]
+    parts = [(0, 0, 44), (1, 30, 70), (2, 411, 13), (2, 411, 12)]
+    quotes = [" ".join(items[item].split()[start : start + length]) for item, start, length in parts]
+    texts = [f"{prose(100 + n, 37)} {quote} {prose(200 + n, 50)}" for n, quote in enumerate(quotes)]
+    divided = quotes[2].split(" ", 1)
+    documents = corpus(spark, [*texts, *divided, *(prose(300 + n, 200) for n in range(40))])
+    benchmark = table(spark, [(n, item, None) for n, item in enumerate(items)], BENCHMARK)
+    found = benchmark_matches(documents, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id, row.overlap, row.contaminated) for row in found) == [
+        (n, n, common_subsequence(item.split(), texts[n].split()) / len(item.split()), True)
+        for n, item in enumerate(items)
+    ]
+
+
 def test_passages_on_one_topic_lie_close_without_sharing_a_word(spark):
     draw, topics = np.random.default_rng(0), [prose(n, 30).split() for n in range(4)]
     texts = [" ".join(draw.choice(topics[n % 4], 32)) for n in range(200)]
