@@ -1,7 +1,7 @@
 """Repeated passages within and across documents, by MinHash banding of paragraphs.
 
-A paragraph is a line. Colliding paragraphs are verified by their exact Jaccard similarity and clustered into
-components, of which only the first paragraph, by document id and position, stays.
+A paragraph is a line, or a run of short lines. Colliding paragraphs are verified by their exact Jaccard similarity
+and clustered into components, of which only the first paragraph, by document id and position, stays.
 
 A passage that is pasted into the middle of different paragraphs does not make them similar. So every sliding window
 of a passage's length is hashed as well, with a single band of one MinHash over long shingles. Equal windows always
@@ -49,7 +49,8 @@ def paragraph_clusters(
 ) -> DataFrame:
     """The paragraphs that have a similar one: their span, a ``cluster`` number, and whether they are ``kept``.
 
-    Those of fewer than ``min_words`` words, such as headings and stock phrases, recur innocently and are left alone.
+    Consecutive lines of fewer than ``min_words`` words form one paragraph. What is still shorter, such as a heading or
+    a stock phrase, recurs innocently and is left alone, unless it is a whole document.
     The bands are tuned so that a pair of exactly ``similarity`` meets with probability ``recall``.
     """
     banding, texts = Banding.tuned(similarity, recall, max_signature), document_bytes(documents)
@@ -136,8 +137,11 @@ def _shingles_near(
 def _paragraphs(batch: pa.RecordBatch, width: int, min_words: int) -> tuple[dict[str, np.ndarray], ShingleSets]:
     words = Words.of(batch["text"])
     bounds = np.union1d(words.bounds, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-    long = np.flatnonzero(np.diff(bounds) >= min_words)
-    starts, ends = bounds[long], bounds[long + 1]
+    long_lines, between_texts = np.diff(bounds) >= min_words, np.isin(bounds, words.bounds)
+    divides = between_texts | np.append(long_lines, False) | np.append(False, long_lines)
+    bounds, between_texts = bounds[divides], between_texts[divides]
+    compared = np.flatnonzero((np.diff(bounds) >= min_words) | (between_texts[:-1] & between_texts[1:]))
+    starts, ends = bounds[compared], bounds[compared + 1]
     return _spans(batch, words, starts, ends), ShingleSets.of(words.hashes(), starts, ends, width)
 
 

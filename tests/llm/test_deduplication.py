@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -47,10 +48,11 @@ def test_paragraph_clusters_equal_brute_force(spark):
     paragraphs = {}
     for doc_id, text in enumerate(texts):
         start = 0
-        for line in (text or "").split("\n"):
-            if len(line.split()) >= 20:
-                paragraphs[doc_id, start] = line
-            start += len(line.encode()) + 1
+        for is_long, run in groupby((text or "").split("\n"), lambda line: len(line.split()) >= 20):
+            for paragraph in run if is_long else ["\n".join(run)]:
+                if len(paragraph.split()) >= (1 if paragraph == text else 20):
+                    paragraphs[doc_id, start] = paragraph
+                start += len(paragraph.encode()) + 1
     groups = brute_force_groups(paragraphs)
     sizes = Counter(groups.values())
 
@@ -64,6 +66,15 @@ def test_paragraph_clusters_equal_brute_force(spark):
     )
 
 
+def test_copies_made_of_short_lines_go_and_lone_stock_lines_stay(spark):
+    verse, note, stock_line = "\n".join(prose(n, 8) for n in range(4)), f"{prose(4, 3)}\n\n{prose(5, 4)}", prose(6, 8)
+    framed = [f"{stock_line}\n{prose(10 + n, 30)}\n{stock_line}\n{prose(20 + n, 30)}\n{stock_line}" for n in range(2)]
+    documents = corpus(spark, [verse, verse, note, note, f"{prose(7, 30)}\n{verse}\n{prose(8, 30)}", *framed])
+    cut = cut_spans(documents, repeated_passages(documents)).where("n_removed > 0").collect()
+    removed = {row.doc_id: [row.text.encode()[start:end].decode() for start, end in row.removed] for row in cut}
+    assert removed == {1: [verse], 3: [note], 4: [verse]}
+
+
 def test_a_passage_inside_different_paragraphs_stays_only_where_it_is_first(spark, at_scale):
     passage, stock_phrase = prose(1, 50), prose(2, 39)
     texts = [f"{prose(10 + n, 30 + n)} {passage if n < 30 else stock_phrase} {prose(100 + n, 200)}" for n in range(40)]

@@ -31,6 +31,7 @@ def test_later_copies_lose_their_passages_and_most_documents_nothing(spark, smal
     assert [row.text == text for row, text in zip(rows, texts, strict=True)] == [not row.has_repeat for row in rows]
     copies = [row for row, text in zip(rows, texts) if texts.index(text) < row.doc_id and len(text.split()) >= 100]
     assert copies and all(row.n_removed > 0.7 * row.n_bytes for row in copies)
+    assert all(row.has_repeat for row, text in zip(rows, texts) if texts.index(text) < row.doc_id and text.split())
     assert sum(row.has_repeat for row in rows) < len(rows) / 2
 
 
