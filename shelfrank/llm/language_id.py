@@ -178,6 +178,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel, label="lang_p
     return predicted.withColumns({label: F.col(result)["label"], score: F.col(result)["score"]}).drop(result)
 
 
+def typical_scores(labelled: DataFrame, model: LanguageModel, examples_per_language: int = 1_000) -> dict[str, float]:
+    """By language, the median score of the examples that were set aside when the model was trained on these rows.
+
+    A language with too few examples to set one aside has no entry.
+    """
+    set_aside = _sample(labelled, examples_per_language).where(_is_set_aside(F.col("rank")))
+    return dict(identify_languages(set_aside, model).groupBy("lang").agg(F.median("score")).collect())
+
+
 def fit_svm(features: Features, positive: np.ndarray, cost: float) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008). Both classes weigh the same."""
     signs = np.where(positive, 1.0, -1.0)
@@ -199,8 +208,12 @@ def _text_with_letters() -> Column:
     return F.when(text.rlike(r"\p{L}"), F.make_valid_utf8(text))
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The features of the sample, with each example's ``rank`` in its language.
+def _is_set_aside(rank: Column | np.ndarray) -> Column | np.ndarray:
+    return rank % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+
+
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """The texts to learn from, with each example's ``rank`` in its language.
 
     A language's count gives the odds with which its rows are drawn, so only the sampled texts are ever moved.
     """
@@ -208,7 +221,12 @@ def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
     counted = Lookup(texts.groupBy("lang").count(), "lang").join(texts, "doc_id")
     drawn = counted.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= per_language / F.col("count"))
     distinct = drawn.select("lang", _text_with_letters().alias("text")).dropna().distinct()
-    sample = top_per_key(distinct, ["lang"], [F.xxhash64("text")], per_language)
+    return top_per_key(distinct, ["lang"], [F.xxhash64("text")], per_language)
+
+
+def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
+    """The features of the sample."""
+    sample = _sample(labelled, per_language)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -230,7 +248,7 @@ def _fit_machines(examples: DataFrame, contests: list[tuple], cost: float) -> li
         order = pc.sort_indices(rows, [("lang", "ascending"), ("rank", "ascending")]).to_numpy().astype(np.int64)
         features = Features(arrays.from_lists(rows["columns"])[0], *arrays.from_lists(rows["values"]))
         positive = rows["positive"].to_numpy()
-        set_aside = rows["rank"].to_numpy()[order] % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+        set_aside = _is_set_aside(rows["rank"].to_numpy()[order])
         taught, tested = order[~set_aside], order[set_aside]
         weights = fit_svm(features.select(taught), positive[taught], cost)
         if len(np.unique(positive[tested])) < 2:
