@@ -16,7 +16,7 @@ from shelfrank.llm.dedup import near_duplicates, repeats, spans
 from shelfrank.sources.workspace import materialize, new_folder
 
 MIN_LANGUAGE_SCORE = 0.3
-# Some language wins even for gibberish, so a text must reach this share of what held-out texts of that language score.
+# Some language wins even for gibberish, so a text must reach this share of the median score in that language.
 SHARE_OF_TYPICAL_SCORE = 0.65
 # Fewer letters give less evidence in any language, so below this the bar falls evenly to the minimum.
 FULL_EVIDENCE_LETTERS = 200

@@ -3,10 +3,13 @@
 Families are told apart by one-versus-rest linear support vector machines. Close relatives differ in few features,
 which a flat classifier drowns, so each pair within a family has a machine of its own, and the pairs vote.
 A text's features are its hashed words and byte trigrams, with logarithmic counts, scaled to unit length.
+
+All labelled texts take part in the training: they are dealt into shards, and the shards' machines are averaged.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 from typing import Self
@@ -22,7 +25,7 @@ from shelfrank.llm.common.calibration import Sigmoid
 from shelfrank.llm.common.documents import unused_name
 from shelfrank.llm.common.staging import working_space
 from shelfrank.llm.common.words import PUNCTUATION, Words, slices
-from shelfrank.operators.grouping import spread_by, top_per_key
+from shelfrank.operators.grouping import spread_by
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.workspace import materialize
 
@@ -45,6 +48,12 @@ N_FEATURES = 1 << 17
 MAX_MACHINES = 512
 _CALIBRATION_SHARE = 5
 _EPOCHS = 8
+# A language is not dealt more thinly than this. A rare one repeats its texts instead, so that no shard lacks it.
+_MIN_EXAMPLES_PER_SHARD = 50
+# Copies count once. Those of a text that has more than this many are dropped before the shuffle, the others after it.
+_MAX_COPIES_MOVED = 100
+_SCORE_DECIMALS = 5
+_MACHINES = "contest int, weights binary, slope double"
 
 
 @dataclass(frozen=True)
@@ -73,6 +82,12 @@ class Features:
         values /= np.repeat(np.sqrt(arrays.list_sums(values * values, bounds)), np.diff(bounds))
         return cls((keys & (N_FEATURES - 1)).astype(np.int64), values, bounds)
 
+    @classmethod
+    def joined(cls, parts: list[Self]) -> Self:
+        pieces = [(part.columns, part.values, np.diff(part.bounds)) for part in parts]
+        columns, values, lengths = map(np.concatenate, zip(*pieces))
+        return cls(columns, values, arrays.bounds_of(lengths))
+
     def select(self, rows: np.ndarray) -> Self:
         lengths = np.diff(self.bounds)[rows]
         entries = arrays.ranges(self.bounds[rows], lengths)
@@ -135,18 +150,20 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame, examples_per_language: int = 1_000, families: Mapping[str, str] = FAMILIES, cost: float = 4.0
 ) -> LanguageModel:
-    """Fit the machines, each in a task of its own, on rows of ``doc_id``, ``text`` and ``lang``.
+    """Fit the machines on the whole texts of all rows of ``doc_id``, ``text`` and ``lang``.
 
-    They see the whole texts of at most ``examples_per_language`` pseudorandom documents of each language. Rows
-    without language or without a letter teach nothing.
+    ``examples_per_language`` sizes the shards: each holds about so many texts of the commonest language. Equal texts
+    of a language count once. Rows without language or without a letter teach nothing.
     """
     spark = labelled.sparkSession
     with working_space(spark):
-        examples = _examples(labelled, examples_per_language)
-        names = [row.lang for row in examples.select("lang").distinct().limit(MAX_MACHINES + 1).collect()]
+        examples = _examples(labelled)
+        texts = materialize(examples.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")))
+        counts = dict(texts.groupBy("key.lang").count().limit(MAX_MACHINES + 1).collect())
+        names = sorted(counts)
         family_of = {language: family for family, members in families.items() for language in members.split()}
         languages = defaultdict(list)
-        for name in sorted(names):
+        for name in names:
             languages[family_of.get(name, name)].append(name)
 
         rivals = list(languages) if len(languages) > 1 else []
@@ -154,7 +171,10 @@ def train_language_model(
         contests = [(languages[family], names) for family in rivals] + [(pair[:1], pair) for pair in pairs]
         if len(contests) > MAX_MACHINES:
             raise ValueError(f"these languages need more than {MAX_MACHINES} classifiers; use smaller families")
-        machines = _fit_machines(examples, contests, cost)
+        if not contests:
+            return LanguageModel(dict(languages), {}, {})
+        shards, n_shards = _deal(_without_mass_copies(examples, texts), counts, examples_per_language)
+        machines = _fit_machines(shards, n_shards, contests, cost)
     return LanguageModel(dict(languages), dict(zip(rivals, machines)), dict(zip(pairs, machines[len(rivals) :])))
 
 
@@ -178,13 +198,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel, label="lang_p
     return predicted.withColumns({label: F.col(result)["label"], score: F.col(result)["score"]}).drop(result)
 
 
-def typical_scores(labelled: DataFrame, model: LanguageModel, examples_per_language: int = 1_000) -> dict[str, float]:
-    """By language, the median score of the examples that were set aside when the model was trained on these rows.
+def typical_scores(labelled: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """By ``lang``, the median score of all its distinct texts that have a letter, to five decimals.
 
-    A language with too few examples to set one aside has no entry.
+    The scores are counted by value first, so a language's median is taken over a bounded number of rows.
     """
-    set_aside = _sample(labelled, examples_per_language).where(_is_set_aside(F.col("rank")))
-    return dict(identify_languages(set_aside, model).groupBy("lang").agg(F.median("score")).collect())
+    scored = identify_languages(_examples(labelled), model)
+    scores = scored.select("key", F.round("score", _SCORE_DECIMALS).alias("score")).distinct()
+    counted = scores.groupBy("key.lang", "score").count()
+    return dict(counted.groupBy("lang").agg(F.percentile("score", 0.5, F.col("count"))).collect())
 
 
 def fit_svm(features: Features, positive: np.ndarray, cost: float) -> np.ndarray:
@@ -208,58 +230,83 @@ def _text_with_letters() -> Column:
     return F.when(text.rlike(r"\p{L}"), F.make_valid_utf8(text))
 
 
-def _is_set_aside(rank: Column | np.ndarray) -> Column | np.ndarray:
-    return rank % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
-
-
-def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The texts to learn from, with each example's ``rank`` in its language.
-
-    A language's count gives the odds with which its rows are drawn, so only the sampled texts are ever moved.
-    """
-    texts = labelled.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang"])
-    counted = Lookup(texts.groupBy("lang").count(), "lang").join(texts, "doc_id")
-    drawn = counted.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= per_language / F.col("count"))
-    distinct = drawn.select("lang", _text_with_letters().alias("text")).dropna().distinct()
-    return top_per_key(distinct, ["lang"], [F.xxhash64("text")], per_language)
+def _examples(labelled: DataFrame) -> DataFrame:
+    """The rows with a language and a letter. Copies share their ``key``: the ``lang`` and the text's ``hash``."""
+    texts = labelled.select("doc_id", F.col("lang").cast("string"), _text_with_letters().alias("text"))
+    key = F.struct("lang", F.xxhash64("text").alias("hash"))
+    return texts.dropna(subset=["lang", "text"]).select("doc_id", key.alias("key"), "text")
 
 
-def _examples(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The features of the sample."""
-    sample = _sample(labelled, per_language)
+def _without_mass_copies(examples: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keep only the first document of a text with so many copies that they would swamp its shard."""
+    common = Lookup(texts.where(F.col("copies") > _MAX_COPIES_MOVED), "key")
+    return common.join(examples, "doc_id", "left").where("copies IS NULL OR doc_id <=> first")
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            features = Features.of(batch["text"])
-            lists = [
-                arrays.to_lists(part, features.bounds) for part in (features.columns.astype(np.int32), features.values)
-            ]
-            yield pa.record_batch([batch["lang"], batch["rank"], *lists], ["lang", "rank", "columns", "values"])
 
-    return materialize(sample.mapInArrow(describe, "lang string, rank int, columns array<int>, values array<float>"))
+def _deal(examples: DataFrame, counts: dict[str, int], per_language: int) -> tuple[DataFrame, int]:
+    """Give every example a ``shard``, or several if its language is rare. Also return the number of shards."""
+    wanted = math.ceil(max(counts.values()) / per_language)
+    parts = {name: min(wanted, max(count // _MIN_EXAMPLES_PER_SHARD, 1)) for name, count in counts.items()}
+    n_shards = max(parts.values())
+    n_parts = F.create_map(*(F.lit(item) for entry in parts.items() for item in entry))[F.col("key.lang")]
+    shards = F.sequence(F.pmod("key.hash", n_parts).cast("int"), F.lit(n_shards - 1), n_parts)
+    return examples.select(F.explode(shards).alias("shard"), "key.lang", "key.hash", "text"), n_shards
 
 
-def _fit_machines(examples: DataFrame, contests: list[tuple], cost: float) -> list[Machine]:
-    """One machine for each contest, which names its positive languages and all that take part."""
-    roles = [(number, name, name in positives) for number, (positives, names) in enumerate(contests) for name in names]
-    roles = examples.sparkSession.createDataFrame(roles, "contest int, lang string, positive boolean")
+def _fit_machines(shards: DataFrame, n_shards: int, contests: list[tuple], cost: float) -> list[Machine]:
+    """For each contest, which names its positive languages and all that take part, the mean of the shards' machines."""
 
     def fit(rows: pa.Table) -> pa.Table:
-        order = pc.sort_indices(rows, [("lang", "ascending"), ("rank", "ascending")]).to_numpy().astype(np.int64)
-        features = Features(arrays.from_lists(rows["columns"])[0], *arrays.from_lists(rows["values"]))
-        positive = rows["positive"].to_numpy()
-        set_aside = _is_set_aside(rows["rank"].to_numpy()[order])
-        taught, tested = order[~set_aside], order[set_aside]
-        weights = fit_svm(features.select(taught), positive[taught], cost)
-        if len(np.unique(positive[tested])) < 2:
-            tested = order
-        # Mirrored margins leave the sigmoid no intercept, so that it agrees with the machine about the winner.
-        margins = features.select(tested).dot(weights)
-        sigmoid = Sigmoid.fit(np.append(margins, -margins), np.append(positive[tested], ~positive[tested]))
-        return pa.table(
-            {"contest": rows["contest"][:1], "weights": [weights.tobytes()], "slope": [max(sigmoid.slope, 0.0)]}
-        )
-
-    entered = spread_by(examples.join(F.broadcast(roles), "lang"), "contest")
-    fitted = entered.groupBy("contest").applyInArrow(fit, "contest int, weights binary, slope double").collect()
-    return [Machine(np.frombuffer(row.weights, np.float32), Sigmoid(row.slope)) for row in sorted(fitted)]
+        features, languages, set_aside = _describe_shard(rows)
+        machines = [
+            _fit_machine(features, np.isin(languages, names), np.isin(languages, positives), set_aside, cost)
+            for positives, names in contests
+        ]
+        weights, slopes = zip(*((machine.weights, machine.probability.slope) for machine in machines))
+        return pa.table(_machine_rows(range(len(contests)), weights, slopes))
+
+    fitted = spread_by(shards, "shard").groupBy("shard").applyInArrow(fit, _MACHINES)
+    totals = fitted.mapInArrow(_add_machines, _MACHINES).repartition("contest").mapInArrow(_add_machines, _MACHINES)
+    return [
+        Machine(np.frombuffer(row.weights, np.float32) / n_shards, Sigmoid(row.slope / n_shards))
+        for row in sorted(totals.collect())
+    ]
+
+
+def _describe_shard(rows: pa.Table) -> tuple[Features, np.ndarray, np.ndarray]:
+    """Of each distinct text: its features, its language, and whether it is set aside for the calibration."""
+    rows = rows.sort_by([("lang", "ascending"), ("hash", "ascending")])
+    rows = rows.filter(arrays.starts_run(rows["lang"].to_numpy(), rows["hash"].to_numpy()))
+    languages = rows["lang"].to_numpy()
+    ranks = arrays.ranges(0, np.diff(arrays.run_bounds(languages)))
+    features = Features.joined([Features.of(part["text"]) for part in slices(rows.to_batches())])
+    return features, languages, ranks % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+
+
+def _fit_machine(
+    features: Features, entered: np.ndarray, positive: np.ndarray, set_aside: np.ndarray, cost: float
+) -> Machine:
+    taught, tested = np.flatnonzero(entered & ~set_aside), np.flatnonzero(entered & set_aside)
+    weights = fit_svm(features.select(taught), positive[taught], cost)
+    if len(np.unique(positive[tested])) < 2:
+        tested = np.flatnonzero(entered)
+    # Mirrored margins leave the sigmoid no intercept, so that it agrees with the machine about the winner.
+    margins = features.select(tested).dot(weights)
+    sigmoid = Sigmoid.fit(np.append(margins, -margins), np.append(positive[tested], ~positive[tested]))
+    return Machine(weights, Sigmoid(max(sigmoid.slope, 0.0)))
+
+
+def _add_machines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the weights and the slopes of a task's machines by contest."""
+    weights, slopes = defaultdict(lambda: np.zeros(N_FEATURES)), defaultdict(float)
+    for batch in batches:
+        for row in batch.to_pylist():
+            weights[row["contest"]] += np.frombuffer(row["weights"], np.float32)
+            slopes[row["contest"]] += row["slope"]
+    if weights:
+        yield _machine_rows(weights.keys(), weights.values(), slopes.values())
+
+
+def _machine_rows(contests: Iterable[int], weights: Iterable[np.ndarray], slopes: Iterable[float]) -> pa.RecordBatch:
+    packed = [own.astype(np.float32).tobytes() for own in weights]
+    return pa.record_batch({"contest": pa.array(contests, pa.int32()), "weights": packed, "slope": list(slopes)})
