@@ -1,12 +1,13 @@
 """Splitting of texts into words, and stemming of the words.
 
-Splitting is native. Stemming works on whole Arrow batches and calls Python only for words that the task
+Splitting is native. Stemming works on slices of Arrow batches and calls Python only for words that the task
 has not met before, so it needs neither a shuffle nor a vocabulary that fits anywhere.
 """
 
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ PLAIN_WORD = "[a-z0-9]+"
 QUERY_PIECE = r"[a-z0-9]+|\A|(?<![a-z0-9])\z"
 
 _STEMS_REMEMBERED_PER_TASK = 500_000
+# A batch of long texts holds millions of words, and stemming and counting make several arrays of that length.
+_WORDS_PER_SLICE = 250_000
 
 
 def index_words(text: Column) -> Column:
@@ -72,14 +75,22 @@ def count_stems(words: Column | str) -> Column:
 
 
 def _stem_batches(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """Yield per batch the length of each array, a stem number for each word, and the distinct stems."""
+    """Yield per slice the length of each array, a stem number for each word, and the distinct stems."""
     remembered_stem = lru_cache(_STEMS_REMEMBERED_PER_TASK)(stem)
-    for batch in batches:
+    for batch in _slices(batches):
         words = batch.flatten().dictionary_encode()
         stems = pa.array(map(remembered_stem, words.dictionary.to_pylist()), batch.type.value_type).dictionary_encode()
         lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
         yield lengths, stems.indices.take(words.indices).to_numpy(), stems.dictionary
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Recut batches of word arrays to a bounded number of words. A longer array is never divided."""
+    for batch in batches:
+        first_words = batch.offsets.to_numpy()[:-1]
+        cuts = np.flatnonzero(np.diff(first_words // _WORDS_PER_SLICE)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts.tolist(), len(batch)]))
+
+
 def _offsets(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())

@@ -16,6 +16,7 @@ from shelfrank.functions.scoring import idf, impact
 from shelfrank.functions.text import word_set
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.lookup import Lookup
+from shelfrank.session import small_arrow_batches
 from shelfrank.sources.workspace import materialize
 
 POSTING_COLUMNS = ["term", "product_id", "tf", "doc_len"]
@@ -69,7 +70,8 @@ class SearchIndex:
         Without ``keep_names`` the texts themselves are not saved, which is worth it for long ones.
         """
         documents = analyzer.documents(products.select("product_id", "name"))
-        documents = materialize(documents if keep_names else documents.drop("name"))
+        with small_arrow_batches(products.sparkSession):
+            documents = materialize(documents if keep_names else documents.drop("name"))
         postings = postings_of(documents)
         return cls(analyzer, documents, postings, term_stats(postings), Corpus.of(documents))
 

@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs, and a way to overlap independent actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -18,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 4 * 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +31,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark hands Python only a few MB of rows at a time, unless the session sets its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     inheriting = inheritable_thread_target(spark)

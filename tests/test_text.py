@@ -4,13 +4,16 @@ import re
 from itertools import product
 
 import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shelfrank.functions import porter
-from shelfrank.functions.text import query_pieces
+from shelfrank.functions.text import _stem_batches, count_stems, query_pieces, stem_words
 from shelfrank.operators.analysis import Analyzer
+from shelfrank.operators.index import SearchIndex
 from shelfrank.plans.common_sql import statement, stems
 
 # Examples from Porter's paper, carried through all its steps, and some words of the trade.
@@ -48,6 +51,34 @@ def test_names_are_split_then_stripped_of_stop_words_then_stemmed(spark):
     ]
 
 
+def test_a_batch_of_long_texts_is_stemmed_a_few_texts_at_a_time():
+    batch = pa.repeat(pa.scalar(["boots"] * 1_000), 3_000)
+    n_words = [len(codes) for _, codes, _ in _stem_batches(iter([batch, batch[500:]]))]
+    assert sum(n_words) == 5_500_000
+    assert max(n_words) <= 251_000
+
+
+def test_long_texts_keep_all_their_stems_in_their_own_rows(spark):
+    lengths = [None, 0, 200_000, 1, 100_000, None, 600_000, 0, 2, None]
+    texts = spark.createDataFrame([(length,) for length in lengths], "length int").coalesce(1)
+    words = F.array_repeat(F.lit("boots"), F.col("length"))
+    rows = texts.select("length", count_stems(words), F.size(stem_words(words))).collect()
+    assert rows == [(length, {"boot": length} if length else {}, length or 0) for length in lengths]
+
+
+def test_long_texts_reach_python_in_small_batches_while_they_are_indexed(spark):
+    @F.arrow_udf("bigint")
+    def bytes_in_batch(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    texts = spark.range(200, numPartitions=1).select(F.concat(F.repeat(F.lit("x"), 100_000), "id").alias("name"))
+    settings = spark.conf.getAll
+    index = SearchIndex.of(texts.withColumn("product_id", bytes_in_batch("name")), Analyzer(), keep_names=False)
+    assert index.corpus.n_postings == 200
+    assert index.documents.agg(F.max("product_id")).first()[0] < 5_000_000
+    assert spark.conf.getAll == settings
+
+
 def test_query_pieces_are_those_of_a_split(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("a_\n👜", repeat=length)]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
