@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from typing import Self
 
 import numpy as np
@@ -27,6 +27,7 @@ from shelfrank.llm.common.staging import working_space
 from shelfrank.llm.common.words import PUNCTUATION, Words, slices
 from shelfrank.operators.grouping import spread_by
 from shelfrank.operators.lookup import Lookup
+from shelfrank.session import small_arrow_batches
 from shelfrank.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -256,23 +257,36 @@ def _deal(examples: DataFrame, counts: dict[str, int], per_language: int) -> tup
 def _fit_machines(shards: DataFrame, n_shards: int, contests: list[tuple], cost: float) -> list[Machine]:
     """For each contest, which names its positive languages and all that take part, the mean of the shards' machines."""
 
-    def fit(rows: pa.Table) -> pa.Table:
+    def fit(rows: pa.Table) -> pa.RecordBatch:
         features, languages, set_aside = _describe_shard(rows)
         machines = [
             _fit_machine(features, np.isin(languages, names), np.isin(languages, positives), set_aside, cost)
             for positives, names in contests
         ]
         weights, slopes = zip(*((machine.weights, machine.probability.slope) for machine in machines))
-        return pa.table(_machine_rows(range(len(contests)), weights, slopes))
+        return _machine_rows(range(len(contests)), weights, slopes)
 
-    fitted = spread_by(shards, "shard").groupBy("shard").applyInArrow(fit, _MACHINES)
-    totals = fitted.mapInArrow(_add_machines, _MACHINES).repartition("contest").mapInArrow(_add_machines, _MACHINES)
+    # One step, since a task takes a Python worker for each, and executors keep their workers for all later jobs.
+    def fit_and_add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _add_machines(map(fit, _whole_shards(batches)))
+
+    fitted = spread_by(shards, "shard").sortWithinPartitions("shard").mapInArrow(fit_and_add, _MACHINES)
+    with small_arrow_batches(shards.sparkSession):
+        totals = fitted.repartition("contest").mapInArrow(_add_machines, _MACHINES).collect()
     return [
         Machine(np.frombuffer(row.weights, np.float32) / n_shards, Sigmoid(row.slope / n_shards))
-        for row in sorted(totals.collect())
+        for row in sorted(totals)
     ]
 
 
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by ``shard`` into one table for each shard."""
+    runs = (
+        batch[start:end] for batch in batches for start, end in pairwise(arrays.run_bounds(batch["shard"].to_numpy()))
+    )
+    return (pa.Table.from_batches(own) for _, own in groupby(runs, lambda run: run["shard"][0].as_py()))
+
+
 def _describe_shard(rows: pa.Table) -> tuple[Features, np.ndarray, np.ndarray]:
     """Of each distinct text: its features, its language, and whether it is set aside for the calibration."""
     rows = rows.sort_by([("lang", "ascending"), ("hash", "ascending")])

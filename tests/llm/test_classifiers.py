@@ -1,5 +1,6 @@
 """Language identification and toxicity, by their accuracy on held-out documents."""
 
+import re
 from statistics import median
 
 import pytest
@@ -78,6 +79,29 @@ def test_texts_beyond_one_shard_are_learned_and_copies_count_once(spark):
     assert [row.score for row in with_copies] == pytest.approx([row.score for row in judged])
 
 
+def test_training_takes_one_python_worker_per_task(spark, monkeypatch, capsys):
+    rows = [(n, prose(n, 12, ALPHABETS[lang]), lang) for n, lang in enumerate(["da", "sv"] * 10)]
+    labelled = table(spark, rows, LABELLED)
+    collect = type(labelled).collect
+    monkeypatch.setattr(type(labelled), "collect", lambda frame: frame.explain() or collect(frame))
+    train_language_model(labelled)
+    stages = re.split("Physical Plan|Exchange", capsys.readouterr().out)
+    assert max(len(re.findall("InArrow|InPandas|EvalPython", stage)) for stage in stages) == 1
+
+
+def test_shards_stay_whole_across_batches_and_apart_within_a_task(spark):
+    rows = [(n, prose(n, 6, ALPHABETS[lang]), lang) for n, lang in enumerate(["da", "sv"] * 600)]
+    labelled, machines = table(spark, rows, LABELLED), []
+    for batch_rows, n_tasks in ((10_000, 1), (7, 40)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+        model = train_language_model(session.read.parquet(*labelled.inputFiles()), examples_per_language=50)
+        machines.append(model.pair_machines["da", "sv"])
+    assert abs(machines[0].weights - machines[1].weights).max() < 1e-6 < abs(machines[0].weights).max()
+    assert machines[0].probability.slope == pytest.approx(machines[1].probability.slope)
+
+
 def test_the_toxicity_of_held_out_documents(spark):
     data_dir = sample_tables("sf0.1")
     labels = read_corpus_table(spark, data_dir, "labels")
