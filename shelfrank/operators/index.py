@@ -5,11 +5,11 @@ the only shuffle of an index build is the pre-aggregated count of documents per
 """
 
 import operator
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import astuple, dataclass, replace
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.scoring import idf, impact
@@ -33,9 +33,10 @@ class Corpus:
     n_postings: int
 
     @classmethod
-    def of(cls, documents: DataFrame) -> "Corpus":
-        sums = F.count("*"), F.count_if(F.col("doc_len") == 0), F.sum("doc_len"), F.sum("n_unique")
-        return cls(*(value or 0 for value in documents.agg(*sums).first()))
+    def of(cls, documents: DataFrame | Observation) -> "Corpus":
+        """Count documents. Those that were observed while they were saved are not read again."""
+        sums = documents.get.values() if isinstance(documents, Observation) else documents.agg(*_corpus_sums()).first()
+        return cls(*(value or 0 for value in sums))
 
     @property
     def avg_len(self) -> float | None:
@@ -48,6 +49,20 @@ class Corpus:
         return Corpus(*map(operator.sub, astuple(self), astuple(other)))
 
 
+def save_and_count(documents: DataFrame, save: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Corpus]:
+    """Save analysed documents, and return them as saved with their counters.
+
+    They are counted by the tasks that write them, of which Spark accepts only one attempt each.
+    """
+    written = Observation()
+    saved = save(documents.observe(written, *_corpus_sums()))
+    return saved, Corpus.of(written)
+
+
+def _corpus_sums() -> list[Column]:
+    return [F.count("*"), F.count(F.when(F.col("doc_len") == 0, 1)), F.sum("doc_len"), F.sum("n_unique")]
+
+
 @dataclass(frozen=True)
 class SearchIndex:
     """Everything that lexical search reads.
@@ -71,9 +86,9 @@ class SearchIndex:
         """
         documents = analyzer.documents(products.select("product_id", "name"))
         with small_arrow_batches(products.sparkSession):
-            documents = materialize(documents if keep_names else documents.drop("name"))
+            documents, corpus = save_and_count(documents if keep_names else documents.drop("name"), materialize)
         postings = postings_of(documents)
-        return cls(analyzer, documents, postings, term_stats(postings), Corpus.of(documents))
+        return cls(analyzer, documents, postings, term_stats(postings), corpus)
 
     def narrowed_to(self, terms: Collection[str]) -> "SearchIndex":
         """Keep some terms, and at most a few others, by filters that reach the Parquet scan of a saved index."""
@@ -81,20 +96,31 @@ class SearchIndex:
         postings = self.postings.where(f"term_hash IN ({hashes})")
         return replace(self, postings=postings, terms=self.terms.where(f"term IN {word_set(terms)}"))
 
-    def impact_ladders(self, depth: int) -> DataFrame:
+    def impact_ladders(self, depth: int, with_products: bool = False) -> DataFrame:
         """Per term, its ``df`` and a ``ladder``: its highest impacts, each with the number of postings that reach it.
 
         The ladder ends once ``depth`` postings are covered. An impact depends only on a count and a length, so
         even the commonest term is reduced to a few rows before the window. ``peaks`` lists its highest impact in each
         length class.
+
+        ``with_products`` makes each rung one posting with its ``product_id``: the strongest of one of ``depth`` lots
+        in a length class. Such a ladder may pass over a few postings, so at least as many as it says reach a rung.
         """
-        classes = self.postings.groupBy("term", "tf", "doc_len").count().withColumn("impact", self.posting_impact())
+        impacts = self.posting_impact()
+        if with_products:
+            lot = length_class().alias("length_class"), F.pmod(F.xxhash64("product_id"), F.lit(max(depth, 1)))
+            strongest = F.max(impacts).alias("impact"), F.max_by("product_id", impacts).alias("product_id")
+            groups = self.postings.groupBy("term", *lot).agg(F.count("*").alias("count"), *strongest)
+            on_rung, details = F.lit(1), ["impact", "product_id"]
+        else:
+            groups = self.postings.groupBy("term", "tf", "doc_len").count()
+            groups = groups.withColumns({"impact": impacts, "length_class": length_class()})
+            on_rung, details = F.col("count"), ["impact"]
         highest_first = Window.partitionBy("term").orderBy(F.desc("impact")).rowsBetween(Window.unboundedPreceding, 0)
-        rung = F.when(F.col("reached_by") - F.col("count") < depth, F.struct("reached_by", "impact"))
+        rung = F.when(F.col("reached_by") - on_rung < depth, F.struct("reached_by", *details))
         peaks = F.array(*(F.max(F.when(F.col("length_class") == n, F.col("impact"))) for n in range(_LENGTH_CLASSES)))
         return (
-            classes.withColumn("length_class", length_class())
-            .withColumn("reached_by", F.sum("count").over(highest_first))
+            groups.withColumn("reached_by", F.sum(on_rung).over(highest_first))
             .groupBy("term")
             .agg(F.sum("count").alias("df"), F.collect_list(rung).alias("ladder"), peaks.alias("peaks"))
         )

@@ -26,7 +26,7 @@ class PrunedSearch:
 
     def __init__(self, batch: QueryBatch, n: int, decimals: int):
         self._batch, self._index, self._key, self._n, self._decimals = batch, batch.index, batch.key, n, decimals
-        self._terms = materialize(batch.terms_with_bar(n, decimals=decimals))
+        self._terms = materialize(batch.terms_with_bar(n, decimals=decimals, with_products=True))
         weighted = F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("terms")
         self._asked = batch.lookup(self._terms.groupBy(batch.key).agg(weighted), batch.key)
 
@@ -35,8 +35,8 @@ class PrunedSearch:
 
     def candidates(self) -> DataFrame:
         """The pairs of query and product that may reach the query's bar."""
-        postings = self._index.postings.withColumn("block", F.struct("term", length_class().alias("length_class")))
-        matches = Lookup(self._walks(), "block").join(postings, "product_id")
+        walks = Lookup(self._walks(), "term")
+        matches = self._index.join_on_term(self._index.postings, walks).where(F.col("length_class") == length_class())
         hopeful = F.sum(self._gain()) + F.max(F.col("unwalked") - F.col("bar")) >= 0
         pairs = matches.where(self._gain() + F.col("others") >= F.col("bar")).groupBy(self._key, "product_id")
         return pairs.agg(hopeful.alias("hopeful")).where("hopeful").drop("hopeful")
@@ -49,7 +49,6 @@ class PrunedSearch:
         bound, in_class = F.col("weight") * F.col("peak"), Window.partitionBy(self._key, "length_class")
         commonest_first = in_class.orderBy(F.desc("df"), "term").rowsBetween(Window.unboundedPreceding, 0)
         columns = {
-            "block": F.struct("term", "length_class"),
             "others": F.sum(bound).over(in_class) - bound,
             "unwalked": F.sum(F.when(F.col("walked"), 0.0).otherwise(bound)).over(in_class),
         }
@@ -60,14 +59,13 @@ class PrunedSearch:
             .withColumn("walked", F.sum(bound).over(commonest_first) >= _UNWALKED_SHARE * F.col("bar"))
             .withColumns(columns)
             .where("walked")
-            .select(self._key, "weight", "bar", *columns)
+            .select(self._key, "term", "length_class", "weight", "bar", *columns)
         )
 
     def _terms_with_raised_bar(self) -> DataFrame:
         n_seeds = _SEEDS_PER_HIT * self._n
-        decisive = self._terms.where("weight * top_impact >= bar").select(self._key, "term", "weight", "bar")
-        matches = self._index.join_on_term(self._index.postings, self._batch.lookup(decisive, "term"))
-        strong = matches.withColumn("gain", self._gain()).where("gain >= bar")
+        rungs = self._terms.select(self._key, "weight", F.inline("ladder"))
+        strong = rungs.withColumn("gain", F.col("weight") * F.col("impact"))
         seeds = top_per_key(strong, [self._key], [F.desc("gain"), "product_id"], n_seeds)
         pairs = Lookup(seeds.select(self._key, "product_id").distinct(), "product_id", self._batch.max_hits(n_seeds))
         reached = self._best_of(pairs).where(F.col("rank") == self._n - 1).select(self._key, "score")

@@ -67,17 +67,21 @@ class QueryBatch:
         """
         return self._weighted(self.index.terms.select("term", "df"))
 
-    def terms_with_bar(self, max_depth: int, depth: Column | None = None, decimals: int = SCORE_DECIMALS) -> DataFrame:
+    def terms_with_bar(
+        self, max_depth: int, depth: Column | None = None, decimals: int = SCORE_DECIMALS, with_products: bool = False
+    ) -> DataFrame:
         """The weighted terms with their ``top_impact`` and their query's ``bar``, which all its best hits reach.
 
         If ``depth`` postings of one term reach some impact, that term alone lifts as many products to a known
         score. The bar is the highest such score, less a margin for products that tie with it after rounding.
+        ``with_products`` keeps each term's ``ladder``, which then names its strongest products.
         """
         depth = F.lit(max_depth) if depth is None else depth
         assured = F.array_max(F.filter("ladder", lambda rung: rung.reached_by >= depth).impact)
         bar = F.max(F.col("weight") * F.coalesce(assured, F.lit(0.0))).over(Window.partitionBy(self.key))
         bounds = {"bar": bar - 2 * 10.0**-decimals, "top_impact": F.array_max("ladder.impact")}
-        return self._weighted(self.index.impact_ladders(max_depth)).withColumns(bounds).drop("ladder")
+        terms = self._weighted(self.index.impact_ladders(max_depth, with_products)).withColumns(bounds)
+        return terms if with_products else terms.drop("ladder")
 
     def _weighted(self, term_stats: DataFrame) -> DataFrame:
         if self.n_terms is None:

@@ -12,8 +12,9 @@ from pyspark.sql.readwriter import DataFrameWriter
 from shelfrank.functions.matrices import to_lists, unit_rows
 from shelfrank.jobs import indexing
 from shelfrank.operators import cells, lexical, paging, requests
+from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.categories import pending_cursors
-from shelfrank.operators.index import SearchIndex
+from shelfrank.operators.index import Corpus, SearchIndex
 from shelfrank.operators.lookup import Lookup
 from shelfrank.operators.max_score import PrunedSearch
 from shelfrank.operators.nearest import nearest
@@ -21,8 +22,11 @@ from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.schemas import TABLES
 from shelfrank.sources.workspace import materialize
+from tests.comparison import assert_same_rows
 from tests.odd_catalogue import at, page
 
+NAMES = "product_id bigint, name string"
+
 
 @pytest.fixture
 def written_plans(spark, monkeypatch, capsys):
@@ -96,6 +100,35 @@ def test_long_queries_score_few_of_the_documents_that_they_match(spark, data_dir
     assert PrunedSearch(batch, 10, lexical.LONG_TEXT_SCORE_DECIMALS).candidates().count() < 0.2 * matching.count()
 
 
+def test_a_pruned_search_reads_the_analysed_documents_four_times(odd, written_plans, monkeypatch):
+    monkeypatch.setattr(lexical, "MIN_POSTINGS_TO_PRUNE", 0)
+    materialize(lexical.search_long_texts(odd.index(), odd.queries()))
+    assert len(re.findall(r"ReadSchema: .*term_counts", "\n".join(written_plans))) == 4
+
+
+def test_documents_are_counted_by_the_job_that_saves_them(spark):
+    names = spark.createDataFrame([(1, "red red boots"), (1, "boots"), (None, ""), (2, None)], NAMES)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "indexing")
+    try:
+        index = SearchIndex.of(names, Analyzer())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("indexing")) == 1
+    assert index.corpus == Corpus.of(index.documents) == Corpus(4, 2, 4, 3)
+    assert SearchIndex.of(names.limit(0), Analyzer()).corpus == Corpus(0, 0, 0, 0)
+
+
+def test_pruning_loses_no_hit_among_ties_repeated_ids_and_missing_texts(spark):
+    rows = [(number, "red " * (number % 3) + "boots " * (number % 2) + "plain " * (number % 7)) for number in range(90)]
+    rows += [(1, "red boots plain"), (2, "red"), (90, None), (91, ""), (92, "rare")]
+    index = SearchIndex.of(spark.createDataFrame(rows, NAMES), Analyzer())
+    texts = ["red boots", "boots", "rare plain", "rare", "unknown", "", None]
+    batch = QueryBatch.of(index, spark.createDataFrame(list(enumerate(texts)), "query_id bigint, query_text string"))
+    every_match = PrunedSearch(batch, len(rows), 9).hits()
+    assert_same_rows(PrunedSearch(batch, 5, 9).hits(), every_match.where("rank < 5"))
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
 def test_a_crawl_shuffles_no_page_bodies(odd, written_plans, monkeypatch, broadcast_rows):
     monkeypatch.setattr("shelfrank.operators.lookup.MAX_BROADCAST_ROWS", broadcast_rows)
