document_likelihoods: shuffle each word and n-gram only once

Symptom: Training a trigram model and scoring the corpus with it shuffled 7.33 times the input.
Evidence: On 0.51 GB it shuffled 3733 MB. Of that, 1626 MB went on numbering all documents and sending their n-grams for scoring, though training had just done both for six in seven of them. Training itself moved the word hashes three times.
Fix: A shard now answers the words and n-grams that it has just counted, from the file that it has saved, and the hashes stay out of the later join. train_ngram_model(with_scores=True) so scores its own documents, and only the held-out ones need score_documents. Look-ups in a busy shard are still dealt out over several tasks. Nothing is broadcast.
Effect: at 0.6 GB of input CPU 679 -> 590 s, shuffle 4.26 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.90 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5047 -> 4157 s, shuffle 45.07 -> 24.22 GB, spill 0.00 -> 0.00 GB, read 52.54 -> 39.71 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 0.6 GB of input CPU 383 -> 381 s, shuffle 1.20 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.16 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -4,7 +4,7 @@ A block asks about each of its distinct words or n-grams once, so the most frequ
 other. The answers come back in the order of the questions and need no keys.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -25,7 +25,7 @@ BLOCK_BYTES = 6 << 20
 # A word is known by its 64-bit hash. This one stands for the end of a text, and for all that precedes its start.
 END = 0
 _BYTES_PER_LOOK_UP = 12 << 20
-_MESSAGES = f"{parcels.PARCELS}, block bigint"
+MESSAGES = f"{parcels.PARCELS}, block bigint"
 
 Questions = Callable[[pa.StructScalar], tuple[pa.RecordBatch, np.ndarray]]
 Responder = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -82,33 +82,39 @@ def sent(blocks: DataFrame, questions: Questions) -> DataFrame:
             messages = parcels.packed(*questions(block))
             yield messages.append_column("block", pa.repeat(block["block"], len(messages)))
 
-    return blocks.mapInArrow(send, _MESSAGES)
+    return blocks.mapInArrow(send, MESSAGES)
 
 
 def answered(
     blocks: DataFrame, questions: Questions, n_shards: int, open_shard: Callable[[int], Responder]
 ) -> DataFrame:
-    """Put each block's questions to their shards. Shards are only read, so a busy one is served by several tasks.
+    """Put each block's questions to their shards."""
+    return served(sent(blocks, questions), blocks.count(), n_shards, open_shard)
+
+
+def served(messages: DataFrame, n_blocks: int, n_shards: int, open_shard: Callable[[int], Responder]) -> DataFrame:
+    """Deliver and answer the messages of so many blocks. Shards are only read, so a busy one gets several tasks.
 
     A message picks among as many tasks as its shard would need if every block sent it one of that size.
     """
-
-    def answer(batches: Batches) -> Batches:
-        opened = lru_cache(maxsize=1)(open_shard)
-        for batch in batches:
-            sizes, parts = pc.binary_length(batch["parcel"]).to_numpy(), batch["part"].to_numpy()
-            for start, end in pairwise(arrays.run_bounds(parts, np.cumsum(sizes) // _BYTES_PER_LOOK_UP)):
-                asked = [parcels.opened(parcel) for parcel in batch["parcel"][start:end]]
-                answers = opened(int(parts[start]))(pa.concat_batches(asked))
-                own = (answers[first:last] for first, last in pairwise(arrays.bounds_of(list(map(len, asked)))))
-                yield batch[start:end].set_column(1, "parcel", pa.array(map(parcels.serialized, own), pa.binary()))
-
-    n_blocks = blocks.count()
-    n_tasks = max(n_shards, parcels.part_count(blocks.sparkSession, n_blocks * BLOCK_BYTES))
+    n_tasks = max(n_shards, parcels.part_count(messages.sparkSession, n_blocks * BLOCK_BYTES))
     replica = F.pmod(F.xxhash64("block"), F.ceil(F.length("parcel") / parcels.PART_BYTES * n_blocks))
     task = F.pmod(F.col("part") + F.pmod(F.xxhash64(replica), n_tasks), n_tasks).cast("int")
-    delivered = sent(blocks, questions).repartitionById(n_tasks, task)
-    return delivered.sortWithinPartitions("part").mapInArrow(answer, _MESSAGES)
+    delivered = messages.repartitionById(n_tasks, task).sortWithinPartitions("part")
+    return delivered.mapInArrow(lambda batches: answer(batches, open_shard), MESSAGES)
+
+
+def answer(messages: Iterable[pa.RecordBatch], open_shard: Callable[[int], Responder]) -> Batches:
+    """Replace the questions in messages, which are sorted by shard, by their answers."""
+    opened = lru_cache(maxsize=1)(open_shard)
+    for batch in messages:
+        sizes, parts = pc.binary_length(batch["parcel"]).to_numpy(), batch["part"].to_numpy()
+        for start, end in pairwise(arrays.run_bounds(parts, np.cumsum(sizes) // _BYTES_PER_LOOK_UP)):
+            asked = [parcels.opened(parcel) for parcel in batch["parcel"][start:end]]
+            bounds, asked = arrays.bounds_of(list(map(len, asked))), pa.concat_batches(asked)
+            answers = opened(int(parts[start]))(asked)
+            own = (answers[first:last] for first, last in pairwise(bounds))
+            yield batch[start:end].set_column(1, "parcel", pa.array(map(parcels.serialized, own), pa.binary()))
 
 
 def with_answers(blocks: DataFrame, answers: Sequence[DataFrame], work: Callable[..., dict], schema: str) -> DataFrame:

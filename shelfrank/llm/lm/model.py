@@ -12,7 +12,7 @@ out, and rows that share one count once.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.llm.common import arrays, parcels
@@ -34,6 +34,8 @@ from shelfrank.sources.files import Folder
 from shelfrank.sources.workspace import materialize, new_folder
 
 _DESCRIPTION = "model.json"
+_TRAINING_SCORES = "training-scores"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _UNKNOWN_ID = 0
 _BYTES_PER_ENTRY = 20
 
@@ -61,9 +63,22 @@ class NgramModel:
     def shard_path(self, order: int, shard: int) -> str:
         return f"{self.path}/order-{order}/shard-{shard:06d}.arrow"
 
+    def n_shards(self, order: int) -> int:
+        return self.n_word_shards if order == 1 else self.n_gram_shards
 
-def train_ngram_model(documents: DataFrame, path: str, order: int = 3, discount: float = 0.9) -> NgramModel:
-    """Count all n-grams of the documents up to ``order`` and save the model in a new folder."""
+    def training_scores(self, spark: SparkSession) -> DataFrame:
+        """What ``score_documents`` gives for the training documents, if the model was trained ``with_scores``."""
+        return spark.read.schema(_SCORES).parquet(f"{self.path}/{_TRAINING_SCORES}")
+
+
+def train_ngram_model(
+    documents: DataFrame, path: str, order: int = 3, discount: float = 0.9, with_scores: bool = False
+) -> NgramModel:
+    """Count all n-grams of the documents up to ``order`` and save the model in a new folder.
+
+    ``with_scores`` also saves its ``training_scores``. Each shard then looks up the n-grams that it has just counted,
+    so that they need not be numbered and sent a second time.
+    """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount must lie between 0 and 1")
     spark = documents.sparkSession
@@ -75,10 +90,12 @@ def train_ngram_model(documents: DataFrame, path: str, order: int = 3, discount:
             corpus = materialize(blocks.tokenised(document_bytes(documents)))
             n_tokens, n_listed = (total or 0 for total in corpus.agg(F.sum("n_tokens"), F.sum("n_words")).first())
             shard_counts = (parcels.part_count(spark, n * _BYTES_PER_ENTRY) for n in (n_listed, n_tokens))
-            model = _with_vocabulary(corpus, NgramModel(path, order, n_tokens, 0, 0, *shard_counts))
-            corpus = materialize(_with_ids(corpus, model), numbered)
-        for length in range(2, order + 1):
-            _build_tries(corpus, model, length, discount)
+            model, ids = _with_vocabulary(corpus, NgramModel(path, order, n_tokens, 0, 0, *shard_counts))
+            corpus = materialize(_with_ids(corpus, ids, model), numbered)
+        built = {length: _build_tries(corpus, model, length, discount, with_scores) for length in range(2, order + 1)}
+        if with_scores:
+            answers = [_all_answers(replies, model, length) for length, replies in built.items()]
+            _scores(corpus, answers, model).write.parquet(f"{path}/{_TRAINING_SCORES}")
     Folder(spark, path).publish(_DESCRIPTION, json.dumps(asdict(model)).encode())
     return model
 
@@ -89,6 +106,15 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
 
     That is ``score`` under the model, and ``base_score`` under its unigrams alone.
     """
+    # While they are numbered, tokens lie on disk three times over, so half of the documents go at a time.
+    texts = document_bytes(documents)
+    corpus = _numbered_half(texts, 0, model).union(_numbered_half(texts, 1, model))
+    answers = [materialize(_looked_up(corpus, model, length)) for length in range(2, model.order + 1)]
+    return _scores(corpus, answers, model)
+
+
+def _scores(corpus: DataFrame, answers: list[DataFrame], model: NgramModel) -> DataFrame:
+    """Score the documents of numbered blocks, given the answers of each order's tries."""
 
     def add_up(block: pa.StructScalar, *answers: list[np.ndarray]) -> dict:
         (doc_ids, lengths), (tokens,), (_, counts) = blocks.contents(block)
@@ -107,12 +133,7 @@ def score_documents(documents: DataFrame, model: NgramModel) -> DataFrame:
         sums = {name: arrays.list_sums(values, arrays.bounds_of(lengths)) for name, values in by_token.items()}
         return {"doc_id": doc_ids, "n_tokens": lengths, **sums}
 
-    # While they are numbered, tokens lie on disk three times over, so half of the documents go at a time.
-    texts = document_bytes(documents)
-    corpus = _numbered_half(texts, 0, model).union(_numbered_half(texts, 1, model))
-    answers = [materialize(_looked_up(corpus, model, length)) for length in range(2, model.order + 1)]
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-    return blocks.with_answers(corpus, answers, add_up, schema)
+    return blocks.with_answers(corpus, answers, add_up, _SCORES)
 
 
 def _words_by_shard(model: NgramModel, block: pa.StructScalar) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -120,25 +141,66 @@ def _words_by_shard(model: NgramModel, block: pa.StructScalar) -> tuple[pa.Recor
     return words, words["word"].to_numpy() % model.n_word_shards
 
 
-def _save_shards(counted: DataFrame, model: NgramModel, order: int, encode: Callable[..., pa.RecordBatch]) -> Row:
-    """Save what ``encode`` makes of each shard's rows, and return the total and the largest number of saved rows.
+def _save_shards(
+    counted: DataFrame, model: NgramModel, order: int, encode: Callable[..., pa.RecordBatch], reply: bool
+) -> DataFrame:
+    """Save what ``encode`` makes of each shard's rows. If the shards are to ``reply``, stage their replies.
 
-    A shard without rows gets an empty file, so that a missing file is always an error.
+    A reply has the ``n_rows`` that its shard saved. A shard that is too busy for one task returns its messages as they
+    came, not ``answered``. A shard without rows gets an empty file, so that a missing file is always an error.
     """
-    n_shards = model.n_word_shards if order == 1 else model.n_gram_shards
 
-    def save(batches: Batches) -> Batches:
-        shard, rows = TaskContext.get().partitionId(), parcels.unpacked(batches)
+    def save(messages: Iterable[pa.RecordBatch]) -> int:
+        shard, rows = TaskContext.get().partitionId(), parcels.unpacked(messages)
         stored = encode(rows, shard) if rows else pa.record_batch({})
         save_batch(model.shard_path(order, shard), stored)
-        yield pa.record_batch({"n_rows": [len(stored)]})
+        return len(stored)
+
+    def save_and_reply(batches: Batches) -> Batches:
+        if not reply:
+            save(batches)
+            return
+        n_rows = save(messages := list(batches))
+        answered = sum(batch.nbytes for batch in messages) <= parcels.PART_BYTES
+        for batch in blocks.answer(messages, partial(_responder, model, order)) if answered else messages:
+            batch = batch.append_column("n_rows", pa.repeat(n_rows, len(batch)))
+            yield batch.append_column("answered", pa.repeat(answered, len(batch)))
+
+    delivered = counted.repartitionById(model.n_shards(order), "part")
+    return materialize(delivered.mapInArrow(save_and_reply, f"{blocks.MESSAGES}, n_rows bigint, answered boolean"))
 
-    saved = counted.repartitionById(n_shards, "part").mapInArrow(save, "n_rows bigint")
-    return saved.agg(F.sum("n_rows"), F.max("n_rows")).fillna(0).first()
 
+def _all_answers(replies: DataFrame, model: NgramModel, order: int) -> DataFrame:
+    """Complete the replies of newly saved shards: what the busy ones left open is dealt out over several tasks."""
+    answers, waiting = (replies.where(state).drop("n_rows", "answered") for state in ("answered", "NOT answered"))
+    if n_blocks := waiting.select("block").distinct().count():
+        return answers.union(blocks.served(waiting, n_blocks, model.n_shards(order), partial(_responder, model, order)))
+    return answers
 
-def _with_vocabulary(corpus: DataFrame, model: NgramModel) -> NgramModel:
-    """Save each shard's words. Their ids interleave the shards by frequency, which keeps the tries' values small."""
+
+def _responder(model: NgramModel, order: int, shard: int) -> blocks.Responder:
+    """Open a shard for questions about words or n-grams. Any counts that come with them are ignored."""
+    stored = model.shard(order, shard)
+    if order == 1:
+        return partial(_ids_and_counts, stored)
+    if not len(stored):
+        return lambda asked: _as_rows(trie.unseen(len(asked)))
+    levels = trie.Trie(stored)
+    return lambda asked: _as_rows(levels.look_up([column.to_numpy() for column in asked.columns[:order]]))
+
+
+def _ids_and_counts(known: pa.RecordBatch, asked: pa.RecordBatch) -> pa.RecordBatch:
+    if not len(known):
+        return pa.record_batch(dict.fromkeys(["id", "count"], np.zeros(len(asked), np.int64)))
+    found = pc.index_in(asked["word"], known["word"])
+    return pa.record_batch({name: known[name].take(found).fill_null(0) for name in ("id", "count")})
+
+
+def _with_vocabulary(corpus: DataFrame, model: NgramModel) -> tuple[NgramModel, DataFrame]:
+    """Save each shard's words. Return the model, and the shards' answers about the words of each block.
+
+    The ids interleave the shards by frequency, which keeps the tries' values small.
+    """
 
     def number(rows: pa.RecordBatch, shard: int) -> pa.RecordBatch:
         words = pa.table(rows).group_by("word", use_threads=False).aggregate([("count", "sum")])
@@ -147,58 +209,63 @@ def _with_vocabulary(corpus: DataFrame, model: NgramModel) -> NgramModel:
         return pa.record_batch({"word": words["word"], "id": ids, "count": words["count_sum"]})
 
     counted = blocks.sent(corpus.select("block", "words"), partial(_words_by_shard, model))
-    n_words, largest = _save_shards(counted, model, 1, number)
-    return replace(model, n_words=n_words, max_id=largest * model.n_word_shards)
+    replies = _save_shards(counted, model, 1, number, reply=True)
+    sizes = replies.select("part", "n_rows").distinct()
+    n_words, largest = sizes.agg(F.sum("n_rows"), F.max("n_rows")).fillna(0).first()
+    return replace(model, n_words=n_words, max_id=largest * model.n_word_shards), _all_answers(replies, model, 1)
 
 
 @staged_result
 def _numbered_half(texts: DataFrame, half: int, model: NgramModel) -> DataFrame:
     corpus = materialize(blocks.tokenised(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half)))
-    return _with_ids(corpus, model).withColumn("block", 2 * F.col("block") + half)
-
+    words = corpus.select("block", "words")
+    ids = blocks.answered(words, partial(_words_by_shard, model), model.n_word_shards, partial(_responder, model, 1))
+    return _with_ids(corpus, ids, model).withColumn("block", 2 * F.col("block") + half)
 
-def _with_ids(corpus: DataFrame, model: NgramModel) -> DataFrame:
-    """Replace the blocks' words by the model's ids and counts."""
-    id_type = np.int32 if model.max_id < 2**31 else np.int64
 
-    def open_shard(shard: int) -> blocks.Responder:
-        known = model.shard(1, shard)
+def _with_ids(corpus: DataFrame, answers: DataFrame, model: NgramModel) -> DataFrame:
+    """Replace the blocks' words by the ids and counts that the model's shards have answered.
 
-        def respond(asked: pa.RecordBatch) -> pa.RecordBatch:
-            if not len(known):
-                return pa.record_batch(dict.fromkeys(["id", "count"], np.zeros(len(asked), np.int64)))
-            found = pc.index_in(asked["word"], known["word"])
-            return pa.record_batch({name: known[name].take(found).fill_null(0) for name in ("id", "count")})
+    A word's shard is enough to find its answer, so the hashes, which do not compress, stay out of the shuffle.
+    """
+    id_type = np.int32 if model.max_id < 2**31 else np.int64
 
-        return respond
+    def drop_hashes(batches: Batches) -> Batches:
+        for batch in batches:
+            shards = (_words_by_shard(model, block)[1].astype(np.int32) for block in batch.to_struct_array())
+            packed = [parcels.serialized(pa.record_batch({"shard": own})) for own in shards]
+            yield batch.drop_columns("words").append_column("shards", pa.array(packed, pa.binary()))
 
     def renumber(block: pa.StructScalar, answers: list[np.ndarray]) -> dict:
-        order = parcels.packing_order(_words_by_shard(model, block)[1])
+        order = parcels.packing_order(parcels.opened(block["shards"])["shard"].to_numpy())
         ids, counts = np.empty(len(order), id_type), np.empty(len(order), np.int64)
         ids[order], counts[order] = answers
         return {"block": pa.repeat(block["block"], 1), **blocks.renumbered(block, ids, counts)}
 
-    words = corpus.select("block", "words")
-    answers = blocks.answered(words, partial(_words_by_shard, model), model.n_word_shards, open_shard)
-    return blocks.with_answers(
-        corpus, [answers], renumber, "block bigint, documents binary, tokens binary, words binary"
-    )
+    kept = "block bigint, documents binary, tokens binary"
+    slim = corpus.select("block", "documents", "tokens", "words").mapInArrow(drop_hashes, f"{kept}, shards binary")
+    return blocks.with_answers(slim, [answers], renumber, f"{kept}, words binary")
 
 
-def _build_tries(corpus: DataFrame, model: NgramModel, order: int, discount: float) -> None:
+def _build_tries(corpus: DataFrame, model: NgramModel, order: int, discount: float, reply: bool) -> DataFrame:
     def counted_grams(block: pa.StructScalar) -> tuple[pa.RecordBatch, np.ndarray]:
         *_, grams = blocks.distinct_grams(block, order)
         return _as_rows([*grams.ids, grams.counts.astype(np.int32)]), grams.shards(model.n_gram_shards)
 
     def encode(rows: pa.RecordBatch, _: int) -> pa.RecordBatch:
-        *grams, counts = (column.to_numpy() for column in rows.columns)
-        in_order = arrays.lexical_order(grams)
-        grams = [column[in_order] for column in grams]
-        runs = arrays.run_bounds(*grams)
-        totals = np.diff(arrays.bounds_of(counts[in_order])[runs])
-        return trie.build([column[runs[:-1]] for column in grams], totals, discount)
+        return trie.build(*_summed(rows), discount)
+
+    return _save_shards(blocks.sent(corpus, counted_grams), model, order, encode, reply)
 
-    _save_shards(blocks.sent(corpus, counted_grams), model, order, encode)
+
+def _summed(rows: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams among counted ones, sorted, and their total counts."""
+    *grams, counts = (column.to_numpy() for column in rows.columns)
+    in_order = arrays.lexical_order(grams)
+    runs = arrays.run_bounds(*(column[in_order] for column in grams))
+    totals = np.diff(arrays.bounds_of(counts[in_order])[runs])
+    firsts = in_order[runs[:-1]]
+    return [column[firsts] for column in grams], totals
 
 
 def _looked_up(corpus: DataFrame, model: NgramModel, order: int) -> DataFrame:
@@ -206,13 +273,7 @@ def _looked_up(corpus: DataFrame, model: NgramModel, order: int) -> DataFrame:
         *_, grams = blocks.distinct_grams(block, order)
         return _as_rows(grams.ids), grams.shards(model.n_gram_shards)
 
-    def open_shard(shard: int) -> blocks.Responder:
-        if not len(stored := model.shard(order, shard)):
-            return lambda asked: _as_rows(trie.unseen(len(asked)))
-        levels = trie.Trie(stored)
-        return lambda asked: _as_rows(levels.look_up([column.to_numpy() for column in asked.columns]))
-
-    return blocks.answered(corpus, asked_grams, model.n_gram_shards, open_shard)
+    return blocks.answered(corpus, asked_grams, model.n_gram_shards, partial(_responder, model, order))
 
 
 def _as_rows(columns: list[np.ndarray]) -> pa.RecordBatch:

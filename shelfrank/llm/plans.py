@@ -57,8 +57,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that has not seen a seventh of them."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(7, 2)
-    model = train_ngram_model(documents.where(~held_out), new_folder(spark, "ngram-model"))
-    return score_documents(documents, model).select(
+    model = train_ngram_model(documents.where(~held_out), new_folder(spark, "ngram-model"), with_scores=True)
+    scores = model.training_scores(spark).unionByName(score_documents(documents.where(held_out), model))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
 from shelfrank.llm import plans, plans_sql
-from shelfrank.llm.lm import trie
+from shelfrank.llm.common.words import slices
+from shelfrank.llm.lm import blocks, trie
 from shelfrank.llm.lm.model import NgramModel, score_documents, train_ngram_model
 from tests.comparison import assert_equals_sql
 from tests.llm.corpora import ODD_TEXTS, corpus, words
@@ -59,6 +61,30 @@ def test_shards_that_several_tasks_serve_give_the_same_scores(spark, tmp_path, a
     assert [row.score for row in scored] == pytest.approx(brute_force_scores(texts[:8], texts, 3, 0.9))
 
 
+@pytest.mark.parametrize("part_bytes", [32 << 20, 3_000], ids=["quiet shards", "busy shards"])
+def test_training_gives_the_scores_of_a_separate_pass(spark, tmp_path, at_scale, monkeypatch, part_bytes):
+    draw = random.Random(2)
+    texts = [" ".join(f"the w{draw.randrange(2_000)}" for _ in range(60)) for _ in range(6)] + [None, "", " ", "the"]
+    rows = [*enumerate(texts), (0, texts[0]), (1, "zebra under a repeated id"), (None, "no id")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    monkeypatch.setattr("shelfrank.llm.common.parcels.PART_BYTES", part_bytes)
+    monkeypatch.setattr(blocks, "slices", partial(slices, n_bytes=1))
+    dealt_out, served = [], blocks.served
+    monkeypatch.setattr(blocks, "served", lambda *arguments: dealt_out.append(True) or served(*arguments))
+    model = train_ngram_model(documents, str(tmp_path), with_scores=True)
+    assert bool(dealt_out) == (part_bytes == 3_000)
+    scored = sorted(model.training_scores(spark).collect())
+    assert scored == sorted(score_documents(documents, model).collect())
+    texts[1] = "zebra under a repeated id"
+    assert [row.score for row in scored] == pytest.approx(brute_force_scores(texts, texts, 3, 0.9))
+
+
+def test_each_document_is_cut_into_words_only_once(spark, small_data_dir, monkeypatch):
+    sizes, tokenised = [], blocks.tokenised
+    monkeypatch.setattr(blocks, "tokenised", lambda texts: sizes.append(texts.count()) or tokenised(texts))
+    assert plans.document_likelihoods(spark, small_data_dir).count() == sum(sizes)
+
+
 def test_the_model_beats_its_unigrams_on_held_out_documents(spark, data_dir):
     scored = plans.document_likelihoods(spark, data_dir)
     assert_equals_sql(scored.drop("held_out", "score"), data_dir, plans_sql.UNIGRAM_SCORES)
@@ -70,3 +96,7 @@ def test_a_model_of_no_text_and_no_text_to_score(spark, tmp_path):
     model = train_ngram_model(corpus(spark, []), str(tmp_path), order=2)
     assert list(map(tuple, score_documents(corpus(spark, ["two words"]), model).collect())) == [(0, 3, 0, 0, 0)]
     assert score_documents(corpus(spark, []), model).collect() == []
+
+
+def test_a_model_of_no_text_has_no_training_scores(spark, tmp_path):
+    assert train_ngram_model(corpus(spark, []), str(tmp_path), with_scores=True).training_scores(spark).collect() == []
