@@ -97,7 +97,8 @@ def rename_products(names: DataFrame, path: str) -> None:
 def keep_only(products: DataFrame, path: str) -> None:
     """Remove the saved vectors of all other products than these."""
     with changing(products.sparkSession, path) as tables:
-        if not (others := materialize(generations.other_than(tables, "vectors", products))).isEmpty():
+        others = materialize(generations.other_than(tables, "vectors", products).select("product_id", "generation"))
+        if not others.isEmpty():
             generations.retire(tables, others)
 
 
@@ -135,8 +136,7 @@ def load_vector_index(spark: SparkSession, path: str) -> VectorIndex:
 
 
 def _rows_to_save(products: DataFrame, encoder: Encoder) -> DataFrame:
-    nameless = products.select("product_id", "name").where("name IS NULL")
-    return encode_products(products, encoder).unionByName(nameless, allowMissingColumns=True)
+    return encode_products(products, encoder, keep_nameless=True)
 
 
 def _named(tables: TableSet) -> DataFrame:

@@ -7,11 +7,12 @@ An update analyses and writes only the products that it changes.
 """
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.operators.analysis import Analyzer
-from shelfrank.operators.index import Corpus, SearchIndex, posting_changes, postings_of, term_stats
+from shelfrank.operators.index import Corpus, SearchIndex, posting_changes, postings_of, save_and_count, term_stats
 from shelfrank.operators.lookup import absent_from
 from shelfrank.session import run_together
 from shelfrank.sources import generations
@@ -67,7 +68,8 @@ def rename_products(names: DataFrame, path: str) -> DataFrame:
 def keep_only(products: DataFrame, path: str) -> None:
     """Remove all other products than these from a saved index and its statistics."""
     with changing(products.sparkSession, path) as tables:
-        if not (others := materialize(generations.other_than(tables, "documents", products))).isEmpty():
+        others = materialize(generations.other_than(tables, "documents", products).drop("name"))
+        if not others.isEmpty():
             _remove(tables, others)
 
 
@@ -78,10 +80,9 @@ def compact_index(spark: SparkSession, path: str) -> None:
 
 
 def _replace_all(tables: TableSet, documents: DataFrame) -> None:
-    documents = tables.replace("documents", generations.first(tables, documents))
-    corpus, *_ = run_together(
+    documents, corpus = save_and_count(generations.first(tables, documents), partial(tables.replace, "documents"))
+    run_together(
         tables.spark,
-        lambda: Corpus.of(documents),
         lambda: tables.replace("postings", _postings_to_save(documents)),
         lambda: _TERMS.reset(tables, term_stats(postings_of(documents))),
     )

@@ -1,12 +1,14 @@
 """Taking products that the shop no longer lists out of the store, the index and the vectors."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import daily
 from shelfrank.operators.cleaning import file_records
 from shelfrank.operators.lookup import Lookup
 from shelfrank.sources.layout import Layout
 from shelfrank.sources.table_set import TableSet, changing
+from shelfrank.sources.workspace import materialize
 
 
 def retire_unlisted(categories: DataFrame, records: DataFrame, files: DataFrame, layout: Layout) -> None:
@@ -19,14 +21,37 @@ def retire_unlisted(categories: DataFrame, records: DataFrame, files: DataFrame,
     At the end, the tables are compacted, and the outdated files that this process wrote are deleted.
     """
     spark = categories.sparkSession
-    crawled = categories.where("complete").select("category_id").intersect(records.select("category_id").distinct())
-    listed = records.select("product_id").union(file_records(files).select("product_id")).distinct()
     with changing(spark, layout.store) as store:
-        unlisted = store.read("products").join(listed, "product_id", "left_anti")
+        products = store.read("products")
+        unlisted, landed_categories = _compare_with_landed(products, records, files)
+        crawled = categories.where("complete").select("category_id").intersect(landed_categories)
         retired = store.append("retired_products", Lookup(crawled, "category_id").join(unlisted, "product_id"))
         gone = Lookup(retired.select("product_id"), "product_id")
-        store.replace("products", store.read("products").join(gone.hinted(), "product_id", "left_anti"))
+        store.replace("products", products.join(gone.hinted(), "product_id", "left_anti"))
     daily.drop_unstored(spark, layout)
     daily.compact_search(spark, layout)
     for path in (layout.store, layout.index, layout.vectors):
         TableSet(spark, path).delete_own_unused_folders()
+
+
+def _compare_with_landed(products: DataFrame, records: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products that no record or file lists, and the categories that have a record.
+
+    Ids of both kinds are grouped together, so the records are read once and only these few ids are staged.
+    """
+
+    def ids(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.unpivot([], list(columns), "kind", "id").selectExpr("kind = 'category_id' AS is_category", "id")
+
+    landed = ids(records, "product_id", "category_id").union(ids(file_records(files), "product_id"))
+    stored = ids(products, "product_id").withColumn("landed", F.lit(False))
+    found = materialize(
+        landed.withColumn("landed", F.isnotnull("id"))
+        .union(stored)
+        .groupBy("is_category", "id")
+        .agg(F.bool_or("landed").alias("landed"))
+        .where("IF(is_category, landed, NOT landed)")
+    )
+    missing = Lookup(found.where("NOT is_category").select("id"), "id")
+    unlisted = products.join(missing.hinted(), F.col("product_id").eqNullSafe(F.col("id")), "left_semi")
+    return unlisted, found.where("is_category").select(F.col("id").alias("category_id"))

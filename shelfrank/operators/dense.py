@@ -29,9 +29,15 @@ class ProductVectors:
         return cls(encode_products(products, encoder), encoder)
 
 
-def encode_products(products: DataFrame, encoder: Encoder) -> DataFrame:
-    """The id, name and embedding of every product that has a name."""
-    return encoder.encode(products.select("product_id", "name"), "name")
+def encode_products(products: DataFrame, encoder: Encoder, keep_nameless: bool = False) -> DataFrame:
+    """The id, name and embedding of every product that has a name. ``keep_nameless`` adds the others, with nulls."""
+    names = products.select("product_id", "name")
+    if not keep_nameless:
+        return encoder.encode(names, "name")
+    # Encoders leave out null texts, so these pass as empty ones, which saves a second scan of the products.
+    encoded = encoder.encode(names.withColumn("text", F.coalesce("name", F.lit(""))), "text").drop("text")
+    added = encoded.drop(*names.columns).columns
+    return encoded.withColumns({column: F.when(F.isnotnull("name"), F.col(column)) for column in added})
 
 
 def encode_queries(queries: DataFrame, encoder: Encoder) -> DataFrame:

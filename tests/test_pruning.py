@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelfrank.functions.matrices import to_lists, unit_rows
-from shelfrank.jobs import indexing
+from shelfrank.jobs import embedding, indexing, loading, retiring
 from shelfrank.operators import cells, lexical, paging, requests
 from shelfrank.operators.analysis import Analyzer
 from shelfrank.operators.categories import pending_cursors
@@ -21,6 +21,7 @@ from shelfrank.operators.nearest import nearest
 from shelfrank.operators.query_batch import QueryBatch
 from shelfrank.plans.inputs import Inputs
 from shelfrank.sources.schemas import TABLES
+from shelfrank.sources.table_set import TableSet
 from shelfrank.sources.workspace import materialize
 from tests.comparison import assert_same_rows
 from tests.odd_catalogue import at, page
@@ -129,6 +130,37 @@ def test_pruning_loses_no_hit_among_ties_repeated_ids_and_missing_texts(spark):
     assert_same_rows(PrunedSearch(batch, 5, 9).hits(), every_match.where("rank < 5"))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_retiring_reads_the_records_once_and_keeps_ids_apart(spark, odd, written_plans, monkeypatch, broadcast_rows):
+    def table(name: str, ids: list[tuple]):
+        rows = [{"product_id": product_id, "category_id": category_id} for product_id, category_id in ids]
+        return materialize(spark.createDataFrame(rows, TABLES[name]), f"{odd.layout.landing}/{name}")
+
+    monkeypatch.setattr("shelfrank.operators.lookup.MAX_BROADCAST_ROWS", broadcast_rows)
+    records = table("landed_products", [(3, 1), (3, 1), (None, 2), (5, None), (9, 4)])
+    staying, unlisted = [(3, 1), (5, 1), (6, 3), (7, None), (8, 4)], [(1, 1), (2, 2), (2, 2)]
+    loading.create_store(table("products", [*staying, *unlisted, (None, 1)]), odd.layout.store)
+    states = [(1, True), (1, True), (2, True), (3, True), (4, None), (None, True)]
+    categories = spark.createDataFrame(states, "category_id bigint, complete boolean")
+    retiring.retire_unlisted(categories, records, odd["landed_files"].limit(0), odd.layout)
+
+    store = TableSet(spark, odd.layout.store)
+    for name, expected in {"products": staying, "retired_products": unlisted}.items():
+        assert_same_rows(store.read(name).select("product_id", "category_id"), [*expected, (None, 1)])
+    assert len(re.findall(r"Location: .*/landed_products", "\n".join(written_plans))) == 1
+
+
+def test_vectors_are_built_from_one_scan_and_removed_without_being_read(spark, odd, written_plans):
+    odd.save_vectors()
+    assert len(re.findall(r"Location: .*/products.parquet", "\n".join(written_plans))) == 1
+    nameless = TableSet(spark, odd.layout.vectors).read("vectors").where("name IS NULL")
+    assert_same_rows(nameless, [(7, None, None, None, 0)])
+    written_plans.clear()
+    embedding.keep_only(odd["products"].where("product_id = 1"), odd.layout.vectors)
+    assert not re.search(r"ReadSchema: .*embedding", "\n".join(written_plans))
+    assert_same_rows(embedding.read_vectors(spark, odd.layout.vectors).select("product_id"), [(1,)])
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
 def test_a_crawl_shuffles_no_page_bodies(odd, written_plans, monkeypatch, broadcast_rows):
     monkeypatch.setattr("shelfrank.operators.lookup.MAX_BROADCAST_ROWS", broadcast_rows)
